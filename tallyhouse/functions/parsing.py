@@ -9,15 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _YEAR = r"(?!0000)\d{4}"
-_OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 _DATE = rf"(?s)^\s*{_YEAR}(-\d\d?(-\d\d?([ T].*)?)?)?\s*\z"
-_WHOLE_TIME = rf"^{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
+_USUAL_TIME = rf"^{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?\z"
+_CLOCK = r"[ T]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?"
+# Groups: a date alone, or a date with a time and then its offset.
 _ANY_TIME = (
-    rf"^\s*({_YEAR})(?:(-\d\d?)(?:(-\d\d?)"
-    rf"(?:([ T]\d\d)(?:(:\d\d)(:\d\d(?:\.\d+)?)?)?({_OFFSET})?)?)?)?\s*\z"
+    rf"^\s*(?:({_YEAR}(?:-\d\d?){{0,2}})"
+    rf"|({_YEAR}-\d\d?-\d\d?{_CLOCK})(?:Z|([+-]\d\d(?::?\d\d)?))?)\s*\z"
 )
-# What stands in for each group of _ANY_TIME when the text leaves it out.
-_TIME_DEFAULTS = ("", "-1", "-1", "T00", ":00", ":00", "Z")
 
 
 def parse_date(text: Column) -> Column:
@@ -27,13 +26,9 @@ def parse_date(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """Read a date with an optional ISO time. Without an offset it is UTC, in any session zone."""
-    pieces = [
-        F.coalesce(F.nullif(F.regexp_extract(text, _ANY_TIME, group), F.lit("")), F.lit(default))
-        for group, default in enumerate(_TIME_DEFAULTS, start=1)
-    ]
-    spelled_out = (
-        F.when(text.rlike(rf"{_WHOLE_TIME}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"{_WHOLE_TIME}(?:{_OFFSET})\z"), text)
-        .when(text.rlike(_ANY_TIME), F.concat(*pieces))
+    date_alone, with_time, offset = (F.regexp_extract(text, _ANY_TIME, n) for n in (1, 2, 3))
+    in_full = F.concat(date_alone, with_time).try_cast("timestamp_ntz").cast("string")
+    zoned = F.when(text.rlike(_USUAL_TIME), F.concat(text, F.lit("Z"))).otherwise(
+        F.concat(in_full, F.lit(" UTC"), offset)
     )
-    return spelled_out.try_cast("timestamp_ltz")
+    return zoned.try_cast("timestamp_ltz")

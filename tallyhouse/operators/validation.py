@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import CURRENCIES, TRANSACTION_TYPES
-from tallyhouse.functions.columns import any_of, computed_once, names_that_apply
+from tallyhouse.functions.columns import computed_once, names_that_apply
 from tallyhouse.functions.parsing import parse_date, parse_timestamp
 
 _WORKING_COLUMNS = ("parsed_date", "parsed_timestamp", "is_valid", "is_corrupt")
+_UNPARSED_COLUMNS = ("raw_line", "event_date", "event_timestamp")
 
 
 def standard_rules(as_of: date) -> dict[str, Column]:
@@ -41,19 +42,17 @@ def validate(
     every row is either :func:`accepted` or :func:`rejected`. A line that the JSON reader marked
     ``is_corrupt`` gets the single reason ``corrupt``.
     """
-    rules = standard_rules(as_of) | dict(extra_rules or {})
-    reasons = names_that_apply(rules)
-    failed = any_of(condition.eqNullSafe(True) for condition in rules.values())
+    reasons = names_that_apply(standard_rules(as_of) | dict(extra_rules or {}))
     if "is_corrupt" in raw.columns:
         reasons = F.when(F.col("is_corrupt"), "corrupt").otherwise(reasons)
-        failed = failed | F.col("is_corrupt")
-    dated = raw.withColumn("parsed_date", computed_once(parse_date(F.col("event_date"))))
-    return dated.withColumns(
-        {
-            "parsed_timestamp": parse_timestamp(F.col("event_timestamp")),
-            "reject_reasons": reasons,
-            "is_valid": ~failed,
-        }
+    parsed = {
+        "parsed_date": parse_date(F.col("event_date")),
+        "parsed_timestamp": parse_timestamp(F.col("event_timestamp")),
+    }
+    return (
+        raw.withColumns(parsed)
+        .withColumn("reject_reasons", computed_once(reasons))
+        .withColumn("is_valid", F.col("reject_reasons") == "")
     )
 
 
@@ -75,10 +74,10 @@ def rejected(validated: DataFrame) -> DataFrame:
 
 
 def without_valid_text(validated: DataFrame) -> DataFrame:
-    """Blank ``raw_line`` where nobody will read it, which halves the size of a cached feed."""
-    if "raw_line" not in validated.columns:
-        return validated
-    return validated.withColumn("raw_line", F.when(~F.col("is_valid"), F.col("raw_line")))
+    """Blank the unparsed text of valid rows before a feed is stored. Only rejects need it."""
+    unparsed = [name for name in _UNPARSED_COLUMNS if name in validated.columns]
+    is_rejected = ~F.col("is_valid")
+    return validated.withColumns({name: F.when(is_rejected, F.col(name)) for name in unparsed})
 
 
 def repair_codes(quarantined: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.enrich import to_facts
@@ -13,13 +13,13 @@ from tallyhouse.operators.merge import collisions, merge_actions, without_ids
 from tallyhouse.operators.reconcile import reconcile_days_strictly
 from tallyhouse.operators.validation import accepted, rejected, without_valid_text
 from tallyhouse.plans.parallel import together
-from tallyhouse.sources.scratch import cached, materialize
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.scratch import materialize, materialized
+from tallyhouse.sources.tables import Table, Write
 from tallyhouse.sources.warehouse import Warehouse
 
 
 class RowCountError(RuntimeError):
-    """The written facts are not one row per valid transaction."""
+    """The files of a write do not hold the rows that were written."""
 
 
 @dataclass(frozen=True)
@@ -39,10 +39,10 @@ class LoadCounts:
         return self.clean_rows - self.fact_rows
 
 
-def count_load(validated: DataFrame) -> LoadCounts:
-    """The counts that a full load of these rows must arrive at."""
-    valid_id = F.when(F.col("is_valid"), F.col("transaction_id"))
-    counts = validated.agg(F.count("*"), F.count(valid_id), F.count_distinct(valid_id))
+def count_load(validated: DataFrame, facts: DataFrame) -> LoadCounts:
+    """Count the rows that went into a load, and the facts that it wrote."""
+    fact_rows = facts.agg(F.count("*")).scalar()
+    counts = validated.agg(F.count("*"), F.count_if("is_valid")).select("*", fact_rows)
     return LoadCounts(*counts.first())
 
 
@@ -54,21 +54,25 @@ def days_in(rows: DataFrame, column: str = "event_date") -> list[date]:
 def load_facts(warehouse: Warehouse, validated: DataFrame, extract: DataFrame) -> LoadCounts:
     """Replace the quarantine and the fact table, parsing the input only once.
 
-    The written facts are read back and counted first; nothing is published if they do not number
-    the distinct valid transactions.
+    The written facts are read back and counted first. Nothing is published if the files hold
+    fewer or more rows than the tasks reported, as after a faulty commit on an object store.
     """
-    with cached(without_valid_text(validated)) as rows:
-        counts = count_load(rows)
+    table, reported = warehouse.facts, Observation()
+    with materialized(without_valid_text(validated), "validated") as rows:
+        # Observed after the last shuffle, where a task that runs twice still counts once.
+        facts = table.balanced(to_facts(accepted(rows), extract)).observe(
+            reported, F.count("*").alias("rows")
+        )
         staged_facts, staged_rejects = together(
             warehouse.spark,
-            lambda: warehouse.facts.stage(to_facts(accepted(rows), extract)),
+            lambda: table.stage(facts, arranged=True),
             lambda: warehouse.quarantine.stage(rejected(rows)),
         )
-    written = warehouse.facts.read_staged(staged_facts).count()
-    if written != counts.fact_rows:
-        raise RowCountError(f"wrote {written} facts for {counts.fact_rows} transactions")
+        counts = count_load(rows, table.read_staged(staged_facts))
+    if counts.fact_rows != reported.get["rows"]:
+        raise RowCountError(f"wrote {reported.get['rows']} facts but found {counts.fact_rows}")
     warehouse.quarantine.replace(staged_rejects)
-    warehouse.facts.replace(staged_facts)
+    table.replace(staged_facts)
     return counts
 
 
@@ -87,14 +91,21 @@ def upsert(
 
 
 def supersede(table: Table, outdated: DataFrame, rows: DataFrame, **notes: Any) -> int:
-    """Remove the ``outdated`` ids, given with their stored ``event_date``, and add ``rows``.
+    """Remove the ``outdated`` ids, given with their stored ``event_date``, and add ``rows``."""
+    return table.overwrite_days(*stage_replacement(table, outdated, rows), **notes)
+
+
+def stage_replacement(
+    table: Table, outdated: DataFrame, rows: DataFrame
+) -> tuple[Write, list[date]]:
+    """The unpublished write of :func:`supersede`, and the days whose files it replaces.
 
     Only days that lose a row are rewritten. The others just gain files, so the cost follows the
     corrections rather than the size of the table.
     """
     days = days_in(outdated)
     staying = without_ids(table.read(days=days), outdated)
-    return table.overwrite_days(staying.unionByName(rows, allowMissingColumns=True), days, **notes)
+    return table.stage(staying.unionByName(rows, allowMissingColumns=True)), days
 
 
 def publish_reconciled_days(

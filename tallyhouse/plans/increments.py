@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import count_or_zero
-from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.enrich import enrich
 from tallyhouse.operators.merge import day_by_day
 from tallyhouse.operators.validation import accepted, rejected, validate, without_valid_text
-from tallyhouse.plans.facts import supersede
+from tallyhouse.plans.facts import stage_replacement
 from tallyhouse.plans.parallel import together
 from tallyhouse.schemas import FACT, MONEY_TOTAL
 from tallyhouse.sources.landing import delivery_days, read_transactions
-from tallyhouse.sources.scratch import cached, materialize
+from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.warehouse import Warehouse
 
 _LOG_COLUMNS = {
@@ -55,7 +55,7 @@ def load_new_days(
     for start in range(0, len(pending), days_per_commit):
         days = pending[start : start + days_per_commit]
         validated = validate(read_transactions(warehouse.spark, folder, days), as_of)
-        with cached(without_valid_text(validated)) as rows:
+        with materialized(without_valid_text(validated), "validated") as rows:
             _load(warehouse, rows, extract, days)
     return pending
 
@@ -70,25 +70,33 @@ def _loaded_days(warehouse: Warehouse) -> list[str]:
 
 
 def _load(warehouse: Warehouse, validated: DataFrame, extract: DataFrame, days: list[date]) -> None:
-    copies = materialize(day_by_day(warehouse.facts.read(), accepted(validated)), "daily-copies")
-    together(
-        warehouse.spark,
-        lambda: warehouse.quarantine.overwrite_days(rejected(validated), days),
-        lambda: warehouse.load_log.rewrite(_extended_log(warehouse, validated, copies)),
-    )
-    supersede(
-        warehouse.facts,
-        copies.where("NOT is_new AND NOT is_final"),
-        enrich(copies.where("is_new AND is_final"), extract).select(*_FACT_COLUMNS),
-        loaded_days=[*_loaded_days(warehouse), *map(str, days)],
-    )
+    contest = day_by_day(warehouse.facts.read(), accepted(validated))
+    with materialized(contest, "daily-copies") as copies:
+        outdated = copies.where("NOT is_new AND NOT is_final")
+        winners = enrich(copies.where("is_new AND is_final"), extract).select(*_FACT_COLUMNS)
+        (staged, rewritten), _, _ = together(
+            warehouse.spark,
+            lambda: stage_replacement(warehouse.facts, outdated, winners),
+            lambda: warehouse.quarantine.overwrite_days(rejected(validated), days),
+            lambda: warehouse.load_log.rewrite(_extended_log(warehouse, validated, copies)),
+        )
+    loaded_days = [*_loaded_days(warehouse), *map(str, days)]
+    warehouse.facts.overwrite_days(staged, rewritten, loaded_days=loaded_days)
+
+
+def _table_totals(warehouse: Warehouse, log: DataFrame) -> tuple[int, Decimal]:
+    """Rows and dollars of the fact table: from the log, unless another job has changed it since."""
+    live = warehouse.facts.version()
+    if not live.writes:
+        return 0, Decimal(0)
+    logged = log.where(F.col("fact_version") == live.number).orderBy(F.desc("source_day"))
+    last = logged.select("table_rows", "table_usd").first()
+    return last or warehouse.facts.read().agg(F.count("*"), total("amount_usd")).first()
 
 
 def _extended_log(warehouse: Warehouse, validated: DataFrame, copies: DataFrame) -> DataFrame:
     log = read_load_log(warehouse)
-    last = log.orderBy(F.desc("fact_version"), F.desc("source_day")).first()
-    rows_before, usd_before = (last.table_rows, last.table_usd) if last else (0, Decimal(0))
-
+    rows_before, usd_before = _table_totals(warehouse, log)
     read = validated.groupBy("source_day").agg(
         F.count("*").alias("rows_read"), F.count_if(~F.col("is_valid")).alias("quarantined")
     )

@@ -6,7 +6,7 @@ from tallyhouse.operators.reconcile import control_totals, reconcile_days, repor
 from tallyhouse.operators.validation import without_valid_text
 from tallyhouse.plans.facts import LoadCounts
 from tallyhouse.sources.export import export_manifest
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -19,5 +19,5 @@ def write_report(warehouse: Warehouse, manifest: DataFrame, counts: LoadCounts)
 
 def write_manifest(validated: DataFrame, folder: str) -> None:
     """Write control totals into a new folder, as one JSON array with an entry per delivery day."""
-    with cached(without_valid_text(validated)) as rows:
+    with materialized(without_valid_text(validated), "validated") as rows:
         export_manifest(control_totals(rows).repartition(1), folder)

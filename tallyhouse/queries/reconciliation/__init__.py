@@ -23,13 +23,9 @@ def reconcile_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals and the mismatching days of the written JSON report."""
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
-    _, manifest, counts = together(
-        spark,
-        lambda: warehouse.facts.replace(inputs.latest()),
-        inputs.landed_manifest,
-        lambda: count_load(inputs.validated()),
-    )
-    write_report(warehouse, manifest, counts)
+    facts = warehouse.facts
+    _, manifest = together(spark, lambda: facts.replace(inputs.latest()), inputs.landed_manifest)
+    write_report(warehouse, manifest, count_load(inputs.validated(), facts.read()))
     return reconcile.report_summary(warehouse.report.read())
 
 

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whatever file system Spark is configured for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,6 +38,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder with a new random name under ``parent``, and remove only that one afterwards."""
+    folder = f"{parent}/{label}-{uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is still free."""
     system, origin = _locate(spark, source)

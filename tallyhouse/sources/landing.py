@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyhouse import schemas
-from tallyhouse.functions.columns import computed_once
 from tallyhouse.functions.json_text import decode_object, decoded_value, exact_amount
 from tallyhouse.sources import files
 
@@ -79,9 +78,9 @@ def decode_transactions(lines: DataFrame) -> DataFrame:
     all_text = schemas.declare(schemas.RAW_TRANSACTION, amount=StringType())
     decoded = (
         lines.where(line.rlike(r"\S"))
-        .withColumn("_envelope", computed_once(decode_object(line, all_text)))
+        .withColumn("_envelope", decode_object(line, all_text))
         .withColumn("_record", decoded_value(F.col("_envelope")))
-        .withColumn("amount", computed_once(exact_amount(record["amount"], line)))
+        .withColumn("amount", exact_amount(record["amount"], line))
     )
     fields = [name if name == "amount" else f"_record.{name}" for name in all_text.names]
     is_corrupt = record.isNull() | (record["amount"].isNotNull() & F.col("amount").isNull())

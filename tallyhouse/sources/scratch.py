@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources import files
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -15,13 +17,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    shared = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"set {_SHARED_FOLDER} to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}-{uuid4().hex}"
+    return f"{_shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -30,17 +26,38 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, and it shows the planner the true size of the rows: it broadcasts them
     in a later join if they are under its threshold and shuffles them otherwise.
     """
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block; the copy is removed when the block ends."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with files.temporary_folder(spark, _shared_folder(spark), label) as folder:
+        yield _written(rows, f"{folder}/rows")
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions. Their lineage stays, so lost blocks are computed again."""
+    """Keep a micro-batch for several actions. Its lineage stays, so lost blocks are rebuilt."""
     rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {_SHARED_FOLDER} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        shared = context.getCheckpointDir()
+    return shared.rstrip("/")
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

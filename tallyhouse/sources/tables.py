@@ -96,6 +96,11 @@ class Table:
         writes = state.writes if days is None else [write.only(days) for write in state.writes]
         return self._scan(writes, state.columns)
 
+    def changed_days(self, before: int, after: int) -> list[str]:
+        """The days whose files differ between two versions. All others hold the same rows."""
+        old, new = (self.version(number).write_ids_by_day() for number in (before, after))
+        return sorted(day for day in old.keys() | new.keys() if old.get(day) != new.get(day))
+
     def read_staged(self, staged: Write) -> DataFrame:
         """The rows of a write, for checks before it is published."""
         return self._scan([staged], staged.columns)
@@ -149,16 +154,18 @@ class Table:
         number = self.version().number + 1
         return self._record(dataclasses.replace(self.version(version), number=number))
 
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Rows arranged for a write: a small day becomes one file and a huge one is split."""
+        return rows.hint("rebalance", self.day_column) if self.day_column else rows
+
     def stage(self, rows: DataFrame, arranged: bool = False) -> Write:
         """Write rows where no reader looks. Any of the changes above can then publish them.
 
-        Unless the caller has ``arranged`` the rows, they are rebalanced by day: a small day
-        becomes one file and a huge one is split between tasks.
+        The rows are :meth:`balanced` first, unless the caller has ``arranged`` them.
         """
         write = Write(uuid4().hex, dict(rows.dtypes), None)
         folder, partitioning = self._folder(write), self.day_column
-        if partitioning and not arranged:
-            rows = rows.hint("rebalance", partitioning)
+        rows = rows if arranged else self.balanced(rows)
         rows.write.save(folder, self.file_format, partitionBy=partitioning, ignoreNullFields=False)
         if not partitioning:
             return write

@@ -29,22 +29,32 @@ _ALERT_COLUMNS = {
 
 
 def total_by_hour(raw: DataFrame, warehouse: Warehouse, as_of: date) -> DataStreamWriter:
-    """Counts and sums per UTC hour of the event and currency. A resent record counts once."""
-    totals = (
+    """Counts and sums per UTC hour of the event and currency. A resent record counts once.
+
+    A resend can come at any time, so the records counted so far are too many for a state store.
+    They lie in a table by the day of their event, and a micro-batch opens only its own days.
+    """
+    records = (
         accepted(validate(raw, as_of))
-        .select("transaction_id", "event_timestamp", "amount", "currency")
         .where("event_timestamp IS NOT NULL")
-        .dropDuplicates()
-        .groupBy(F.window("event_timestamp", "1 hour"), "currency")
-        .agg(
-            F.count("*").alias("record_count"),
-            total("amount").alias("amount_sum"),
-            F.max("amount").alias("amount_max"),
-        )
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
+        .select(*_RECORD, utc_day("event_timestamp").alias("event_day"))
     )
-    keys = ["window_start", "currency"]
-    return _keep_current(totals, warehouse, "total_by_hour", warehouse.hourly_totals, keys)
+    counted, totals = warehouse.table("counted_records", "event_day"), warehouse.hourly_totals
+    counted.ensure(dict(records.dtypes))
+    totals.ensure(dict(hourly_totals(records).dtypes))
+
+    def handle(rows: DataFrame, batch: MicroBatch) -> None:
+        if not batch.is_new_to(counted):
+            return
+        earlier = counted.read(days=days_in(rows, "event_day"))
+        # Counting, unlike distinct, is not moved above the join, so copies are merged before it.
+        unique = rows.groupBy(*rows.columns).count()
+        fresh = counted.stage(unique.join(earlier, list(_RECORD), "left_anti").drop("count"))
+        if batch.is_new_to(totals):
+            totals.rewrite(hourly_totals(counted.read_staged(fresh), totals.read()), **batch.notes)
+        counted.append(fresh, **batch.notes)
+
+    return into_warehouse(records, warehouse, "total_by_hour", handle)
 
 
 def track_batches(raw: DataFrame, manifest: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
