@@ -1,13 +1,14 @@
 """Volume reports over the fact table."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import CHANNELS
 from tallyhouse.functions.columns import count_or_zero
-from tallyhouse.functions.dates import calendar_of
+from tallyhouse.functions.dates import calendar_of, micros, time_slot
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import lookup
 
@@ -63,6 +64,27 @@ def channel_mix(facts: DataFrame) -> DataFrame:
     )
 
 
+def hourly_totals(records: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Count, sum and largest amount per UTC hour and currency, added to ``earlier`` totals."""
+    hour = timedelta(hours=1)
+    start = time_slot("event_timestamp", hour) * micros(hour)
+    parts = records.select(
+        F.timestamp_micros(start).alias("window_start"),
+        F.timestamp_micros(start + micros(hour)).alias("window_end"),
+        "currency",
+        F.lit(1).alias("record_count"),
+        F.col("amount").alias("amount_sum"),
+        F.col("amount").alias("amount_max"),
+    )
+    if earlier is not None:
+        parts = parts.unionByName(earlier)
+    return parts.groupBy("window_start", "window_end", "currency").agg(
+        F.sum("record_count").alias("record_count"),
+        total("amount_sum").alias("amount_sum"),
+        F.max("amount_max").alias("amount_max"),
+    )
+
+
 def top_customers(facts: DataFrame, places: int = 10) -> DataFrame:
     """The customers with the most dollar volume per month and country, beside the country total."""
     market = ["month_start", "customer_country"]

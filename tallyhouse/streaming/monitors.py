@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.analytics.activity import merge_sessions, session_fragments
 from tallyhouse.analytics.risk import daily_limit_crossings
+from tallyhouse.analytics.volume import hourly_totals
 from tallyhouse.functions.columns import count_or_zero
 from tallyhouse.functions.dates import micros, utc_day
 from tallyhouse.functions.money import total
@@ -19,6 +20,8 @@ from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.microbatch import MicroBatch, into_warehouse
 
+# Rows that agree in these columns are one record, sent more than once.
+_RECORD = ("transaction_id", "event_timestamp", "amount", "currency")
 _ALERT_COLUMNS = {
     "customer_id": "string",
     "event_date": "date",
