@@ -87,12 +87,11 @@ def daily_limit_crossings(facts: DataFrame, limit: Decimal) -> DataFrame:
 
 
 def outliers(facts: DataFrame, spread: int = 3) -> DataFrame:
-    """Facts more than ``spread`` interquartile ranges above the third quartile of their category."""
+    """Facts more than ``spread`` interquartile ranges above their category's third quartile."""
     amount, q1, q3 = F.col("amount_usd"), F.col("q1"), F.col("q3")
     magnitude = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * 128)
-    quartiles = exact_quantiles(
-        facts, ["merchant_category"], amount, magnitude, {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
-    )
+    wanted = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
+    quartiles = exact_quantiles(facts, ["merchant_category"], amount, magnitude, wanted)
     fences = quartiles.withColumn("fence", (q3 + spread * (q3 - q1)).cast(MONEY_TOTAL))
     above = lookup(facts, fences, ["merchant_category"], "inner", where=amount > F.col("fence"))
     return above.select("transaction_id", "merchant_category", "amount_usd", "q1", "q3", "fence")
@@ -116,8 +115,8 @@ def stratified_sample(
 
     is_large, rows = F.col("is_large"), F.col("group_rows")
     quota = F.ceil(rows * share.numerator / share.denominator)
-    drawn = lookup(sized, quotas, stratum, "inner", where=is_large | (ticket <= F.col("last_ticket")))
-    return drawn.select(
+    is_drawn = is_large | (ticket <= F.col("last_ticket"))
+    return lookup(sized, quotas, stratum, "inner", where=is_drawn).select(
         "transaction_id",
         "event_date",
         "currency",

@@ -42,7 +42,7 @@ def counts_by_day(dimension: DataFrame) -> DataFrame:
 
 
 def changes(dimension: DataFrame) -> DataFrame:
-    """Every change of tier, numbered per customer, with its direction and the time since the last."""
+    """Every change of tier, numbered per customer, with direction and days since the last."""
     history = Window.partitionBy("customer_id").orderBy("effective_from")
     tier, old_tier = F.col("tier"), F.col("old_tier")
     rise = position_in(tier, TIERS) - position_in(old_tier, TIERS)
@@ -53,13 +53,14 @@ def changes(dimension: DataFrame) -> DataFrame:
         )
         .where(F.col("is_first") | ~tier.eqNullSafe(old_tier))
     )
+    stay = F.datediff("effective_from", F.lag("effective_from").over(history))
     return stints.select(
         "customer_id",
         F.col("effective_from").alias("change_date"),
         (F.row_number().over(history) - 1).alias("change_no"),
         old_tier,
         tier.alias("new_tier"),
-        F.datediff("effective_from", F.lag("effective_from").over(history)).alias("days_in_old_tier"),
+        stay.alias("days_in_old_tier"),
         F.when(rise > 0, "up").when(rise < 0, "down").otherwise("other").alias("direction"),
     ).where("change_no > 0")
 
@@ -107,8 +108,7 @@ def project_mix(dimension: DataFrame, month_ends: Sequence[date], months: int =
     moves = seen.dropna().withColumn("next", F.max("rung").over(by_step.rangeBetween(1, 1)))
 
     def chance(a: int, b: int) -> str:
-        share = f"try_divide(count_if(rung = {a} AND next = {b}), count_if(rung = {a} AND next >= 0))"
-        return f"coalesce({share}, {int(a == b)})"
+        return f"coalesce(avg(double(next = {b})) FILTER (WHERE rung = {a}), {int(a == b)})"
 
     start = [f"double(count_if(step = {len(month_ends)} AND rung = {a}))" for a in rungs]
     chain = moves.agg(

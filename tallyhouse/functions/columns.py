@@ -13,6 +13,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
 def names_that_apply(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, joined by commas in the given order."""
     return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])

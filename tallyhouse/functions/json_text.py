@@ -17,7 +17,10 @@ _STRICT = {
 }
 _PLAIN_CENTS = r"^-?(0|[1-9]\d{0,11})(\.\d\d?)?\z"
 _NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d{1,4})?\z"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# What a skeleton keeps of each token is in the groups.
+_STRING_VALUE = r'(")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+(")(?!\s*:)'
+_KEY_OR_MALFORMED_STRING = r'("(?:[^"\\]++|\\.)*+")'
+_FURTHER_DIGITS = r"(?<=[1-9])\d+"
 
 
 def decode_object(line: Column, shape: DataType) -> Column:
@@ -26,7 +29,10 @@ def decode_object(line: Column, shape: DataType) -> Column:
     ``from_json`` stops at the end of the first value, so it would accept an object followed by
     junk or by a second record. Inside the envelope the parser has to get past the whole line.
     """
-    envelope = F.concat(F.lit('{"items":['), line, F.lit(",null]}"))
+    # A stray bracket could close the envelope early, but between braces it is an error.
+    in_braces = F.concat(F.lit('{"line":'), line, F.lit("}"))
+    stays_inside = ~line.contains("]") | F.json_object_keys(in_braces).isNotNull()
+    envelope = F.when(stays_inside, F.concat(F.lit('{"items":['), line, F.lit(",null]}")))
     return F.from_json(envelope, declare(items=ArrayType(shape), unparsed=StringType()), _STRICT)
 
 
@@ -46,13 +52,19 @@ def exact_amount(text: Column, line: Column) -> Column:
     return F.when(text.rlike(_PLAIN_CENTS), text.try_cast(MONEY)).when(text.rlike(_NUMBER), again)
 
 
-def decode_members(line: Column) -> Column:
-    """Like :func:`decode_object`, for any keys; the value is meant for :func:`member_types`.
+def skeleton(line: Column) -> Column:
+    """A line with its string values emptied and its numbers shortened.
 
-    Every string literal gains a leading ``s``, which tells ``"1"`` from ``1`` once both are text.
+    It has the keys and value types of the line, and it is well-formed exactly if the line is.
+    A feed has few skeletons, so questions about structure can be asked of those alone.
     """
-    marked = F.regexp_replace(line, _STRING_LITERAL, '"s$1"')
-    return decode_object(marked, MapType(StringType(), StringType()))
+    tokens = "|".join([_STRING_VALUE, _KEY_OR_MALFORMED_STRING, _FURTHER_DIGITS])
+    return F.regexp_replace(line, f"(?s){tokens}", "$1$2$3")
+
+
+def decode_members(bare_line: Column) -> Column:
+    """:func:`decode_object` for a :func:`skeleton` with any keys, for :func:`member_types`."""
+    return decode_object(bare_line, MapType(StringType(), StringType()))
 
 
 def member_types(members: Column) -> Column:
@@ -65,17 +77,16 @@ def member_types(members: Column) -> Column:
     return F.transform(
         last_members,
         lambda member: F.struct(
-            F.substr(member["key"], F.lit(2)).alias("field_name"),
-            _json_type(member["value"]).alias("json_type"),
+            member["key"].alias("field_name"), _json_type(member["value"]).alias("json_type")
         ),
     )
 
 
-def _json_type(marked_value: Column) -> Column:
-    initial = F.substring(marked_value, 1, 1)
+def _json_type(bare_value: Column) -> Column:
+    initial = F.substring(bare_value, 1, 1)
     return (
-        F.when(marked_value.isNull(), "null")
-        .when(initial == "s", "string")
+        F.when(bare_value.isNull(), "null")
+        .when(initial == "", "string")
         .when(initial == "{", "object")
         .when(initial == "[", "array")
         .when(initial.isin("t", "f"), "boolean")

@@ -8,9 +8,13 @@ Unusable text gives null and never fails a job.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import all_of
+
+_USUAL_DATE = "____-__-__"
+_USUAL_TIME = "____-__-__T__:__:__"
+
 _YEAR = r"(?!0000)\d{4}"
-_DATE = rf"(?s)^\s*{_YEAR}(-\d\d?(-\d\d?([ T].*)?)?)?\s*\z"
-_USUAL_TIME = rf"^{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?\z"
+_ANY_DATE = rf"(?s)^\s*{_YEAR}(-\d\d?(-\d\d?([ T].*)?)?)?\s*\z"
 _CLOCK = r"[ T]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?"
 # Groups: a date alone, or a date with a time and then its offset.
 _ANY_TIME = (
@@ -21,14 +25,27 @@ _ANY_TIME = (
 
 def parse_date(text: Column) -> Column:
     """Read ``yyyy[-m[-d]]``; missing pieces are 1 and a time after a full date is ignored."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    return F.when(_has_layout(text, _USUAL_DATE) | text.rlike(_ANY_DATE), text.try_cast("date"))
 
 
 def parse_timestamp(text: Column) -> Column:
     """Read a date with an optional ISO time. Without an offset it is UTC, in any session zone."""
+    since_1970 = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ'1970-01-01'")
+    usual = F.timestamp_seconds(since_1970.cast("bigint"))
+
     date_alone, with_time, offset = (F.regexp_extract(text, _ANY_TIME, n) for n in (1, 2, 3))
     in_full = F.concat(date_alone, with_time).try_cast("timestamp_ntz").cast("string")
-    zoned = F.when(text.rlike(_USUAL_TIME), F.concat(text, F.lit("Z"))).otherwise(
-        F.concat(in_full, F.lit(" UTC"), offset)
-    )
-    return zoned.try_cast("timestamp_ltz")
+    unusual = F.concat(in_full, F.lit(" UTC"), offset).try_cast("timestamp_ltz")
+    return F.when(_has_layout(text, _USUAL_TIME), usual).otherwise(unusual)
+
+
+def _has_layout(text: Column, layout: str) -> Column:
+    """Whether a text has the length and separators of ``layout``; the cast checks its digits.
+
+    Nearly all rows pass, and it costs them a fraction of a regular expression.
+    """
+    size = len(layout)
+    marks = [F.substring(text, at, 1) == mark for at, mark in enumerate(layout, 1) if mark != "_"]
+    # A cast would skip a leading sign, and padding at either end.
+    ends = [text.between("1", "9999"), F.substring(text, size, 1).between("0", "9")]
+    return all_of([F.octet_length(text) == size, *marks, *ends])

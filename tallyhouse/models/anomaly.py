@@ -42,15 +42,20 @@ def score_transactions(history: DataFrame, transactions: DataFrame) -> DataFrame
         "event_date",
         "amount_usd",
         count_or_zero("own.txns").alias("history_txns"),
-        *[F.round(value, 4).alias(f"{name}_surprise") for name, value in surprises.items()],
+        *[_rounded(value).alias(f"{name}_surprise") for name, value in surprises.items()],
     ).withColumns(
         {
-            "anomaly_score": F.round(sum(columns.values()), 4),
+            "anomaly_score": _rounded(sum(columns.values())),
             "main_reason": F.coalesce(*[F.when(c == strongest, n) for n, c in columns.items()]),
         }
     )
 
 
+def _rounded(score: Column) -> Column:
+    """Four decimals. ``round`` would take every double through a slow ``BigDecimal``."""
+    return F.rint(score * 1e4) / 1e4
+
+
 def _with_traits(transactions: DataFrame) -> DataFrame:
     levels = {
         "hour": part_of_day("event_timestamp", _PARTS_OF_DAY),

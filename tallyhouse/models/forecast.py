@@ -6,7 +6,7 @@ factors are learnt from their sum.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.volume import PRODUCT
@@ -33,7 +33,7 @@ def forecast_counts(facts: DataFrame, cutoff: date, horizon: int = 14) -> DataFr
     past = counts.where(age >= 0)
     recent = past.where(age < _HISTORY_DAYS)
 
-    def within(days: int):
+    def within(days: int) -> Column:
         return count_or_zero(F.sum(F.when(age < days, F.col("count"))))
 
     products = past.groupBy(*PRODUCT).agg(
@@ -59,7 +59,7 @@ def forecast_counts(facts: DataFrame, cutoff: date, horizon: int = 14) -> DataFr
 
 
 def _fit(counts: DataFrame, cutoff: date) -> DataFrame:
-    """One struct: weekday ``factors``, and a line in age with ``slope`` and ``level`` at ``centre``.
+    """One struct: weekday ``factors``, and a line in age (``slope``, ``level`` at ``centre``).
 
     Factors are medians, and days far off their week are left out of the line, so an outage or a
     burst does not bend the model.

@@ -23,12 +23,14 @@ def spending_profiles(facts: DataFrame) -> DataFrame:
 def segment_customers(facts: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Cluster the profiles with k-means; ``distance`` is to the mean profile of the ``segment``."""
     profiles = materialize(spending_profiles(facts), "spending-profiles")
-    if profiles.isEmpty():
+    # Spark's k-means fails unless its seeding finds k different profiles; each step finds one.
+    k = profiles.select("profile").distinct().limit(segments).count()
+    if k < 2:
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
-        assigned = clustering.fit(points).transform(points)
+        model = KMeans(k=k, initSteps=k - 1, seed=seed, maxIter=50, tol=1e-3).fit(points)
+        assigned = model.setPredictionCol("segment").transform(points)
 
     shares = [F.col("profile")[n] for n in range(len(MERCHANT_CATEGORIES))]
     means = assigned.groupBy("segment").agg(F.array(*map(F.avg, shares)).alias("mean"))

@@ -3,8 +3,8 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import TIERS
@@ -26,20 +26,29 @@ def upgrade_propensity(
     if (month_end + timedelta(days=1)).day != 1:
         raise ValueError(f"{month_end} is not the last day of a month")
     examples = materialize(_examples(dimension, facts, month_end, training_months), "upgrades")
-    examples = examples.withColumn("features", array_to_vector("features"))
     current = examples.where(F.col("as_of_date") == F.lit(month_end))
     past = examples.where((F.col("as_of_date") < F.lit(month_end)) & F.col("is_observed"))
 
     upgrades, cases = past.agg(F.count_if("upgraded"), F.count("*")).first()
     if 0 < upgrades < cases:
-        labelled = past.withColumn("label", F.col("upgraded").cast("double"))
-        current = LogisticRegression(regParam=0.01, tol=1e-5).fit(labelled).transform(current)
-        score = vector_to_array("probability")[1]
+        score = _fitted_chance(past)
     else:
         score = F.lit((upgrades + 1) / (cases + 2))
     return current.select("customer_id", "tier", "upgraded", F.round(score, 6).alias("score"))
 
 
+def _fitted_chance(examples: DataFrame) -> Column:
+    """Fit the regression, and return it as a plain expression over ``features``."""
+    labelled = examples.select(
+        array_to_vector("features").alias("features"),
+        F.col("upgraded").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=0.01, tol=1e-5).fit(labelled)
+    weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(w * F.col("features")[n] for n, w in enumerate(weights))
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def _examples(dimension: DataFrame, facts: DataFrame, month_end: date, months: int) -> DataFrame:
     """One row per customer and month end, with its ``features`` and next month's outcome."""
     ends = [F.last_day(F.add_months(F.lit(month_end), step)) for step in range(-months, 2)]

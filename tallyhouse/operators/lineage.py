@@ -73,7 +73,10 @@ def explain_duplicates(clean: DataFrame) -> DataFrame:
     ``kind`` is ``exact`` for mere resends, ``corrected`` if one version is clearly the latest,
     and ``ambiguous`` if different versions share the latest time.
     """
-    versions = clean.groupBy(*TRANSACTION.names).agg(
+    # Few ids repeat, and finding them takes only the id, so the rest are never compared.
+    repeated = clean.groupBy("transaction_id").count().where("count > 1").drop("count")
+    copies = lookup(clean, repeated, ["transaction_id"], "left_semi")
+    versions = copies.groupBy(*TRANSACTION.names).agg(
         F.count("*").alias("copies"),
         F.min("source_day").alias("first_source_day"),
         F.max("source_day").alias("last_source_day"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from tallyhouse.functions.columns import computed_once, count_or_zero
-from tallyhouse.functions.json_text import decode_members, decoded_value, member_types
+from tallyhouse.functions.json_text import decode_members, decoded_value, member_types, skeleton
 from tallyhouse.schemas import MONEY
 from tallyhouse.sources.scratch import materialize
 
@@ -52,15 +52,20 @@ def schema_drift(lines: DataFrame, declared: StructType) -> DataFrame:
     ``declared`` has text and number columns; ``verdict`` is ``ok``, ``wrong_type`` or
     ``undeclared``.
     """
+    shapes = lines.groupBy(skeleton(F.col("raw_line")).alias("skeleton")).agg(
+        F.count("*").alias("line_count"),
+        F.min("source_day").alias("first_day"),
+        F.max("source_day").alias("last_day"),
+    )
     seen = (
-        lines.withColumn("_envelope", computed_once(decode_members(F.col("raw_line"))))
-        .withColumn("_members", decoded_value(F.col("_envelope")))
-        .select("source_day", F.inline(member_types(F.col("_members"))))
+        shapes.withColumn("envelope", computed_once(decode_members(F.col("skeleton"))))
+        .withColumn("members", decoded_value(F.col("envelope")))
+        .select("line_count", "first_day", "last_day", F.inline(member_types(F.col("members"))))
         .groupBy("field_name", "json_type")
         .agg(
-            F.count("*").alias("line_count"),
-            F.min("source_day").alias("first_day"),
-            F.max("source_day").alias("last_day"),
+            F.sum("line_count").alias("line_count"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
         )
     )
     name, json_type = F.col("field_name"), F.col("json_type")
