@@ -1,32 +1,8 @@
-"""Run the whole batch job: ``python -m tallyhouse``, or pass this file to ``spark-submit``."""
+"""``python -m tallyhouse``; this is also the file to hand to ``spark-submit``."""
 
-import argparse
-import json
-from collections.abc import Sequence
-from datetime import date
-
-from pyspark.sql import SparkSession
-
-from tallyhouse.plans.full_run import RunDates, run_warehouse
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job and print its totals as one line of JSON."""
-    parser = argparse.ArgumentParser("tallyhouse", description="Rebuild a transaction warehouse.")
-    parser.add_argument("input", help="landing zone with transactions, customers and manifest")
-    parser.add_argument("output", help="root folder of the warehouse")
-    day = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
-    parser.add_argument("--as-of", help="transactions dated later are rejected", **day)
-    parser.add_argument("--extract-date", help="day of the customer extract", **day)
-    parser.add_argument("--change-date", help="day on which the change feed takes effect", **day)
-    parser.add_argument("--namespace", help="catalog namespace for the facts and the dimension")
-    args = parser.parse_args(argv)
-
-    dates = RunDates(args.as_of, args.extract_date, args.change_date)
-    spark = SparkSession.builder.appName("tallyhouse").getOrCreate()
-    totals = run_warehouse(spark, args.input, args.output, dates, args.namespace)
-    print(json.dumps(totals.first().asDict(), default=str))
+import sys
 
+from tallyhouse.cli import main
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())

@@ -2,9 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.domain import TRACKED_ATTRIBUTES
+from tallyhouse.operators.dedup import latest_changes
+
 
 def with_reject_reason(records: DataFrame, **rules: Column) -> DataFrame:
     """Add ``reject_reason``: a missing id, else the first of ``rules`` that applies, else null."""
@@ -33,3 +36,30 @@ def screen_changes(changes: DataFrame, settled: date | None = None) -> tuple[Dat
         screened.where("reject_reason IS NULL").drop("reject_reason"),
         screened.where("reject_reason IS NOT NULL"),
     )
+
+
+def trace_changes(changes: DataFrame, dimension: DataFrame, load_date: date) -> DataFrame:
+    """The ``fate`` of each change record when the feeds are replayed on a first load.
+
+    It is the reason for rejection, ``superseded`` by a later record of the same customer and
+    date, ``no_effect`` on the tracked attributes, ``new_customer`` or ``new_version``.
+    """
+    usable, unusable = screen_changes(changes, load_date)
+    counting = latest_changes(usable, per=["customer_id", "change_date"])
+    entries = dimension.unionByName(
+        counting.withColumnRenamed("change_date", "effective_from"), allowMissingColumns=True
+    )
+    # A customer has at most one entry per date, so the window is small.
+    state = F.struct(*TRACKED_ATTRIBUTES)
+    before = F.lag(state).over(Window.partitionBy("customer_id").orderBy("effective_from"))
+    effect = (
+        F.when(before.isNull(), "new_customer")
+        .when(state == before, "no_effect")
+        .otherwise("new_version")
+    )
+    shown = ["change_id", "customer_id", "change_date"]
+    return (
+        usable.join(entries.select("change_id", effect.alias("effect")), "change_id", "left")
+        .select(*shown, F.coalesce("effect", F.lit("superseded")).alias("fate"))
+        .union(unusable.select(*shown, "reject_reason"))
+    )

@@ -1,11 +1,22 @@
-"""Finding and repairing broken histories in the customer dimension."""
+"""Finding faults in the stored tables, and repairing broken customer histories."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import OPEN_END, TRACKED_ATTRIBUTES
+from tallyhouse.functions.dates import utc_day
+from tallyhouse.functions.money import booking_rate, convert
 from tallyhouse.operators.ordered import with_preceding
 from tallyhouse.operators.scd2 import VERSION_PRECEDENCE, chain_versions, one_per_start
+from tallyhouse.operators.temporal import join_as_of
+
+
+def count_issues(rows: DataFrame, by: str, counts: Mapping[str, Column]) -> DataFrame:
+    """Per value of ``by``, a row ``(issue, occurrences)`` for each named aggregate above zero."""
+    counted = rows.groupBy(by).agg(*[count.alias(issue) for issue, count in counts.items()])
+    return counted.unpivot(by, list(counts), "issue", "occurrences").where("occurrences > 0")
 
 
 def audit_histories(dimension: DataFrame) -> DataFrame:
@@ -38,9 +49,25 @@ def audit_histories(dimension: DataFrame) -> DataFrame:
         "gap": F.count_if(plausible & (days_after > 1)),
         "no_change": F.count_if(plausible & state.eqNullSafe(F.col("previous.state"))),
     }
-    counted = ordered.groupBy("customer_id").agg(*[n.alias(issue) for issue, n in issues.items()])
-    found = counted.unpivot("customer_id", list(issues), "issue", "occurrences")
-    return found.where("occurrences > 0")
+    return count_issues(ordered, "customer_id", issues)
+
+
+def audit_facts(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """One row per day and ``issue`` of the loaded facts that validation could not have seen.
+
+    The issues are ``unknown_customer``, ``no_version`` (none in force on the day), ``untimed``,
+    ``time_on_other_day``, and ``misbooked`` (dollars that the booking rate does not give).
+    """
+    booked = convert(F.col("amount"), booking_rate(F.col("currency")))
+    issues = {
+        "unknown_customer": F.col("match_kind") == "unknown_customer",
+        "no_version": F.col("match_kind") == "no_version",
+        "untimed": F.isnull("event_timestamp"),
+        "time_on_other_day": utc_day("event_timestamp") != F.col("event_date"),
+        "misbooked": ~booked.eqNullSafe(F.col("amount_usd")),
+    }
+    counts = {issue: F.count_if(condition) for issue, condition in issues.items()}
+    return count_issues(join_as_of(facts, dimension, []), "event_date", counts)
 
 
 def repair_histories(dimension: DataFrame) -> DataFrame:

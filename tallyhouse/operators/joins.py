@@ -1,4 +1,4 @@
-"""The join that every operator uses where one key may hold a large share of the rows."""
+"""The joins that operators use where one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -29,3 +29,23 @@ def lookup(
     if where is not None:
         conditions.append(where)
     return rows.join(entries.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+
+
+def lookup_period(
+    rows: DataFrame, periods: DataFrame, keys: Sequence[str], day: str, first: str, last: str
+) -> DataFrame:
+    """Left-join each row to the period of its keys that holds its ``day``, both ends included.
+
+    The periods of a key must not overlap. The month is part of the join key, so a row is tested
+    against at most 31 periods however many its key has.
+    """
+    month, start, end = F.trunc(day, "month"), F.col(first), F.col(last)
+    touched = F.filter("_months", lambda each: each.between(F.trunc(start, "month"), end))
+    monthly = (
+        periods.withColumn("_months", rows.agg(F.collect_set(month)).scalar())
+        .withColumn("_month", F.explode(touched))
+        .drop("_months")
+    )
+    inside = F.col(day).between(start, end)
+    found = lookup(rows.withColumn("_month", month), monthly, [*keys, "_month"], where=inside)
+    return found.drop("_month")

@@ -9,27 +9,30 @@ from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.dedup import keep_greatest, recency
 from tallyhouse.operators.fx import at_booking_rates
 
+BY_EVENT_TIME = ("event_timestamp",)
 
-def collisions(stored: DataFrame, incoming: DataFrame, rank: Sequence[str]) -> DataFrame:
-    """The ids on both sides, with the stored ``event_date`` and whether the row ``is_superseded``.
 
-    An incoming row supersedes the stored one unless it is lower by ``rank``, nulls lowest. Only
-    the id, the date and the ranking columns of the stored rows are read.
+def merge_actions(
+    stored: DataFrame, incoming: DataFrame, rank: Sequence[str] = BY_EVENT_TIME
+) -> DataFrame:
+    """What a merge would do with each incoming id, and the ``stored_date`` of the row it meets.
+
+    ``merge_action`` is ``inserted`` for a new id, ``stale`` if the incoming row is lower by
+    ``rank`` (nulls lowest), and else ``updated``. Only the ids, dates and ranks are read.
     """
     ranking = F.struct(*rank)
-    ours = stored.select("transaction_id", "event_date", ranking.alias("stored"))
     theirs = incoming.select("transaction_id", ranking.alias("incoming"))
-    return ours.join(theirs, "transaction_id").selectExpr(
-        "transaction_id", "event_date", "incoming >= stored AS is_superseded"
+    ours = stored.select(
+        "transaction_id", F.col("event_date").alias("stored_date"), ranking.alias("stored")
+    )
+    action = (
+        F.when(F.isnull("stored"), "inserted")
+        .when(F.col("incoming") < F.col("stored"), "stale")
+        .otherwise("updated")
+    )
+    return theirs.join(ours, "transaction_id", "left").select(
+        "transaction_id", "stored_date", action.alias("merge_action")
     )
-
-
-def merge_actions(incoming: DataFrame, collided: DataFrame) -> DataFrame:
-    """The ``merge_action`` of each incoming id: ``inserted``, ``updated`` or ``stale``."""
-    superseded = F.col("is_superseded")
-    action = F.when(superseded.isNull(), "inserted").when(superseded, "updated").otherwise("stale")
-    matched = incoming.select("transaction_id").join(collided, "transaction_id", "left")
-    return matched.select("transaction_id", action.alias("merge_action"))
 
 
 def without_ids(rows: DataFrame, named: DataFrame) -> DataFrame:
@@ -80,13 +83,10 @@ def changes_by_day(before: DataFrame, after: DataFrame) -> DataFrame:
 
     A transaction that moved is removed from one day and added to another.
     """
-    key = ["event_date", "transaction_id"]
-    content = F.struct(*[name for name in after.columns if name not in key])
     old, new = F.col("old"), F.col("new")
-    widened = before.unionByName(after.limit(0), allowMissingColumns=True)
+    usd_delta = F.zeroifnull("new.amount_usd") - F.zeroifnull("old.amount_usd")
     return (
-        widened.select(*key, content.alias("old"))
-        .join(after.select(*key, content.alias("new")), key, "full")
+        _old_beside_new(before, after, ["event_date", "transaction_id"])
         .groupBy("event_date")
         .agg(
             F.count(old).alias("rows_before"),
@@ -94,6 +94,33 @@ def changes_by_day(before: DataFrame, after: DataFrame) -> DataFrame:
             F.count_if(old.isNull()).alias("rows_added"),
             F.count_if(new.isNull()).alias("rows_removed"),
             F.count_if(old != new).alias("rows_changed"),
-            total(F.zeroifnull("new.amount_usd") - F.zeroifnull("old.amount_usd")).alias("usd_delta"),
+            total(usd_delta).alias("usd_delta"),
         )
     )
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that turn one state of the fact table into another, each with its ``change_type``.
+
+    The types are ``insert`` and ``delete``; a changed row comes as ``update_before`` and
+    ``update_after``.
+    """
+    differing = _old_beside_new(before, after, ["transaction_id"]).where("NOT old <=> new")
+    images = differing.selectExpr(
+        "transaction_id",
+        """stack(2,
+            old, IF(new IS NULL, 'delete', 'update_before'),
+            new, IF(old IS NULL, 'insert', 'update_after')
+        ) AS (image, change_type)""",
+    )
+    return images.where("image IS NOT NULL").select("transaction_id", "image.*", "change_type")
+
+
+def _old_beside_new(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """The other columns as structs ``old`` and ``new``; a column that one state lacks is null."""
+    before = before.unionByName(after.limit(0), allowMissingColumns=True)
+    after = after.unionByName(before.limit(0), allowMissingColumns=True)
+    content = F.struct(*[name for name in after.columns if name not in key])
+    return before.select(*key, content.alias("old")).join(
+        after.select(*key, content.alias("new")), key, "full"
+    )

@@ -7,6 +7,7 @@ from tallyhouse.functions.columns import count_or_zero
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.functions.parsing import parse_date
 from tallyhouse.operators.dedup import latest_transactions
+from tallyhouse.operators.integrity import count_issues
 from tallyhouse.operators.validation import accepted
 from tallyhouse.schemas import MONEY_TOTAL
 
@@ -137,6 +138,33 @@ def reconcile_batches(validated: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_batches(raw: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The delivered batches with more or fewer rows than were announced for them."""
+    source, sink = source_totals(manifest, "batch_id"), sink_totals(raw, "batch_id")
+    compared = _side_by_side(source, sink, "batch_id")
+    return compared.where("sink_rows > 0 AND row_delta <> 0").select("batch_id")
+
+
+def audit_manifest(manifest: DataFrame) -> DataFrame:
+    """Faults in the manifest itself, which a reconciliation passes over, per batch and ``issue``.
+
+    ``repeated`` counts the extra copies of entries. The other issues count distinct entries with
+    an ``unusable_date``, a ``missing_number`` (null or not finite), or ``impossible_counts``:
+    negative ones, or more bad and duplicate records than records.
+    """
+    names = ("expected_row_count", "bad_records_injected", "duplicates_injected")
+    rows, bad, duplicates = (F.col(name).cast("bigint") for name in names)
+    amount = F.col("expected_sum_amount").try_cast(MONEY_TOTAL)
+    is_impossible = (F.least(rows, bad, duplicates) < 0) | (bad + duplicates > rows)
+    issues = {
+        "repeated": F.sum(F.col("count") - 1),
+        "unusable_date": F.count_if(parse_date(F.col("manifest_date")).isNull()),
+        "missing_number": F.count_if((rows + bad + duplicates).isNull() | amount.isNull()),
+        "impossible_counts": F.count_if(is_impossible),
+    }
+    return count_issues(manifest.groupBy(*manifest.columns).count(), "batch_id", issues)
+
+
 def control_totals(validated: DataFrame) -> DataFrame:
     """Manifest entries, one per delivery day, for a feed that came without any."""
     duplicates = F.col("received_rows") - F.col("quarantined_rows") - F.col("sink_rows")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import OPEN_END
 from tallyhouse.operators.dedup import keep_greatest
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, lookup_period
 from tallyhouse.operators.scd2 import VERSION_PRECEDENCE
 
 
@@ -79,29 +79,13 @@ def join_as_of(
     """Give each fact the version of its customer in force on ``day``. No fact is lost or doubled.
 
     Adds ``customer_sk``, ``effective_from``, the ``attributes`` and ``match_kind``, which is
-    ``matched``, ``no_version`` or ``unknown_customer``. The month is part of the join key, so a
-    fact is tested against at most 31 spans however long the history of its customer is.
+    ``matched``, ``no_version`` or ``unknown_customer``.
     """
-    month = F.trunc(day, "month")
-    first, last = F.col("span_from"), F.col("span_to")
-    spans = (
-        timelines(dimension, attributes)
-        .withColumn("_months", facts.agg(F.collect_set(month)).scalar())
-        .withColumn(
-            "_month",
-            F.explode(F.filter("_months", lambda m: m.between(F.trunc(first, "month"), last))),
-        )
-        .drop("_months")
-    )
-    joined = lookup(
-        facts.withColumn("_month", month),
-        spans,
-        ["customer_id", "_month"],
-        where=F.col(day).between(first, last),
-    )
+    spans = timelines(dimension, attributes)
+    joined = lookup_period(facts, spans, ["customer_id"], day, "span_from", "span_to")
     match_kind = (
-        F.when(first.isNull(), "unknown_customer")
+        F.when(F.isnull("span_from"), "unknown_customer")
         .when(F.isnull("customer_sk"), "no_version")
         .otherwise("matched")
     )
-    return joined.withColumn("match_kind", match_kind).drop("_month", "span_from", "span_to")
+    return joined.withColumn("match_kind", match_kind).drop("span_from", "span_to")

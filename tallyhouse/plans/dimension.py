@@ -14,7 +14,7 @@ from tallyhouse.operators.feeds import rejects, screen_changes
 from tallyhouse.operators.integrity import repair_histories, repair_log
 from tallyhouse.plans.facts import days_in
 from tallyhouse.plans.parallel import together
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialized
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -136,17 +136,17 @@ def _merge(
 ) -> int:
     live, dimension = table.version(), table.read()
     differing = scd2.detect_changes(dimension, incoming).where("change_type IN ('new', 'changed')")
-    screened = materialize(differing, "customer-changes")
-    overtaken = scd2.is_overtaken(change_date)
-    skipped = rejects(screened, overtaken=overtaken).select(*records.columns, "reject_reason")
-    unusable = rejects(records).unionByName(skipped)
-
-    changes = screened.where(~overtaken)
-    if changes.isEmpty():
-        reject_table.replace(unusable)
-        return live.number
-    merged = scd2.apply_changes(dimension, changes, change_date)
-    return _publish(table, merged, reject_table, unusable, live.notes)
+    with materialized(differing, "customer-changes") as screened:
+        overtaken = scd2.is_overtaken(change_date)
+        skipped = rejects(screened, overtaken=overtaken).select(*records.columns, "reject_reason")
+        unusable = rejects(records).unionByName(skipped)
+
+        changes = screened.where(~overtaken)
+        if changes.isEmpty():
+            reject_table.replace(unusable)
+            return live.number
+        merged = scd2.apply_changes(dimension, changes, change_date)
+        return _publish(table, merged, reject_table, unusable, live.notes)
 
 
 def _publish(

@@ -1,4 +1,4 @@
-"""Jobs that load the fact table: full refresh, merge, and publishing behind an audit."""
+"""Jobs that load the fact table: full refresh, merge, retraction, and audited publishing."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.enrich import to_facts
-from tallyhouse.operators.merge import collisions, merge_actions, without_ids
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merge import BY_EVENT_TIME, merge_actions, without_ids
 from tallyhouse.operators.reconcile import reconcile_days_strictly
 from tallyhouse.operators.validation import accepted, rejected, without_valid_text
 from tallyhouse.plans.parallel import together
+from tallyhouse.schemas import FACT
 from tallyhouse.sources.scratch import materialize, materialized
 from tallyhouse.sources.tables import Table, Write
 from tallyhouse.sources.warehouse import Warehouse
@@ -51,7 +53,9 @@ def days_in(rows: DataFrame, column: str = "event_date") -> list[date]:
     return sorted(rows.agg(F.collect_set(column)).first()[0])
 
 
-def load_facts(warehouse: Warehouse, validated: DataFrame, extract: DataFrame) -> LoadCounts:
+def load_facts(
+    warehouse: Warehouse, validated: DataFrame, extract: DataFrame, **notes: Any
+) -> LoadCounts:
     """Replace the quarantine and the fact table, parsing the input only once.
 
     The written facts are read back and counted first. Nothing is published if the files hold
@@ -72,22 +76,43 @@ def load_facts(warehouse: Warehouse, validated: DataFrame, extract: DataFrame) -
     if counts.fact_rows != reported.get["rows"]:
         raise RowCountError(f"wrote {reported.get['rows']} facts but found {counts.fact_rows}")
     warehouse.quarantine.replace(staged_rejects)
-    table.replace(staged_facts)
+    table.replace(staged_facts, **notes)
     return counts
 
 
 def upsert(
-    table: Table, incoming: DataFrame, rank: Sequence[str] = ("event_timestamp",), **notes: Any
-) -> DataFrame:
-    """Merge rows with unique transaction ids in one change; return each id's ``merge_action``.
+    table: Table, incoming: DataFrame, rank: Sequence[str] = BY_EVENT_TIME, **notes: Any
+) -> int:
+    """Merge rows with unique transaction ids into a table, in one change.
+
+    An incoming row replaces the stored one unless it is lower by ``rank``. ``incoming`` is read
+    twice, so materialize it first if it is costly.
+    """
+    known = merge_actions(table.read(), incoming, rank).where("stored_date IS NOT NULL")
+    with materialized(known, "known-ids") as actions:
+        is_stale = F.col("merge_action") == "stale"
+        outdated = actions.where(~is_stale).withColumnRenamed("stored_date", "event_date")
+        return supersede(table, outdated, without_ids(incoming, actions.where(is_stale)), **notes)
+
+
+def retract_batches(
+    table: Table, clean: DataFrame, extract: DataFrame, withdrawn: DataFrame
+) -> int:
+    """Take loaded batches out again in one change, as if they had never been delivered.
 
-    An incoming row replaces the stored one unless it is lower by ``rank``.
+    ``clean`` holds the valid copies of all deliveries, and ``withdrawn`` the ``batch_id`` of
+    every batch that is not to count. A transaction that also came in other batches falls back to
+    the best of those copies.
     """
-    incoming = materialize(incoming, "incoming")
-    collided = materialize(collisions(table.read(), incoming, rank), "collisions")
-    fresh = without_ids(incoming, collided.where("NOT is_superseded"))
-    supersede(table, collided.where("is_superseded"), fresh, **notes)
-    return merge_actions(incoming, collided)
+    batches = withdrawn.select("batch_id").distinct()
+    tainted = lookup(clean, batches, ["batch_id"], "left_semi").select("transaction_id").distinct()
+    stored = table.read()
+    found = stored.select("transaction_id", "event_date").join(tainted, "transaction_id")
+    with materialized(found, "retracted") as outdated:
+        copies = lookup(clean, outdated.select("transaction_id"), ["transaction_id"], "left_semi")
+        others = lookup(copies, batches, ["batch_id"], "left_anti")
+        lineage = [name for name in stored.columns if name not in FACT.names]
+        return supersede(table, outdated, to_facts(others, extract, *lineage))
 
 
 def supersede(table: Table, outdated: DataFrame, rows: DataFrame, **notes: Any) -> int:

@@ -55,10 +55,16 @@ def run_warehouse(
 
 
 def fact_stage(warehouse: Warehouse, inputs: LandingZone, dates: RunDates) -> LoadCounts:
-    """Replace the quarantine and the fact table from the landing zone."""
+    """Replace the quarantine and the fact table from the landing zone.
+
+    The table notes the day folders that it holds, so the daily load can carry on from there.
+    """
     spark = warehouse.spark
-    validated = validate(landing.read_transactions(spark, inputs.transactions), dates.as_of)
-    return load_facts(warehouse, validated, landing.read_customers(spark, inputs.customers))
+    days = landing.delivery_days(spark, inputs.transactions)
+    raw = landing.read_transactions(spark, inputs.transactions, days or None)
+    extract = landing.read_customers(spark, inputs.customers)
+    loaded_days = [str(day) for day in days]
+    return load_facts(warehouse, validate(raw, dates.as_of), extract, loaded_days=loaded_days)
 
 
 def dimension_stage(warehouse: Warehouse, inputs: LandingZone, dates: RunDates) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.enrich import with_fresh_attributes
 from tallyhouse.operators.fx import at_market_rates
-from tallyhouse.operators.merge import changes_by_day
+from tallyhouse.operators.merge import changed_rows, changes_by_day
 from tallyhouse.plans.facts import days_in
 from tallyhouse.sources.tables import Table
 
@@ -72,11 +72,22 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
 
 def compare_versions(table: Table, before: int, after: int) -> DataFrame:
     """The changes per day between two versions. Days that share their files are only counted."""
-    old, new = (table.version(number).write_ids_by_day() for number in (before, after))
-    same = {day for day in old if old[day] == new.get(day)}
-    different = (old.keys() | new.keys()) - same
+    different = table.changed_days(before, after)
+    same = table.version(after).write_ids_by_day().keys() - different
     changed = changes_by_day(table.read(before, different), table.read(after, different))
-    counted = table.read(after, same).groupBy("event_date").agg(
-        F.count("*").alias("rows_before"), F.count("*").alias("rows_after")
+    rows = F.count("*")
+    counted = (
+        table.read(after, same)
+        .groupBy("event_date")
+        .agg(rows.alias("rows_before"), rows.alias("rows_after"))
     )
     return changed.unionByName(counted, allowMissingColumns=True).fillna(0)
+
+
+def change_feed(table: Table, before: int, after: int) -> DataFrame:
+    """The changed rows between two versions, for consumers that keep a copy of the table.
+
+    Days that share their files are not read.
+    """
+    days = table.changed_days(before, after)
+    return changed_rows(table.read(before, days), table.read(after, days))

@@ -1,13 +1,31 @@
-"""Stored sketches of the fact table, and the questions that they answer without it."""
+"""Stored totals and sketches of the fact table, which answer questions without reading it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.analytics.volume import totals_by
 from tallyhouse.operators import sketches
 from tallyhouse.sources.warehouse import Warehouse
 
 _ACTIVE_SPANS = {"active_1d": 1, "active_7d": 7, "active_30d": 30}
 
 
+def refresh_daily_totals(warehouse: Warehouse) -> list[str]:
+    """Bring the totals per day up to the live facts, and return the days that had to be read.
+
+    Those are the days whose files have changed since the last refresh, whichever jobs did it.
+    """
+    facts, totals = warehouse.facts, warehouse.daily_totals
+    live = facts.version().number
+    days = facts.changed_days(totals.version().notes.get("fact_version", 0), live)
+    fresh = totals_by(facts.read(live, days), ["event_date"])
+    totals.ensure(dict(fresh.dtypes))
+    if days:
+        others = totals.read().where(~F.col("event_date").isin(days))
+        totals.replace(others.unionByName(fresh), fact_version=live)
+    return days
+
+
 def summarize_activity(warehouse: Warehouse, facts: DataFrame) -> int:
     """Store a customer sketch per country for the whole days in ``facts``; other days stay."""
     table = warehouse.activity_sketches

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import count_or_zero
 from tallyhouse.operators.dedup import one_per_customer
+from tallyhouse.operators.feeds import trace_changes
 from tallyhouse.operators.integrity import audit_histories
-from tallyhouse.operators.scd2 import detect_changes
+from tallyhouse.operators.scd2 import detect_changes, initial_dimension
 from tallyhouse.operators.temporal import snapshot_as_of
 from tallyhouse.plans import dimension as jobs
 from tallyhouse.plans.parallel import together
@@ -63,6 +64,13 @@ def scd2_replay_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.dimension.read()
 
 
+def change_record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each change record did, or did not, become a version of its customer."""
+    inputs = Inputs(spark, data_dir)
+    loaded = initial_dimension(inputs.customers(), EXTRACT_DATE)
+    return trace_changes(inputs.changes(), loaded, EXTRACT_DATE)
+
+
 def scd2_backdated_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history with all changes spliced in; ``origin`` is ``stored`` or ``feed``."""
     inputs = Inputs(spark, data_dir)

@@ -9,12 +9,15 @@ from tallyhouse.analytics.volume import PRODUCT, totals_by
 from tallyhouse.functions.columns import count_or_zero
 from tallyhouse.functions.money import total
 from tallyhouse.operators.enrich import COPIED_ATTRIBUTES
+from tallyhouse.operators.merge import merge_actions
+from tallyhouse.operators.reconcile import incomplete_batches
 from tallyhouse.operators.validation import validate
 from tallyhouse.plans import maintenance
-from tallyhouse.plans.facts import load_facts, publish_reconciled_days, upsert
+from tallyhouse.plans.facts import load_facts, publish_reconciled_days, retract_batches, upsert
 from tallyhouse.plans.increments import load_new_days, read_load_log
 from tallyhouse.plans.parallel import together
-from tallyhouse.queries.inputs import NAMESPACE, Inputs, new_warehouse
+from tallyhouse.plans.summaries import refresh_daily_totals
+from tallyhouse.queries.inputs import Inputs, new_warehouse
 from tallyhouse.queries.period import AS_OF, FIRST_DAY_WITH_CHANNEL
 from tallyhouse.schemas import FACT, TRANSACTION
 from tallyhouse.sources.export import export_transactions
@@ -24,7 +27,7 @@ from tallyhouse.sources.tables import Table
 
 def fact_table_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The fact table after a full refresh from JSON files."""
-    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark, NAMESPACE)
+    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark, "tallyhouse_fact_load")
     lines, extract = together(spark, inputs.landed_lines, inputs.landed_customers)
     load_facts(warehouse, validate(lines, as_of), extract)
     return warehouse.facts.read()
@@ -32,26 +35,43 @@ def fact_table_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after merging in the new deliveries, with what the merge did to each."""
-    inputs = Inputs(spark, data_dir)
-    table = _stored_fact_table(inputs)
+    inputs, table = Inputs(spark, data_dir), new_warehouse(spark).facts
+    incoming = _prepare_merge(inputs, table)
     table.ensure({"channel": "string"})
-    actions = upsert(table, inputs.new_facts())
-    merged = table.read().join(actions, "transaction_id", "left")
+    upsert(table, incoming)
+    merged = table.read().join(merge_actions(inputs.facts(), incoming), "transaction_id", "left")
     return merged.selectExpr(*FACT.names, "coalesce(merge_action, 'untouched') AS merge_action")
 
 
 def fact_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a merge changed on each day, and each day's rows once the merge is rolled back."""
-    inputs = Inputs(spark, data_dir)
-    table = _stored_fact_table(inputs)
+    table = new_warehouse(spark).facts
+    incoming = _prepare_merge(Inputs(spark, data_dir), table)
     before = table.version().number
-    upsert(table, inputs.new_facts())
-    changes = maintenance.compare_versions(table, before, table.version().number)
+    changes = maintenance.compare_versions(table, before, upsert(table, incoming))
     table.restore(before)
     restored = changes.join(table.read().groupBy("event_date").count(), "event_date", "left")
     return restored.withColumn("rows_restored", count_or_zero("count")).drop("count")
 
 
+def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that merging the new deliveries inserted or changed, for downstream copies."""
+    table = new_warehouse(spark).facts
+    incoming = _prepare_merge(Inputs(spark, data_dir), table)
+    before = table.version().number
+    changes = maintenance.change_feed(table, before, upsert(table, incoming))
+    return changes.select(*FACT.names, "change_type")
+
+
+def fact_batch_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new facts once every batch whose size is not the announced one is taken out again."""
+    inputs, table = Inputs(spark, data_dir), new_warehouse(spark).facts
+    table.replace(inputs.new_facts())
+    withdrawn = incomplete_batches(inputs.transactions(), inputs.manifest())
+    retract_batches(table, inputs.clean(), inputs.customers(), withdrawn)
+    return table.read()
+
+
 def fact_daily_increments(
     spark: SparkSession, data_dir: str, stop_after: date = date(2026, 4, 15)
 ) -> DataFrame:
@@ -91,6 +111,21 @@ def fact_partition_reload(
     return totals.join(restated, "event_date", "left").fillna(0, "rows_restated")
 
 
+def fact_daily_totals(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2026, 3, 1),
+    last: date = date(2026, 3, 15),
+) -> DataFrame:
+    """A stored table of daily totals, brought up to date after a range of days was restated."""
+    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    warehouse.facts.replace(inputs.facts())
+    refresh_daily_totals(warehouse)
+    maintenance.restate_dollars(warehouse.facts, inputs.quotes(), first, last)
+    refresh_daily_totals(warehouse)
+    return warehouse.daily_totals.read()
+
+
 def fact_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table that was created without ``channel`` and then received rows with it."""
     transactions = materialize(Inputs(spark, data_dir).latest(), "transactions")
@@ -160,6 +195,16 @@ def _stored_fact_table(inputs: Inputs) -> Table:
     return table
 
 
+def _prepare_merge(inputs: Inputs, table: Table) -> DataFrame:
+    """Fill the table with the stored facts, and return the new facts, ready to be read again."""
+    _, incoming = together(
+        inputs.spark,
+        lambda: table.replace(inputs.facts()),
+        lambda: materialize(inputs.new_facts(), "incoming"),
+    )
+    return incoming
+
+
 def _in_slices(facts: DataFrame, slices: int) -> DataFrame:
     """Spread every day over ``slices`` tasks, as that many separate loads would have."""
     day_groups = max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // slices, 1)

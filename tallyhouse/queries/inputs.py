@@ -15,8 +15,6 @@ from tallyhouse.sources.landing import LandingZone
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
-NAMESPACE = "tallyhouse_queries"
-
 
 def new_warehouse(spark: SparkSession, namespace: str | None = None) -> Warehouse:
     """An empty warehouse in the shared folder."""

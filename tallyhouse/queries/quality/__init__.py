@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import lineage, profiling
+from tallyhouse.operators import integrity, lineage, profiling
 from tallyhouse.operators.validation import rejected, standard_rules, validate
 from tallyhouse.plans.ingest import replay_quarantine
 from tallyhouse.plans.parallel import together
@@ -63,3 +63,9 @@ def delivery_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     columns = ["currency", "transaction_type", "merchant_category"]
     return profiling.mix_drift(inputs.facts(), inputs.latest(), columns)
+
+
+def fact_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the stored facts without a customer version, a fitting time or the right dollars."""
+    inputs = Inputs(spark, data_dir)
+    return integrity.audit_facts(inputs.facts(), inputs.dimension())

@@ -47,3 +47,8 @@ def manifest_build(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = decode_transactions(Inputs(spark, data_dir).json_lines())
     write_manifest(validate(lines, AS_OF), folder)
     return read_manifest(spark, folder, exact_sums=True).drop("batch_id")
+
+
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated, undated, incomplete or impossible manifest entries of each batch."""
+    return reconcile.audit_manifest(Inputs(spark, data_dir).manifest())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.scd2 import initial_dimension
 from tallyhouse.plans.full_run import RunDates, fact_stage, inventory, run_warehouse
-from tallyhouse.queries.inputs import NAMESPACE, Inputs, new_warehouse
+from tallyhouse.queries.inputs import Inputs, new_warehouse
 from tallyhouse.queries.period import AS_OF, CHANGE_DATE, EXTRACT_DATE
 from tallyhouse.sources.landing import read_customers
 from tallyhouse.sources.scratch import scratch_folder
@@ -14,8 +14,8 @@ _DATES = RunDates(AS_OF, EXTRACT_DATE, CHANGE_DATE)
 
 def warehouse_full_run(spark: SparkSession, data_dir: str, dates: RunDates = _DATES) -> DataFrame:
     """The totals of one complete run over the archived inputs."""
-    zone = Inputs(spark, data_dir).landing_zone()
-    return run_warehouse(spark, zone.root, scratch_folder(spark, "warehouse"), dates, NAMESPACE)
+    zone, output = Inputs(spark, data_dir).landing_zone(), scratch_folder(spark, "warehouse")
+    return run_warehouse(spark, zone.root, output, dates, namespace="tallyhouse_full_run")
 
 
 def warehouse_run_restart(

@@ -2,9 +2,15 @@
 
 from pathlib import Path
 
+_FOLDER = Path(__file__).parent
 _USES = "-- uses:"
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL can state the query. Estimates, samples and models have no exact result."""
+    return any(_FOLDER.glob(f"*/{name}.sql"))
+
+
 def statement(name: str) -> str:
     """The SQL in ``<name>.sql``, with the files that it lists under ``-- uses:`` as CTEs."""
     texts: dict[str, str] = {}
@@ -14,7 +20,7 @@ def statement(name: str) -> str:
 
 
 def _gather(name: str, texts: dict[str, str]) -> None:
-    (path,) = Path(__file__).parent.glob(f"*/{name}.sql")
+    (path,) = _FOLDER.glob(f"*/{name}.sql")
     text = path.read_text(encoding="utf-8")
     for line in text.splitlines():
         if line.startswith(_USES):

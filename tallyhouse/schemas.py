@@ -42,6 +42,7 @@ RAW_TRANSACTION = declare(
     channel=_TEXT,
 )
 DELIVERED_TRANSACTION = declare(RAW_TRANSACTION, source_day=_DAY, batch_id=_LONG)
+JSON_LINE = declare(line_id=_LONG, source_day=_DAY, raw_line=_TEXT)
 TRANSACTION = declare(RAW_TRANSACTION, event_date=_DAY, event_timestamp=TimestampType())
 FACT = declare(
     TRANSACTION,

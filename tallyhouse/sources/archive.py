@@ -21,7 +21,7 @@ class Archive:
 
     def json_lines(self) -> DataFrame:
         """The unparsed lines of a feed that comes without a manifest."""
-        return self._read("raw_json_lines", "line_id bigint, source_day date, raw_line string")
+        return self._read("raw_json_lines", schemas.JSON_LINE)
 
     def customers(self) -> DataFrame:
         """The full customer extract."""
@@ -47,5 +47,5 @@ class Archive:
         """Daily market exchange rates."""
         return self._read("fx_rates", schemas.FX_QUOTE)
 
-    def _read(self, name: str, schema: StructType | str) -> DataFrame:
+    def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}.parquet")

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import files
 
@@ -24,6 +24,13 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str) -> None
     )
 
 
+def save_as_table(
+    rows: DataFrame, name: str, provider: str = "parquet", day_column: str | None = None
+) -> None:
+    """Create or replace a table that the catalog manages, in any format that it has installed."""
+    rows.write.saveAsTable(name, provider, mode="overwrite", partitionBy=day_column)
+
+
 def point_view(
     spark: SparkSession,
     view: str,

@@ -14,7 +14,8 @@ _ENTRIES_PER_FILE = 10_000
 
 def export_lines(lines: DataFrame, folder: str) -> None:
     """Write ``raw_line`` into one ``day=YYYY-MM-DD`` folder for each ``source_day``."""
-    _write_day_folders(lines.select("source_day", "raw_line").hint("rebalance", "source_day"), folder)
+    by_day = lines.select("source_day", "raw_line").hint("rebalance", "source_day")
+    _write_day_folders(by_day, folder)
 
 
 def export_transactions(transactions: DataFrame, folder: str) -> None:

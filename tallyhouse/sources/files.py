@@ -40,7 +40,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
-    """Make a folder with a new random name under ``parent``, and remove only that one afterwards."""
+    """Make a folder with a new random name under ``parent``; only it is removed afterwards."""
     folder = f"{parent}/{label}-{uuid4().hex}"
     system, location = _locate(spark, folder)
     system.mkdirs(location)

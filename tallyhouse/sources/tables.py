@@ -7,15 +7,16 @@ every write goes to a new folder, and a small numbered file then says which fold
     <root>/versions/00000002.json
 
 Readers follow the highest number. An unfinished write is never named and therefore never seen,
-untouched days keep their files, and older numbers still read as they did. Nothing is deleted.
-A table has one writer at a time.
+untouched days keep their files, and older numbers still read as they did. Nothing is deleted;
+:meth:`Table.unused_folders` says what may be. A table has one writer at a time.
 """
 
 import dataclasses
 import json
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime, timezone
 from typing import Any
 from uuid import uuid4
 
@@ -26,6 +27,8 @@ from tallyhouse.sources import catalog, files
 
 Days = Iterable[date | str]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Write:
@@ -50,6 +53,7 @@ class Version:
     columns: dict[str, str] = field(default_factory=dict)
     writes: list[Write] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
+    published_at: str | None = None
 
     def write_ids_by_day(self) -> dict[str, list[str]]:
         """For each day that has rows, the writes that hold them."""
@@ -83,6 +87,24 @@ class Table:
         stored = json.loads(files.read_text(self.spark, self._version_file(number)))
         return Version(**stored | {"writes": [Write(**write) for write in stored["writes"]]})
 
+    def history(self) -> list[Version]:
+        """All published versions, oldest first."""
+        return [self.version(number + 1) for number in range(self.version().number)]
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that none of the last ``keep_versions`` versions reads.
+
+        They hold replaced rows and abandoned writes. Ask while no job is writing to the table.
+        """
+        if keep_versions < 1:
+            raise ValueError("the live version must be kept")
+        kept = self.history()[-keep_versions:]
+        used = {folder for version in kept for folder in self._folders(version.writes)}
+        folders = self._subfolders(f"{self.root}/data")
+        if self.day_column:
+            folders = [day for folder in folders for day in self._subfolders(folder)]
+        return [folder for folder in folders if folder not in used]
+
     def exists(self) -> bool:
         """Whether anything has been published."""
         return self.version().number > 0
@@ -151,8 +173,10 @@ class Table:
 
     def restore(self, version: int) -> int:
         """Make an earlier version live again, under a new number."""
-        number = self.version().number + 1
-        return self._record(dataclasses.replace(self.version(version), number=number))
+        live = self.version().number
+        if not 1 <= version <= live:
+            raise ValueError(f"{self.root} has no version {version}")
+        return self._record(dataclasses.replace(self.version(version), number=live + 1))
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Rows arranged for a write: a small day becomes one file and a huge one is split."""
@@ -169,20 +193,24 @@ class Table:
         rows.write.save(folder, self.file_format, partitionBy=partitioning, ignoreNullFields=False)
         if not partitioning:
             return write
-        prefix, names = f"{partitioning}=", files.list_names(self.spark, folder)
-        days = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        days = [day_folder.rpartition("=")[2] for day_folder in self._subfolders(folder)]
         return dataclasses.replace(write, days=days)
 
     def _staged(self, rows: DataFrame | Write) -> Write:
         return rows if isinstance(rows, Write) else self.stage(rows)
 
     def _record(self, version: Version) -> int:
-        version = dataclasses.replace(version, writes=[w for w in version.writes if w.days != []])
+        version = dataclasses.replace(
+            version,
+            writes=[write for write in version.writes if write.days != []],
+            published_at=datetime.now(timezone.utc).isoformat(timespec="seconds"),
+        )
         text = json.dumps(dataclasses.asdict(version))
         files.create_text(self.spark, self._version_file(version.number), text)
         if self.view:
             parts = [catalog.Part(self._folder(w), w.columns, w.days) for w in version.writes]
             catalog.point_view(self.spark, self.view, version.columns, parts, self.day_column)
+        _log.info("published version %d of %s", version.number, self.root)
         return version.number
 
     def _scan(self, writes: list[Write], columns: dict[str, str]) -> DataFrame:
@@ -206,5 +234,8 @@ class Table:
     def _folder(self, write: Write) -> str:
         return f"{self.root}/data/write_id={write.write_id}"
 
+    def _subfolders(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in files.list_names(self.spark, folder) if "=" in name]
+
     def _version_file(self, number: int) -> str:
         return f"{self.root}/versions/{number:08d}.json"

@@ -27,6 +27,7 @@ class Warehouse:
         self.load_log = self.table("load_log")
         self.held_facts = self.table("held_facts", "event_date")
         self.dropped_versions = self.table("dropped_customer_versions")
+        self.daily_totals = self.table("daily_totals")
         self.activity_sketches = self.table("activity_sketches")
         self.id_filter = self.table("transaction_id_filter")
 
@@ -36,6 +37,7 @@ class Warehouse:
         self.late = self.table("late_transactions", "source_day")
         self.tiered_transactions = self.table("tiered_transactions", "event_date")
         self.sessions = self.table("customer_sessions", "end_day")
+        self.counted_records = self.table("counted_records", "event_day")
         self.hourly_totals = self.table("hourly_totals")
         self.batch_states = self.table("batch_states")
         self.limit_alerts = self.table("limit_alerts")
@@ -50,6 +52,10 @@ class Warehouse:
         """A Parquet table of this warehouse."""
         return Table(self.spark, f"{self.root}/{name}", day_column)
 
+    def tables(self) -> dict[str, Table]:
+        """The standard tables by attribute name, whether or not they have been written yet."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
+
     def _in_catalog(self, name: str, day_column: str | None = None) -> Table:
         view = f"{self.namespace}.{name}" if self.namespace else None
         return Table(self.spark, f"{self.root}/{name}", day_column, view=view)

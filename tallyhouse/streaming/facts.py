@@ -8,12 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.dedup import latest_transactions, recency
 from tallyhouse.operators.enrich import to_facts
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.temporal import join_as_of
+from tallyhouse.operators.joins import lookup, lookup_period
 from tallyhouse.operators.validation import accepted, rejected, validate
 from tallyhouse.plans.facts import supersede, upsert
 from tallyhouse.plans.parallel import together
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.dimension import absorb_changes
 from tallyhouse.streaming.microbatch import MicroBatch, into_warehouse
@@ -36,7 +35,8 @@ def upsert_facts(
 
     def merge(facts: DataFrame, batch: MicroBatch) -> None:
         if batch.is_new_to(warehouse.facts):
-            upsert(warehouse.facts, facts, recency(facts), **batch.notes)
+            with materialized(facts, "incoming") as incoming:
+                upsert(warehouse.facts, incoming, recency(incoming), **batch.notes)
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
         together(
@@ -61,35 +61,39 @@ def tag_with_tiers(
     clean = accepted(validate(raw, as_of))
     table = warehouse.tiered_transactions
     table.ensure(dict(clean.dtypes) | _TIER_COLUMNS)
-    both = clean.select(F.struct("*").alias("transaction")).unionByName(
-        changes.select(F.struct("*").alias("change")), allowMissingColumns=True
+    both = clean.withColumn("is_change", F.lit(False)).unionByName(
+        changes.withColumn("is_change", F.lit(True)), allowMissingColumns=True
     )
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
-        def side(name: str) -> DataFrame:
-            return rows.where(F.isnotnull(name)).select(f"{name}.*")
-
         if not batch.is_new_to(table):
             return
-        applied, incoming = together(
-            warehouse.spark,
-            lambda: absorb_changes(warehouse, side("change"), batch),
-            lambda: materialize(latest_transactions(side("transaction")), "incoming"),
-        )
-        affected = materialize(_affected_rows(table.read(), incoming, applied), "affected")
-        current = latest_transactions(affected.drop(*_TIER_COLUMNS).unionByName(incoming))
-        tagged = join_as_of(current, warehouse.dimension.read(), ["tier"]).selectExpr(
-            *current.columns, "effective_from AS version_from", "tier AS tier_at_event"
-        )
-        supersede(table, affected, tagged, **batch.notes)
+        with materialized(rows, "micro-batch") as arrived:
+            incoming = arrived.where("NOT is_change").select(*clean.columns)
+            records = arrived.where("is_change").select(*changes.columns)
+            applied = absorb_changes(warehouse, records, batch)
+            affected = _affected_rows(table.read(), incoming, applied).drop(*_TIER_COLUMNS)
+            with materialized(affected, "affected") as outdated:
+                tagged = _tagged(outdated.unionByName(incoming), warehouse.dimension.read())
+                supersede(table, outdated, latest_transactions(tagged), **batch.notes)
 
     return into_warehouse(both, warehouse, "tag_with_tiers", handle)
 
 
+def _tagged(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The stream builds histories without overlaps, so their versions can be joined as they are."""
+    versions = dimension.selectExpr(
+        "customer_id", "effective_from AS version_from", "effective_to", "tier AS tier_at_event"
+    )
+    return lookup_period(
+        transactions, versions, ["customer_id"], "event_date", "version_from", "effective_to"
+    ).drop("effective_to")
+
+
 def _affected_rows(stored: DataFrame, incoming: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored rows that have a new copy, or that a change of their customer may reach."""
     reach = changes.groupBy("customer_id").agg(F.min("change_date").alias("_changed_from"))
-    resent = incoming.select("transaction_id", F.lit(True).alias("_is_resent"))
+    resent = incoming.select("transaction_id").distinct().withColumn("_is_resent", F.lit(True))
     return (
         lookup(stored, reach, ["customer_id"])
         .join(resent, "transaction_id", "left")

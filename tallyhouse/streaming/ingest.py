@@ -1,8 +1,9 @@
 """Streams that route raw transactions: by validity, or by how late they come."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -39,31 +40,27 @@ def route_by_lateness(
 
     A row is late if it is more than ``grace`` older than the newest event of all earlier delivery
     days. Spark's watermark would drop such rows and would move with the micro-batches, so the
-    newest event of each day is kept in a table instead. Days must arrive in order, in any pieces.
+    timely table notes the newest event of each day. Days must arrive in order, in any pieces.
     """
     clean = accepted(validate(raw, as_of))
-    marks = warehouse.table("delivery_high_water")
-    marks.ensure({"source_day": "date", "event_timestamp": "timestamp"})
-    for table in (warehouse.timely, warehouse.late):
+    timely, late = warehouse.timely, warehouse.late
+    for table in (timely, late):
         table.ensure(dict(clean.dtypes) | {"cutoff": "timestamp", "arrival": "string"})
+    moment = F.col("event_timestamp")
+    arrival = (
+        F.when(moment.isNull(), "untimed")
+        .when(moment < F.col("cutoff"), "late")
+        .otherwise("timely")
+    )
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
-        seen = marks.read().unionByName(rows.select("source_day", "event_timestamp"))
-        newest = F.max("event_timestamp").alias("event_timestamp")
-        marks.rewrite(seen.groupBy("source_day").agg(newest))
-        moment = F.col("event_timestamp")
-        arrival = (
-            F.when(moment.isNull(), "untimed")
-            .when(moment < F.col("cutoff"), "late")
-            .otherwise("timely")
-        )
-        # The broadcast holds one row per delivery day.
-        cutoffs = F.broadcast(_cutoffs(marks.read(), grace))
-        routed = rows.join(cutoffs, "source_day").withColumn("arrival", arrival)
+        days, newest = _newest_events(rows, timely.version().notes.get("newest_events", {}))
+        cutoff = F.timestamp_micros(_newest_before(days, newest) - micros(grace))
+        routed = rows.withColumn("cutoff", cutoff).withColumn("arrival", arrival)
         together(
             warehouse.spark,
-            lambda: batch.append(warehouse.timely, routed.where("arrival = 'timely'")),
-            lambda: batch.append(warehouse.late, routed.where("arrival <> 'timely'")),
+            lambda: batch.append(timely, routed.where("arrival = 'timely'"), newest_events=newest),
+            lambda: batch.append(late, routed.where("arrival <> 'timely'")),
         )
 
     return into_warehouse(clean, warehouse, "route_by_lateness", handle)
@@ -79,10 +76,22 @@ def lateness_by_day(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _cutoffs(marks: DataFrame, grace: timedelta) -> DataFrame:
-    all_marks = marks.agg(F.collect_list(F.struct("source_day", "event_timestamp"))).scalar()
-    earlier = F.filter("marks", lambda mark: mark["source_day"] < F.col("source_day"))
-    newest = F.unix_micros(F.array_max(earlier["event_timestamp"]))
-    return marks.withColumn("marks", all_marks).select(
-        "source_day", F.timestamp_micros(newest - micros(grace)).alias("cutoff")
-    )
+def _newest_events(rows: DataFrame, known: Mapping[str, int]) -> tuple[list[date], dict[str, int]]:
+    """The delivery days of ``rows``, and the latest event of every day so far in microseconds."""
+    # One row per day, so the calendar bounds what is collected.
+    found = dict(rows.groupBy("source_day").agg(F.unix_micros(F.max("event_timestamp"))).collect())
+    raised = {
+        str(day): max(instant, known.get(str(day), instant))
+        for day, instant in found.items()
+        if instant is not None
+    }
+    return list(found), {**known, **raised}
+
+
+def _newest_before(days: Sequence[date], newest: Mapping[str, int]) -> Column:
+    """For a row delivered on one of ``days``, the latest event of all earlier days."""
+    result = F.when(F.lit(False), F.lit(None).cast("bigint"))
+    for day in days:
+        earlier = [instant for other, instant in newest.items() if other < str(day)]
+        result = result.when(F.col("source_day") == F.lit(day), max(earlier, default=None))
+    return result

@@ -6,6 +6,7 @@ notes the last number that it has taken, in the same step as the rows, and skips
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,17 +34,20 @@ class MicroBatch:
         """Whether the table has yet to take this micro-batch."""
         return table.version().notes.get(f"stream:{self.job}", -1) < self.number
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, **notes: Any) -> None:
         """Add the rows, unless an earlier attempt did."""
         if self.is_new_to(table):
-            table.append(rows, **self.notes)
+            table.append(rows, **self.notes, **notes)
 
     def update(self, table: Table, rows: DataFrame, keys: list[str]) -> None:
-        """Insert the rows, or overwrite those with the same keys, unless an earlier attempt did."""
-        if self.is_new_to(table):
-            table.ensure(dict(rows.dtypes))
-            both = table.read().unionByName(rows.withColumn("_is_new", F.lit(True)), True)
-            table.rewrite(keep_greatest(both, keys, ["_is_new"]).drop("_is_new"), **self.notes)
+        """Insert the rows, or overwrite those with the same keys.
+
+        A second attempt is harmless and is not skipped: Spark commits the state of an
+        aggregation only while its output is being read.
+        """
+        fresh = rows.withColumn("_is_new", F.lit(True))
+        both = table.read().unionByName(fresh, allowMissingColumns=True)
+        table.rewrite(keep_greatest(both, keys, ["_is_new"]).drop("_is_new"), **self.notes)
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:

@@ -12,11 +12,9 @@ from tallyhouse.analytics.risk import daily_limit_crossings
 from tallyhouse.analytics.volume import hourly_totals
 from tallyhouse.functions.columns import count_or_zero
 from tallyhouse.functions.dates import micros, utc_day
-from tallyhouse.functions.money import total
 from tallyhouse.operators.validation import accepted, validate
 from tallyhouse.plans.facts import days_in
 from tallyhouse.schemas import MONEY_TOTAL
-from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.microbatch import MicroBatch, into_warehouse
 
@@ -42,7 +40,7 @@ def total_by_hour(raw: DataFrame, warehouse: Warehouse, as_of: date) -> DataStre
         .where("event_timestamp IS NOT NULL")
         .select(*_RECORD, utc_day("event_timestamp").alias("event_day"))
     )
-    counted, totals = warehouse.table("counted_records", "event_day"), warehouse.hourly_totals
+    counted, totals = warehouse.counted_records, warehouse.hourly_totals
     counted.ensure(dict(records.dtypes))
     totals.ensure(dict(hourly_totals(records).dtypes))
 
@@ -85,7 +83,12 @@ def track_batches(raw: DataFrame, manifest: DataFrame, warehouse: Warehouse) ->
             state.alias("batch_state"),
         )
     )
-    return _keep_current(batches, warehouse, "track_batches", warehouse.batch_states, ["batch_id"])
+    warehouse.batch_states.ensure(dict(batches.dtypes))
+
+    def handle(rows: DataFrame, batch: MicroBatch) -> None:
+        batch.update(warehouse.batch_states, rows, ["batch_id"])
+
+    return into_warehouse(batches, warehouse, "track_batches", handle).outputMode("update")
 
 
 def track_sessions(
@@ -129,12 +132,3 @@ def alert_on_daily_limit(
         batch.append(table, daily_limit_crossings(rows, limit).join(raised, key, "left_anti"))
 
     return into_warehouse(facts, warehouse, "alert_on_daily_limit", handle)
-
-
-def _keep_current(
-    aggregates: DataFrame, warehouse: Warehouse, job: str, table: Table, keys: list[str]
-) -> DataStreamWriter:
-    table.ensure(dict(aggregates.dtypes))
-    return into_warehouse(
-        aggregates, warehouse, job, lambda rows, batch: batch.update(table, rows, keys)
-    ).outputMode("update")
