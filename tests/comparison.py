@@ -1,12 +1,39 @@
-"""Comparing a Spark result with the result of SQL over the same archive."""
+"""Comparing the results of queries with those of SQL over the same archive."""
 
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
+
+from tallyhouse.queries.catalogue import Query
+
+
+@contextmanager
+def running(
+    spark: SparkSession, queries: Mapping[str, Query], data_dir: str
+) -> Iterator[dict[str, Future[pa.Table]]]:
+    """Start the queries a few at a time, as a small one leaves most cores idle."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {
+            name: pool.submit(lambda run: run(spark, data_dir).toArrow(), query)
+            for name, query in queries.items()
+        }
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected(request: pytest.FixtureRequest, queries: Mapping[str, Query]) -> dict[str, Query]:
+    """The queries that tests of the requesting module are about to ask for by ``name``."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = {item.callspec.params.get("name") for item in tests if hasattr(item, "callspec")}
+    return {name: query for name, query in queries.items() if name in names}
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -17,15 +44,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any order. Only doubles get a tolerance."""
-    found = actual.toArrow()
-    assert _columns(found) == _columns(expected)
-    assert found.num_rows == expected.num_rows
-    for ours, theirs in zip(_sorted_rows(found), _sorted_rows(expected)):
+    assert _columns(actual) == _columns(expected)
+    for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
         if ours != theirs:
             close = [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in theirs]
             assert ours == close, f"{ours} != {theirs}"
+    assert actual.num_rows == expected.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
