@@ -26,13 +26,15 @@ def similar_names(extract: DataFrame) -> DataFrame:
     shared = names.where("count > 1").selectExpr("block", "text", "text AS other", "0 AS distance")
     pairs = near_texts(names.drop("count")).unionByName(shared)
 
-    with_first = lookup(people, pairs, ["block", "text"], "inner")
+    with_first = lookup(people, pairs, ["block", "text"], "inner", spread_by="customer_id")
     with_both = lookup(
         with_first,
         people.toDF("block", "other", "other_id"),
         ["block", "other"],
         "inner",
         where=F.expr("distance > 0 OR customer_id < other_id"),
+        spread_by="customer_id",
+        sample_from=people.withColumnRenamed("text", "other"),
     )
     return with_both.select(
         F.least("customer_id", "other_id").alias("customer_id_a"),
@@ -57,7 +59,8 @@ def linked_accounts(extract: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("hub"), F.max("node").alias("last"))
         .where("hub < last")
     )
-    edges = lookup(contacts, hubs, ["contact", "city"], "inner").selectExpr("node AS a", "hub AS b")
+    tied = lookup(contacts, hubs, ["contact", "city"], "inner", spread_by="node")
+    edges = tied.selectExpr("node AS a", "hub AS b")
 
     members = materialize(connected_components(edges), "components")
     clusters = members.groupBy("component").agg(
@@ -66,7 +69,7 @@ def linked_accounts(extract: DataFrame) -> DataFrame:
     return (
         accounts.select("node")
         .distinct()
-        .join(lookup(members, clusters, ["component"]), "node", "left")
+        .join(lookup(members, clusters, ["component"], spread_by="node"), "node", "left")
         .select(
             F.col("node").alias("customer_id"),
             F.coalesce("cluster_id", "node").alias("cluster_id"),

@@ -29,26 +29,32 @@ def cube(facts: DataFrame) -> DataFrame:
     """Volume by every subset of month, country, tier and type.
 
     ``rolled_up`` has a bit (8, 4, 2, 1) for each dimension that a row sums over, which tells a
-    subtotal from a real null. Facts are summed per customer before the 16-fold expansion.
+    subtotal from a real null.
+
+    ``DataFrame.cube`` would shuffle every customer 16 times to count them exactly. Here a
+    customer's few summed cells meet in one task, are rolled up there, and are then just counted.
     """
-    dimensions = ["month_start", "customer_country", "customer_tier", "transaction_type"]
-    per_customer = (
+    bits = {"month_start": 8, "customer_country": 4, "customer_tier": 2, "transaction_type": 1}
+    rolled_up = F.col("rolled_up")
+    kept = {name: F.when(rolled_up.bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
+    txn_count = F.sum("txn_count").alias("txn_count")
+    dollars = total("usd_sum").alias("usd_sum"), F.max("usd_max").alias("usd_max")
+    return (
         facts.withColumn("month_start", F.trunc("event_date", "month"))
-        .groupBy(*dimensions, "customer_id")
+        .groupBy("customer_id", *bits)
         .agg(
-            F.count("*").alias("txns"),
-            F.sum("amount_usd").alias("usd"),
-            F.max("amount_usd").alias("largest"),
+            F.count("*").alias("txn_count"),
+            F.sum("amount_usd").alias("usd_sum"),
+            F.max("amount_usd").alias("usd_max"),
         )
+        .repartition("customer_id")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .withColumns(kept)
+        .groupBy("customer_id", rolled_up, *bits)
+        .agg(txn_count, *dollars)
+        .groupBy(rolled_up, *bits)
+        .agg(txn_count, F.count("*").alias("customers"), *dollars)
     )
-    cells = per_customer.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("txns").alias("txn_count"),
-        F.count_distinct("customer_id").alias("customers"),
-        total("usd").alias("usd_sum"),
-        F.max("largest").alias("usd_max"),
-    )
-    return cells.select("rolled_up", *dimensions, "txn_count", "customers", "usd_sum", "usd_max")
 
 
 def channel_mix(facts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
-from tallyhouse.schemas import MONEY, declare
+from tallyhouse.schemas import MONEY, MONEY_TOTAL, declare
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -48,8 +48,10 @@ def exact_amount(text: Column, line: Column) -> Column:
     Decoding a number as text sends it through a double. That is harmless for ordinary amounts;
     the rare long or finely divided one is decoded again from the line as a decimal.
     """
-    again = F.from_json(line, declare(amount=MONEY))["amount"]
-    return F.when(text.rlike(_PLAIN_CENTS), text.try_cast(MONEY)).when(text.rlike(_NUMBER), again)
+    # The second decoding must not overflow, or an earlier value of a repeated key would remain.
+    may_fit = text.rlike(_NUMBER) & (F.abs(text.try_cast("double")) < 1e17)
+    again = F.from_json(line, declare(amount=MONEY_TOTAL))["amount"].try_cast(MONEY)
+    return F.when(text.rlike(_PLAIN_CENTS), text.try_cast(MONEY)).when(may_fit, again)
 
 
 def skeleton(line: Column) -> Column:

@@ -10,13 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import CURRENCIES, MERCHANT_CATEGORIES
-from tallyhouse.functions.columns import count_or_zero, position_in
+from tallyhouse.functions.columns import position_in
 from tallyhouse.functions.dates import part_of_day
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import by_customer
+from tallyhouse.sources.scratch import materialize
 
 _PARTS_OF_DAY = 6
 # The known levels of each trait. One more level stands for anything else.
 _LEVELS = {"hour": _PARTS_OF_DAY, "currency": len(CURRENCIES), "category": len(MERCHANT_CATEGORIES)}
+# The columns of a profile. All are sums, so profiles add up to that of the population.
+_PROFILE = {"txns": "count(*)", "sizes": "sum(_size)", "squares": "sum(_size * _size)"} | {
+    f"{trait}_{level}": f"count_if(_{trait} = {level})"
+    for trait, known in _LEVELS.items()
+    for level in range(known + 1)
+}
 # The population counts as this many transactions in every customer's profile.
 _PRIOR = 5
 # Amounts follow a Student t with this many degrees of freedom, as their tails are heavy.
@@ -28,12 +35,23 @@ def score_transactions(history: DataFrame, transactions: DataFrame) -> DataFrame
 
     Both inputs need the transaction fields and ``amount_usd``. Zero is entirely ordinary.
     """
-    past = _with_traits(history)
-    profiles = past.groupBy("customer_id").agg(_profile().alias("own"))
-    compared = lookup(_with_traits(transactions), profiles, ["customer_id"]).withColumn(
-        "everyone", past.agg(_profile()).scalar()
-    )
-    surprises = {"amount": _amount_surprise()} | {name: _level_surprise(name) for name in _LEVELS}
+    sums = [F.expr(f"{sql} AS {name}") for name, sql in _PROFILE.items()]
+    profiles = materialize(_with_traits(history).groupBy("customer_id").agg(*sums), "profiles")
+    totals = ", ".join(f"zeroifnull(sum({name})) AS {name}" for name in _PROFILE)
+    population = profiles.selectExpr(f"struct({totals}) AS everyone")
+    personal = profiles.withColumn("everyone", population.scalar())
+    stranger = population.withColumns(dict.fromkeys(_PROFILE, F.lit(0)))
+
+    habits = _habits().alias("habits")
+    compared = by_customer(
+        _with_traits(transactions), personal.select("customer_id", habits)
+    ).withColumn("habits", F.coalesce("habits", stranger.select(habits).scalar()))
+    squared_score = F.expr("pow(_size - habits.mean, 2) / habits.variance")
+    surprises = {"amount": F.zeroifnull((_TAIL + 1) / 2 * F.log1p(squared_score / _TAIL))}
+    for trait in _LEVELS:
+        weights = F.col(f"habits.{trait}")
+        surprises[trait] = F.ln(F.array_max(weights) / weights[F.col(f"_{trait}")])
+
     columns = {name: F.col(f"{name}_surprise") for name in surprises}
     strongest = F.greatest(*columns.values())
     return compared.select(
@@ -41,7 +59,7 @@ def score_transactions(history: DataFrame, transactions: DataFrame) -> DataFrame
         "customer_id",
         "event_date",
         "amount_usd",
-        count_or_zero("own.txns").alias("history_txns"),
+        F.col("habits.txns").alias("history_txns"),
         *[_rounded(value).alias(f"{name}_surprise") for name, value in surprises.items()],
     ).withColumns(
         {
@@ -67,33 +85,28 @@ def _with_traits(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns(traits | {"_size": size})
 
 
-def _profile() -> Column:
-    counts = [
-        F.array(*[F.expr(f"count_if(_{name} = {level})") for level in range(known + 1)]).alias(name)
-        for name, known in _LEVELS.items()
-    ]
-    return F.struct(
-        F.count("*").alias("txns"),
-        F.sum("_size").alias("sizes"),
-        F.sum(F.col("_size") ** 2).alias("squares"),
-        *counts,
-    )
-
-
-def _level_surprise(trait: str) -> Column:
-    def weight(level: int | str) -> Column:
-        share = f"(everyone.{trait}[{level}] + 1) / (everyone.txns + {_LEVELS[trait] + 1})"
-        return F.expr(f"zeroifnull(own.{trait}[{level}]) + {_PRIOR} * {share}")
-
-    return F.ln(F.greatest(*map(weight, range(_LEVELS[trait] + 1))) / weight(f"_{trait}"))
+def _habits() -> Column:
+    """A profile blended with ``everyone``: amounts' mean and variance, and each level's weight.
 
+    This is worked out once per customer, so scoring a transaction is little more than a lookup.
+    """
 
-def _amount_surprise() -> Column:
     def blended_mean(moment: str) -> Column:
         prior = f"{_PRIOR} * try_divide(everyone.{moment}, everyone.txns)"
-        return F.expr(f"(zeroifnull(own.{moment}) + {prior}) / (zeroifnull(own.txns) + {_PRIOR})")
+        return F.expr(f"({moment} + {prior}) / (txns + {_PRIOR})")
+
+    def level_weights(trait: str) -> Column:
+        counts = [f"{trait}_{level}" for level in range(_LEVELS[trait] + 1)]
+        weights = ", ".join(
+            f"{count} + {_PRIOR} * (everyone.{count} + 1) / (everyone.txns + {len(counts)})"
+            for count in counts
+        )
+        return F.expr(f"array({weights})")
 
     mean = blended_mean("sizes")
-    variance = F.greatest(blended_mean("squares") - mean**2, F.lit(0.01))
-    squared_score = (F.col("_size") - mean) ** 2 / variance
-    return F.zeroifnull((_TAIL + 1) / 2 * F.log1p(squared_score / _TAIL))
+    return F.struct(
+        F.col("txns").cast("bigint").alias("txns"),
+        mean.alias("mean"),
+        F.greatest(blended_mean("squares") - mean**2, F.lit(0.01)).alias("variance"),
+        *[level_weights(trait).alias(trait) for trait in _LEVELS],
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import CHANNELS, MERCHANT_CATEGORIES, TRANSACTION_TYPES
 from tallyhouse.functions.columns import position_in
 from tallyhouse.functions.dates import part_of_day
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import by_customer, lookup
 from tallyhouse.sources.scratch import materialize
 
 _CONTEXT = ("_type", "_category", "_part_of_day")
@@ -61,7 +61,7 @@ def backfill_channels(transactions: DataFrame, train_through: date) -> DataFrame
     best = F.greatest(*odds)
     channel = F.coalesce(*[F.when(odd == best, name) for odd, name in zip(odds, CHANNELS)])
     return (
-        lookup(lookup(rows, habits, ["customer_id"]), rates, _CONTEXT)
+        lookup(by_customer(rows, habits), rates, _CONTEXT)
         .withColumn("_rates", F.coalesce("_rates", overall))
         .select(
             "transaction_id",

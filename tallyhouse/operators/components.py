@@ -50,6 +50,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    found = lookup(rows, leaders.toDF(column, "_next"), [column])
+    """Replace the nodes in one of the two columns by their leaders, where they have one."""
+    (other,) = set(rows.columns) - {column}
+    found = lookup(rows, leaders.toDF(column, "_next"), [column], spread_by=other)
     return found.withColumn(column, F.coalesce("_next", column)).drop("_next")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import latest_transactions, one_per_customer
 from tallyhouse.operators.fx import at_booking_rates
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import by_customer
 from tallyhouse.schemas import FACT
 
 # Customer attributes that are copied onto each fact, with their names there.
@@ -22,14 +22,17 @@ def customer_attributes(extract: DataFrame) -> DataFrame:
     return chosen.withColumnsRenamed(COPIED_ATTRIBUTES)
 
 
-def enrich(transactions: DataFrame, extract: DataFrame) -> DataFrame:
+def enrich(
+    transactions: DataFrame, extract: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
     """Add the customer attributes, null for unknown customers, and ``amount_usd``."""
-    return at_booking_rates(lookup(transactions, customer_attributes(extract), ["customer_id"]))
+    return at_booking_rates(by_customer(transactions, customer_attributes(extract), sample_from))
 
 
 def to_facts(clean: DataFrame, extract: DataFrame, *carry: str) -> DataFrame:
     """The latest copy of each transaction as a fact row, followed by the columns in ``carry``."""
-    return enrich(latest_transactions(clean), extract).select(*FACT.names, *carry)
+    enriched = enrich(latest_transactions(clean), extract, sample_from=clean)
+    return enriched.select(*FACT.names, *carry)
 
 
 def with_fresh_attributes(facts: DataFrame, extract: DataFrame) -> DataFrame:
@@ -42,4 +45,4 @@ def with_fresh_attributes(facts: DataFrame, extract: DataFrame) -> DataFrame:
     fresh = customer_attributes(extract).select("customer_id", attributes.alias("_fresh"))
     newest = F.coalesce("_fresh", attributes)
     updates = {name: newest[name] for name in names} | {"changed": ~newest.eqNullSafe(attributes)}
-    return lookup(facts, fresh, ["customer_id"]).withColumns(updates).drop("_fresh")
+    return by_customer(facts, fresh).withColumns(updates).drop("_fresh")

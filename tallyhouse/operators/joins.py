@@ -5,6 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import stable_draw
+from tallyhouse.operators.sizing import is_small, shuffle_partitions
+
+# The most frequent keys in a sample are salted. Any milder skew is left to adaptive execution.
+_SAMPLE_SHARE = 0.02
+_HOT_KEYS = 32
+_SALTS_PER_PARTITION = 16
+_MOST_SALTS = 8192
+
 
 def lookup(
     rows: DataFrame,
@@ -12,40 +21,78 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     where: Column | None = None,
+    spread_by: str | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to the ``entries`` with equal keys; a null key finds a null key.
 
-    There is no broadcast hint: Spark broadcasts the entries while their size is under its
-    threshold, and beyond it adaptive execution splits the partitions of hot keys. It can do that
-    only when both sides come straight from a shuffle, and entries that were just made unique by
-    these keys would be joined where they lie. A hash of the keys as one more join key forces
-    that shuffle, and gives the sort a selective prefix when ids all start alike.
+    There is no broadcast hint: Spark broadcasts the entries while they are under its threshold.
+    For larger entries, the rows of hot keys are dealt out over all tasks by the column
+    ``spread_by``, and only the entries of those keys are copied. Hot keys are found in ``rows``,
+    or in ``sample_from`` if similar rows are cheaper to read. They never affect the result.
 
-    ``where`` is a further condition on the columns of both sides.
+    ``how`` is ``inner`` or a kind of left join; ``where`` is a further condition on both sides.
     """
-    theirs = {key: f"_entry_{key}" for key in keys}
-    conditions = [F.xxhash64(*keys) == F.xxhash64(*theirs.values())]
-    conditions += [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
-    if where is not None:
-        conditions.append(where)
-    return rows.join(entries.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+    if spread_by is None or is_small(entries):
+        return _join(rows, entries, keys, how, where)
+
+    hot_keys = _hot_keys(rows if sample_from is None else sample_from, keys, spread_by)
+    most = min(_SALTS_PER_PARTITION * shuffle_partitions(rows), _MOST_SALTS)
+    salts = F.when(F.array_contains(hot_keys, F.xxhash64(*keys)), most).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(dealt, copied, [*keys, "_salt"], how, where).drop("_salt")
+
+
+def by_customer(
+    transactions: DataFrame, entries: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """:func:`lookup` of each transaction's customer, however busy the customer is."""
+    return lookup(
+        transactions, entries, ["customer_id"], spread_by="transaction_id", sample_from=sample_from
+    )
 
 
 def lookup_period(
-    rows: DataFrame, periods: DataFrame, keys: Sequence[str], day: str, first: str, last: str
+    transactions: DataFrame, periods: DataFrame, first: str, last: str, day: str = "event_date"
 ) -> DataFrame:
-    """Left-join each row to the period of its keys that holds its ``day``, both ends included.
+    """Left-join each transaction to its customer's period that holds ``day``, ends included.
 
-    The periods of a key must not overlap. The month is part of the join key, so a row is tested
-    against at most 31 periods however many its key has.
+    The periods of a customer must not overlap. The month is part of the join key, so a row is
+    tested against at most 31 periods however many its customer has.
     """
     month, start, end = F.trunc(day, "month"), F.col(first), F.col(last)
     touched = F.filter("_months", lambda each: each.between(F.trunc(start, "month"), end))
     monthly = (
-        periods.withColumn("_months", rows.agg(F.collect_set(month)).scalar())
+        periods.withColumn("_months", transactions.agg(F.collect_set(month)).scalar())
         .withColumn("_month", F.explode(touched))
         .drop("_months")
     )
-    inside = F.col(day).between(start, end)
-    found = lookup(rows.withColumn("_month", month), monthly, [*keys, "_month"], where=inside)
-    return found.drop("_month")
+    return lookup(
+        transactions.withColumn("_month", month),
+        monthly,
+        ["customer_id", "_month"],
+        where=F.col(day).between(start, end),
+        spread_by="transaction_id",
+    ).drop("_month")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> Column:
+    """Array of the hashes of the most frequent keys, the same however often it is computed."""
+    sample = rows.where(stable_draw(spread_by) < _SAMPLE_SHARE)
+    counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
+    return counts.orderBy(F.desc("count"), "key").limit(_HOT_KEYS).agg(F.array_agg("key")).scalar()
+
+
+def _join(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str, where: Column | None
+) -> DataFrame:
+    theirs = {key: f"_entry_{key}" for key in keys}
+    # Adaptive execution splits a large partition only if both sides come straight from a shuffle,
+    # but entries that were just made unique by these keys would be joined where they lie. The
+    # hash as one more key forces that shuffle, and sorts fast when all ids start alike.
+    conditions = [F.xxhash64(*keys) == F.xxhash64(*theirs.values())]
+    conditions += [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    if where is not None:
+        conditions.append(where)
+    return rows.join(entries.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())

@@ -63,19 +63,19 @@ def trace_records(validated: DataFrame) -> DataFrame:
         .when(F.col("record_id") == F.col("_loaded_record"), "loaded")
         .otherwise("duplicate")
     )
-    traced = lookup(validated, loaded, ["transaction_id"])
+    traced = lookup(validated, loaded, ["transaction_id"], spread_by="record_id")
     return traced.withColumn("fate", fate).drop("_loaded_record")
 
 
 def explain_duplicates(clean: DataFrame) -> DataFrame:
-    """One row per transaction that came more than once.
+    """One row per transaction that came more than once. Rows need a ``record_id``.
 
     ``kind`` is ``exact`` for mere resends, ``corrected`` if one version is clearly the latest,
     and ``ambiguous`` if different versions share the latest time.
     """
     # Few ids repeat, and finding them takes only the id, so the rest are never compared.
     repeated = clean.groupBy("transaction_id").count().where("count > 1").drop("count")
-    copies = lookup(clean, repeated, ["transaction_id"], "left_semi")
+    copies = lookup(clean, repeated, ["transaction_id"], "left_semi", spread_by="record_id")
     versions = copies.groupBy(*TRANSACTION.names).agg(
         F.count("*").alias("copies"),
         F.min("source_day").alias("first_source_day"),

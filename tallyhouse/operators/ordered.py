@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_of, stable_draw
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 # Cut points drawn per shuffle partition, and the hard limit that bounds their broadcast.
@@ -73,8 +74,7 @@ def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     timestamp, and a task that runs again finds the same ones. They steer the partitioning only:
     any choice of them gives the same result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = min(2 * _CUTS_PER_PARTITION * partitions, _MOST_CUTS)
+    limit = min(2 * _CUTS_PER_PARTITION * shuffle_partitions(rows), _MOST_CUTS)
     share = rows.agg(F.try_divide(F.lit(limit / 2), F.count("*"))).scalar()
     placed = rows.withColumn("_position", F.struct(*order))
     cuts = (

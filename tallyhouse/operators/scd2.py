@@ -79,7 +79,7 @@ def apply_changes(dimension: DataFrame, changes: DataFrame, change_date: date) -
     marked = changes.select("customer_id", F.lit(True).alias("_superseded"))
     closes = F.col("is_current") & F.isnotnull("_superseded")
     eve = F.lit(change_date - timedelta(days=1))
-    older = lookup(dimension, marked, ["customer_id"]).withColumns(
+    older = lookup(dimension, marked, ["customer_id"], spread_by="customer_sk").withColumns(
         {
             "effective_to": F.when(closes, eve).otherwise(F.col("effective_to")),
             "is_current": F.col("is_current") & ~closes,
@@ -133,12 +133,14 @@ def splice_changes(dimension: DataFrame, changes: DataFrame) -> DataFrame:
     return chain_versions(entries).select(*CUSTOMER_VERSION.names)
 
 
-def split_by_customers(dimension: DataFrame, named: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_customers(
+    rows: DataFrame, named: DataFrame, row_id: str = "customer_sk"
+) -> tuple[DataFrame, DataFrame]:
     """The rows of the customers that ``named`` mentions, and the rows of all the others."""
     ids = named.select("customer_id").distinct()
     return (
-        lookup(dimension, ids, ["customer_id"], "left_semi"),
-        lookup(dimension, ids, ["customer_id"], "left_anti"),
+        lookup(rows, ids, ["customer_id"], "left_semi", spread_by=row_id),
+        lookup(rows, ids, ["customer_id"], "left_anti", spread_by=row_id),
     )
 
 

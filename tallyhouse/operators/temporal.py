@@ -82,7 +82,7 @@ def join_as_of(
     ``matched``, ``no_version`` or ``unknown_customer``.
     """
     spans = timelines(dimension, attributes)
-    joined = lookup_period(facts, spans, ["customer_id"], day, "span_from", "span_to")
+    joined = lookup_period(facts, spans, "span_from", "span_to", day)
     match_kind = (
         F.when(F.isnull("span_from"), "unknown_customer")
         .when(F.isnull("customer_sk"), "no_version")

@@ -105,8 +105,8 @@ def retract_batches(
     the best of those copies.
     """
     batches = withdrawn.select("batch_id").distinct()
-    tainted = lookup(clean, batches, ["batch_id"], "left_semi").select("transaction_id").distinct()
-    stored = table.read()
+    inside = lookup(clean, batches, ["batch_id"], "left_semi", spread_by="transaction_id")
+    tainted, stored = inside.select("transaction_id").distinct(), table.read()
     found = stored.select("transaction_id", "event_date").join(tainted, "transaction_id")
     with materialized(found, "retracted") as outdated:
         copies = lookup(clean, outdated.select("transaction_id"), ["transaction_id"], "left_semi")

@@ -13,7 +13,7 @@ from tallyhouse.operators.merge import day_by_day
 from tallyhouse.operators.validation import accepted, rejected, validate, without_valid_text
 from tallyhouse.plans.facts import stage_replacement
 from tallyhouse.plans.parallel import together
-from tallyhouse.schemas import FACT, MONEY_TOTAL
+from tallyhouse.schemas import DATED_FACT, MONEY_TOTAL, column_types
 from tallyhouse.sources.landing import delivery_days, read_transactions
 from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.warehouse import Warehouse
@@ -29,8 +29,6 @@ _LOG_COLUMNS = {
     "table_usd": MONEY_TOTAL.simpleString(),
     "fact_version": "int",
 }
-# A stored copy competes with later ones, so the table also keeps its delivery day.
-_FACT_COLUMNS = {f.name: f.dataType.simpleString() for f in FACT} | {"source_day": "date"}
 
 
 def load_new_days(
@@ -47,7 +45,7 @@ def load_new_days(
     as if each day had been loaded alone. A day counts as loaded only once the fact table says
     so, and that is published last; after a stop at any point a rerun does the rest exactly once.
     """
-    warehouse.facts.ensure(_FACT_COLUMNS)
+    warehouse.facts.ensure(column_types(DATED_FACT))
     warehouse.load_log.ensure(_LOG_COLUMNS)
     loaded = set(_loaded_days(warehouse))
     arrived = delivery_days(warehouse.spark, folder)
@@ -73,7 +71,7 @@ def _load(warehouse: Warehouse, validated: DataFrame, extract: DataFrame, days:
     contest = day_by_day(warehouse.facts.read(), accepted(validated))
     with materialized(contest, "daily-copies") as copies:
         outdated = copies.where("NOT is_new AND NOT is_final")
-        winners = enrich(copies.where("is_new AND is_final"), extract).select(*_FACT_COLUMNS)
+        winners = enrich(copies.where("is_new AND is_final"), extract).select(*DATED_FACT.names)
         (staged, rewritten), _, _ = together(
             warehouse.spark,
             lambda: stage_replacement(warehouse.facts, outdated, winners),

@@ -11,6 +11,7 @@ from tallyhouse.functions.money import total
 from tallyhouse.operators.enrich import COPIED_ATTRIBUTES
 from tallyhouse.operators.merge import merge_actions
 from tallyhouse.operators.reconcile import incomplete_batches
+from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.operators.validation import validate
 from tallyhouse.plans import maintenance
 from tallyhouse.plans.facts import load_facts, publish_reconciled_days, retract_batches, upsert
@@ -207,7 +208,7 @@ def _prepare_merge(inputs: Inputs, table: Table) -> DataFrame:
 
 def _in_slices(facts: DataFrame, slices: int) -> DataFrame:
     """Spread every day over ``slices`` tasks, as that many separate loads would have."""
-    day_groups = max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // slices, 1)
+    day_groups = max(shuffle_partitions(facts) // slices, 1)
     group = F.pmod(F.unix_date("event_date"), F.lit(day_groups))
     task = group * slices + F.pmod(F.hash("transaction_id"), F.lit(slices))
     return facts.repartitionById(day_groups * slices, task)

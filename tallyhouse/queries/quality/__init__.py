@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import integrity, lineage, profiling
-from tallyhouse.operators.validation import rejected, standard_rules, validate
+from tallyhouse.operators.validation import accepted, rejected, standard_rules, validate
 from tallyhouse.plans.ingest import replay_quarantine
 from tallyhouse.plans.parallel import together
 from tallyhouse.queries.inputs import Inputs, new_warehouse
@@ -30,7 +30,8 @@ def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeated transaction, classed as resent, corrected or in conflict."""
-    return lineage.explain_duplicates(Inputs(spark, data_dir).clean())
+    records = lineage.with_record_id(Inputs(spark, data_dir).transactions())
+    return lineage.explain_duplicates(accepted(validate(records, AS_OF)))
 
 
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ def declare(*bases: StructType, **columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
+def column_types(schema: StructType) -> dict[str, str]:
+    """The SQL type of each column, as in ``dict(rows.dtypes)``."""
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 # A transaction as senders write it: dates are still text, and older files have no channel.
 RAW_TRANSACTION = declare(
     transaction_id=_TEXT,
@@ -51,6 +56,8 @@ FACT = declare(
     customer_tier=_TEXT,
     amount_usd=MONEY,
 )
+# Where stored facts compete with later copies, the table also keeps their delivery day.
+DATED_FACT = declare(FACT, source_day=_DAY)
 FACT_WITHOUT_CHANNEL = StructType([field for field in FACT if field.name != "channel"])
 
 CUSTOMER = declare(

@@ -37,7 +37,7 @@ def absorb_changes(warehouse: Warehouse, changes: DataFrame, batch: MicroBatch)
         return usable
 
     log.ensure(dict(usable.dtypes))
-    logged, _ = split_by_customers(log.read(), usable)
+    logged, _ = split_by_customers(log.read(), usable, row_id="change_id")
     touched, others = split_by_customers(dimension.read(), usable)
     loaded = touched.where(F.col("effective_from") <= F.lit(load_date))
     rebuilt = splice_changes(loaded, logged.unionByName(usable))

@@ -12,6 +12,7 @@ from tallyhouse.operators.joins import lookup, lookup_period
 from tallyhouse.operators.validation import accepted, rejected, validate
 from tallyhouse.plans.facts import supersede, upsert
 from tallyhouse.plans.parallel import together
+from tallyhouse.schemas import DATED_FACT, column_types
 from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.dimension import absorb_changes
@@ -28,10 +29,7 @@ def upsert_facts(
     The table keeps the delivery day of each fact, so a stored copy is ranked against a new one
     exactly as a full load would rank them.
     """
-    validated = validate(raw, as_of)
-
-    def facts_of(rows: DataFrame) -> DataFrame:
-        return to_facts(accepted(rows), extract, "source_day")
+    warehouse.facts.ensure(column_types(DATED_FACT))
 
     def merge(facts: DataFrame, batch: MicroBatch) -> None:
         if batch.is_new_to(warehouse.facts):
@@ -41,12 +39,11 @@ def upsert_facts(
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
         together(
             warehouse.spark,
-            lambda: merge(facts_of(rows), batch),
+            lambda: merge(to_facts(accepted(rows), extract, "source_day"), batch),
             lambda: batch.append(warehouse.quarantine, rejected(rows)),
         )
 
-    warehouse.facts.ensure(dict(facts_of(validated).dtypes))
-    return into_warehouse(validated, warehouse, "upsert_facts", handle)
+    return into_warehouse(validate(raw, as_of), warehouse, "upsert_facts", handle)
 
 
 def tag_with_tiers(
@@ -85,9 +82,8 @@ def _tagged(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
     versions = dimension.selectExpr(
         "customer_id", "effective_from AS version_from", "effective_to", "tier AS tier_at_event"
     )
-    return lookup_period(
-        transactions, versions, ["customer_id"], "event_date", "version_from", "effective_to"
-    ).drop("effective_to")
+    tagged = lookup_period(transactions, versions, "version_from", "effective_to")
+    return tagged.drop("effective_to")
 
 
 def _affected_rows(stored: DataFrame, incoming: DataFrame, changes: DataFrame) -> DataFrame:

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.ledger import running_balance
 from tallyhouse.analytics.risk import velocity
 from tallyhouse.operators.enrich import enrich
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.lineage import trace_records
 from tallyhouse.operators.temporal import join_as_of
+from tallyhouse.operators.validation import validate
 from tallyhouse.queries import customers, ingest, reporting, tiers
-from tests.builders import customer, txn, version
+from tests.builders import AS_OF, customer, txn, values, version
 
 ROWS = 24_000
 
@@ -36,14 +39,14 @@ def plan_of(capsys):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Shrink Spark's size thresholds, so that it treats the test's rows as it would billions."""
+    """Nothing is small enough to broadcast, and Spark's own remedy for skewed joins is off."""
     configure(
         {
             "spark.sql.shuffle.partitions": 16,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+            "spark.sql.adaptive.skewJoin.enabled": False,
         }
     )
 
@@ -69,6 +72,21 @@ def test_the_as_of_join_splits_a_hot_customer_without_a_broadcast(skewed_facts,
     assert largest_share(join_as_of(skewed_facts, dimension, ["tier"])) < 0.15
 
 
+def test_lineage_splits_the_copies_of_one_transaction(as_if_large, make):
+    copies = make.raw(txn("t")).withColumn("record_id", F.expr(f"explode(sequence(1, {ROWS}))"))
+    assert largest_share(trace_records(validate(copies, AS_OF))) < 0.15
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_never_changes_the_result_of_a_join(make, as_if_large, how):
+    keys = ["hot", "hot", None, "hot and missing", "twice"]
+    rows = make.frame("id int, key string", [(n, (keys + [str(n)])[n % 6]) for n in range(3000)])
+    found = [("hot", 1), (None, 2), ("twice", 3), ("twice", 4), ("5", 5), ("unused", 6)]
+    entries = make.frame("key string, entry int", found)
+    salted = lookup(rows, entries, ["key"], how, spread_by="id")
+    assert values(salted) == values(lookup(rows, entries, ["key"], how))
+
+
 def test_a_huge_day_is_written_by_several_tasks(skewed_facts, as_if_large, warehouse):
     warehouse.facts.replace(skewed_facts)
     assert warehouse.facts.data_files().count() > 4

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from tallyhouse.operators.dedup import latest_transactions, one_per_customer
 from tallyhouse.operators.enrich import to_facts, with_fresh_attributes
 from tallyhouse.operators.fx import at_market_rates, closing_rates
@@ -30,7 +32,8 @@ def test_the_latest_copy_wins_in_any_order_of_rows(make):
 
 
 def test_repeats_are_told_from_corrections_and_conflicts(make):
-    assert values(explain_duplicates(make.clean(*COPIES)), "transaction_id", "kind") == [
+    records = make.clean(*COPIES).withColumn("record_id", F.monotonically_increasing_id())
+    assert values(explain_duplicates(records), "transaction_id", "kind") == [
         ("corrected", "corrected"),
         ("delivered again", "ambiguous"),
         ("identical", "exact"),
