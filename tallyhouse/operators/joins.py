@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import stable_draw
-from tallyhouse.operators.sizing import is_small, shuffle_partitions
+from tallyhouse.operators.sizing import broadcast_limit, shuffle_partitions, source_bytes
 
 # The most frequent keys in a sample are salted. Any milder skew is left to adaptive execution.
 _SAMPLE_SHARE = 0.02
 _HOT_KEYS = 32
 _SALTS_PER_PARTITION = 16
 _MOST_SALTS = 8192
+# Up to this much of the entries per task is hashed, which spares sorting the rows.
+_HASH_JOIN_BYTES = 128 * 1024 * 1024
 
 
 def lookup(
@@ -33,14 +35,17 @@ def lookup(
 
     ``how`` is ``inner`` or a kind of left join; ``where`` is a further condition on both sides.
     """
-    if spread_by is None or is_small(entries):
+    if spread_by is None or source_bytes(entries) <= broadcast_limit(entries):
         return _join(rows, entries, keys, how, where)
 
+    partitions = shuffle_partitions(rows)
     hot_keys = _hot_keys(rows if sample_from is None else sample_from, keys, spread_by)
-    most = min(_SALTS_PER_PARTITION * shuffle_partitions(rows), _MOST_SALTS)
+    most = min(_SALTS_PER_PARTITION * partitions, _MOST_SALTS)
     salts = F.when(F.array_contains(hot_keys, F.xxhash64(*keys)), most).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if source_bytes(entries) / partitions <= _HASH_JOIN_BYTES:
+        copied = copied.hint("shuffle_hash")
     return _join(dealt, copied, [*keys, "_salt"], how, where).drop("_salt")
 
 

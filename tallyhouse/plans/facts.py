@@ -1,7 +1,7 @@
 """Jobs that load the fact table: full refresh, merge, retraction, and audited publishing."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
 
@@ -76,7 +76,7 @@ def load_facts(
     if counts.fact_rows != reported.get["rows"]:
         raise RowCountError(f"wrote {reported.get['rows']} facts but found {counts.fact_rows}")
     warehouse.quarantine.replace(staged_rejects)
-    table.replace(staged_facts, **notes)
+    table.replace(staged_facts, load_counts=asdict(counts), **notes)
     return counts
 
 

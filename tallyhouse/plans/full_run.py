@@ -1,5 +1,6 @@
 """The whole batch job: ingest, facts, customer dimension and reconciliation."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,6 +17,8 @@ from tallyhouse.sources import landing
 from tallyhouse.sources.landing import LandingZone
 from tallyhouse.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunDates:
@@ -57,14 +60,25 @@ def run_warehouse(
 def fact_stage(warehouse: Warehouse, inputs: LandingZone, dates: RunDates) -> LoadCounts:
     """Replace the quarantine and the fact table from the landing zone.
 
-    The table notes the day folders that it holds, so the daily load can carry on from there.
+    This is most of the work of a run, so it is skipped if a run that stopped before its report
+    has just done it from the same files. The table also notes the day folders that it holds, so
+    the daily load can carry on from there.
     """
-    spark = warehouse.spark
+    spark, live = warehouse.spark, warehouse.facts.version()
+    sources = [landing.fingerprint(spark, inputs.transactions, inputs.customers), str(dates.as_of)]
+    is_reported = warehouse.report.version().notes.get("fact_version") == live.number
+    if live.notes.get("built_from") == [*sources, live.number] and not is_reported:
+        _log.info("keeping the facts of the stopped run")
+        return LoadCounts(**live.notes["load_counts"])
+
     days = landing.delivery_days(spark, inputs.transactions)
-    raw = landing.read_transactions(spark, inputs.transactions, days or None)
-    extract = landing.read_customers(spark, inputs.customers)
-    loaded_days = [str(day) for day in days]
-    return load_facts(warehouse, validate(raw, dates.as_of), extract, loaded_days=loaded_days)
+    return load_facts(
+        warehouse,
+        validate(landing.read_transactions(spark, inputs.transactions, days or None), dates.as_of),
+        landing.read_customers(spark, inputs.customers),
+        built_from=[*sources, live.number + 1],
+        loaded_days=[str(day) for day in days],
+    )
 
 
 def dimension_stage(warehouse: Warehouse, inputs: LandingZone, dates: RunDates) -> int:

@@ -12,9 +12,10 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def write_report(warehouse: Warehouse, manifest: DataFrame, counts: LoadCounts) -> int:
     """Reconcile the published facts with the manifest, replacing the one-document JSON report."""
-    days = reconcile_days(warehouse.facts.read(), manifest)
+    live = warehouse.facts.version().number
+    days = reconcile_days(warehouse.facts.read(live), manifest)
     document = report_document(days, counts.quarantined_rows, counts.duplicates_removed)
-    return warehouse.report.replace(document)
+    return warehouse.report.replace(document, fact_version=live)
 
 
 def write_manifest(validated: DataFrame, folder: str) -> None:

@@ -48,7 +48,8 @@ def point_view(
             select += f" WHERE {_quoted(day_column)} IN ({days})"
         selects.append(select)
     query = " UNION ALL ".join(selects) or select_nothing(columns)
-    spark.sql(f"CREATE OR REPLACE VIEW {_dotted(view)} AS {query}")
+    with files.one_listing_task_per_core(spark):
+        spark.sql(f"CREATE OR REPLACE VIEW {_dotted(view)} AS {query}")
 
 
 def select_nothing(columns: Mapping[str, str]) -> str:

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,6 +34,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+@contextmanager
+def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark lists folders with a task per core instead of a task per folder.
+
+    For a table of many small days, starting those tasks takes longer than reading the rows. A
+    session that sets the number of listing tasks itself is left alone.
+    """
+    is_unset = spark.conf.get(_LISTING_TASKS, None) is None
+    if is_unset:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_LISTING_TASKS)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, if absent."""
     system, location = _locate(spark, folder)

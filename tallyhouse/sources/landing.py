@@ -51,6 +51,12 @@ def delivery_days(spark: SparkSession, folder: str) -> list[date]:
     return [date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in names]
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of all files under the paths. No content is read."""
+    listed = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return str(listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def read_transactions(
     spark: SparkSession, folder: str, days: Sequence[date] | None = None
 ) -> DataFrame:
@@ -77,7 +83,7 @@ def decode_transactions(lines: DataFrame) -> DataFrame:
     line, record = F.col("raw_line"), F.col("_record")
     all_text = schemas.declare(schemas.RAW_TRANSACTION, amount=StringType())
     decoded = (
-        lines.where(line.rlike(r"\S"))
+        lines.where(line.startswith("{") | line.rlike(r"\S"))
         .withColumn("_envelope", decode_object(line, all_text))
         .withColumn("_record", decoded_value(F.col("_envelope")))
         .withColumn("amount", exact_amount(record["amount"], line))

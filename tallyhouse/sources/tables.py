@@ -132,7 +132,7 @@ class Table:
         folders = self._folders(self.version().writes)
         if not folders:
             return self._no_rows({self.day_column: "date", "path": "string", "length": "bigint"})
-        listed = self.spark.read.load(folders, "binaryFile", basePath=f"{self.root}/data")
+        listed = self._load(folders, "binaryFile")
         return listed.select(F.col(self.day_column).cast("date"), "path", "length")
 
     def ensure(self, columns: Mapping[str, str]) -> int:
@@ -218,11 +218,13 @@ class Table:
         if not folders:
             return self._no_rows(columns)
         schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-        found = self.spark.read.load(
-            folders, self.file_format, f"{schema}, write_id string", basePath=f"{self.root}/data"
-        )
+        found = self._load(folders, self.file_format, f"{schema}, write_id string")
         return found.selectExpr(*[f"`{name}`" for name in columns])
 
+    def _load(self, folders: list[str], file_format: str, schema: str | None = None) -> DataFrame:
+        with files.one_listing_task_per_core(self.spark):
+            return self.spark.read.load(folders, file_format, schema, basePath=f"{self.root}/data")
+
     def _no_rows(self, columns: dict[str, str]) -> DataFrame:
         return self.spark.sql(catalog.select_nothing(columns))
 

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.plans.full_run import RunDates, inventory, run_warehouse
+from tallyhouse.plans.full_run import RunDates, fact_stage, inventory, run_warehouse
+from tallyhouse.sources.landing import LandingZone
 from tests.builders import AS_OF, LOAD_DATE, customer, land, line, values
 from tests.failures import stopped_before_publishing
 
@@ -62,6 +63,7 @@ def test_a_stopped_run_is_completed_by_running_it_again(spark, zone, warehouse):
     assert not warehouse.dimension.exists() and not warehouse.report.exists()
 
     run_warehouse(spark, str(zone), warehouse.root, DATES)
+    assert warehouse.facts.version().number == 1
     assert values(inventory(warehouse)) == [
         ("dimension", 3, None),
         ("facts", 2, "20.00"),
@@ -72,6 +74,14 @@ def test_a_stopped_run_is_completed_by_running_it_again(spark, zone, warehouse):
     assert [day["status"] for day in json.loads(document.read_text())["details"]] == ["OK"]
 
 
+def test_the_facts_of_a_stopped_run_are_rebuilt_if_its_inputs_changed(zone, warehouse):
+    inputs = LandingZone(str(zone))
+    assert fact_stage(warehouse, inputs, DATES) == fact_stage(warehouse, inputs, DATES)
+    land(zone / "transactions", "2026-04-02", line("d"), name="second.json")
+    assert fact_stage(warehouse, inputs, DATES).fact_rows == 3
+    assert warehouse.facts.version().number == 2
+
+
 def test_a_month_of_operations_from_the_command_line(spark, zone, warehouse, command):
     root, as_of, named = warehouse.root, "--as-of=2026-04-30", "--namespace=bank"
     dates = ["--extract-date=2026-04-01", "--change-date=2026-04-16"]
