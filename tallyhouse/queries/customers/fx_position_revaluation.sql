@@ -2,7 +2,8 @@
 WITH positions AS (
     SELECT customer_id, currency,
            sum(if(transaction_type = 'deposit', amount, -amount))::DECIMAL(28, 2) AS net_amount,
-           sum(if(transaction_type = 'deposit', amount_usd, -amount_usd))::DECIMAL(28, 2) AS booked_usd
+           sum(if(transaction_type = 'deposit', amount_usd, -amount_usd))::DECIMAL(28, 2)
+               AS booked_usd
     FROM stored_facts
     GROUP BY ALL
 ), closing AS (

@@ -1,9 +1,13 @@
 -- uses: plausible_versions
 WITH starts AS (
     SELECT * FROM plausible_versions
-    QUALIFY [tier, address, city] IS DISTINCT FROM lag([tier, address, city]) OVER (PARTITION BY customer_id ORDER BY effective_from)
+    QUALIFY [tier, address, city]
+        IS DISTINCT FROM lag([tier, address, city]) OVER (
+            PARTITION BY customer_id ORDER BY effective_from
+        )
 ), survivors AS (
-    SELECT customer_sk, coalesce(lead(effective_from) OVER history - 1, DATE '9999-12-31') AS effective_to,
+    SELECT customer_sk,
+           coalesce(lead(effective_from) OVER history - 1, DATE '9999-12-31') AS effective_to,
            lead(effective_from) OVER history IS NULL AS is_current
     FROM starts
     WINDOW history AS (PARTITION BY customer_id ORDER BY effective_from)

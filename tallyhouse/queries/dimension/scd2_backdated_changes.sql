@@ -6,9 +6,13 @@ WITH entries AS (
     SELECT *, 'feed' FROM daily_changes
 ), starts AS (
     SELECT * FROM entries
-    QUALIFY [tier, address, city] IS DISTINCT FROM lag([tier, address, city]) OVER (PARTITION BY customer_id ORDER BY effective_from)
+    QUALIFY [tier, address, city]
+        IS DISTINCT FROM lag([tier, address, city]) OVER (
+            PARTITION BY customer_id ORDER BY effective_from
+        )
 )
-SELECT * EXCLUDE (origin), coalesce(lead(effective_from) OVER history - 1, DATE '9999-12-31') AS effective_to,
+SELECT * EXCLUDE (origin),
+       coalesce(lead(effective_from) OVER history - 1, DATE '9999-12-31') AS effective_to,
        lead(effective_from) OVER history IS NULL AS is_current, origin
 FROM starts
 WINDOW history AS (PARTITION BY customer_id ORDER BY effective_from)

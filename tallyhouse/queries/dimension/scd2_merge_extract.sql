@@ -5,7 +5,8 @@ WITH effective AS (
     SELECT customer_id FROM stored_dim_customer WHERE effective_from >= DATE '2026-04-01'
 )
 SELECT d.* REPLACE (
-           if(is_current AND e.customer_id IS NOT NULL, DATE '2026-03-31', effective_to) AS effective_to,
+           if(is_current AND e.customer_id IS NOT NULL, DATE '2026-03-31', effective_to)
+               AS effective_to,
            is_current AND e.customer_id IS NULL AS is_current
        ),
        d.customer_sk AS stored_sk

@@ -4,7 +4,8 @@ WITH days AS (
     FROM validate_transactions
     GROUP BY source_day
 ), tables AS (
-    SELECT d.source_day, min(c.source_day) AS first_day, arg_min(c.source_day, copy_rank) AS best_day,
+    SELECT d.source_day, min(c.source_day) AS first_day,
+           arg_min(c.source_day, copy_rank) AS best_day,
            arg_min_null(amount_usd, copy_rank) AS usd
     FROM days d
     JOIN ranked_copies c ON c.source_day <= d.source_day

@@ -1,11 +1,12 @@
--- uses: daily_quotes
+-- uses: daily_quotes, booking_rates
 WITH restated AS (
     SELECT event_date, amount, amount_usd,
-           coalesce(rate, CASE f.currency WHEN 'EUR' THEN 1.08 WHEN 'GBP' THEN 1.27 WHEN 'INR' THEN 0.012 ELSE 1.0 END) AS applied,
+           coalesce(rate, booking_rate, 1) AS applied,
            CASE WHEN event_date BETWEEN DATE '2026-03-01' AND DATE '2026-03-15'
                 THEN TRY_CAST(round(amount::DECIMAL(26, 2) * applied, 2) AS DECIMAL(18, 2))
                 ELSE amount_usd END AS usd
     FROM stored_facts f
+    LEFT JOIN booking_rates USING (currency)
     ASOF LEFT JOIN daily_quotes q ON q.currency = f.currency AND f.event_date >= q.rate_date
 )
 SELECT event_date, count(*) AS row_count, sum(amount)::DECIMAL(28, 2) AS amount_sum,

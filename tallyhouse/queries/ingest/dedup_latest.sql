@@ -1,2 +1,4 @@
 -- uses: ranked_copies
-SELECT * EXCLUDE (feed, amount_usd, copy_rank) FROM ranked_copies WHERE feed = 'table' AND copy_rank = 1
+SELECT * EXCLUDE (feed, amount_usd, copy_rank)
+FROM ranked_copies
+WHERE feed = 'table' AND copy_rank = 1

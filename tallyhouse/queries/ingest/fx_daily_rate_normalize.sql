@@ -1,6 +1,7 @@
--- uses: dedup_latest, daily_quotes
+-- uses: dedup_latest, daily_quotes, booking_rates
 SELECT transaction_id, event_date, t.currency, amount, rate_date,
-       coalesce(rate, CASE t.currency WHEN 'EUR' THEN 1.08 WHEN 'GBP' THEN 1.27 WHEN 'INR' THEN 0.012 ELSE 1.0 END)::DECIMAL(12, 6) AS rate_to_usd,
+       coalesce(rate, booking_rate)::DECIMAL(12, 6) AS rate_to_usd,
        TRY_CAST(round(amount::DECIMAL(26, 2) * rate_to_usd, 2) AS DECIMAL(18, 2)) AS amount_usd
 FROM dedup_latest t
+JOIN booking_rates USING (currency)
 ASOF LEFT JOIN daily_quotes q ON q.currency = t.currency AND t.event_date >= q.rate_date

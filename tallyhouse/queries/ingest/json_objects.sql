@@ -1,7 +1,13 @@
--- The non-blank lines, with the members of those that are one JSON object. Of a repeated key the last counts.
+-- The non-blank lines, with the members of those that are one JSON object.
+-- Of a repeated key the last counts.
 SELECT line_id, source_day, raw_line, is_object,
        list_filter(
-           list_transform(range(1, len(keys) + 1), lambda i: {key: keys[i], value: vals[i], last: NOT list_contains(keys[i + 1:], keys[i])}),
+           list_transform(
+               range(1, len(keys) + 1),
+               lambda i: {
+                   key: keys[i], value: vals[i], last: NOT list_contains(keys[i + 1:], keys[i])
+               }
+           ),
            lambda member: member.last
        ) AS members
 FROM (
@@ -12,7 +18,9 @@ FROM (
         SELECT *,
                -- DuckDB also accepts trailing commas, NaN and Infinity, which JSON does not.
                json_valid(raw_line) AND regexp_matches(raw_line, '^\s*\{')
-               AND NOT regexp_matches(regexp_replace(raw_line, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf') AS is_object
+               AND NOT regexp_matches(
+                   regexp_replace(raw_line, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf'
+               ) AS is_object
         FROM raw_json_lines
         WHERE regexp_matches(raw_line, '[^\s\v]')
     )

@@ -4,8 +4,11 @@ WITH sides AS (
     UNION ALL
     SELECT true, currency, transaction_type, merchant_category FROM dedup_latest
 ), counts AS (
-    SELECT column_name, column_value, count(*) FILTER (NOT is_new) AS base_count, count(*) FILTER (is_new) AS new_count
-    FROM sides UNPIVOT INCLUDE NULLS (column_value FOR column_name IN (currency, transaction_type, merchant_category))
+    SELECT column_name, column_value, count(*) FILTER (NOT is_new) AS base_count,
+           count(*) FILTER (is_new) AS new_count
+    FROM sides UNPIVOT INCLUDE NULLS (
+        column_value FOR column_name IN (currency, transaction_type, merchant_category)
+    )
     GROUP BY ALL
 ), shares AS (
     SELECT *,

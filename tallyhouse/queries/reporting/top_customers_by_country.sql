@@ -4,7 +4,8 @@ WITH volumes AS (
     FROM stored_facts
     GROUP BY ALL
 )
-SELECT month_start, customer_country, (row_number() OVER (market ORDER BY usd_sum DESC, customer_id))::INT AS place,
+SELECT month_start, customer_country,
+       (row_number() OVER (market ORDER BY usd_sum DESC, customer_id))::INT AS place,
        customer_id, txn_count, usd_sum, (sum(usd_sum) OVER market)::DECIMAL(28, 2) AS country_usd
 FROM volumes
 WINDOW market AS (PARTITION BY month_start, customer_country)

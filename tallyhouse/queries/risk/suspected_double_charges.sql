@@ -1,7 +1,8 @@
 -- uses: widened_facts
 SELECT transaction_id, lag(transaction_id) OVER charges AS previous_transaction_id,
        customer_id, amount, currency, event_timestamp,
-       (epoch_us(event_timestamp) - lag(epoch_us(event_timestamp)) OVER charges) / 1e6 AS gap_seconds
+       (epoch_us(event_timestamp) - lag(epoch_us(event_timestamp)) OVER charges) / 1e6
+           AS gap_seconds
 FROM widened_facts
 WHERE event_timestamp IS NOT NULL
 WINDOW charges AS (

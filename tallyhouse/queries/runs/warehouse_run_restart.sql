@@ -1,5 +1,6 @@
 -- uses: validate_transactions, silver_transform, dim_customer_build, reconcile_daily
-SELECT 'quarantine' AS output_name, count(*) AS row_count, coalesce(sum(amount), 0)::DECIMAL(28, 2) AS amount_sum
+SELECT 'quarantine' AS output_name, count(*) AS row_count,
+       coalesce(sum(amount), 0)::DECIMAL(28, 2) AS amount_sum
 FROM validate_transactions WHERE NOT is_valid
 UNION ALL
 SELECT 'facts', count(*), coalesce(sum(amount), 0)::DECIMAL(28, 2) FROM silver_transform

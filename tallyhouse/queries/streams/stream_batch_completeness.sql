@@ -6,6 +6,9 @@ WITH announced AS (
 )
 SELECT batch_id, announced_rows, coalesce(n, 0) AS received_rows,
        CASE sign(received_rows - announced_rows)
-           WHEN 0 THEN 'complete' WHEN -1 THEN 'waiting' WHEN 1 THEN 'excess' ELSE 'unannounced' END AS batch_state
+           WHEN 0 THEN 'complete'
+           WHEN -1 THEN 'waiting'
+           WHEN 1 THEN 'excess'
+           ELSE 'unannounced' END AS batch_state
 FROM announced
 FULL JOIN received USING (batch_id)

@@ -1,7 +1,9 @@
 -- uses: plausible_versions
 WITH turns AS (
-    SELECT customer_id, effective_from AS change_date, lag(tier) OVER history AS old_tier, tier AS new_tier,
-           min(effective_from) OVER history AS first_date, ['bronze', 'silver', 'gold', 'platinum'] AS ladder
+    SELECT customer_id, effective_from AS change_date, lag(tier) OVER history AS old_tier,
+           tier AS new_tier,
+           min(effective_from) OVER history AS first_date,
+           ['bronze', 'silver', 'gold', 'platinum'] AS ladder
     FROM plausible_versions
     WINDOW history AS (PARTITION BY customer_id ORDER BY effective_from)
     QUALIFY change_date > first_date AND new_tier IS DISTINCT FROM old_tier

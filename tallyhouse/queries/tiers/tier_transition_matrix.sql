@@ -1,13 +1,20 @@
 WITH months AS (
-    SELECT unnest(generate_series(date_trunc('month', min(effective_from)), max(effective_from), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT unnest(
+        generate_series(
+            date_trunc('month', min(effective_from)), max(effective_from), INTERVAL 1 MONTH
+        )
+    )::DATE AS month_start
     FROM stored_dim_customer
 ), opening AS (
-    SELECT month_start, customer_id, arg_max(coalesce(tier, '(unset)'), (effective_from, customer_sk)) AS state
+    SELECT month_start, customer_id,
+           arg_max(coalesce(tier, '(unset)'), (effective_from, customer_sk)) AS state
     FROM months JOIN stored_dim_customer ON month_start - 1 BETWEEN effective_from AND effective_to
     GROUP BY ALL
 ), closing AS (
-    SELECT month_start, customer_id, arg_max(coalesce(tier, '(unset)'), (effective_from, customer_sk)) AS state
-    FROM months JOIN stored_dim_customer ON last_day(month_start) BETWEEN effective_from AND effective_to
+    SELECT month_start, customer_id,
+           arg_max(coalesce(tier, '(unset)'), (effective_from, customer_sk)) AS state
+    FROM months
+    JOIN stored_dim_customer ON last_day(month_start) BETWEEN effective_from AND effective_to
     GROUP BY ALL
 ), moves AS (
     SELECT month_start, coalesce(opening.state, '(absent)') AS from_state,
