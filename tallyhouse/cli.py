@@ -21,7 +21,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 Command = Callable[[SparkSession, Namespace], dict]
 
-_DAY = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENTS = {
     "input": {"help": "landing zone with transactions, customers, changes and manifest"},
     "warehouse": {"help": "root folder of the warehouse"},
@@ -31,9 +31,9 @@ _ARGUMENTS = {
     "query": {"help": "name of a ready-made query"},
     "archive": {"help": "folder of archived Parquet tables"},
     "result": {"help": "new folder for the result, as Parquet"},
-    "--as-of": {"help": "transactions dated later are rejected", **_DAY},
-    "--extract-date": {"help": "day of the customer extract", **_DAY},
-    "--change-date": {"help": "day on which the change feed takes effect", **_DAY},
+    "--as-of": {"help": "last valid date; today by default", "default": date.today(), **_DAY},
+    "--extract-date": {"help": "day of the customer extract", "required": True, **_DAY},
+    "--change-date": {"help": "day on which the changes take effect", "required": True, **_DAY},
     "--namespace": {"help": "catalog namespace that shows the facts and the dimension"},
     "--provider": {"default": "parquet", "help": "table format, such as iceberg or delta"},
     "--keep": {"type": int, "default": 1, "help": "how many versions must stay readable"},

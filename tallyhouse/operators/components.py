@@ -25,7 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         if edges.isEmpty():
             break
-        leaders = materialize(_leaders(edges, seed), "leaders")
+        nearest = _leaders(edges, seed)
+        # Going on to the leader's leader about halves the number of passes.
+        leaders = materialize(_follow(nearest, "leader", nearest), "leaders")
         passes.append(leaders)
         edges = _simplified(_follow(_follow(edges, "a", leaders), "b", leaders))
 

@@ -35,7 +35,7 @@ def lookup(
 
     ``how`` is ``inner`` or a kind of left join; ``where`` is a further condition on both sides.
     """
-    if spread_by is None or source_bytes(entries) <= broadcast_limit(entries):
+    if spread_by is None or rows.isStreaming or source_bytes(entries) <= broadcast_limit(entries):
         return _join(rows, entries, keys, how, where)
 
     partitions = shuffle_partitions(rows)

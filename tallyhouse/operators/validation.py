@@ -10,11 +10,15 @@ from tallyhouse.domain import CURRENCIES, TRANSACTION_TYPES
 from tallyhouse.functions.columns import computed_once, names_that_apply
 from tallyhouse.functions.parsing import parse_date, parse_timestamp
 
+# The last acceptable event date: a fixed day, or for a stream that runs on, an expression such as
+# the row's ``source_day``.
+AsOf = date | Column
+
 _WORKING_COLUMNS = ("parsed_date", "parsed_timestamp", "is_valid", "is_corrupt")
 _UNPARSED_COLUMNS = ("raw_line", "event_date", "event_timestamp")
 
 
-def standard_rules(as_of: date) -> dict[str, Column]:
+def standard_rules(as_of: AsOf) -> dict[str, Column]:
     """Each reason for rejection with the condition under which it applies, in reporting order."""
 
     def outside(column: str, codes: tuple[str, ...]) -> Column:
@@ -33,7 +37,7 @@ def standard_rules(as_of: date) -> dict[str, Column]:
 
 
 def validate(
-    raw: DataFrame, as_of: date, extra_rules: Mapping[str, Column] | None = None
+    raw: DataFrame, as_of: AsOf, extra_rules: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Add ``parsed_date``, ``parsed_timestamp``, ``reject_reasons`` and ``is_valid`` to every row.
 

@@ -21,4 +21,5 @@ def write_report(warehouse: Warehouse, manifest: DataFrame, counts: LoadCounts)
 def write_manifest(validated: DataFrame, folder: str) -> None:
     """Write control totals into a new folder, as one JSON array with an entry per delivery day."""
     with materialized(without_valid_text(validated), "validated") as rows:
+        # The calendar bounds the entries, so one task can write them all.
         export_manifest(control_totals(rows).repartition(1), folder)

@@ -112,17 +112,10 @@ def fact_partition_reload(
     return totals.join(restated, "event_date", "left").fillna(0, "rows_restated")
 
 
-def fact_daily_totals(
-    spark: SparkSession,
-    data_dir: str,
-    first: date = date(2026, 3, 1),
-    last: date = date(2026, 3, 15),
-) -> DataFrame:
-    """A stored table of daily totals, brought up to date after a range of days was restated."""
-    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
-    warehouse.facts.replace(inputs.facts())
-    refresh_daily_totals(warehouse)
-    maintenance.restate_dollars(warehouse.facts, inputs.quotes(), first, last)
+def fact_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of rows, customers and sums per day that is kept beside the stored facts."""
+    warehouse = new_warehouse(spark)
+    warehouse.facts.replace(Inputs(spark, data_dir).facts())
     refresh_daily_totals(warehouse)
     return warehouse.daily_totals.read()
 
@@ -206,9 +199,9 @@ def _prepare_merge(inputs: Inputs, table: Table) -> DataFrame:
     return incoming
 
 
-def _in_slices(facts: DataFrame, slices: int) -> DataFrame:
-    """Spread every day over ``slices`` tasks, as that many separate loads would have."""
-    day_groups = max(shuffle_partitions(facts) // slices, 1)
-    group = F.pmod(F.unix_date("event_date"), F.lit(day_groups))
-    task = group * slices + F.pmod(F.hash("transaction_id"), F.lit(slices))
-    return facts.repartitionById(day_groups * slices, task)
+def _in_slices(facts: DataFrame, at_least: int) -> DataFrame:
+    """Spread every day over several tasks, as that many separate loads would have."""
+    tasks = max(shuffle_partitions(facts), at_least)
+    slices = max(tasks // 16, at_least)
+    task = F.pmod(F.hash("event_date"), tasks) + F.pmod(F.hash("transaction_id"), slices)
+    return facts.repartitionById(tasks, task % tasks)

@@ -1,6 +1,4 @@
--- uses: fact_partition_reload
-SELECT event_date, row_count AS txn_count, count(DISTINCT customer_id) AS customers,
-       amount_sum, usd_sum
-FROM fact_partition_reload
-JOIN stored_facts USING (event_date)
-GROUP BY ALL
+SELECT event_date, count(*) AS txn_count, count(DISTINCT customer_id) AS customers,
+       sum(amount)::DECIMAL(28, 2) AS amount_sum, sum(amount_usd)::DECIMAL(28, 2) AS usd_sum
+FROM stored_facts
+GROUP BY event_date

@@ -26,9 +26,9 @@ def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table built from deliveries that arrive in no particular order."""
+    """The fact table built from a stream of deliveries, corrections included."""
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
-    raw = backlog_of_rows(inputs.transactions())
+    raw = backlog_of_rows(inputs.transactions(), F.unix_date("source_day"))
     replay(upsert_facts(raw.stream, inputs.customers(), warehouse, AS_OF), raw)
     return warehouse.facts.read().select(*FACT.names)
 

@@ -1,7 +1,5 @@
 """Streams that keep transaction tables current as corrections and customer changes arrive."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.operators.dedup import latest_transactions, recency
 from tallyhouse.operators.enrich import to_facts
 from tallyhouse.operators.joins import lookup, lookup_period
-from tallyhouse.operators.validation import accepted, rejected, validate
+from tallyhouse.operators.validation import AsOf, accepted, rejected, validate
 from tallyhouse.plans.facts import supersede, upsert
 from tallyhouse.plans.parallel import together
 from tallyhouse.schemas import DATED_FACT, column_types
@@ -22,7 +20,7 @@ _TIER_COLUMNS = {"version_from": "date", "tier_at_event": "string"}
 
 
 def upsert_facts(
-    raw: DataFrame, extract: DataFrame, warehouse: Warehouse, as_of: date
+    raw: DataFrame, extract: DataFrame, warehouse: Warehouse, as_of: AsOf
 ) -> DataStreamWriter:
     """Quarantine invalid rows and merge the others into the fact table, in any order of arrival.
 
@@ -47,7 +45,7 @@ def upsert_facts(
 
 
 def tag_with_tiers(
-    raw: DataFrame, changes: DataFrame, warehouse: Warehouse, as_of: date
+    raw: DataFrame, changes: DataFrame, warehouse: Warehouse, as_of: AsOf
 ) -> DataStreamWriter:
     """Keep the latest copy of each transaction tagged with the tier in force on its day.
 

@@ -9,14 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import micros
 from tallyhouse.functions.money import total
-from tallyhouse.operators.validation import accepted, rejected, validate, without_valid_text
+from tallyhouse.operators.validation import AsOf, accepted, rejected, validate, without_valid_text
 from tallyhouse.plans.parallel import together
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.microbatch import MicroBatch, into_warehouse
 
 
-def route_by_validity(raw: DataFrame, warehouse: Warehouse, as_of: date) -> DataStreamWriter:
+def route_by_validity(raw: DataFrame, warehouse: Warehouse, as_of: AsOf) -> DataStreamWriter:
     """Append each row exactly once, to the clean table or to the quarantine."""
     validated = without_valid_text(validate(raw, as_of))
     warehouse.clean.ensure(dict(accepted(validated).dtypes))
@@ -34,7 +34,7 @@ def route_by_validity(raw: DataFrame, warehouse: Warehouse, as_of: date) -> Data
 
 
 def route_by_lateness(
-    raw: DataFrame, warehouse: Warehouse, as_of: date, grace: timedelta = timedelta(hours=24)
+    raw: DataFrame, warehouse: Warehouse, as_of: AsOf, grace: timedelta = timedelta(hours=24)
 ) -> DataStreamWriter:
     """Send valid rows to the timely table, and late or untimed ones to a side table for backfill.
 

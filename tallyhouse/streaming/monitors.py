@@ -1,6 +1,6 @@
 """Live figures and alerts. They set no watermark, because rows count however late they come."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from tallyhouse.analytics.risk import daily_limit_crossings
 from tallyhouse.analytics.volume import hourly_totals
 from tallyhouse.functions.columns import count_or_zero
 from tallyhouse.functions.dates import micros, utc_day
-from tallyhouse.operators.validation import accepted, validate
+from tallyhouse.operators.validation import AsOf, accepted, validate
 from tallyhouse.plans.facts import days_in
 from tallyhouse.schemas import MONEY_TOTAL
 from tallyhouse.sources.warehouse import Warehouse
@@ -29,7 +29,7 @@ _ALERT_COLUMNS = {
 }
 
 
-def total_by_hour(raw: DataFrame, warehouse: Warehouse, as_of: date) -> DataStreamWriter:
+def total_by_hour(raw: DataFrame, warehouse: Warehouse, as_of: AsOf) -> DataStreamWriter:
     """Counts and sums per UTC hour of the event and currency. A resent record counts once.
 
     A resend can come at any time, so the records counted so far are too many for a state store.

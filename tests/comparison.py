@@ -36,9 +36,11 @@ def selected(request: pytest.FixtureRequest, queries: Mapping[str, Query]) -> di
     return {name: query for name, query in queries.items() if name in names}
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL with each Parquet table of ``data_dir`` as a view."""
+def run_sql(sql: str, data_dir: str, **tables: pa.Table) -> pa.Table:
+    """Run DuckDB SQL with each Parquet table of ``data_dir``, and any ``tables``, as a view."""
     with duckdb.connect() as database:
+        for name, table in tables.items():
+            database.register(name, table)
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()

@@ -41,6 +41,11 @@ def test_the_future_begins_after_the_given_date(make):
     assert values(validate(raw, date(2099, 1, 1)), "is_valid") == [True]
 
 
+def test_the_future_can_begin_after_each_rows_own_delivery(make):
+    raw = make.raw(txn("a", event_date="2026-04-01"), txn("b", event_date="2026-04-02"))
+    assert values(accepted(validate(raw, F.col("source_day"))), "transaction_id") == ["a"]
+
+
 def test_callers_can_add_rules(make):
     raw = make.raw(txn("a", amount="5000"), txn("b", amount=None), txn("c"))
     validated = validate(raw, AS_OF, {"too_large": F.col("amount") > 1000})
