@@ -112,10 +112,19 @@ def _reconcile(spark: SparkSession, args: Namespace) -> dict:
     return {"passed": not failing, "failing_days": [day.asDict() for day in failing]}
 
 
-@_command("compact", "warehouse", "--namespace")
+@_command("report", "warehouse")
+def _report(spark: SparkSession, args: Namespace) -> dict:
+    """Print the reconciliation report of the last full run."""
+    return _warehouse(spark, args).report.read().first().asDict(recursive=True)
+
+
+@_command("compact", "warehouse", "table", "--namespace")
 def _compact(spark: SparkSession, args: Namespace) -> dict:
-    """Merge the small files that repeated loads have left in the fact table."""
-    return {"compacted_days": maintenance.compact(_warehouse(spark, args).facts)}
+    """Merge the small files that repeated loads have left in a table."""
+    table = _table(spark, args)
+    if table.day_column:
+        return {"compacted_days": maintenance.compact(table)}
+    return {"version": maintenance.consolidate(table)}
 
 
 @_command("history", "warehouse", "table", "--keep")

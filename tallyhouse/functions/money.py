@@ -1,5 +1,8 @@
 """Exact money arithmetic. Amounts stay decimal, so sums do not depend on the order of rows."""
 
+from collections.abc import Mapping
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -8,10 +11,10 @@ from tallyhouse.domain import BOOKING_RATES
 from tallyhouse.schemas import MONEY, MONEY_TOTAL, RATE
 
 
-def booking_rate(currency: Column) -> Column:
+def booking_rate(currency: Column, rates: Mapping[str, Decimal] = BOOKING_RATES) -> Column:
     """The fixed dollar rate of a currency; an unknown currency is taken at face value."""
-    rates = [F.when(currency == code, F.lit(rate)) for code, rate in BOOKING_RATES.items()]
-    return F.coalesce(*rates, F.lit(1)).cast(RATE)
+    known = [F.when(currency == code, F.lit(rate)) for code, rate in rates.items()]
+    return F.coalesce(*known, F.lit(1)).cast(RATE)
 
 
 def convert(amount: Column, rate: Column, result: DecimalType = MONEY) -> Column:

@@ -1,19 +1,24 @@
 """Conversion to US dollars, at the fixed booking rates or at the market rate of the day."""
 
+from collections.abc import Mapping
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.domain import BOOKING_RATES
 from tallyhouse.functions.dates import period_starts
 from tallyhouse.functions.money import booking_rate, convert
 from tallyhouse.operators.dedup import keep_greatest
 from tallyhouse.operators.joins import lookup
 
 
-def at_booking_rates(transactions: DataFrame) -> DataFrame:
+def at_booking_rates(
+    transactions: DataFrame, rates: Mapping[str, Decimal] = BOOKING_RATES
+) -> DataFrame:
     """Set ``amount_usd`` by the fixed rate of each currency."""
-    rate = booking_rate(F.col("currency"))
+    rate = booking_rate(F.col("currency"), rates)
     return transactions.withColumn("amount_usd", convert(F.col("amount"), rate))
 
 

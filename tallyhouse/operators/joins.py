@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import stable_draw
-from tallyhouse.operators.sizing import broadcast_limit, shuffle_partitions, source_bytes
+from tallyhouse.operators.sizing import is_small, shuffle_partitions, source_bytes
 
 # The most frequent keys in a sample are salted. Any milder skew is left to adaptive execution.
 _SAMPLE_SHARE = 0.02
@@ -35,7 +35,7 @@ def lookup(
 
     ``how`` is ``inner`` or a kind of left join; ``where`` is a further condition on both sides.
     """
-    if spread_by is None or rows.isStreaming or source_bytes(entries) <= broadcast_limit(entries):
+    if spread_by is None or rows.isStreaming or is_small(entries) or is_small(rows):
         return _join(rows, entries, keys, how, where)
 
     partitions = shuffle_partitions(rows)

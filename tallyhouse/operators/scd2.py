@@ -4,6 +4,7 @@ Every change is one expression for the whole new dimension, so closing old versi
 new ones cannot be separated by a failure.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,20 +40,22 @@ def initial_dimension(extract: DataFrame, load_date: date) -> DataFrame:
     return open_versions(one_per_customer(extract), F.lit(load_date))
 
 
-def detect_changes(dimension: DataFrame, incoming: DataFrame) -> DataFrame:
+def detect_changes(
+    dimension: DataFrame, incoming: DataFrame, tracked: Sequence[str] = TRACKED_ATTRIBUTES
+) -> DataFrame:
     """Compare one ``incoming`` record per customer with the current versions.
 
     There is a row for each customer on either side, with the incoming fields, ``change_type``
     (``new``, ``changed``, ``unchanged`` or ``absent``), ``changed_columns``, the tracked
     attributes of the ``current`` version and ``latest_start``, the newest stored start date.
     """
-    current = F.when(F.col("is_current"), F.struct(*VERSION_PRECEDENCE, *TRACKED_ATTRIBUTES))
+    current = F.when(F.col("is_current"), F.struct(*VERSION_PRECEDENCE, *tracked))
     stored = dimension.groupBy("customer_id").agg(
         F.max(current).alias("current"), F.max("effective_from").alias("latest_start")
     )
     both = incoming.withColumn("_listed", F.lit(True)).join(stored, "customer_id", "full")
     differences = names_that_apply(
-        {name: ~F.col(name).eqNullSafe(F.col(f"current.{name}")) for name in TRACKED_ATTRIBUTES}
+        {name: ~F.col(name).eqNullSafe(F.col(f"current.{name}")) for name in tracked}
     )
     change_type = (
         F.when(F.isnull("current"), "new")
@@ -97,13 +100,13 @@ def one_per_start(dimension: DataFrame) -> DataFrame:
     return keep_greatest(plausible, ["customer_id", "effective_from"], ["customer_sk"])
 
 
-def chain_versions(entries: DataFrame) -> DataFrame:
+def chain_versions(entries: DataFrame, tracked: Sequence[str] = TRACKED_ATTRIBUTES) -> DataFrame:
     """Make a gap-free history from at most one entry per customer and ``effective_from``.
 
     An entry that changes no tracked attribute is dropped; the others last until the next one.
     """
     history = Window.partitionBy("customer_id").orderBy("effective_from")
-    state = F.struct(*TRACKED_ATTRIBUTES)
+    state = F.struct(*tracked)
     next_start = F.lead("effective_from").over(history)
     return (
         entries.withColumn("_repeats", state.eqNullSafe(F.lag(state).over(history)))
@@ -118,7 +121,9 @@ def chain_versions(entries: DataFrame) -> DataFrame:
     )
 
 
-def splice_changes(dimension: DataFrame, changes: DataFrame) -> DataFrame:
+def splice_changes(
+    dimension: DataFrame, changes: DataFrame, tracked: Sequence[str] = TRACKED_ATTRIBUTES
+) -> DataFrame:
     """Merge change records of any dates into the histories, all feeds in one pass.
 
     A change splits the version that it falls into and replaces one that starts on its date. Of
@@ -130,7 +135,7 @@ def splice_changes(dimension: DataFrame, changes: DataFrame) -> DataFrame:
     entries = keep_greatest(
         stored.unionByName(fed), ["customer_id", "effective_from"], ["_is_fed", "customer_sk"]
     )
-    return chain_versions(entries).select(*CUSTOMER_VERSION.names)
+    return chain_versions(entries, tracked).select(*CUSTOMER_VERSION.names)
 
 
 def split_by_customers(

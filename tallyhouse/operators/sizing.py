@@ -11,13 +11,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_limit(rows: DataFrame) -> int:
-    """The bytes that the session trusts one task to hold in a hash table; negative for none."""
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def source_bytes(rows: DataFrame) -> int:
     """The unpacked size of everything that the rows are computed from, all columns included."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = (sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
     return _INFLATION * sum(map(int, sizes))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from less data than the session is willing to broadcast."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return source_bytes(rows) <= settings.autoBroadcastJoinThreshold()

@@ -1,4 +1,4 @@
-"""Upkeep of a loaded fact table. Each job rewrites only the days that it has to."""
+"""Upkeep of loaded tables. Each job rewrites only the days that it has to."""
 
 from datetime import date, timedelta
 from itertools import accumulate
@@ -70,6 +70,12 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
     return sorted(wanted)
 
 
+def consolidate(table: Table) -> int:
+    """:func:`compact` for a table without days: merge the writes that appends have piled up."""
+    live = table.version()
+    return table.rewrite(table.read().hint("rebalance")) if len(live.writes) > 1 else live.number
+
+
 def compare_versions(table: Table, before: int, after: int) -> DataFrame:
     """The changes per day between two versions. Days that share their files are only counted."""
     different = table.changed_days(before, after)

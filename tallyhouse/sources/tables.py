@@ -27,6 +27,13 @@ from tallyhouse.sources import catalog, files
 
 Days = Iterable[date | str]
 
+# Parquet would build a dictionary of these columns in every file, only to abandon it.
+_NEARLY_UNIQUE = ("transaction_id", "event_timestamp", "customer_sk")
+_WRITE_OPTIONS = {
+    "parquet": {f"parquet.enable.dictionary#{column}": False for column in _NEARLY_UNIQUE},
+    "json": {"ignoreNullFields": False},
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -80,8 +87,8 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The given version, or the live one. A table that was never published is at number 0."""
         if number is None:
-            names = files.list_names(self.spark, f"{self.root}/versions")
-            number = max((int(n.split(".")[0]) for n in names if n.endswith(".json")), default=0)
+            newest = files.last_name(self.spark, f"{self.root}/versions/*.json")
+            number = int(newest.removesuffix(".json")) if newest else 0
         if number == 0:
             return Version()
         stored = json.loads(files.read_text(self.spark, self._version_file(number)))
@@ -190,7 +197,8 @@ class Table:
         write = Write(uuid4().hex, dict(rows.dtypes), None)
         folder, partitioning = self._folder(write), self.day_column
         rows = rows if arranged else self.balanced(rows)
-        rows.write.save(folder, self.file_format, partitionBy=partitioning, ignoreNullFields=False)
+        options = _WRITE_OPTIONS[self.file_format]
+        rows.write.save(folder, self.file_format, partitionBy=partitioning, **options)
         if not partitioning:
             return write
         days = [day_folder.rpartition("=")[2] for day_folder in self._subfolders(folder)]

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.sources import files
 from tallyhouse.sources.export import export_lines
 from tallyhouse.sources.landing import stream_transactions
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import QUICK_PARQUET, scratch_folder
 from tallyhouse.streaming.microbatch import drain, read_stream
 
 INSTALMENTS = 3
@@ -40,9 +40,10 @@ def backlog_of_rows(rows: DataFrame, position: Column | None = None) -> Backlog:
         span = rows.agg(F.array(F.min(position), F.max(position))).scalar()
         bucket = F.width_bucket(position, span[0], span[1], INSTALMENTS)
         instalment = F.least(bucket, F.lit(INSTALMENTS))
+    writer = rows.withColumn("instalment", instalment).write.partitionBy("instalment")
     return _backlog(
         spark,
-        rows.withColumn("instalment", instalment).write.partitionBy("instalment").parquet,
+        writer.options(**QUICK_PARQUET).parquet,
         lambda inbox: read_stream(spark, inbox, rows.schema),
     )
 

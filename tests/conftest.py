@@ -26,6 +26,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Half an hour off and with daylight saving, so any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
         # These only spare many small jobs some fixed costs.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        "spark.python.sql.dataFrameDebugging.enabled": False,
         "spark.sql.artifact.isolation.enabled": False,
         "spark.sql.codegen.cache.maxEntries": 2000,
         "spark.sql.sources.parallelPartitionDiscovery.threshold": 1024,

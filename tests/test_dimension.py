@@ -47,6 +47,13 @@ def test_only_tracked_attributes_make_a_change(make):
     ]
 
 
+def test_other_attributes_can_be_tracked(make):
+    stored = make.dimension(version("k", "ann", "bronze", "2026-01-01"))
+    moved = make.changes(change(1, "ann", "bronze", "2026-02-01", country="NA"))
+    assert values(detect_changes(stored, moved, ["country"]), "changed_columns") == ["country"]
+    assert values(splice_changes(stored, moved, ["country"]), "country") == ["GB", "NA"]
+
+
 def test_a_feed_expires_and_inserts_in_one_version_and_only_once(loaded, make):
     feed = make.changes(
         change(2, "ann", "gold", "2026-04-10"),

@@ -143,6 +143,15 @@ def test_a_large_day_is_compacted_into_several_files(warehouse, make):
     assert values(table.read()) == values(rows)
 
 
+def test_a_table_without_days_is_consolidated_once_and_keeps_its_notes(warehouse, extract):
+    table = warehouse.current_customers
+    for batch in range(2):
+        table.append(extract, batch=batch)
+    assert maintenance.consolidate(table) == maintenance.consolidate(table) == 3
+    assert table.version().notes == {"batch": 1}
+    assert (table.read().count(), len(table.read().inputFiles())) == (2, 1)
+
+
 def test_a_held_day_is_published_once_it_reconciles(warehouse, make):
     facts = make.facts(txn("a"), txn("b", event_date=SECOND))
     publish_reconciled_days(warehouse, facts, make.manifest(entry(FIRST, 1, 10.0)))

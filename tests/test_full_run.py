@@ -99,12 +99,13 @@ def test_a_month_of_operations_from_the_command_line(spark, zone, warehouse, com
         "days_ok": 1,
         "days_mismatch": 0,
     }
+    assert command("report", root)["details"][0]["sink_sum"] == "20.00"
     assert command("reconcile", zone, root) == {"passed": True, "failing_days": []}
 
     land(zone / "transactions", "2026-04-03", line("a", amount=11), line("d"))
     assert command("load", zone, root, as_of, named) == {"loaded_days": ["2026-04-03"]}
     assert command("replay", zone, root, as_of, named) == {"recovered": 1}
-    assert command("compact", root, named) == {"compacted_days": ["2026-04-01"]}
+    assert command("compact", root, "facts", named) == {"compacted_days": ["2026-04-01"]}
     assert values(spark.sql("SELECT count(*), sum(amount) FROM bank.fact_transactions")) == [
         (4, "41.00")
     ]

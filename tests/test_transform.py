@@ -1,12 +1,13 @@
 """Deduplication, enrichment and currency conversion."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import latest_transactions, one_per_customer
 from tallyhouse.operators.enrich import to_facts, with_fresh_attributes
-from tallyhouse.operators.fx import at_market_rates, closing_rates
+from tallyhouse.operators.fx import at_booking_rates, at_market_rates, closing_rates
 from tallyhouse.operators.lineage import explain_duplicates
 from tests.builders import customer, quote, timed, txn, values
 
@@ -68,6 +69,11 @@ def test_fresh_attributes_overwrite_with_null_but_spare_unlisted_customers(make)
     ]
 
 
+def test_other_booking_rates_can_be_given(make):
+    booked = at_booking_rates(make.clean(txn("t", currency="CHF")), {"CHF": Decimal("1.125")})
+    assert values(booked, "amount_usd") == ["11.25"]
+
+
 QUOTES = [
     quote(1, "EUR", "2026-04-03", "1.1"),
     quote(2, "EUR", "2026-04-03", "1.2"),
