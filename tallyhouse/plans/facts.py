@@ -8,13 +8,13 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.enrich import to_facts
+from tallyhouse.operators.dedup import latest_transactions
+from tallyhouse.operators.enrich import enrich, to_facts
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import BY_EVENT_TIME, merge_actions, without_ids
 from tallyhouse.operators.reconcile import reconcile_days_strictly
 from tallyhouse.operators.validation import accepted, rejected, without_valid_text
 from tallyhouse.plans.parallel import together
-from tallyhouse.schemas import FACT
 from tallyhouse.sources.scratch import materialize, materialized
 from tallyhouse.sources.tables import Table, Write
 from tallyhouse.sources.warehouse import Warehouse
@@ -104,15 +104,18 @@ def retract_batches(
     every batch that is not to count. A transaction that also came in other batches falls back to
     the best of those copies.
     """
-    batches = withdrawn.select("batch_id").distinct()
-    inside = lookup(clean, batches, ["batch_id"], "left_semi", spread_by="transaction_id")
-    tainted, stored = inside.select("transaction_id").distinct(), table.read()
-    found = stored.select("transaction_id", "event_date").join(tainted, "transaction_id")
-    with materialized(found, "retracted") as outdated:
-        copies = lookup(clean, outdated.select("transaction_id"), ["transaction_id"], "left_semi")
-        others = lookup(copies, batches, ["batch_id"], "left_anti")
-        lineage = [name for name in stored.columns if name not in FACT.names]
-        return supersede(table, outdated, to_facts(others, extract, *lineage))
+    stored = table.read()
+    with materialized(withdrawn.select("batch_id").distinct(), "withdrawn") as batches:
+        inside, outside = (
+            lookup(clean, batches, ["batch_id"], how, spread_by="transaction_id")
+            for how in ("left_semi", "left_anti")
+        )
+        tainted = inside.select("transaction_id").distinct()
+        found = stored.select("transaction_id", "event_date").join(tainted, "transaction_id")
+        with materialized(found, "retracted") as outdated:
+            best = latest_transactions(outside).join(outdated.drop("event_date"), "transaction_id")
+            restored = enrich(best, extract, sample_from=clean)
+            return supersede(table, outdated, restored.select(*stored.columns))
 
 
 def supersede(table: Table, outdated: DataFrame, rows: DataFrame, **notes: Any) -> int:

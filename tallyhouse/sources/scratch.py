@@ -41,16 +41,6 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         yield _written(rows, f"{folder}/rows")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch for several actions. Its lineage stays, so lost blocks are rebuilt."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()

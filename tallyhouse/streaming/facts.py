@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.dedup import latest_transactions, recency
 from tallyhouse.operators.enrich import to_facts
-from tallyhouse.operators.joins import lookup, lookup_period
+from tallyhouse.operators.joins import by_customer, lookup_period
 from tallyhouse.operators.validation import AsOf, accepted, rejected, validate
 from tallyhouse.plans.facts import supersede, upsert
 from tallyhouse.plans.parallel import together
@@ -89,7 +89,7 @@ def _affected_rows(stored: DataFrame, incoming: DataFrame, changes: DataFrame) -
     reach = changes.groupBy("customer_id").agg(F.min("change_date").alias("_changed_from"))
     resent = incoming.select("transaction_id").distinct().withColumn("_is_resent", F.lit(True))
     return (
-        lookup(stored, reach, ["customer_id"])
+        by_customer(stored, reach)
         .join(resent, "transaction_id", "left")
         .where("_is_resent OR event_date >= _changed_from")
         .select(*stored.columns)

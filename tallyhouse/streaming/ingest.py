@@ -11,9 +11,8 @@ from tallyhouse.functions.dates import micros
 from tallyhouse.functions.money import total
 from tallyhouse.operators.validation import AsOf, accepted, rejected, validate, without_valid_text
 from tallyhouse.plans.parallel import together
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.microbatch import MicroBatch, into_warehouse
+from tallyhouse.streaming.microbatch import MicroBatch, into_warehouse, reading_once
 
 
 def route_by_validity(raw: DataFrame, warehouse: Warehouse, as_of: AsOf) -> DataStreamWriter:
@@ -22,13 +21,13 @@ def route_by_validity(raw: DataFrame, warehouse: Warehouse, as_of: AsOf) -> Data
     warehouse.clean.ensure(dict(accepted(validated).dtypes))
     warehouse.quarantine.ensure(dict(rejected(validated).dtypes))
 
+    @reading_once
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
-        with cached(rows):
-            together(
-                warehouse.spark,
-                lambda: batch.append(warehouse.clean, accepted(rows)),
-                lambda: batch.append(warehouse.quarantine, rejected(rows)),
-            )
+        together(
+            warehouse.spark,
+            lambda: batch.append(warehouse.clean, accepted(rows)),
+            lambda: batch.append(warehouse.quarantine, rejected(rows)),
+        )
 
     return into_warehouse(validated, warehouse, "route_by_validity", handle)
 
@@ -53,6 +52,7 @@ def route_by_lateness(
         .otherwise("timely")
     )
 
+    @reading_once
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
         days, newest = _newest_events(rows, timely.version().notes.get("newest_events", {}))
         cutoff = F.timestamp_micros(_newest_before(days, newest) - micros(grace))

@@ -50,17 +50,29 @@ class MicroBatch:
         table.rewrite(keep_greatest(both, keys, ["_is_new"]).drop("_is_new"), **self.notes)
 
 
+Handler = Callable[[DataFrame, MicroBatch], None]
+
+
 def read_stream(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
     """The Parquet files that land anywhere under a folder; ``options`` go to the file source."""
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     return reader.parquet(folder)
 
 
+def reading_once(handle: Handler) -> Handler:
+    """Cache each micro-batch for a handler with several actions. Lost blocks are computed again."""
+
+    def with_cache(rows: DataFrame, batch: MicroBatch) -> None:
+        try:
+            handle(rows.persist(), batch)
+        finally:
+            rows.unpersist()
+
+    return with_cache
+
+
 def into_warehouse(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    job: str,
-    handle: Callable[[DataFrame, MicroBatch], None],
+    stream: DataFrame, warehouse: Warehouse, job: str, handle: Handler
 ) -> DataStreamWriter:
     """A job that only lacks a trigger and a start. Its checkpoint lies beside its tables."""
     return stream.writeStream.foreachBatch(

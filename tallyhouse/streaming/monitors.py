@@ -16,7 +16,7 @@ from tallyhouse.operators.validation import AsOf, accepted, validate
 from tallyhouse.plans.facts import days_in
 from tallyhouse.schemas import MONEY_TOTAL
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.microbatch import MicroBatch, into_warehouse
+from tallyhouse.streaming.microbatch import MicroBatch, into_warehouse, reading_once
 
 # Rows that agree in these columns are one record, sent more than once.
 _RECORD = ("transaction_id", "event_timestamp", "amount", "currency")
@@ -44,13 +44,15 @@ def total_by_hour(raw: DataFrame, warehouse: Warehouse, as_of: AsOf) -> DataStre
     counted.ensure(dict(records.dtypes))
     totals.ensure(dict(hourly_totals(records).dtypes))
 
+    @reading_once
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
         if not batch.is_new_to(counted):
             return
         earlier = counted.read(days=days_in(rows, "event_day"))
-        # Counting, unlike distinct, is not moved above the join, so copies are merged before it.
-        unique = rows.groupBy(*rows.columns).count()
-        fresh = counted.stage(unique.join(earlier, list(_RECORD), "left_anti").drop("count"))
+        # Spark would move an anti-join below the distinct, and then shuffle every copy.
+        marked = earlier.select(*_RECORD, F.lit(True).alias("is_counted"))
+        compared = rows.distinct().join(marked, list(_RECORD), "left")
+        fresh = counted.stage(compared.where("is_counted IS NULL").drop("is_counted"))
         if batch.is_new_to(totals):
             totals.rewrite(hourly_totals(counted.read_staged(fresh), totals.read()), **batch.notes)
         counted.append(fresh, **batch.notes)
@@ -112,7 +114,9 @@ def track_sessions(
         sessions = merge_sessions(fragments, gap).withColumn("end_day", utc_day("session_end"))
         table.overwrite_days(sessions, days, **batch.notes)
 
-    return into_warehouse(facts, warehouse, "track_sessions", handle)
+    # Spark prunes no columns across a micro-batch, so they are chosen on the stream.
+    needed = facts.select("customer_id", "event_timestamp", "amount_usd")
+    return into_warehouse(needed, warehouse, "track_sessions", handle)
 
 
 def alert_on_daily_limit(
@@ -123,12 +127,13 @@ def alert_on_daily_limit(
     Which fact crosses the limit is certain only once a day is complete, so facts must land in
     whole days. A day that lands again raises no second alert for a customer.
     """
-    table = warehouse.limit_alerts
+    table, key = warehouse.limit_alerts, ["customer_id", "event_date"]
     table.ensure(_ALERT_COLUMNS)
 
+    @reading_once
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
-        key = ["customer_id", "event_date"]
         raised = table.read().where(F.col("event_date").isin(days_in(rows))).select(*key)
         batch.append(table, daily_limit_crossings(rows, limit).join(raised, key, "left_anti"))
 
-    return into_warehouse(facts, warehouse, "alert_on_daily_limit", handle)
+    needed = [*key, "event_timestamp", "transaction_id", "transaction_type", "amount_usd"]
+    return into_warehouse(facts.select(*needed), warehouse, "alert_on_daily_limit", handle)
