@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import any_of, stable_draw
+from tallyhouse.functions.columns import any_of, computed_once, stable_draw
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
@@ -87,11 +87,13 @@ def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
         .where(F.size("_cuts") >= _CUTS_TO_SPLIT)
     )
     search = lookup(placed, F.broadcast(cuts), keys).withColumn("_block", F.lit(0))
-    # A binary search, unrolled so that it stays in generated code.
+    # A binary search, unrolled so that it stays in generated code. Catalyst would substitute the
+    # steps into one another, tripling the expression each time, so the chain is cut regularly.
     for power in reversed(range((limit - 1).bit_length())):
         step = 1 << power
         probe = f"IF(get(_cuts, _block + {step - 1}) < _position, _block + {step}, _block)"
-        search = search.withColumn("_block", F.expr(probe))
+        block = F.expr(probe)
+        search = search.withColumn("_block", block if power % 4 else computed_once(block))
     return search.withColumn("_is_split", F.isnotnull("_cuts")).drop("_cuts", "_position")
 
 

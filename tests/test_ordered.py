@@ -5,6 +5,7 @@ from fractions import Fraction
 from math import ceil
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import exact_quantiles, with_preceding
@@ -23,7 +24,9 @@ ROWS = [
 ]
 
 
-def test_running_aggregates_are_exact_across_blocks_ties_and_nulls(make):
+@pytest.mark.parametrize("partitions", [1, 8, 200, 20_000])
+def test_running_aggregates_are_exact_across_blocks_ties_and_nulls(make, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
     expected, so_far = [], defaultdict(list)
     for n, key, _, amount in sorted(ROWS, key=lambda row: (row[2] is not None, row[2], row[0])):
         expected.append((n, sum(so_far[key]), max(so_far[key], default=None)))
