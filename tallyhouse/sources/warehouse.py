@@ -39,6 +39,7 @@ class Warehouse:
         self.sessions = self.table("customer_sessions", "end_day")
         self.counted_records = self.table("counted_records", "event_day")
         self.hourly_totals = self.table("hourly_totals")
+        self.batch_tallies = self.table("batch_tallies")
         self.batch_states = self.table("batch_states")
         self.limit_alerts = self.table("limit_alerts")
 

@@ -9,11 +9,9 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.dedup import keep_greatest
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -39,16 +37,6 @@ class MicroBatch:
         if self.is_new_to(table):
             table.append(rows, **self.notes, **notes)
 
-    def update(self, table: Table, rows: DataFrame, keys: list[str]) -> None:
-        """Insert the rows, or overwrite those with the same keys.
-
-        A second attempt is harmless and is not skipped: Spark commits the state of an
-        aggregation only while its output is being read.
-        """
-        fresh = rows.withColumn("_is_new", F.lit(True))
-        both = table.read().unionByName(fresh, allowMissingColumns=True)
-        table.rewrite(keep_greatest(both, keys, ["_is_new"]).drop("_is_new"), **self.notes)
-
 
 Handler = Callable[[DataFrame, MicroBatch], None]
 

@@ -64,33 +64,41 @@ def track_batches(raw: DataFrame, manifest: DataFrame, warehouse: Warehouse) ->
     """Rows announced against rows received for each batch, whichever side comes first.
 
     ``batch_state`` is ``unannounced``, ``waiting``, ``complete`` or ``excess``. The streams are
-    added up together instead of joined, so no transaction is ever held in state.
+    tallied together instead of joined, so all that is remembered is a count for each batch and
+    for each distinct manifest entry.
     """
-    announcements = manifest.dropDuplicates().select(
-        "batch_id", count_or_zero("expected_row_count").alias("announced")
+    arrivals = manifest.withColumn("is_entry", F.lit(True)).unionByName(
+        raw.select("batch_id", F.lit(False).alias("is_entry")), allowMissingColumns=True
     )
-    announced, received = F.sum("announced"), F.count_if(F.isnull("announced"))
+    tallies, states = warehouse.batch_tallies, warehouse.batch_states
+    tallies.ensure(dict(arrivals.dtypes) | {"copies": "bigint"})
+    states.ensure(dict(_batch_states(tallies.read()).dtypes))
+
+    def handle(rows: DataFrame, batch: MicroBatch) -> None:
+        if batch.is_new_to(tallies):
+            both = tallies.read().unionByName(rows.withColumn("copies", F.lit(1)))
+            added = both.groupBy(*rows.columns).agg(F.sum("copies").alias("copies"))
+            tallies.rewrite(added, **batch.notes)
+        states.replace(_batch_states(tallies.read()))
+
+    return into_warehouse(arrivals, warehouse, "track_batches", handle)
+
+
+def _batch_states(tallies: DataFrame) -> DataFrame:
+    is_entry = F.col("is_entry")
+    announced = F.sum(F.when(is_entry, count_or_zero("expected_row_count")))
+    received = count_or_zero(F.sum(F.when(~is_entry, F.col("copies"))))
     state = (
         F.when(announced.isNull(), "unannounced")
         .when(received < announced, "waiting")
         .when(received == announced, "complete")
         .otherwise("excess")
     )
-    batches = (
-        announcements.unionByName(raw.select("batch_id"), allowMissingColumns=True)
-        .groupBy("batch_id")
-        .agg(
-            announced.alias("announced_rows"),
-            received.alias("received_rows"),
-            state.alias("batch_state"),
-        )
+    return tallies.groupBy("batch_id").agg(
+        announced.alias("announced_rows"),
+        received.alias("received_rows"),
+        state.alias("batch_state"),
     )
-    warehouse.batch_states.ensure(dict(batches.dtypes))
-
-    def handle(rows: DataFrame, batch: MicroBatch) -> None:
-        batch.update(warehouse.batch_states, rows, ["batch_id"])
-
-    return into_warehouse(batches, warehouse, "track_batches", handle).outputMode("update")
 
 
 def track_sessions(
