@@ -19,6 +19,10 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from less data than the session is willing to broadcast."""
+    """Whether the rows are under the session's broadcast threshold.
+
+    Spark's own estimate is far too high after a join, so the size of the sources also counts.
+    """
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return source_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return min(estimate, source_bytes(rows)) <= settings.autoBroadcastJoinThreshold()

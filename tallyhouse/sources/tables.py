@@ -105,7 +105,7 @@ class Table:
         """
         if keep_versions < 1:
             raise ValueError("the live version must be kept")
-        kept = self.history()[-keep_versions:]
+        kept = map(self.version, range(self.version().number, 0, -1)[:keep_versions])
         used = {folder for version in kept for folder in self._folders(version.writes)}
         folders = self._subfolders(f"{self.root}/data")
         if self.day_column:

@@ -98,6 +98,11 @@ def test_deduplication_drops_copies_before_its_only_shuffle(spark, data_root, pl
     assert re.search("WindowGroupLimit.*Partial", before_shuffle)
 
 
+def test_a_small_extract_is_broadcast_without_salting(spark, data_root, plan_of):
+    plan = plan_of(ingest.silver_transform(spark, str(data_root / "sf0.1")))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, data_root, plan_of):
     plan = plan_of(customers.dormant_customers(spark, str(data_root / "sf0.001")))
     assert "ReadSchema: struct<customer_id:string,event_date:date,amount_usd:decimal(18,2)>" in plan

@@ -83,6 +83,16 @@ def test_a_stale_copy_changes_nothing_and_a_correction_moves_the_fact(
     assert set(shared.glob("*")) == scratch_before
 
 
+def test_facts_stream_from_json_with_each_delivery_day_as_its_own_limit(
+    spark, warehouse, make, tmp_path
+):
+    land(tmp_path / "lines", "2026-04-01", line("a"), line("b", event_date="2026-04-02"))
+    raw = stream_transactions(spark, str(tmp_path / "lines"))
+    drain(upsert_facts(raw, make.customers(customer("ann")), warehouse, as_of=raw.source_day))
+    assert values(warehouse.facts.read(), "transaction_id", "customer_tier") == [("a", "bronze")]
+    assert values(warehouse.quarantine.read(), "reject_reasons") == ["future_date"]
+
+
 def test_a_resent_record_counts_once_but_a_correction_counts_again(warehouse, inbox):
     raw, deliver = inbox(schemas.DELIVERED_TRANSACTION)
     job = monitors.total_by_hour(raw, warehouse, AS_OF)
