@@ -76,6 +76,15 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
         system.delete(location, True)
 
 
+def session_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a folder with a new random name under ``parent`` that goes when the application ends."""
+    folder = f"{parent}/{label}-{uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is still free."""
     system, origin = _locate(spark, source)
@@ -97,12 +106,21 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """:func:`create` for UTF-8 text."""
+    create(spark, path, text.encode())
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. Fails if it exists."""
+    move(spark, _draft(spark, path, content), path)
+
+
+def _draft(spark: SparkSession, path: str, content: bytes) -> str:
     draft = f"{path}.{uuid4().hex}.draft"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    move(spark, draft, path)
+    return draft

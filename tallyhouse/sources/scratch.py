@@ -3,7 +3,6 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,16 +18,19 @@ _SHARED_FOLDER = "spark.checkpoint.dir"
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path under the shared folder that the session names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    What is written there is removed when the application ends. Only a local session may leave the
+    setting out; it then gets a temporary folder.
     """
-    return f"{_shared_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{files.session_folder(spark, _shared_folder(spark), label)}/data"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage, and it shows the planner the true size of the rows: it broadcasts them
-    in a later join if they are under its threshold and shuffles them otherwise.
+    in a later join if they are under its threshold and shuffles them otherwise. The copy lasts
+    until the application ends, so this is for results that are handed on unevaluated; a job that
+    finishes its own work uses :func:`materialized`.
     """
     return _written(rows, scratch_folder(rows.sparkSession, label))
 
@@ -44,12 +46,11 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError(f"set {_SHARED_FOLDER} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        shared = context.getCheckpointDir()
-    return shared.rstrip("/")
+    if shared:
+        return shared.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {_SHARED_FOLDER} to a folder that all executors can reach")
+    return f"file:{tempfile.gettempdir()}"
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
