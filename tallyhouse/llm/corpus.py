@@ -1,8 +1,9 @@
-"""Where a corpus's tables and the tokenizers' vocabularies are found."""
+"""Where a corpus's tables and the tokenizers' vocabularies are found, and how rows are keyed."""
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,3 +14,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one named in ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def row_key(checksum: Column | None = None) -> Column:
+    """``row_key``: the id and the text's CRC-32. It also parts rows with a null or repeated id."""
+    if checksum is None:
+        checksum = F.crc32(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return F.concat_ws(":", F.col("doc_id").cast("long"), checksum).alias("row_key")
+
+
+def keyed(documents: DataFrame) -> DataFrame:
+    """``row_key`` beside the whole ``row``, whose columns can then clash with no others."""
+    return documents.select(row_key(), F.struct("*").alias("row"))

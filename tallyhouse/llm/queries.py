@@ -1,15 +1,22 @@
 """Ready-made ``(spark, data_dir)`` queries: each operator over a whole table of a corpus folder.
 
-Cleaned texts are reported by their SHA-256, so that two runs are cheap to compare.
+Cleaned texts and token ids are reported by digests, so that two runs are cheap to compare.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm.corpus import read_table, tokenizer_file
+from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.html_extraction import extract_main_text
+from tallyhouse.llm.jaccard import JaccardJoin
+from tallyhouse.llm.line_dedup import dedup_lines
+from tallyhouse.llm.packing import pack_pieces, tokenize_pieces
 from tallyhouse.llm.quality import judge_quality, learn_quality_rules
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
+from tallyhouse.llm.token_matrices import token_matrices, unpack_segments, write_matrices
+from tallyhouse.sources.scratch import scratch_folder
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +28,20 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the furniture and its site's boilerplate."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars", "n_template_blocks")
+
+
+def packed_token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as id matrices, and list every segment that the written files hold."""
+    documents = read_table(spark, data_dir, "documents")
+    matrices = token_matrices(documents, tokenizer_file("byte_bpe_50k.json"))
+    segments = unpack_segments(write_matrices(matrices, scratch_folder(spark, "matrices")))
+    return segments.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 35-word passages that occur twice."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=35)
@@ -34,3 +55,41 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = F.size("spans").cast("long").alias("n_spans")
     digest = F.sha2("kept", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_bytes", "n_removed", spans, digest)
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by five-word shingles at a similarity of 0.8."""
+    documents = read_table(spark, data_dir, "documents")
+    return JaccardJoin.of(documents, width=5, percent=80).components()
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in ten-word passages of benchmark items, and of which."""
+    documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return find_contamination(documents, benchmark, window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 4,096 tokens."""
+    return packing_layout(read_table(spark, data_dir, "documents"))
+
+
+def packing_layout(documents: DataFrame) -> DataFrame:
+    """:func:`sequence_packing` for any documents. Ids travel as their checksum only."""
+    pieces = tokenize_pieces(documents, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=4096)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=4096)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the long lines that five documents share."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = dedup_lines(documents, min_chars=40, min_documents=5)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)

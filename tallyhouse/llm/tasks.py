@@ -87,6 +87,12 @@ def map_groups(
     return groups.cogroup(beside.groupBy(*keys)).applyInArrow(joined, declared)
 
 
+def by_field(rows: Sequence[tuple], schema: str) -> Columns:
+    """The columns of some rows, whose values are in the order of a schema without structs."""
+    names = [field.split()[0] for field in schema.split(",")]
+    return {name: [row[n] for row in rows] for n, name in enumerate(names)}
+
+
 def lists(values, bounds: np.ndarray) -> pa.Array:
     """A column whose row ``n`` is the list ``values[bounds[n]:bounds[n + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
