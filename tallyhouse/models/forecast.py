@@ -14,15 +14,19 @@ from tallyhouse.functions.columns import count_or_zero
 from tallyhouse.functions.dates import period_starts
 from tallyhouse.sources.scratch import materialize
 
-_HISTORY_DAYS = 70
 _BASELINE_DAYS = 28
+# Below this variance of the ages there is only one day, and rounding errors would make a slope.
+_LEAST_SPREAD = 1e-3
 
 
-def forecast_counts(facts: DataFrame, cutoff: date, horizon: int = 14) -> DataFrame:
-    """Forecast the ``horizon`` days after ``cutoff`` per currency and type, from facts up to it.
+def forecast_counts(
+    facts: DataFrame, cutoff: date, horizon: int = 14, half_life_days: float = 90
+) -> DataFrame:
+    """Forecast the ``horizon`` days after ``cutoff`` per currency and type from all facts up to it.
 
-    Beside ``forecast_count`` stand ``actual_count`` and a naive ``baseline_count``, the mean of
-    the last 28 days.
+    In the trend and the shares, a day counts half as much as one ``half_life_days`` later. Beside
+    ``forecast_count`` stand ``actual_count`` and a naive ``baseline_count``, the mean of the last
+    28 days.
     """
     last_day = F.lit(cutoff + timedelta(days=horizon))
     counts = materialize(
@@ -31,21 +35,18 @@ def forecast_counts(facts: DataFrame, cutoff: date, horizon: int = 14) -> DataFr
     )
     age = F.datediff(F.lit(cutoff), "event_date")
     past = counts.where(age >= 0)
-    recent = past.where(age < _HISTORY_DAYS)
-
-    def within(days: int) -> Column:
-        return count_or_zero(F.sum(F.when(age < days, F.col("count"))))
-
+    weight = F.pow(0.5, age / half_life_days)
+    weighted = F.sum(weight * F.col("count"))
+    recent = count_or_zero(F.sum(F.when(age < _BASELINE_DAYS, F.col("count"))))
     products = past.groupBy(*PRODUCT).agg(
-        (within(_BASELINE_DAYS) / _BASELINE_DAYS).alias("baseline_count"),
-        within(_HISTORY_DAYS).alias("recent_count"),
+        (recent / _BASELINE_DAYS).alias("baseline_count"), weighted.alias("weighted_count")
     )
-    share = F.try_divide("recent_count", recent.agg(F.sum("count")).scalar())
+    share = F.try_divide("weighted_count", past.agg(weighted).scalar())
     model = F.col("model")
     level = model["level"] + model["slope"] * (age - model["centre"])
     forecast = share * level * F.coalesce(model["factors"][F.weekday("event_date")], F.lit(1.0))
     return (
-        products.withColumn("model", _fit(recent, cutoff).scalar())
+        products.withColumn("model", _fit(past, cutoff, weight).scalar())
         .withColumn("event_date", F.explode(period_starts(F.date_add(F.lit(cutoff), 1), last_day)))
         .join(counts, [*PRODUCT, "event_date"], "left")
         .select(
@@ -58,7 +59,7 @@ def forecast_counts(facts: DataFrame, cutoff: date, horizon: int = 14) -> DataFr
     )
 
 
-def _fit(counts: DataFrame, cutoff: date) -> DataFrame:
+def _fit(counts: DataFrame, cutoff: date, weight: Column) -> DataFrame:
     """One struct: weekday ``factors``, and a line in age (``slope``, ``level`` at ``centre``).
 
     Factors are medians, and days far off their week are left out of the line, so an outage or a
@@ -70,7 +71,7 @@ def _fit(counts: DataFrame, cutoff: date) -> DataFrame:
     count, age = F.col("count"), F.datediff(F.lit(cutoff), "event_date")
     days = (
         counts.unionByName(quiet_days, allowMissingColumns=True)
-        .groupBy(age.alias("age"), F.weekday("event_date").alias("weekday"))
+        .groupBy(age.alias("age"), F.weekday("event_date").alias("weekday"), weight.alias("weight"))
         .agg(count_or_zero(F.sum(count)).alias("count"))
         .withColumn("week_mean", F.avg(count).over(Window.partitionBy(F.expr("age div 7"))))
         .withColumn(
@@ -78,12 +79,19 @@ def _fit(counts: DataFrame, cutoff: date) -> DataFrame:
         )
     )
     adjusted = F.try_divide(count, "factor")
-    ordinary = F.when(F.try_divide(adjusted, "week_mean").between(0.5, 2), adjusted)
+    is_ordinary = F.try_divide(adjusted, "week_mean").between(0.5, 2)
+    counting, age = F.when(is_ordinary, F.col("weight")), F.col("age").cast("double")
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(counting * value), F.sum(counting))
+
+    spread = mean(age * age) - mean(age) ** 2
+    slope = (mean(age * adjusted) - mean(age) * mean(adjusted)) / spread
     return days.agg(
         F.struct(
             F.map_from_entries(F.collect_set(F.struct("weekday", "factor"))).alias("factors"),
-            F.zeroifnull(F.regr_slope(ordinary, "age")).alias("slope"),
-            F.regr_avgy(ordinary, "age").alias("level"),
-            F.regr_avgx(ordinary, "age").alias("centre"),
+            F.when(spread > _LEAST_SPREAD, slope).otherwise(0.0).alias("slope"),
+            mean(adjusted).alias("level"),
+            mean(age).alias("centre"),
         )
     )

@@ -12,22 +12,21 @@ from tallyhouse.functions.columns import position_in
 from tallyhouse.operators.temporal import snapshots_on
 from tallyhouse.sources.scratch import materialize
 
-_ACTIVITY_DAYS = 90
-
 
 def upgrade_propensity(
-    dimension: DataFrame, facts: DataFrame, month_end: date, training_months: int = 6
+    dimension: DataFrame, facts: DataFrame, month_end: date, activity_days: int = 90
 ) -> DataFrame:
     """Score every customer below the top tier on ``month_end``; ``upgraded`` is what then happened.
 
-    A logistic regression learns from the month ends before, whose outcomes were known by then.
-    Its features are the tier and the recent activity, both as they stood on the day itself.
+    A logistic regression learns from every customer at every earlier month end since the first
+    fact, and at the last one in any case. Its features are the tier on the day itself, and the
+    count and dollars of the facts in the ``activity_days`` that end on it.
     """
     if (month_end + timedelta(days=1)).day != 1:
         raise ValueError(f"{month_end} is not the last day of a month")
-    examples = materialize(_examples(dimension, facts, month_end, training_months), "upgrades")
+    examples = materialize(_examples(dimension, facts, month_end, activity_days), "upgrades")
     current = examples.where(F.col("as_of_date") == F.lit(month_end))
-    past = examples.where((F.col("as_of_date") < F.lit(month_end)) & F.col("is_observed"))
+    past = examples.where(F.col("as_of_date") < F.lit(month_end))
 
     upgrades, cases = past.agg(F.count_if("upgraded"), F.count("*")).first()
     if 0 < upgrades < cases:
@@ -49,13 +48,23 @@ def _fitted_chance(examples: DataFrame) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _examples(dimension: DataFrame, facts: DataFrame, month_end: date, months: int) -> DataFrame:
+def _month_ends(day: Column, first_step: int, last_step: int) -> Column:
+    """Array of the ends of the months that lie so many steps after that of ``day``."""
+    steps = F.sequence(F.lit(first_step), F.lit(last_step))
+    return F.transform(steps, lambda step: F.last_day(F.add_months(day, step)))
+
+
+def _examples(
+    dimension: DataFrame, facts: DataFrame, month_end: date, activity_days: int
+) -> DataFrame:
     """One row per customer and month end, with its ``features`` and next month's outcome."""
-    ends = [F.last_day(F.add_months(F.lit(month_end), step)) for step in range(-months, 2)]
+    known = facts.where(F.col("event_date") <= F.lit(month_end))
+    first_day = known.agg(F.min("event_date")).first()[0] or month_end
+    months = 12 * (month_end.year - first_day.year) + month_end.month - first_day.month
     rung = F.col("rung")
     by_month = Window.partitionBy("customer_id").orderBy("month_no")
     outcomes = (
-        snapshots_on(dimension, F.array(*ends))
+        snapshots_on(dimension, _month_ends(F.lit(month_end), -max(months, 1), 1))
         .withColumns(
             {
                 "rung": position_in(F.col("tier"), TIERS),
@@ -66,17 +75,16 @@ def _examples(dimension: DataFrame, facts: DataFrame, month_end: date, months: i
         .where((rung < len(TIERS) - 1) & (F.col("as_of_date") <= F.lit(month_end)))
     )
 
-    known = facts.where(F.col("event_date") <= F.lit(month_end))
     age = F.datediff("as_of_date", "event_date")
+    reached = _month_ends(F.col("event_date"), 0, activity_days // 28)
     activity = (
-        known.withColumn("as_of_date", F.explode(F.array(*ends[:-1])))
-        .where(age.between(0, _ACTIVITY_DAYS - 1))
+        known.withColumn("as_of_date", F.explode(reached))
+        .where(age < activity_days)
         .groupBy("customer_id", "as_of_date")
         .agg(F.count("*").alias("txns"), F.sum(F.abs("amount_usd")).alias("usd"))
     )
     # Early month ends have seen fewer days of facts, so activity is scaled to a 30-day rate.
-    first_day = known.agg(F.min("event_date")).scalar()
-    days_seen = F.least(F.datediff("as_of_date", first_day) + 1, F.lit(_ACTIVITY_DAYS))
+    days_seen = F.least(F.datediff("as_of_date", F.lit(first_day)) + 1, F.lit(activity_days))
     months_seen = F.greatest(days_seen, F.lit(1)) / 30
     features = [F.log1p(F.zeroifnull(name) / months_seen) for name in ("txns", "usd")]
     features += [(rung == n).cast("double") for n in range(1, len(TIERS) - 1)]
@@ -85,6 +93,5 @@ def _examples(dimension: DataFrame, facts: DataFrame, month_end: date, months: i
         "tier",
         "as_of_date",
         (F.col("next_rung") > rung).eqNullSafe(True).alias("upgraded"),
-        (days_seen > 0).alias("is_observed"),
         F.array(*features).alias("features"),
     )

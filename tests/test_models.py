@@ -117,6 +117,17 @@ def test_the_forecast_follows_the_week_despite_an_outage_and_ignores_the_future(
     assert forecast == pytest.approx([9, 9, 9, 9, 9, 2, 2])
 
 
+def test_the_oldest_facts_still_move_the_forecast(make):
+    cutoff = date(2026, 3, 15)
+    recent = [txn("t", event_date=cutoff - timedelta(age)) for age in range(70)] * 4
+    old = [txn("t", event_date=cutoff - timedelta(age)) for age in range(70, 140)]
+    (steady,), (rising,) = (
+        values(forecast_counts(make.facts(*facts), cutoff, horizon=1), "forecast_count")
+        for facts in (recent, recent + old)
+    )
+    assert steady == pytest.approx(4) and rising > 4.2
+
+
 def test_an_anomaly_is_judged_against_the_customers_own_habits(make):
     history = [txn("t", amount=9 + n % 3) for n in range(60)]
     history += [txn("t", customer_id="rich", amount=9000) for _ in range(60)]
