@@ -1,20 +1,25 @@
 """An exact self-join of texts within two edits, without comparing all pairs of a block.
 
-Two edits cannot touch all three thirds of a text, so near texts share a third at nearly the same
-place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). That is a cheap key, but a poor one when
-many texts share a third, such as a common first name in a large city. Those texts meet instead on
-what remains after deleting up to two characters, which costs more keys but brings together only
-texts that are nearly equal. Either way every candidate is checked and no pair is missed.
+Cut into segments, a text loses at most two of them to two edits, and a near text has all the others
+at nearly the same places (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). So texts meet on what
+is left without two segments. Three segments make few keys, but poor ones where many texts share a
+third, such as a common first name in a large city; those texts are cut finer. The number of keys
+never depends on the length of a text, and each candidate pair is measured once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import computed_once
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 MAX_EDITS = 2
-_PARTS = MAX_EDITS + 1
+_COARSE, _FINE = 3, 12
+# By how much the two segments that are left out may be longer in the longer text of a pair.
+_UNCHANGED = "array((0, 0))"
+_GROWN = "array((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1))"
 
 
 def near_texts(texts: DataFrame, crowd: int = 32) -> DataFrame:
@@ -23,61 +28,45 @@ def near_texts(texts: DataFrame, crowd: int = 32) -> DataFrame:
     Each pair of different texts in a block appears once, the lesser text first. A third that
     more than ``crowd`` texts share is too common to join on; this changes cost, never results.
     """
-    owners = texts.withColumn("key", F.explode(_own_thirds()))
-    seekers = texts.withColumn("key", F.explode(_thirds_of_shorter_neighbours()))
+    owners, seekers = _keyed(texts, _COARSE, _UNCHANGED), _keyed(texts, _COARSE, _GROWN)
     crowded = materialize(
         owners.groupBy("key").count().where(F.col("count") > crowd).select("key"), "common-thirds"
     )
-    by_thirds = _checked_pairs(seekers, lookup(owners, crowded, ["key"], "left_anti"))
-
-    in_crowds = lookup(seekers, crowded, ["key"], "left_semi").drop("key").distinct()
-    remainders = _with_remainder_keys(in_crowds)
-    return by_thirds.unionByName(_checked_pairs(remainders, remainders)).distinct()
-
-
-def _third(part: int, shorter_by: int, shift: int) -> str:
-    """SQL for the key of a third of a text ``shorter_by`` characters, looked for at ``shift``."""
-    size = f"(length(text) - {shorter_by})"
-    start, end = (f"CAST({size} * {edge} div {_PARTS} AS INT)" for edge in (part, part + 1))
-    piece = f"substring(text, {start} + {shift + 1}, {end} - {start})"
-    return f"xxhash64(block, {size}, {part}, {piece})"
-
-
-def _own_thirds() -> Column:
-    return F.expr(f"array({', '.join(_third(part, 0, 0) for part in range(_PARTS))})")
-
-
-def _thirds_of_shorter_neighbours() -> Column:
-    # Some untouched third has at most `part` edits before it and the rest of them after it.
-    keys = [
-        _third(part, shorter_by, shift)
-        for shorter_by in range(MAX_EDITS + 1)
-        for part in range(_PARTS)
-        for shift in range(-part, part + 1)
-        if abs(shorter_by - shift) <= MAX_EDITS - part
-    ]
-    return F.expr(f"array_distinct(array({', '.join(keys)}))")
-
-
-def _with_remainder_keys(texts: DataFrame) -> DataFrame:
-    """One row for each way to delete up to two characters, keyed by what remains."""
-    rows = texts.withColumns({"rest": F.col("text"), "cut": F.lit(1)})
-    for _ in range(MAX_EDITS):
-        # A cut past the end deletes nothing, and of a run of equal characters the first will do.
-        rows = (
-            rows.withColumn("cut", F.expr("explode(sequence(cut, length(rest) + 1))"))
-            .where("cut = 1 OR substring(rest, cut - 1, 1) <> substring(rest, cut, 1)")
-            .withColumn("rest", F.expr("overlay(rest, '', cut, 1)"))
-        )
-    return rows.select("block", "text", F.xxhash64("block", "rest").alias("key"))
+    in_crowds = (
+        lookup(seekers, crowded, ["key"], "left_semi")
+        .drop("key")
+        .repartition(shuffle_partitions(texts), "block", "text")
+        .distinct()
+    )
+    candidates = _meetings(seekers, lookup(owners, crowded, ["key"], "left_anti")).union(
+        _meetings(_keyed(in_crowds, _FINE, _GROWN), _keyed(in_crowds, _FINE, _UNCHANGED))
+    )
+    distance = computed_once(F.levenshtein("text", "other", MAX_EDITS))
+    return candidates.distinct().withColumn("distance", distance).where("distance > 0")
+
+
+def _keyed(texts: DataFrame, segments: int, growths: str) -> DataFrame:
+    """A row for each ``key``: the text without segments i and j, which have grown by a and b."""
+    size = "(length(text) - a - b)"
+
+    def edge(number: str) -> str:
+        return f"CAST(CAST({size} AS BIGINT) * ({number}) div {segments} AS INT)"
+
+    before = f"left(text, {edge('i')})"
+    between = f"substring(text, {edge('i + 1')} + a + 1, {edge('j')} - {edge('i + 1')})"
+    after = f"right(text, {size} - {edge('j + 1')})"
+    key = f"xxhash64(block, {size}, i, j, {before}, {between}, {after}) AS key"
+    return (
+        texts.selectExpr("*", f"explode(sequence(1, {segments - 1})) AS j")
+        .selectExpr("*", "explode(sequence(0, j - 1)) AS i")
+        .selectExpr("*", f"inline({growths}) AS (a, b)")
+        .selectExpr("block", "text", key)
+    )
 
 
-def _checked_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    distance = F.levenshtein("text", "other", MAX_EDITS)
-    others = right.withColumnRenamed("text", "other")
-    return lookup(left, others, ["key", "block"], "inner", where=distance > 0).select(
-        "block",
-        F.least("text", "other").alias("text"),
-        F.greatest("text", "other").alias("other"),
-        distance.alias("distance"),
+def _meetings(seekers: DataFrame, owners: DataFrame) -> DataFrame:
+    is_longer = F.expr("(length(text), text) > (length(other), other)")
+    others = owners.withColumnRenamed("text", "other")
+    return lookup(seekers, others, ["key", "block"], "inner", where=is_longer).select(
+        "block", F.least("text", "other").alias("text"), F.greatest("text", "other").alias("other")
     )

@@ -9,6 +9,7 @@ from tallyhouse.analytics.identity import linked_accounts
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.similarity import near_texts
 from tests.builders import customer, values
+from tests.plans import shuffled_rows
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -35,6 +36,23 @@ def test_no_near_pair_is_missed_whichever_keys_find_it(make, crowd):
     assert values(found) == sorted(pair for pair in measured if pair[3] <= 2)
 
 
+def test_long_names_that_share_a_third_need_no_more_keys_than_short_ones(make):
+    random = Random(4)
+    common, *tails = ("".join(random.choices("abcdefgh", k=200)) for _ in range(151))
+    names = {common[:100] + tail for tail in tails}
+    for name in sorted(names):
+        for _ in range(random.randint(1, 3)):
+            at = random.randrange(len(name))
+            name = name[:at] + random.choice(["", "x", "x" + name[at]]) + name[at + 1 :]
+        names.add(name)
+    texts = make.frame("block string, text string", [("city", name) for name in names])
+    every_pair = texts.join(texts.toDF("block", "other"), "block").where("text < other")
+    measured = every_pair.selectExpr("*", "levenshtein(text, other, 2) AS distance")
+    found = near_texts(texts)
+    assert values(found) == values(measured.where("distance > 0")) != []
+    assert shuffled_rows(found) < 600 * len(names)
+
+
 def test_a_long_chain_and_a_star_are_one_component_each(make):
     chain = [(n, n + 1) for n in range(200)]
     star = [(1000, n) for n in range(1000, 1100)] * 2
