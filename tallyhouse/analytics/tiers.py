@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import TIERS
-from tallyhouse.functions.columns import count_or_zero, position_in
+from tallyhouse.functions.columns import computed_once, count_or_zero, position_in
 from tallyhouse.functions.dates import date_span, month_ends_of, period_starts
 from tallyhouse.functions.money import total
 from tallyhouse.operators.scd2 import one_per_start
@@ -20,13 +20,14 @@ def counts_by_day(dimension: DataFrame) -> DataFrame:
     Each span counts once where it begins and once where it ends, and only the running total per
     tier is spread over the days. Customers are never multiplied by days.
     """
-    last_day = date_span(dimension, "effective_from")["last"]
+    last_day = F.col("last_day")
     moves = (
         timelines(dimension, ["tier"])
         .where("customer_sk IS NOT NULL")
         .selectExpr("tier", "stack(2, span_from, 1, date_add(span_to, 1), -1) AS (day, joined)")
         .groupBy("tier", "day")
         .agg(F.sum("joined").alias("joined"))
+        .withColumn("last_day", computed_once(dimension.agg(F.max("effective_from")).scalar()))
         .where(F.col("day") <= last_day)
     )
     by_day = Window.partitionBy("tier").orderBy("day")

@@ -29,10 +29,15 @@ def enrich(
     return at_booking_rates(by_customer(transactions, customer_attributes(extract), sample_from))
 
 
-def to_facts(clean: DataFrame, extract: DataFrame, *carry: str) -> DataFrame:
-    """The latest copy of each transaction as a fact row, followed by the columns in ``carry``."""
-    enriched = enrich(latest_transactions(clean), extract, sample_from=clean)
-    return enriched.select(*FACT.names, *carry)
+def to_facts(
+    clean: DataFrame, extract: DataFrame, *carry: str, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """The latest copy of each transaction as a fact row, followed by the columns in ``carry``.
+
+    Busy customers are looked for in ``sample_from``; pass the raw rows to spare a validation.
+    """
+    sample = clean if sample_from is None else sample_from
+    return enrich(latest_transactions(clean), extract, sample).select(*FACT.names, *carry)
 
 
 def with_fresh_attributes(facts: DataFrame, extract: DataFrame) -> DataFrame:

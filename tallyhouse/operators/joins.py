@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import stable_draw
+from tallyhouse.functions.columns import computed_once, stable_draw
 from tallyhouse.operators.sizing import is_small, shuffle_partitions, source_bytes
 
-# The most frequent keys in a sample are salted. Any milder skew is left to adaptive execution.
+# A key is salted in proportion to its share of a sample, if it would fill half a task or more.
+# All keys together therefore get no more salts than this many per task.
 _SAMPLE_SHARE = 0.02
-_HOT_KEYS = 32
-_SALTS_PER_PARTITION = 16
-_MOST_SALTS = 8192
+_SALTS_PER_PARTITION = 32
 # Up to this much of the entries per task is hashed, which spares sorting the rows.
 _HASH_JOIN_BYTES = 128 * 1024 * 1024
 
@@ -39,9 +38,8 @@ def lookup(
         return _join(rows, entries, keys, how, where)
 
     partitions = shuffle_partitions(rows)
-    hot_keys = _hot_keys(rows if sample_from is None else sample_from, keys, spread_by)
-    most = min(_SALTS_PER_PARTITION * partitions, _MOST_SALTS)
-    salts = F.when(F.array_contains(hot_keys, F.xxhash64(*keys)), most).otherwise(1)
+    hot_keys = _salts_by_key(rows if sample_from is None else sample_from, keys, spread_by)
+    salts = F.coalesce(F.try_element_at(hot_keys, F.xxhash64(*keys)), F.lit(1))
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     if source_bytes(entries) / partitions <= _HASH_JOIN_BYTES:
@@ -82,11 +80,14 @@ def lookup_period(
     ).drop("_month")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> Column:
-    """Array of the hashes of the most frequent keys, the same however often it is computed."""
+def _salts_by_key(rows: DataFrame, keys: Sequence[str], spread_by: str) -> Column:
+    """Map from the hash of each hot key to its salts, the same however often it is computed."""
     sample = rows.where(stable_draw(spread_by) < _SAMPLE_SHARE)
     counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
-    return counts.orderBy(F.desc("count"), "key").limit(_HOT_KEYS).agg(F.array_agg("key")).scalar()
+    tasks = F.col("count") * shuffle_partitions(rows) / counts.agg(F.sum("count")).scalar()
+    salts = F.ceil(F.col("tasks") * _SALTS_PER_PARTITION).cast("int")
+    hot = counts.withColumn("tasks", computed_once(tasks)).where("tasks >= 0.5")
+    return hot.agg(F.map_from_entries(F.array_agg(F.struct("key", salts)))).scalar()
 
 
 def _join(

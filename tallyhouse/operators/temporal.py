@@ -7,12 +7,12 @@ may overlap; the later start then wins, so a customer never has two versions on
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import OPEN_END
 from tallyhouse.operators.dedup import keep_greatest
-from tallyhouse.operators.joins import lookup, lookup_period
+from tallyhouse.operators.joins import lookup_period
 from tallyhouse.operators.scd2 import VERSION_PRECEDENCE
 
 
@@ -39,38 +39,47 @@ def timelines(dimension: DataFrame, attributes: Sequence[str]) -> DataFrame:
     Rows have ``customer_id``, ``span_from``, ``span_to``, ``effective_from``, ``customer_sk`` and
     the ``attributes``. The version columns are null where no version is in force.
 
-    The version in force can change only on a day when one starts or has just ended. Those days
-    are gathered per customer (the calendar bounds them), and the versions compete for each.
+    The version in force can change only on a day when one starts or has just ended, and the
+    versions compete for each such day. Only one version per period takes part, so the calendar
+    bounds a customer's work however many rows they have. The dimension is read once.
     """
     period = ["customer_id", "effective_from", "effective_to"]
     versions = keep_greatest(
         dimension.select(*period, "customer_sk", *attributes), period, ["customer_sk"]
     )
+    in_order = Window.partitionBy("customer_id").orderBy(*period[1:])
+    history = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     day_after = F.when(F.col("effective_to") < F.lit(OPEN_END), F.date_add("effective_to", 1))
-    beginning = F.array(F.expr("DATE'0001-01-01'"))
-    turns = F.concat(beginning, F.collect_set("effective_from"), F.collect_set(day_after))
+    turns = F.concat(
+        F.array(F.expr("DATE'0001-01-01'")),
+        F.collect_set("effective_from").over(history),
+        F.collect_set(day_after).over(history),
+    )
 
     def span(day: Column, index: Column) -> Column:
         last = F.coalesce(F.date_sub(F.get("_turns", index + 1), 1), F.lit(OPEN_END))
         return F.struct(day.alias("span_from"), last.alias("span_to"))
 
-    spans = (
-        dimension.groupBy("customer_id")
-        .agg(F.sort_array(F.array_distinct(turns)).alias("_turns"))
-        .select("customer_id", F.transform("_turns", span).alias("_spans"))
-    )
-    claims = lookup(versions, spans, ["customer_id"]).select(
-        "customer_id",
-        F.inline(F.filter("_spans", lambda each: _covers(each["span_from"]))),
-        *VERSION_PRECEDENCE,
-        *attributes,
-    )
-    unclaimed = spans.select("customer_id", F.inline("_spans"))
-    return keep_greatest(
-        claims.unionByName(unclaimed, allowMissingColumns=True),
-        ["customer_id", "span_from"],
-        VERSION_PRECEDENCE,
+    # A customer's first version also stands in, with nulls, for the spans that it does not cover.
+    claimed = F.filter("_spans", lambda each: F.col("_is_first") | _covers(each["span_from"]))
+    is_covered = _covers(F.col("span_from"))
+    claims = (
+        versions.withColumns(
+            {
+                "_turns": F.sort_array(F.array_distinct(turns)),
+                "_is_first": F.row_number().over(in_order) == 1,
+            }
+        )
+        .withColumn("_spans", F.transform("_turns", span))
+        .select(*versions.columns, F.inline(claimed))
+        .select(
+            "customer_id",
+            "span_from",
+            "span_to",
+            *[F.when(is_covered, F.col(c)).alias(c) for c in (*VERSION_PRECEDENCE, *attributes)],
+        )
     )
+    return keep_greatest(claims, ["customer_id", "span_from"], VERSION_PRECEDENCE)
 
 
 def join_as_of(

@@ -44,7 +44,7 @@ def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per valid transaction, with customer attributes and its amount in dollars."""
     inputs = Inputs(spark, data_dir)
-    return to_facts(inputs.clean(), inputs.landed_customers())
+    return to_facts(inputs.clean(), inputs.landed_customers(), sample_from=inputs.transactions())
 
 
 def fx_daily_rate_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
