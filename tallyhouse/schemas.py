@@ -70,6 +70,8 @@ CUSTOMER = declare(
     tier=_TEXT,
 )
 CUSTOMER_CHANGE = declare(declare(change_id=_LONG), CUSTOMER, change_date=_DAY)
+CUSTOMER_DELETION = declare(deletion_id=_LONG, customer_id=_TEXT, change_date=_DAY)
+ERASURE_REQUEST = declare(request_id=_LONG, customer_id=_TEXT, request_date=_DAY)
 CUSTOMER_VERSION = declare(
     declare(customer_sk=_TEXT),
     CUSTOMER,

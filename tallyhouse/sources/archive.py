@@ -31,6 +31,14 @@ class Archive:
         """Dated customer change records."""
         return self._read("customer_changes", schemas.CUSTOMER_CHANGE)
 
+    def deletions(self) -> DataFrame:
+        """The customers that the change feeds delete, with the first day on which they are gone."""
+        return self._read("customer_deletions", schemas.CUSTOMER_DELETION)
+
+    def erasure_requests(self) -> DataFrame:
+        """The customers who ask to have their personal attributes removed."""
+        return self._read("erasure_requests", schemas.ERASURE_REQUEST)
+
     def manifest(self) -> DataFrame:
         """What the senders claim to have delivered."""
         return self._read("source_manifest", schemas.MANIFEST)

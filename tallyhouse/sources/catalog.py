@@ -9,11 +9,12 @@ from tallyhouse.sources import files
 
 
 class Part(NamedTuple):
-    """A Parquet folder, the columns that it stores, and its live days if it is partitioned."""
+    """A Parquet folder, the columns that it stores, and its live partitions if it has any."""
 
     folder: str
     columns: Collection[str]
-    days: Sequence[str] | None
+    partitioned_by: str | None
+    partitions: Sequence[str] | None
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, location: str) -> None:
@@ -31,25 +32,26 @@ def save_as_table(
     rows.write.saveAsTable(name, provider, mode="overwrite", partitionBy=day_column)
 
 
+def swap_table(spark: SparkSession, staged: str, name: str) -> None:
+    """Let a finished table take the name of another. The files of an external table stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {_dotted(name)}")
+    spark.sql(f"ALTER TABLE {_dotted(staged)} RENAME TO {_dotted(name)}")
+
+
 def point_view(
-    spark: SparkSession,
-    view: str,
-    columns: Mapping[str, str],
-    parts: Sequence[Part],
-    day_column: str | None,
+    spark: SparkSession, view: str, columns: Mapping[str, str], parts: Sequence[Part]
 ) -> None:
     """Switch a view to the given folders in one catalog change."""
     selects = []
     for part in parts:
         source = f"parquet.{_quoted(files.absolute(spark, part.folder))}"
         select = f"SELECT {_select_list(columns, part.columns)} FROM {source}"
-        if day_column:
-            days = ", ".join(f"DATE'{day}'" for day in part.days)
-            select += f" WHERE {_quoted(day_column)} IN ({days})"
+        if part.partitioned_by:
+            live = ", ".join(f"'{value}'" for value in part.partitions)
+            select += f" WHERE {_quoted(part.partitioned_by)} IN ({live})"
         selects.append(select)
     query = " UNION ALL ".join(selects) or select_nothing(columns)
-    with files.one_listing_task_per_core(spark):
-        spark.sql(f"CREATE OR REPLACE VIEW {_dotted(view)} AS {query}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_dotted(view)} AS {query}")
 
 
 def select_nothing(columns: Mapping[str, str]) -> str:

@@ -6,7 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# The folders that this process has made for table writes, the only ones that it may remove later.
+_own_folders: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -41,21 +42,25 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
     return in_order[-1].getPath().getName() if in_order else None
 
 
-@contextmanager
-def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark lists folders with a task per core instead of a task per folder.
-
-    For a table of many small days, starting those tasks takes longer than reading the rows. A
-    session that sets the number of listing tasks itself is left alone.
-    """
-    is_unset = spark.conf.get(_LISTING_TASKS, None) is None
-    if is_unset:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(_LISTING_TASKS)
+def is_empty(spark: SparkSession, path: str) -> bool:
+    """Whether a file has no content."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen() == 0
+
+
+def claim_folder(prefix: str) -> str:
+    """A random ending that makes ``prefix`` the path of a new folder, for this process to fill."""
+    ending = uuid4().hex
+    _own_folders.add(prefix + ending)
+    return ending
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder that this process claimed, or one directly in it; leave any other alone."""
+    if _own_folders.isdisjoint([folder, folder.rpartition("/")[0]]) or folder.endswith("/.."):
+        return False
+    system, location = _locate(spark, folder)
+    return system.delete(location, True)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

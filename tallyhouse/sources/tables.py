@@ -14,11 +14,11 @@ untouched days keep their files, and older numbers still read as they did. Nothi
 import dataclasses
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,9 @@ from tallyhouse.sources import catalog, files
 
 Days = Iterable[date | str]
 
+# What Spark calls the folder of the rows whose day is null.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 # Parquet would build a dictionary of these columns in every file, only to abandon it.
 _NEARLY_UNIQUE = ("transaction_id", "event_timestamp", "customer_sk")
 _WRITE_OPTIONS = {
@@ -39,11 +42,15 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Write:
-    """The output of one Spark write, or some of its days (``None`` if it is not partitioned)."""
+    """The output of one Spark write, or some of its days (``None`` if it is not partitioned).
+
+    A write that has a ``bucket_column`` is partitioned by that, and its "days" are its buckets.
+    """
 
     write_id: str
     columns: dict[str, str]
     days: list[str] | None
+    bucket_column: str | None = None
 
     def only(self, days: Days) -> "Write":
         return dataclasses.replace(self, days=sorted(set(self.days) & set(map(str, days))))
@@ -87,8 +94,7 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The given version, or the live one. A table that was never published is at number 0."""
         if number is None:
-            newest = files.last_name(self.spark, f"{self.root}/versions/*.json")
-            number = int(newest.removesuffix(".json")) if newest else 0
+            number = self._live_number()
         if number == 0:
             return Version()
         stored = json.loads(files.read_text(self.spark, self._version_file(number)))
@@ -107,10 +113,13 @@ class Table:
             raise ValueError("the live version must be kept")
         kept = map(self.version, range(self.version().number, 0, -1)[:keep_versions])
         used = {folder for version in kept for folder in self._folders(version.writes)}
-        folders = self._subfolders(f"{self.root}/data")
-        if self.day_column:
-            folders = [day for folder in folders for day in self._subfolders(folder)]
-        return [folder for folder in folders if folder not in used]
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        return [
+            folder
+            for write in self._subfolders(f"{self.root}/data")
+            for folder in (self._subfolders(write) if write in partly_used else [write])
+            if folder not in used and set(files.list_names(self.spark, folder)) - {"_SUCCESS"}
+        ]
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -189,13 +198,18 @@ class Table:
         """Rows arranged for a write: a small day becomes one file and a huge one is split."""
         return rows.hint("rebalance", self.day_column) if self.day_column else rows
 
-    def stage(self, rows: DataFrame, arranged: bool = False) -> Write:
+    def stage(
+        self, rows: DataFrame, arranged: bool = False, bucket_column: str | None = None
+    ) -> Write:
         """Write rows where no reader looks. Any of the changes above can then publish them.
 
-        The rows are :meth:`balanced` first, unless the caller has ``arranged`` them.
+        The rows are :meth:`balanced` first, unless the caller has ``arranged`` them. A
+        ``bucket_column`` only names folders; readers do not see it.
         """
-        write = Write(uuid4().hex, dict(rows.dtypes), None)
-        folder, partitioning = self._folder(write), self.day_column
+        columns = {name: kind for name, kind in rows.dtypes if name != bucket_column}
+        write_id = files.claim_folder(f"{self.root}/data/write_id=")
+        write = Write(write_id, columns, None, bucket_column)
+        folder, partitioning = self._folder(write), self._partitioning(write)
         rows = rows if arranged else self.balanced(rows)
         options = _WRITE_OPTIONS[self.file_format]
         rows.write.save(folder, self.file_format, partitionBy=partitioning, **options)
@@ -216,8 +230,11 @@ class Table:
         text = json.dumps(dataclasses.asdict(version))
         files.create_text(self.spark, self._version_file(version.number), text)
         if self.view:
-            parts = [catalog.Part(self._folder(w), w.columns, w.days) for w in version.writes]
-            catalog.point_view(self.spark, self.view, version.columns, parts, self.day_column)
+            parts = [
+                catalog.Part(self._folder(w), w.columns, self._partitioning(w), w.days)
+                for w in version.writes
+            ]
+            catalog.point_view(self.spark, self.view, version.columns, parts)
         _log.info("published version %d of %s", version.number, self.root)
         return version.number
 
@@ -230,16 +247,21 @@ class Table:
         return found.selectExpr(*[f"`{name}`" for name in columns])
 
     def _load(self, folders: list[str], file_format: str, schema: str | None = None) -> DataFrame:
-        with files.one_listing_task_per_core(self.spark):
-            return self.spark.read.load(folders, file_format, schema, basePath=f"{self.root}/data")
+        return self.spark.read.load(folders, file_format, schema, basePath=f"{self.root}/data")
 
     def _no_rows(self, columns: dict[str, str]) -> DataFrame:
         return self.spark.sql(catalog.select_nothing(columns))
 
     def _folders(self, writes: list[Write]) -> list[str]:
-        if not self.day_column:
-            return [self._folder(write) for write in writes]
-        return [f"{self._folder(w)}/{self.day_column}={day}" for w in writes for day in w.days]
+        whole = [self._folder(write) for write in writes if write.days is None]
+        return whole + [
+            f"{self._folder(write)}/{self._partitioning(write)}={day}"
+            for write in writes
+            for day in write.days or ()
+        ]
+
+    def _partitioning(self, write: Write) -> str | None:
+        return write.bucket_column or self.day_column
 
     def _folder(self, write: Write) -> str:
         return f"{self.root}/data/write_id={write.write_id}"
@@ -247,5 +269,16 @@ class Table:
     def _subfolders(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in files.list_names(self.spark, folder) if "=" in name]
 
+    def _live_number(self) -> int:
+        """Versions are numbered without gaps, so the last is found without listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_free) - 1
+
     def _version_file(self, number: int) -> str:
         return f"{self.root}/versions/{number:08d}.json"

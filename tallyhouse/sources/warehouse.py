@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tallyhouse.sources import catalog
+from tallyhouse.sources.buckets import Buckets
 from tallyhouse.sources.tables import Table
 
 
@@ -11,9 +12,15 @@ class Warehouse:
 
     With a ``namespace``, which is created if absent, the fact table and the customer dimension
     are also ``<namespace>.fact_transactions`` and ``<namespace>.dim_customer`` in the catalog.
+
+    Streams split the tables that have no days into ``buckets`` and rewrite only those they touch.
+    Choose enough for a bucket to stay under a gigabyte; a new number costs one rewrite.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, namespace: str | None = None, buckets: int = 16
+    ):
+        self.buckets = buckets
         self.spark = spark
         self.root = root
         self.namespace = namespace
@@ -27,6 +34,9 @@ class Warehouse:
         self.load_log = self.table("load_log")
         self.held_facts = self.table("held_facts", "event_date")
         self.dropped_versions = self.table("dropped_customer_versions")
+        self.applied_changes = self.table("applied_changes", "change_date")
+        self.archived_facts = self.table("archived_facts", "event_date")
+        self.forward_balances = self.table("forward_balances")
         self.daily_totals = self.table("daily_totals")
         self.activity_sketches = self.table("activity_sketches")
         self.id_filter = self.table("transaction_id_filter")
@@ -36,6 +46,8 @@ class Warehouse:
         self.timely = self.table("timely_transactions", "source_day")
         self.late = self.table("late_transactions", "source_day")
         self.tiered_transactions = self.table("tiered_transactions", "event_date")
+        self.fact_ids = self.table("fact_ids")
+        self.tiered_ids = self.table("tiered_transaction_ids")
         self.sessions = self.table("customer_sessions", "end_day")
         self.counted_records = self.table("counted_records", "event_day")
         self.hourly_totals = self.table("hourly_totals")
@@ -53,6 +65,10 @@ class Warehouse:
         """A Parquet table of this warehouse."""
         return Table(self.spark, f"{self.root}/{name}", day_column)
 
+    def bucketed(self, table: Table, key: str) -> Buckets:
+        """One of the tables without days, by buckets of ``key``."""
+        return Buckets(table, key, self.buckets)
+
     def tables(self) -> dict[str, Table]:
         """The standard tables by attribute name, whether or not they have been written yet."""
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
