@@ -10,8 +10,9 @@ from tallyhouse.operators.dedup import latest_changes
 
 
 def with_reject_reason(records: DataFrame, **rules: Column) -> DataFrame:
-    """Add ``reject_reason``: a missing id, else the first of ``rules`` that applies, else null."""
-    reason = F.when(F.isnull("customer_id"), "null_customer_id")
+    """Add ``reject_reason``: a corrupt line, a missing id, the first of ``rules``, or null."""
+    is_corrupt = F.isnotnull("corrupt_line") if "corrupt_line" in records.columns else F.lit(False)
+    reason = F.when(is_corrupt, "corrupt").when(F.isnull("customer_id"), "null_customer_id")
     for name, condition in rules.items():
         reason = reason.when(condition, name)
     return records.withColumn("reject_reason", reason)
@@ -33,7 +34,7 @@ def screen_changes(changes: DataFrame, settled: date | None = None) -> tuple[Dat
         back_dated=F.col("change_date") <= F.lit(settled),
     )
     return (
-        screened.where("reject_reason IS NULL").drop("reject_reason"),
+        screened.where("reject_reason IS NULL").drop("reject_reason", "corrupt_line"),
         screened.where("reject_reason IS NOT NULL"),
     )
 

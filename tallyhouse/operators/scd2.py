@@ -6,6 +6,7 @@ new ones cannot be separated by a failure.
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,12 +21,18 @@ from tallyhouse.schemas import CUSTOMER, CUSTOMER_VERSION
 VERSION_PRECEDENCE = ("effective_from", "customer_sk")
 
 
-def open_versions(customers: DataFrame, start: Column) -> DataFrame:
+def open_versions(
+    customers: DataFrame, start: Column, revision: Column | None = None
+) -> DataFrame:
     """Turn customer records into current versions that begin on ``start``.
 
-    The surrogate key is a hash of the start and the id, so it survives retries and rebuilds.
+    The surrogate key is a hash of the start and the id, so it survives retries and rebuilds. A
+    version that may replace another with the same start needs a ``revision`` to tell them apart.
     """
-    key = F.sha2(F.concat(start.cast("string"), F.lit("|"), F.col("customer_id")), 256)
+    parts = start.cast("string"), F.col("customer_id")
+    if revision is not None:
+        parts = F.concat(F.lit("#"), revision), *parts
+    key = F.sha2(F.concat_ws("|", *parts), 256)
     return customers.select(
         key.alias("customer_sk"),
         *CUSTOMER.names,
@@ -126,16 +133,79 @@ def splice_changes(
 ) -> DataFrame:
     """Merge change records of any dates into the histories, all feeds in one pass.
 
-    A change splits the version that it falls into and replaces one that starts on its date. Of
-    several changes for a customer and date the last counts.
+    A change splits the version that it falls into and replaces one that starts on its date, under
+    a key of its own. Of several changes for a customer and date the last counts.
     """
-    per_day = latest_changes(changes, per=["customer_id", "change_date"])
-    fed = open_versions(per_day, F.col("change_date")).withColumn("_is_fed", F.lit(True))
-    stored = dimension.where("effective_to >= effective_from").withColumn("_is_fed", F.lit(False))
-    entries = keep_greatest(
-        stored.unionByName(fed), ["customer_id", "effective_from"], ["_is_fed", "customer_sk"]
+    return splice_with_origin(dimension, changes, tracked).drop("origin")
+
+
+def splice_with_origin(
+    dimension: DataFrame, changes: DataFrame, tracked: Sequence[str] = TRACKED_ATTRIBUTES
+) -> DataFrame:
+    """:func:`splice_changes`, with the ``origin`` of each version: ``stored`` or ``feed``."""
+    entries = _one_per_day(dimension.where("effective_to >= effective_from"), _fed(changes))
+    origin = F.when(F.col("_source") == 0, "stored").otherwise("feed").alias("origin")
+    return chain_versions(entries, tracked).select(*CUSTOMER_VERSION.names, origin)
+
+
+def splice_with_deletions(
+    dimension: DataFrame,
+    changes: DataFrame,
+    deletions: DataFrame,
+    tracked: Sequence[str] = TRACKED_ATTRIBUTES,
+) -> DataFrame:
+    """Like :func:`splice_changes`, but customers can be gone, and the gaps in histories stay.
+
+    A deletion (``customer_id``, ``change_date``) ends the version in force on the day before, and
+    outranks a change of its date. The next change opens a version even with the old values.
+    """
+
+    def absences(rows: DataFrame, start: Column) -> DataFrame:
+        return rows.select("customer_id", start.alias("effective_from"), F.lit(True).alias("_gone"))
+
+    stored = dimension.where("effective_to >= effective_from")
+    closed = stored.where(F.col("effective_to") < F.lit(OPEN_END))
+    entries = _one_per_day(
+        absences(closed, F.date_add("effective_to", 1)),
+        stored,
+        _fed(changes),
+        absences(deletions, F.col("change_date")),
+    )
+    chained = chain_versions(entries, [*tracked, "_gone"])
+    return chained.where("_gone IS NULL").select(*CUSTOMER_VERSION.names)
+
+
+def with_causes(dimension: DataFrame, load_date: date) -> DataFrame:
+    """Say what opened and what closed each version of histories without overlaps.
+
+    ``opened_by`` is ``initial``, ``new``, ``return`` (after a gap) or ``change``. ``closed_by`` is
+    ``change``, ``deletion``, or null for an open version.
+    """
+    history = Window.partitionBy("customer_id").orderBy("effective_from")
+    pause_before = F.datediff("effective_from", F.lag("effective_to").over(history)) - 1
+    pause_after = F.datediff(F.lead("effective_from").over(history), "effective_to") - 1
+    opened_by = (
+        F.when(pause_before > 0, "return")
+        .when(pause_before == 0, "change")
+        .when(F.col("effective_from") <= F.lit(load_date), "initial")
+        .otherwise("new")
     )
-    return chain_versions(entries, tracked).select(*CUSTOMER_VERSION.names)
+    closed_by = F.when(pause_after == 0, "change").when(~F.col("is_current"), "deletion")
+    return dimension.withColumns({"opened_by": opened_by, "closed_by": closed_by})
+
+
+def _fed(changes: DataFrame) -> DataFrame:
+    """The last change of each customer and date, as an open version."""
+    per_day = latest_changes(changes, per=["customer_id", "change_date"])
+    revision = F.coalesce(F.col("change_id").cast("string"), F.to_json(F.struct(*CUSTOMER.names)))
+    return open_versions(per_day, F.col("change_date"), revision)
+
+
+def _one_per_day(*sources: DataFrame) -> DataFrame:
+    """Per customer and start, the entry of the last ``_source`` that has one."""
+    numbered = [rows.withColumn("_source", F.lit(n)) for n, rows in enumerate(sources)]
+    entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+    return keep_greatest(entries, ["customer_id", "effective_from"], ["_source", "customer_sk"])
 
 
 def split_by_customers(

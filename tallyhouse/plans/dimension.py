@@ -3,6 +3,7 @@
 Records that cannot be used are set aside first, in tables that show the rejects of the last run.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,10 @@ from tallyhouse.operators import scd1, scd2
 from tallyhouse.operators.dedup import latest_changes, one_per_customer
 from tallyhouse.operators.feeds import rejects, screen_changes
 from tallyhouse.operators.integrity import repair_histories, repair_log
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.facts import days_in
 from tallyhouse.plans.parallel import together
+from tallyhouse.schemas import CUSTOMER_CHANGE, CUSTOMER_VERSION, column_types
 from tallyhouse.sources.scratch import materialize, materialized
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -54,21 +57,26 @@ def build_dimension(
 def apply_feeds(warehouse: Warehouse, changes: DataFrame, through: date = date.max) -> int:
     """Apply the feeds up to ``through`` that are not applied yet; each ``change_date`` is one feed.
 
-    The dates are recorded in the same step as the rows, so a restart applies none twice. An
-    unapplied feed that is not later than the history so far is rejected as ``back_dated``:
-    :func:`splice_history` is the job that may rewrite the past.
+    The dates are recorded in the same step as the rows, so a restart applies none twice. A record
+    that was not applied and is not later than the history so far is rejected as ``back_dated``,
+    also if it comes after the rest of its feed: :func:`splice_history` may rewrite the past.
     """
-    live = warehouse.dimension.version()
+    live, receipts = warehouse.dimension.version(), warehouse.applied_changes
+    receipts.ensure({"receipt": "string", "change_date": "date"})
     applied = live.notes.get("feeds", [])
     settled = date.fromisoformat(max([live.notes["load_date"], *applied]))
-    change_date = F.col("change_date")
-    not_due = (change_date > F.lit(through)) | change_date.isin(applied)
-    usable, unusable = screen_changes(changes.where(~not_due.eqNullSafe(True)), settled)
+    receipt = F.md5(F.to_json(F.struct(*CUSTOMER_CHANGE.names))).alias("receipt")
+    due = changes.where(~(F.col("change_date") > F.lit(through)).eqNullSafe(True))
+    known = receipts.read(days=applied).select("receipt")
+    pending = lookup(due.select("*", receipt), known, ["receipt"], "left_anti").drop("receipt")
+    usable, unusable = screen_changes(pending, settled)
 
     feeds = days_in(usable, "change_date")
     if not feeds:
         warehouse.rejected_changes.replace(unusable)
         return live.number
+    # Receipts count only once the dimension has noted their date.
+    receipts.overwrite_days(usable.select(receipt, "change_date"), feeds)
     touched, others = scd2.split_by_customers(warehouse.dimension.read(), usable)
     return _publish(
         warehouse.dimension,
@@ -79,16 +87,38 @@ def apply_feeds(warehouse: Warehouse, changes: DataFrame, through: date = date.m
     )
 
 
-def splice_history(warehouse: Warehouse, changes: DataFrame) -> int:
-    """Work change records of any dates into the history, leaving no gaps or overlaps in it."""
-    usable, unusable = screen_changes(changes)
+def apply_deletions(warehouse: Warehouse, changes: DataFrame, deletions: DataFrame) -> int:
+    """Apply the changes and deletions dated after the first load together, in one step.
+
+    Running it again changes nothing. Rejected rows of both kinds go to ``rejected_changes``.
+    """
+    notes = warehouse.dimension.version().notes
+    load_date = date.fromisoformat(notes["load_date"])
+    (changes, bad_changes), (deletions, bad_deletions) = (
+        screen_changes(records, load_date) for records in (changes, deletions)
+    )
     return _publish(
         warehouse.dimension,
-        scd2.splice_changes(warehouse.dimension.read(), usable),
+        scd2.splice_with_deletions(warehouse.dimension.read(), changes, deletions),
         warehouse.rejected_changes,
-        unusable,
-        warehouse.dimension.version().notes,
+        bad_changes.unionByName(bad_deletions, allowMissingColumns=True),
+        notes,
+    )
+
+
+def splice_history(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Work change records of any dates into the history, leaving no gaps or overlaps in it.
+
+    Returns the published versions with their ``origin``, which is not a column of the table.
+    """
+    table, (usable, unusable) = warehouse.dimension, screen_changes(changes)
+    staged, _ = together(
+        table.spark,
+        lambda: table.stage(scd2.splice_with_origin(table.read(), usable)),
+        lambda: warehouse.rejected_changes.replace(unusable),
     )
+    table.rewrite(replace(staged, columns=column_types(CUSTOMER_VERSION)))
+    return table.read_staged(staged)
 
 
 def repair_dimension(warehouse: Warehouse) -> DataFrame:
@@ -138,8 +168,8 @@ def _merge(
     differing = scd2.detect_changes(dimension, incoming).where("change_type IN ('new', 'changed')")
     with materialized(differing, "customer-changes") as screened:
         overtaken = scd2.is_overtaken(change_date)
-        skipped = rejects(screened, overtaken=overtaken).select(*records.columns, "reject_reason")
-        unusable = rejects(records).unionByName(skipped)
+        skipped = rejects(screened, overtaken=overtaken).select(*incoming.columns, "reject_reason")
+        unusable = rejects(records).unionByName(skipped, allowMissingColumns=True)
 
         changes = screened.where(~overtaken)
         if changes.isEmpty():

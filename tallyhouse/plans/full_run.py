@@ -42,18 +42,20 @@ def run_warehouse(
 ) -> DataFrame:
     """Rebuild all outputs from a landing zone, and return one row of run totals.
 
-    Nothing is written if an input is missing. Days that do not reconcile are reported but do not
-    fail the job. Every output is replaced whole, so after a failure the job is simply run again.
+    Nothing is written if an input is missing or a manifest file is unreadable. Days that do not
+    reconcile are reported but do not fail the job. Every output is replaced whole, so after a
+    failure the job is simply run again.
     """
     inputs = LandingZone(input_folder)
     inputs.require_complete(spark)
+    manifest = landing.read_manifest(spark, inputs.manifest)
     warehouse = Warehouse(spark, output_folder, namespace)
     counts, _ = together(
         spark,
         lambda: fact_stage(warehouse, inputs, dates),
         lambda: dimension_stage(warehouse, inputs, dates),
     )
-    write_report(warehouse, landing.read_manifest(spark, inputs.manifest), counts)
+    write_report(warehouse, manifest, counts)
     return _run_totals(warehouse, counts)
 
 

@@ -10,7 +10,7 @@ from tallyhouse.functions.columns import count_or_zero
 from tallyhouse.operators.dedup import one_per_customer
 from tallyhouse.operators.feeds import trace_changes
 from tallyhouse.operators.integrity import audit_histories
-from tallyhouse.operators.scd2 import detect_changes, initial_dimension
+from tallyhouse.operators.scd2 import detect_changes, initial_dimension, with_causes
 from tallyhouse.operators.temporal import snapshot_as_of
 from tallyhouse.plans import dimension as jobs
 from tallyhouse.plans.parallel import together
@@ -74,10 +74,15 @@ def change_record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_backdated_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history with all changes spliced in; ``origin`` is ``stored`` or ``feed``."""
     inputs = Inputs(spark, data_dir)
-    warehouse = _with_stored_dimension(inputs)
-    jobs.splice_history(warehouse, inputs.changes())
-    stored = inputs.dimension().selectExpr("customer_sk", "'stored' AS origin")
-    return warehouse.dimension.read().join(stored, "customer_sk", "left").fillna("feed", "origin")
+    return jobs.splice_history(_with_stored_dimension(inputs), inputs.changes())
+
+
+def scd2_close_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history that changes and deletions build together, with what began and ended each row."""
+    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    jobs.load_dimension(warehouse, inputs.customers(), EXTRACT_DATE)
+    jobs.apply_deletions(warehouse, inputs.changes(), inputs.deletions())
+    return with_causes(warehouse.dimension.read(), EXTRACT_DATE)
 
 
 def dim_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:

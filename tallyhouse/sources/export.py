@@ -41,8 +41,10 @@ def export_manifest(manifest: DataFrame, folder: str) -> None:
         .withColumn("file_no", F.expr(f"monotonically_increasing_id() div {_ENTRIES_PER_FILE}"))
     )
     entries = F.array_join(F.sort_array(F.collect_list("entry")), ",\n")
+    # Spark's first task always writes a file, so it must have an array, if only an empty one.
+    numbered = numbered.union(manifest.sparkSession.sql("SELECT NULL, 0"))
     arrays = numbered.groupBy("file_no").agg(F.concat(F.lit("[\n"), entries, F.lit("\n]")))
-    arrays.drop("file_no").write.option("maxRecordsPerFile", 1).text(folder)
+    arrays.orderBy("file_no").drop("file_no").write.option("maxRecordsPerFile", 1).text(folder)
 
 
 def _write_day_folders(lines: DataFrame, folder: str) -> None:

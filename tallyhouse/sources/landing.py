@@ -3,18 +3,29 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from tallyhouse import schemas
-from tallyhouse.functions.json_text import decode_object, decoded_value, exact_amount
+from tallyhouse.functions.columns import any_of, computed_once
+from tallyhouse.functions.json_text import (
+    decode_object,
+    decoded_value,
+    exact_amount,
+    with_exact_texts,
+)
 from tallyhouse.sources import files
 
 _DAY_PREFIX = "day="
 
 
+class ManifestError(ValueError):
+    """A manifest file cannot be read, so a reconciliation would prove nothing."""
+
+
 @dataclass(frozen=True)
 class LandingZone:
     """Where the four inputs of a load lie. Each JSON input may be one file or a folder of files."""
@@ -81,33 +92,36 @@ def decode_transactions(lines: DataFrame) -> DataFrame:
     from before and after a new optional field share one schema.
     """
     line, record = F.col("raw_line"), F.col("_record")
-    all_text = schemas.declare(schemas.RAW_TRANSACTION, amount=StringType())
-    decoded = (
-        lines.where(line.startswith("{") | line.rlike(r"\S"))
-        .withColumn("_envelope", decode_object(line, all_text))
-        .withColumn("_record", decoded_value(F.col("_envelope")))
-        .withColumn("amount", exact_amount(record["amount"], line))
-    )
-    fields = [name if name == "amount" else f"_record.{name}" for name in all_text.names]
+    decoded = _with_record(lines, schemas.RAW_TRANSACTION)
+    decoded = decoded.withColumn("amount", exact_amount(record["amount"], line))
+    names = schemas.RAW_TRANSACTION.names
+    fields = [name if name == "amount" else f"_record.{name}" for name in names]
     is_corrupt = record.isNull() | (record["amount"].isNotNull() & F.col("amount").isNull())
     return decoded.select(*fields, "source_day", "raw_line", is_corrupt.alias("is_corrupt"))
 
 
 def read_customers(spark: SparkSession, path: str) -> DataFrame:
-    """Read a customer extract. A malformed line becomes a row without an id."""
-    return spark.read.json(path, schema=schemas.CUSTOMER)
+    """Read a customer extract, one row for every line that is not blank.
+
+    A line that is no JSON object has only null fields, and its text in ``corrupt_line``.
+    """
+    return _read_records(spark, path, schemas.CUSTOMER)
 
 
 def read_changes(spark: SparkSession, path: str) -> DataFrame:
-    """Read a change feed. A feed of plain customer records has null change ids and dates."""
-    return spark.read.json(path, schema=schemas.CUSTOMER_CHANGE)
+    """Read a change feed like :func:`read_customers`; an unusable id or date is corrupt as well.
+
+    A feed of plain customer records has null change ids and dates.
+    """
+    return _read_records(spark, path, schemas.CUSTOMER_CHANGE)
 
 
 def read_manifest(spark: SparkSession, path: str, exact_sums: bool = False) -> DataFrame:
-    """Read manifest files, each one JSON array of entries.
+    """Read manifest files, each one JSON array of entries; fail at once if one is anything else.
 
     Senders state sums as doubles; ``exact_sums`` reads those that this library wrote as decimals.
     """
+    _require_arrays(spark, path)
     schema = schemas.MANIFEST_FILE
     if exact_sums:
         schema = schemas.declare(schema, expected_sum_amount=schemas.MONEY_TOTAL)
@@ -115,6 +129,49 @@ def read_manifest(spark: SparkSession, path: str, exact_sums: bool = False) -> D
     return entries.withColumnRenamed("date", "manifest_date")
 
 
+def _require_arrays(spark: SparkSession, path: str) -> None:
+    texts, text = spark.read.text(path, wholetext=True), F.ltrim("value", F.lit("\ufeff"))
+    # A member after the array shows that the parser got to the end of the file.
+    members = F.json_object_keys(F.concat(F.lit('{"file":'), text, F.lit(',"end":0}')))
+    entries = F.from_json(text, "array<struct<date: string>>")
+    is_sound = (F.size(entries) == F.json_array_length(text)) & (members == F.lit(["file", "end"]))
+    culprit = F.when(~is_sound.eqNullSafe(True), F.col("_metadata.file_path")).alias("path")
+    broken, found = texts.select(culprit).agg(F.min("path"), F.count("*")).first()
+    # Spark passes over empty files.
+    if not broken and found < len(listed := texts.inputFiles()):
+        broken = next(name for name in listed if files.is_empty(spark, unquote(name)))
+    if broken:
+        raise ManifestError(f"{unquote(broken)} is not a JSON array of entries")
+
+
+def _with_record(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The lines that are not blank, with their fields as text in ``_record``, or else null."""
+    line = F.col("raw_line")
+    all_text = schemas.declare(**dict.fromkeys(schema.names, StringType()))
+    texts = [field.name for field in schema if field.dataType == StringType()]
+    return (
+        lines.where(line.startswith("{") | line.rlike(r"\S"))
+        .withColumn("_envelope", decode_object(line, all_text))
+        .withColumn("_record", decoded_value(F.col("_envelope")))
+        .withColumn("_record", with_exact_texts(F.col("_record"), line, all_text, texts))
+    )
+
+
+def _read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    lines, record = spark.read.text(path, lineSep="\n"), F.col("_record")
+    decoded = _with_record(lines.select(F.col("value").alias("raw_line")), schema)
+    typed = {field.name: record[field.name].try_cast(field.dataType) for field in schema}
+    is_corrupt = record.isNull() | any_of(
+        record[field.name].isNotNull() & typed[field.name].isNull()
+        for field in schema
+        if field.dataType != StringType()
+    )
+    return decoded.withColumn("_record", computed_once(record)).select(
+        *[F.when(~is_corrupt, value).alias(name) for name, value in typed.items()],
+        F.when(is_corrupt, F.col("raw_line")).alias("corrupt_line"),
+    )
+
+
 def _as_lines(text: DataFrame) -> DataFrame:
     day = F.col("day") if "day" in text.columns else F.lit(None)
     return text.select(F.col("value").alias("raw_line"), day.try_cast("date").alias("source_day"))

@@ -21,6 +21,8 @@ _SCHEMAS = {
     "raw_json_lines": schemas.JSON_LINE,
     "raw_customers": schemas.CUSTOMER,
     "customer_changes": schemas.CUSTOMER_CHANGE,
+    "customer_deletions": schemas.CUSTOMER_DELETION,
+    "erasure_requests": schemas.ERASURE_REQUEST,
     "source_manifest": schemas.MANIFEST,
     "stored_facts": schemas.FACT_WITHOUT_CHANNEL,
     "stored_dim_customer": schemas.CUSTOMER_VERSION,
@@ -64,6 +66,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "stored_facts": facts,
         "stored_dim_customer": [draw.version(f"k{n}") for n in range(150)],
         "fx_rates": [draw.quote(n) for n in range(40)],
+        "customer_deletions": [draw.change(n) | {"deletion_id": n} for n in range(40)],
+        "erasure_requests": [draw.request(n) for n in range(15)],
     }
 
 
@@ -127,6 +131,10 @@ class _Draw(Random):
         day = self.near("2026-03-01", "2026-04-01", "2026-04-16", "2026-04-29")
         return self.customer() | {"change_id": change_id, "change_date": day}
 
+    def request(self, request_id: int) -> dict:
+        day = self.near("2026-04-30")
+        return self.customer() | {"request_id": request_id, "request_date": day}
+
     def version(self, key: str) -> dict:
         turns = ["2025-12-31", "2026-01-31", "2026-03-01", "2026-03-15", "2026-03-31"]
         last = self.mostly([self.near(*turns[1:])], [OPEN], 0.4)

@@ -7,9 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.operators.integrity import audit_histories
-from tallyhouse.operators.scd2 import detect_changes, splice_changes
+from tallyhouse.operators.scd2 import detect_changes, splice_changes, with_causes
 from tallyhouse.plans import dimension as jobs
+from tallyhouse.schemas import CUSTOMER_DELETION
 from tests.builders import LOAD_DATE, OPEN, change, customer, txn, values, version
+from tests.failures import stopped_before_publishing
 
 MID_MONTH = date(2026, 4, 16)
 
@@ -105,6 +107,46 @@ def test_dated_feeds_are_applied_once_across_restarts(loaded, make):
     ]
 
 
+def test_a_record_that_comes_after_the_rest_of_its_feed_is_rejected_not_lost(loaded, make):
+    punctual, late = change(1, "ann", "gold", "2026-04-05"), change(2, "bo", "gold", "2026-04-05")
+    with stopped_before_publishing(loaded.dimension):
+        jobs.apply_feeds(loaded, make.changes(punctual, late))
+    jobs.apply_feeds(loaded, make.changes(punctual))
+    jobs.apply_feeds(loaded, make.changes(punctual, late))
+    assert values(loaded.rejected_changes.read(), "change_id", "reject_reason") == [
+        (2, "back_dated")
+    ]
+
+
+def test_a_change_on_a_start_date_replaces_the_version_under_a_new_key(loaded, make):
+    feed, shown = make.changes(change(1, "ann", "gold", "2026-04-01")), ("customer_id", "origin")
+    before = values(loaded.dimension.read(), "customer_id", "customer_sk")
+    assert values(jobs.splice_history(loaded, feed), *shown) == [("ann", "feed"), ("bo", "stored")]
+    after = values(loaded.dimension.read(), "customer_id", "customer_sk")
+    assert after[0] != before[0] and after[1] == before[1]
+    jobs.splice_history(loaded, feed)
+    assert values(loaded.dimension.read(), "customer_id", "customer_sk") == after
+    assert "origin" not in loaded.dimension.read().columns
+
+
+def test_a_deletion_leaves_a_gap_that_later_feeds_keep(loaded, make):
+    gone = [(1, "ann", "2026-04-05"), (2, "ann", "2026-04-06"), (3, "nobody", "2026-04-05")]
+    deletions = make.frame(CUSTOMER_DELETION, [*gone, (4, None, "2026-04-05")])
+    changes = make.changes(
+        change(1, "ann", "gold", "2026-04-05"), change(2, "ann", "bronze", "2026-04-09")
+    )
+    for _ in range(2):
+        jobs.apply_deletions(loaded, changes, deletions)
+    assert values(loaded.rejected_changes.read(), "deletion_id") == [4]
+    jobs.apply_deletions(loaded, make.changes(), deletions.limit(0))
+    shown = "customer_id", "effective_from", "effective_to", "opened_by", "closed_by"
+    assert values(with_causes(loaded.dimension.read(), LOAD_DATE), *shown) == [
+        ("ann", "2026-04-01", "2026-04-04", "initial", "deletion"),
+        ("ann", "2026-04-09", OPEN, "return", None),
+        ("bo", "2026-04-01", OPEN, "initial", None),
+    ]
+
+
 def test_a_back_dated_change_lasts_until_the_next_version(loaded, make):
     jobs.splice_history(loaded, make.changes(change(1, "ann", "gold", "2026-03-01")))
     assert history(loaded, "ann") == [

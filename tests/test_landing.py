@@ -5,10 +5,13 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.operators.enrich import to_facts
 from tallyhouse.operators.profiling import schema_drift
+from tallyhouse.operators.validation import accepted, validate
+from tallyhouse.plans.dimension import build_dimension
 from tallyhouse.schemas import RAW_TRANSACTION
 from tallyhouse.sources import export, landing
-from tests.builders import customer, entry, land, line, txn, values
+from tests.builders import AS_OF, customer, entry, land, line, txn, values
 
 
 def test_the_day_comes_from_the_folder_and_older_files_lack_the_channel(spark, tmp_path):
@@ -68,6 +71,23 @@ def test_keys_match_exactly_and_the_last_of_a_repeated_key_counts(make):
     assert values(rows, "currency", "customer_id", "channel") == [(None, "42", "é\n")]
 
 
+def test_a_value_that_is_no_string_keeps_its_own_text(make):
+    texts = ["1.10", "1e3", "-0", "0", "12345678.50", "0.12345678901234567890123", "1E999", "true"]
+    texts += ['{"a": 1.50, "channel": [1.0]}', r'[ "x,:]}\"", 2.50 ,"é\u00e9"]', "{ }", "9" * 30]
+    other = r'"memo": {"channel": 1}, "currency": "a\": 1.0,", "amount": 1.005, "event_date": null'
+    lines = [f' {{"channel": 0, "ch\\u0061nnel" :\t{text} , {other}}} ' for text in texts]
+    rows = landing.decode_transactions(make.lines(*lines))
+    assert values(rows, "channel", "currency", "amount", "event_date", "is_corrupt") == [
+        (text, 'a": 1.0,', "1.01", None, False) for text in sorted(texts)
+    ]
+
+
+def test_ids_that_are_equal_only_as_numbers_are_two_facts(make):
+    lines = make.lines(*[line("?").replace('"?"', number) for number in ("1.10", "1.1")])
+    clean = accepted(validate(landing.decode_transactions(lines), AS_OF))
+    assert values(to_facts(clean, make.customers()), "transaction_id") == ["1.1", "1.10"]
+
+
 def test_transactions_survive_a_round_trip_through_day_folders(spark, make, tmp_path):
     raw = make.raw(
         txn("a", merchant_category='two\nlines, "quoted"', amount="9999999999999999.99"),
@@ -83,7 +103,43 @@ def test_transactions_survive_a_round_trip_through_day_folders(spark, make, tmp_
 def test_customers_survive_a_round_trip_through_json_lines(spark, make, tmp_path):
     extract = make.customers(customer("a", None, address="x\r\ny", country="NA"), {}, customer(""))
     export.export_records(extract, f"{tmp_path}/out")
-    assert values(landing.read_customers(spark, f"{tmp_path}/out")) == values(extract)
+    read = landing.read_customers(spark, f"{tmp_path}/out")
+    assert values(read) == values(extract, "*", "string(NULL)")
+
+
+def test_a_cut_off_customer_or_change_is_rejected_with_its_text(spark, warehouse, tmp_path):
+    whole, cut = '{"customer_id":"c","tier":"gold"}', '{"customer_id":"d","tier":"go'
+    undatable = '{"customer_id":"e","change_date":"soon"}'
+    (tmp_path / "customers").write_text(f"{whole}\r\n\n{cut}\n{{}}")
+    (tmp_path / "changes").write_text(f"{cut}\n{undatable}")
+    extract = landing.read_customers(spark, f"{tmp_path}/customers")
+    changes = landing.read_changes(spark, f"{tmp_path}/changes")
+    build_dimension(warehouse, extract, changes, date(2026, 4, 1), date(2026, 4, 16))
+    shown = "corrupt_line", "reject_reason"
+    assert values(warehouse.dimension.read(), "customer_id") == ["c"]
+    assert values(warehouse.rejected_customers.read(), *shown) == [
+        (None, "null_customer_id"),
+        (cut, "corrupt"),
+    ]
+    assert values(warehouse.rejected_changes.read(), *shown) == [
+        (cut, "corrupt"),
+        (undatable, "corrupt"),
+    ]
+
+
+@pytest.mark.parametrize("text", ['[{"date": "x"}', '{"date": "x"}', "", "[] x", "[][]", "[{}, 5]"])
+def test_a_manifest_file_that_is_no_array_of_entries_is_named(spark, tmp_path, text):
+    (tmp_path / "sound.json").write_text("[]")
+    (tmp_path / "the culprit.json").write_text(text)
+    with pytest.raises(landing.ManifestError, match="the culprit.json"):
+        landing.read_manifest(spark, str(tmp_path))
+
+
+def test_odd_entries_do_not_make_a_manifest_unreadable(spark, tmp_path):
+    text = '\ufeff [{"date": "someday", "expected_row_count": null}, {"expected_row_count": 3}]\n'
+    (tmp_path / "manifest.json").write_text(text, encoding="utf-8")
+    entries = landing.read_manifest(spark, str(tmp_path))
+    assert values(entries, "manifest_date", "expected_row_count") == [(None, 3), ("someday", None)]
 
 
 def test_a_long_manifest_becomes_several_json_arrays(spark, make, tmp_path):
