@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, total
-from tallyhouse.operators.dedup import keep_greatest, recency
+from tallyhouse.operators.dedup import keep_greatest, latest_transactions, recency
 from tallyhouse.operators.fx import at_booking_rates
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import is_small
 
 BY_EVENT_TIME = ("event_timestamp",)
 
@@ -40,6 +42,28 @@ def without_ids(rows: DataFrame, named: DataFrame) -> DataFrame:
     return rows.join(named.select("transaction_id"), "transaction_id", "left_anti")
 
 
+def ids_in_batches(clean: DataFrame, batches: DataFrame) -> DataFrame:
+    """The distinct transaction ids that have a copy in one of the unique ``batches``."""
+    deliveries = clean.select("transaction_id", "batch_id").distinct()
+    # Spark would move a semi-join below the distinct, and then shuffle every copy.
+    inside = lookup(deliveries, batches, ["batch_id"], "inner", spread_by="transaction_id")
+    return inside.select("transaction_id").distinct()
+
+
+def best_outside_batches(clean: DataFrame, ids: DataFrame, batches: DataFrame) -> DataFrame:
+    """For each of the unique ``ids``, its latest copy that came in none of the ``batches``."""
+
+    def of_the_ids(rows: DataFrame) -> DataFrame:
+        return lookup(rows, ids, ["transaction_id"], "left_semi", spread_by="batch_id")
+
+    def one_per_batch(rows: DataFrame) -> DataFrame:
+        return keep_greatest(rows, ["transaction_id", "batch_id"], recency(rows))
+
+    # A join that needs a shuffle comes second, so that a hot id's copies are dropped before it.
+    first, second = (of_the_ids, one_per_batch) if is_small(ids) else (one_per_batch, of_the_ids)
+    return latest_transactions(lookup(second(first(clean)), batches, ["batch_id"], "left_anti"))
+
+
 def day_by_day(stored: DataFrame, clean: DataFrame) -> DataFrame:
     """What loading the delivery days of ``clean`` one after another would do, in a single pass.
 

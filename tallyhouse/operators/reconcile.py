@@ -139,10 +139,13 @@ def reconcile_batches(validated: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def incomplete_batches(raw: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The delivered batches with more or fewer rows than were announced for them."""
+    """The delivered batches with more or fewer rows than were announced for them.
+
+    A batch without a manifest entry announces nothing, so it is not among them.
+    """
     source, sink = source_totals(manifest, "batch_id"), sink_totals(raw, "batch_id")
     compared = _side_by_side(source, sink, "batch_id")
-    return compared.where("sink_rows > 0 AND row_delta <> 0").select("batch_id")
+    return compared.where("is_listed AND sink_rows > 0 AND row_delta <> 0").select("batch_id")
 
 
 def audit_manifest(manifest: DataFrame) -> DataFrame:

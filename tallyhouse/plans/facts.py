@@ -8,10 +8,14 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedup import latest_transactions
 from tallyhouse.operators.enrich import enrich, to_facts
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merge import BY_EVENT_TIME, merge_actions, without_ids
+from tallyhouse.operators.merge import (
+    BY_EVENT_TIME,
+    best_outside_batches,
+    ids_in_batches,
+    merge_actions,
+    without_ids,
+)
 from tallyhouse.operators.reconcile import reconcile_days_strictly
 from tallyhouse.operators.validation import accepted, rejected, without_valid_text
 from tallyhouse.plans.parallel import together
@@ -88,11 +92,18 @@ def upsert(
     An incoming row replaces the stored one unless it is lower by ``rank``. ``incoming`` is read
     twice, so materialize it first if it is costly.
     """
-    known = merge_actions(table.read(), incoming, rank).where("stored_date IS NOT NULL")
+    return table.overwrite_days(*stage_merge(table, table.read(), incoming, rank), **notes)
+
+
+def stage_merge(
+    table: Table, stored: DataFrame, incoming: DataFrame, rank: Sequence[str]
+) -> tuple[Write, list[date]]:
+    """The unpublished write of :func:`upsert`; ``stored`` must hold all rows with incoming ids."""
+    known = merge_actions(stored, incoming, rank).where("stored_date IS NOT NULL")
     with materialized(known, "known-ids") as actions:
         is_stale = F.col("merge_action") == "stale"
         outdated = actions.where(~is_stale).withColumnRenamed("stored_date", "event_date")
-        return supersede(table, outdated, without_ids(incoming, actions.where(is_stale)), **notes)
+        return stage_replacement(table, outdated, without_ids(incoming, actions.where(is_stale)))
 
 
 def retract_batches(
@@ -106,15 +117,11 @@ def retract_batches(
     """
     stored = table.read()
     with materialized(withdrawn.select("batch_id").distinct(), "withdrawn") as batches:
-        inside, outside = (
-            lookup(clean, batches, ["batch_id"], how, spread_by="transaction_id")
-            for how in ("left_semi", "left_anti")
-        )
-        tainted = inside.select("transaction_id").distinct()
+        tainted = ids_in_batches(clean, batches)
         found = stored.select("transaction_id", "event_date").join(tainted, "transaction_id")
         with materialized(found, "retracted") as outdated:
-            best = latest_transactions(outside).join(outdated.drop("event_date"), "transaction_id")
-            restored = enrich(best, extract, sample_from=clean)
+            best = best_outside_batches(clean, outdated.select("transaction_id"), batches)
+            restored = enrich(best, extract, sample_from=stored)
             return supersede(table, outdated, restored.select(*stored.columns))
 
 

@@ -13,7 +13,7 @@ from tallyhouse.operators.merge import merge_actions
 from tallyhouse.operators.reconcile import incomplete_batches
 from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.operators.validation import validate
-from tallyhouse.plans import maintenance
+from tallyhouse.plans import maintenance, retention
 from tallyhouse.plans.facts import load_facts, publish_reconciled_days, retract_batches, upsert
 from tallyhouse.plans.increments import load_new_days, read_load_log
 from tallyhouse.plans.parallel import together
@@ -113,13 +113,28 @@ def fact_partition_reload(
 
 
 def fact_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of rows, customers and sums per day that is kept beside the stored facts."""
+    """Rows, customers and sums per day, refreshed for the days that merging new facts changed."""
     warehouse = new_warehouse(spark)
-    warehouse.facts.replace(Inputs(spark, data_dir).facts())
+    incoming = _prepare_merge(Inputs(spark, data_dir), warehouse.facts)
+    refresh_daily_totals(warehouse)
+    upsert(warehouse.facts, incoming)
     refresh_daily_totals(warehouse)
     return warehouse.daily_totals.read()
 
 
+def fact_retention_archive(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: tuple[date, ...] = (date(2026, 2, 1), date(2026, 3, 1)),
+) -> DataFrame:
+    """Each customer's rows and balances per currency once the oldest days have been archived."""
+    warehouse = new_warehouse(spark)
+    warehouse.facts.replace(Inputs(spark, data_dir).facts())
+    for cutoff in cutoffs:
+        retention.archive_days(warehouse, cutoff)
+    return retention.audited_balances(warehouse)
+
+
 def fact_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table that was created without ``channel`` and then received rows with it."""
     transactions = materialize(Inputs(spark, data_dir).latest(), "transactions")

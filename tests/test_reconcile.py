@@ -82,4 +82,10 @@ def test_a_batch_gets_the_first_status_that_applies(make):
         (5, "SUM_MISMATCH"),
         (6, "OK"),
     ]
-    assert values(reconcile.incomplete_batches(raw, manifest)) == [1, 3]
+    assert values(reconcile.incomplete_batches(raw, manifest)) == [3]
+
+
+def test_only_a_batch_with_an_announced_size_can_be_incomplete(make):
+    raw = make.raw(*[txn("t", batch_id=batch) for batch in (1, 2, 3)])
+    claims = [entry(None, rows, None, batch_id=batch) for batch, rows in ((1, 1), (2, 5), (4, 5))]
+    assert values(reconcile.incomplete_batches(raw, make.manifest(*claims))) == [2]

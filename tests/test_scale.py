@@ -11,10 +11,12 @@ from tallyhouse.analytics.risk import velocity
 from tallyhouse.operators.enrich import enrich
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.lineage import trace_records
+from tallyhouse.operators.merge import best_outside_batches, ids_in_batches
 from tallyhouse.operators.temporal import join_as_of
 from tallyhouse.operators.validation import validate
 from tallyhouse.queries import customers, ingest, reporting, tiers
 from tests.builders import AS_OF, customer, txn, values, version
+from tests.plans import shuffled_rows
 
 ROWS = 24_000
 
@@ -77,6 +79,21 @@ def test_lineage_splits_the_copies_of_one_transaction(as_if_large, make):
     assert largest_share(trace_records(validate(copies, AS_OF))) < 0.15
 
 
+def test_retraction_never_shuffles_the_copies_of_a_hot_id_in_a_hot_batch(as_if_large, make):
+    both = make.clean(txn("t", batch_id=1), txn("t", batch_id=2, amount="20"))
+    copies = both.withColumn("n", F.expr(f"explode(sequence(1, {ROWS}))")).drop("n").checkpoint()
+    withdrawn = make.frame("batch_id bigint", [(2,)])
+    ids = ids_in_batches(copies, withdrawn)
+    best = best_outside_batches(copies, make.frame("transaction_id string", [("t",)]), withdrawn)
+    assert values(ids) == ["t"] and values(best, "amount") == ["10.00"]
+    assert shuffled_rows(ids) + shuffled_rows(best) < 0.05 * ROWS
+
+
+def test_counting_tiers_reads_the_versions_once_and_their_dates_once(spark, data_root, plan_of):
+    plan = plan_of(tiers.tier_counts_by_day(spark, str(data_root / "sf0.001")))
+    assert plan.count("FileScan") == 2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_never_changes_the_result_of_a_join(make, as_if_large, how):
     keys = ["hot", "hot", None, "hot and missing", "twice"]
