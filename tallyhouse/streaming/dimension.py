@@ -28,24 +28,33 @@ def absorb_changes(warehouse: Warehouse, changes: DataFrame, batch: MicroBatch)
 
     A record that changes nothing today can start a version once an earlier one arrives, and a
     later record can undo a version. So all records are logged, and the history of each customer
-    in the micro-batch is derived again from their first version and their log.
+    in the micro-batch is derived again from their first version and their log. Only the buckets of
+    those customers are read and rewritten, and none if no record is usable.
     """
-    dimension, log = warehouse.dimension, warehouse.change_log
-    load_date = date.fromisoformat(dimension.version().notes["load_date"])
+    load_date = date.fromisoformat(warehouse.dimension.version().notes["load_date"])
     usable, unusable = screen_changes(changes, load_date)
-    if not batch.is_new_to(dimension):
+    if not batch.is_new_to(warehouse.dimension) or changes.isEmpty():
         return usable
 
-    log.ensure(dict(usable.dtypes))
-    logged, _ = split_by_customers(log.read(), usable, row_id="change_id")
-    touched, others = split_by_customers(dimension.read(), usable)
+    histories = warehouse.bucketed(warehouse.dimension, "customer_id")
+    log = warehouse.bucketed(warehouse.change_log, "customer_id")
+    log.table.ensure(dict(usable.dtypes))
+    buckets, _ = together(
+        warehouse.spark,
+        lambda: histories.of(usable),
+        lambda: batch.append(warehouse.rejected_changes, unusable),
+    )
+    if not buckets:
+        return usable
+
+    logged, _ = split_by_customers(log.read(buckets), usable, row_id="change_id")
+    touched, others = split_by_customers(histories.read(buckets), usable)
     loaded = touched.where(F.col("effective_from") <= F.lit(load_date))
     rebuilt = splice_changes(loaded, logged.unionByName(usable))
-    staged, _, _ = together(
+    staged, _ = together(
         warehouse.spark,
-        lambda: dimension.stage(others.unionByName(rebuilt)),
-        lambda: batch.append(log, usable),
-        lambda: batch.append(warehouse.rejected_changes, unusable),
+        lambda: histories.stage(others.unionByName(rebuilt)),
+        lambda: batch.append(log.table, log.stage(usable)),
     )
-    dimension.rewrite(staged, **batch.notes)
+    histories.overwrite(staged, buckets, **batch.notes)
     return usable

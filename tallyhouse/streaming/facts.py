@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.dedup import latest_transactions, recency
-from tallyhouse.operators.enrich import to_facts
-from tallyhouse.operators.joins import by_customer, lookup_period
+from tallyhouse.operators.enrich import customer_attributes
+from tallyhouse.operators.fx import at_booking_rates
+from tallyhouse.operators.joins import by_customer, lookup, lookup_period
 from tallyhouse.operators.validation import AsOf, accepted, rejected, validate
-from tallyhouse.plans.facts import supersede, upsert
+from tallyhouse.plans.facts import days_in, stage_merge, stage_replacement
 from tallyhouse.plans.parallel import together
 from tallyhouse.schemas import DATED_FACT, column_types
-from tallyhouse.sources.scratch import materialized
+from tallyhouse.sources.scratch import materialize, materialized
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.dimension import absorb_changes
+from tallyhouse.streaming.id_index import IdIndex
 from tallyhouse.streaming.microbatch import MicroBatch, into_warehouse
 
+_PLACE = ("transaction_id", "event_date")
 _TIER_COLUMNS = {"version_from": "date", "tier_at_event": "string"}
 
 
@@ -25,19 +29,28 @@ def upsert_facts(
     """Quarantine invalid rows and merge the others into the fact table, in any order of arrival.
 
     The table keeps the delivery day of each fact, so a stored copy is ranked against a new one
-    exactly as a full load would rank them.
+    exactly as a full load would rank them. A micro-batch opens only the days that hold one of its
+    ids, and the customers are prepared once, when the job is made.
     """
-    warehouse.facts.ensure(column_types(DATED_FACT))
+    table = warehouse.facts
+    table.ensure(column_types(DATED_FACT))
+    index = IdIndex(warehouse, table, warehouse.fact_ids)
+    customers = materialize(customer_attributes(extract), "customer-attributes")
 
-    def merge(facts: DataFrame, batch: MicroBatch) -> None:
-        if batch.is_new_to(warehouse.facts):
-            with materialized(facts, "incoming") as incoming:
-                upsert(warehouse.facts, incoming, recency(incoming), **batch.notes)
+    def merge(clean: DataFrame, batch: MicroBatch) -> None:
+        if not batch.is_new_to(table):
+            return
+        facts = at_booking_rates(by_customer(latest_transactions(clean), customers, clean))
+        with materialized(facts.select(*DATED_FACT.names), "incoming") as incoming:
+            stored = table.read(days=index.days_holding(incoming))
+            staged, days = stage_merge(table, stored, incoming, recency(incoming))
+            index.cover(staged, incoming)
+        table.overwrite_days(staged, days, **batch.notes)
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
         together(
             warehouse.spark,
-            lambda: merge(to_facts(accepted(rows), extract, "source_day"), batch),
+            lambda: merge(accepted(rows), batch),
             lambda: batch.append(warehouse.quarantine, rejected(rows)),
         )
 
@@ -56,21 +69,34 @@ def tag_with_tiers(
     clean = accepted(validate(raw, as_of))
     table = warehouse.tiered_transactions
     table.ensure(dict(clean.dtypes) | _TIER_COLUMNS)
+    index = IdIndex(warehouse, table, warehouse.tiered_ids)
+    histories = warehouse.bucketed(warehouse.dimension, "customer_id")
     both = clean.withColumn("is_change", F.lit(False)).unionByName(
         changes.withColumn("is_change", F.lit(True)), allowMissingColumns=True
     )
 
+    def retag(incoming: DataFrame, outdated: DataFrame, batch: MicroBatch) -> None:
+        stored = table.read(days=days_in(outdated)).drop(*_TIER_COLUMNS)
+        copies = stored.join(outdated, "transaction_id", "left_semi").unionByName(incoming)
+        with materialized(latest_transactions(copies), "retagged") as best:
+            tagged = _tagged(best, histories.read(histories.of(best)))
+            staged, days = stage_replacement(table, outdated, tagged)
+        index.cover(staged, incoming)
+        table.overwrite_days(staged, days, **batch.notes)
+
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
         if not batch.is_new_to(table):
             return
         with materialized(rows, "micro-batch") as arrived:
             incoming = arrived.where("NOT is_change").select(*clean.columns)
             records = arrived.where("is_change").select(*changes.columns)
-            applied = absorb_changes(warehouse, records, batch)
-            affected = _affected_rows(table.read(), incoming, applied).drop(*_TIER_COLUMNS)
-            with materialized(affected, "affected") as outdated:
-                tagged = _tagged(outdated.unionByName(incoming), warehouse.dimension.read())
-                supersede(table, outdated, latest_transactions(tagged), **batch.notes)
+            reached, resent = together(
+                warehouse.spark,
+                lambda: _reached_by(table, absorb_changes(warehouse, records, batch)),
+                lambda: _resent(table.read(days=index.days_holding(incoming)), incoming),
+            )
+            with materialized(reached.union(resent), "affected") as outdated:
+                retag(incoming, outdated, batch)
 
     return into_warehouse(both, warehouse, "tag_with_tiers", handle)
 
@@ -84,13 +110,18 @@ def _tagged(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
     return tagged.drop("effective_to")
 
 
-def _affected_rows(stored: DataFrame, incoming: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows that have a new copy, or that a change of their customer may reach."""
-    reach = changes.groupBy("customer_id").agg(F.min("change_date").alias("_changed_from"))
-    resent = incoming.select("transaction_id").distinct().withColumn("_is_resent", F.lit(True))
-    return (
-        by_customer(stored, reach)
-        .join(resent, "transaction_id", "left")
-        .where("_is_resent OR event_date >= _changed_from")
-        .select(*stored.columns)
-    )
+def _resent(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Id and date of the stored rows that have a new copy."""
+    ids = incoming.select("transaction_id").distinct()
+    return stored.select(*_PLACE).join(ids, "transaction_id", "left_semi")
+
+
+def _reached_by(table: Table, changes: DataFrame) -> DataFrame:
+    """Id and date of the stored rows from the day of a change of their customer on."""
+    first = changes.agg(F.min("change_date")).first()[0]
+    days = [day for day in table.version().write_ids_by_day() if first and day >= str(first)]
+    stored = table.read(days=days).select("customer_id", *_PLACE)
+    reach = changes.groupBy("customer_id").agg(F.min("change_date").alias("changed_from"))
+    is_later = F.col("event_date") >= F.col("changed_from")
+    reached = lookup(stored, reach, ["customer_id"], "left_semi", is_later, "transaction_id")
+    return reached.select(*_PLACE)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Table, Write
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -32,7 +32,7 @@ class MicroBatch:
         """Whether the table has yet to take this micro-batch."""
         return table.version().notes.get(f"stream:{self.job}", -1) < self.number
 
-    def append(self, table: Table, rows: DataFrame, **notes: Any) -> None:
+    def append(self, table: Table, rows: DataFrame | Write, **notes: Any) -> None:
         """Add the rows, unless an earlier attempt did."""
         if self.is_new_to(table):
             table.append(rows, **self.notes, **notes)

@@ -1,9 +1,9 @@
 """Live figures and alerts. They set no watermark, because rows count however late they come."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,15 +11,17 @@ from tallyhouse.analytics.activity import merge_sessions, session_fragments
 from tallyhouse.analytics.risk import daily_limit_crossings
 from tallyhouse.analytics.volume import hourly_totals
 from tallyhouse.functions.columns import count_or_zero
-from tallyhouse.functions.dates import micros, utc_day
+from tallyhouse.functions.dates import micros, period_starts, utc_day
 from tallyhouse.operators.validation import AsOf, accepted, validate
 from tallyhouse.plans.facts import days_in
 from tallyhouse.schemas import MONEY_TOTAL
+from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.microbatch import MicroBatch, into_warehouse, reading_once
 
 # Rows that agree in these columns are one record, sent more than once.
 _RECORD = ("transaction_id", "event_timestamp", "amount", "currency")
+_SESSION_KEY = ["customer_id", "session_start"]
 _ALERT_COLUMNS = {
     "customer_id": "string",
     "event_date": "date",
@@ -64,22 +66,24 @@ def track_batches(raw: DataFrame, manifest: DataFrame, warehouse: Warehouse) ->
     """Rows announced against rows received for each batch, whichever side comes first.
 
     ``batch_state`` is ``unannounced``, ``waiting``, ``complete`` or ``excess``. The streams are
-    tallied together instead of joined, so all that is remembered is a count for each batch and
-    for each distinct manifest entry.
+    tallied together instead of joined. A micro-batch appends a count for each of its batches and
+    distinct manifest entries, and restates only the buckets of those batches.
     """
     arrivals = manifest.withColumn("is_entry", F.lit(True)).unionByName(
         raw.select("batch_id", F.lit(False).alias("is_entry")), allowMissingColumns=True
     )
-    tallies, states = warehouse.batch_tallies, warehouse.batch_states
-    tallies.ensure(dict(arrivals.dtypes) | {"copies": "bigint"})
-    states.ensure(dict(_batch_states(tallies.read()).dtypes))
+    tallies = warehouse.bucketed(warehouse.batch_tallies, "batch_id")
+    states = warehouse.bucketed(warehouse.batch_states, "batch_id")
+    tallies.table.ensure(dict(arrivals.dtypes) | {"copies": "bigint"})
+    states.table.ensure(dict(_batch_states(tallies.read([])).dtypes))
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
-        if batch.is_new_to(tallies):
-            both = tallies.read().unionByName(rows.withColumn("copies", F.lit(1)))
-            added = both.groupBy(*rows.columns).agg(F.sum("copies").alias("copies"))
-            tallies.rewrite(added, **batch.notes)
-        states.replace(_batch_states(tallies.read()))
+        if not batch.is_new_to(states.table):
+            return
+        added = tallies.stage(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+        batch.append(tallies.table, added)
+        restated = states.stage(_batch_states(tallies.read(added.days)))
+        states.overwrite(restated, added.days, **batch.notes)
 
     return into_warehouse(arrivals, warehouse, "track_batches", handle)
 
@@ -94,7 +98,9 @@ def _batch_states(tallies: DataFrame) -> DataFrame:
         .when(received == announced, "complete")
         .otherwise("excess")
     )
-    return tallies.groupBy("batch_id").agg(
+    kinds = [name for name in tallies.columns if name != "copies"]
+    merged = tallies.groupBy(*kinds).agg(F.sum("copies").alias("copies"))
+    return merged.groupBy("batch_id").agg(
         announced.alias("announced_rows"),
         received.alias("received_rows"),
         state.alias("batch_state"),
@@ -106,27 +112,60 @@ def track_sessions(
 ) -> DataStreamWriter:
     """Keep a table of each customer's bursts of activity, open ones included.
 
-    The table is the state. It is partitioned by the day on which a session ends, so a
-    micro-batch reopens only the days that its earliest fact can reach.
+    The table is the state, partitioned by the day on which a session ends. It notes how many
+    midnights its longest session spans, so a micro-batch knows the few days that its facts can
+    reach. It merges only its own customers' sessions there, and rewrites only days that lose one.
     """
     table = warehouse.sessions
     table.ensure(dict(session_fragments(facts, gap).dtypes) | {"end_day": "date"})
 
+    @reading_once
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
-        reach = F.timestamp_micros(F.unix_micros(F.min("event_timestamp")) - micros(gap))
-        first_day = rows.agg(utc_day(reach)).first()[0]
-        if first_day is None or not batch.is_new_to(table):
+        longest = table.version().notes.get("longest_span", 0)
+        fragments = session_fragments(rows, gap)
+        days = _days_in_reach(fragments, gap, longest) if batch.is_new_to(table) else []
+        if not days:
             return
-        days = [day for day in table.version().write_ids_by_day() if day >= str(first_day)]
-        fragments = table.read(days=days).drop("end_day").unionByName(session_fragments(rows, gap))
-        sessions = merge_sessions(fragments, gap).withColumn("end_day", utc_day("session_end"))
-        table.overwrite_days(sessions, days, **batch.notes)
+        customers = fragments.select("customer_id").distinct()
+        near = table.read(days=days).join(customers, "customer_id", "left_semi")
+        with materialized(_session_changes(near, fragments, gap), "sessions") as changes:
+            span = F.max(F.datediff("end_day", utc_day("session_start")))
+            losing = F.collect_set(F.when(~F.col("is_new"), F.col("end_day")))
+            span, days = changes.agg(span, losing).first()
+            ended, begun = changes.where("NOT is_new"), changes.where("is_new").drop("is_new")
+            staying = table.read(days=days).join(ended, _SESSION_KEY, "left_anti")
+            notes = batch.notes | {"longest_span": max(longest, span)}
+            table.overwrite_days(staying.unionByName(begun), days, **notes)
 
     # Spark prunes no columns across a micro-batch, so they are chosen on the stream.
     needed = facts.select("customer_id", "event_timestamp", "amount_usd")
     return into_warehouse(needed, warehouse, "track_sessions", handle)
 
 
+def _days_in_reach(fragments: DataFrame, gap: timedelta, longest_span: int) -> list[date]:
+    """The days on which a session can end that lies within ``gap`` of a fragment."""
+
+    def day(moment: str, shift: timedelta) -> Column:
+        return utc_day(F.timestamp_micros(F.unix_micros(moment) + micros(shift)))
+
+    last = F.date_add(day("session_end", gap), longest_span)
+    days = F.explode(period_starts(day("session_start", -gap), last))
+    return days_in(fragments.select(days.alias("day")), "day")
+
+
+def _session_changes(stored: DataFrame, fragments: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that the fragments make (``is_new``), and the stored ones that those absorb."""
+    merged = merge_sessions(stored.drop("end_day").unionByName(fragments), gap)
+    after = merged.withColumns({"end_day": utc_day("session_end"), "is_new": F.lit(True)})
+    return (
+        after.unionByName(stored.withColumn("is_new", F.lit(False)))
+        .groupBy(*stored.columns)
+        .agg(F.max("is_new").alias("is_new"), F.count("*").alias("sides"))
+        .where("sides = 1")
+        .drop("sides")
+    )
+
+
 def alert_on_daily_limit(
     facts: DataFrame, warehouse: Warehouse, limit: Decimal = Decimal(2000)
 ) -> DataStreamWriter:

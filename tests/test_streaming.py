@@ -1,6 +1,8 @@
 """The streaming jobs, with late and reordered rows and with stops between their writes."""
 
+import re
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -9,6 +11,8 @@ import pytest
 from tallyhouse import schemas
 from tallyhouse.plans.dimension import load_dimension
 from tallyhouse.sources.landing import stream_transactions
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import monitors
 from tallyhouse.streaming.dimension import version_customers
 from tallyhouse.streaming.facts import tag_with_tiers, upsert_facts
@@ -30,6 +34,9 @@ from tests.builders import (
 )
 from tests.failures import stopped_before_publishing
 
+DAYS = [f"2026-04-{day:02}" for day in range(1, 21)]
+NOTHING = set(), set()
+
 
 @pytest.fixture
 def inbox(spark, tmp_path):
@@ -47,6 +54,25 @@ def inbox(spark, tmp_path):
     return open_stream
 
 
+def cost_of(job, *tables: Table) -> list[tuple[set[str], set[str]]]:
+    """Run a job; for each table, return the partitions that it opened and that lost a file."""
+
+    def partitions(paths) -> set[str]:
+        return {re.findall("=([^/]*)", path)[-1] for path in paths}
+
+    before = [set(table.read().inputFiles()) for table in tables]
+    with patch.object(Table, "_load", autospec=True, side_effect=Table._load) as load:
+        drain(job)
+    opened = [folder for call in load.call_args_list for folder in call.args[1]]
+    return [
+        (
+            partitions(path for path in opened if path.startswith(f"{table.root}/")),
+            partitions(files - set(table.read().inputFiles())),
+        )
+        for table, files in zip(tables, before)
+    ]
+
+
 def drain_with_a_stop(job, table) -> None:
     with stopped_before_publishing(table):
         drain(job)
@@ -68,9 +94,9 @@ def test_a_stale_copy_changes_nothing_and_a_correction_moves_the_fact(
     spark, warehouse, make, inbox
 ):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    scratch_before = set(shared.glob("*"))
     raw, deliver = inbox(schemas.DELIVERED_TRANSACTION)
     job = upsert_facts(raw, make.customers(customer("ann")), warehouse, AS_OF)
+    scratch_before = set(shared.glob("*"))
     deliver(txn("stale later", source_day="2026-04-09"), txn("moved"))
     drain(job)
     deliver(txn("stale later", amount="99"), timed("moved", "2026-04-02T00:00:00"), txn(None))
@@ -196,3 +222,71 @@ def test_one_alert_names_the_fact_that_crosses_the_limit(warehouse, inbox):
         deliver(*day)
         drain(job)
     assert values(warehouse.limit_alerts.read()) == [("ann", "2026-04-01", "crosses", 2, "2000.01")]
+
+
+def test_a_fact_opens_only_the_day_that_holds_its_id(warehouse, make, inbox):
+    warehouse.facts.replace(make.facts(*[txn(day, event_date=day) for day in DAYS]))
+    raw, deliver = inbox(schemas.DELIVERED_TRANSACTION)
+    job = upsert_facts(raw, make.customers(), warehouse, AS_OF)
+    deliver(txn("first"))
+    drain(job)
+    deliver(txn("new", event_date=DAYS[3]))
+    assert cost_of(job, warehouse.facts) == [NOTHING]
+    deliver(timed(DAYS[5], "2026-04-25T00:00:00"))
+    assert cost_of(job, warehouse.facts) == [({DAYS[5]}, {DAYS[5]})]
+    assert warehouse.facts.read().count() == len(DAYS) + 2
+
+
+def test_tagging_opens_only_the_days_that_a_change_or_a_resend_reaches(warehouse, make, inbox):
+    load_dimension(warehouse, make.customers(*map(customer, DAYS)), LOAD_DATE)
+    raw, deliver = inbox(schemas.DELIVERED_TRANSACTION)
+    changes, announce = inbox(schemas.CUSTOMER_CHANGE)
+    job, table = tag_with_tiers(raw, changes, warehouse, AS_OF), warehouse.tiered_transactions
+    deliver(*[txn(day, customer_id=day, event_date=day) for day in DAYS])
+    drain(job)
+    deliver(txn("new"), timed(DAYS[2], "2026-04-25T00:00:00"))
+    tagged, (_, rewritten) = cost_of(job, table, warehouse.dimension)
+    assert tagged == ({DAYS[2]}, {DAYS[2]}) and not rewritten
+    announce(change(1, DAYS[18], "gold", DAYS[17]))
+    assert cost_of(job, table) == [({*DAYS[17:], "2026-04-25"}, {DAYS[18]})]
+
+
+def test_a_change_record_touches_one_bucket_and_a_reject_none(spark, tmp_path, make, inbox):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "streamed")
+    load_dimension(warehouse, make.customers(*map(customer, DAYS)), LOAD_DATE)
+    changes, deliver = inbox(schemas.CUSTOMER_CHANGE)
+    job, tables = version_customers(changes, warehouse), (warehouse.dimension, warehouse.change_log)
+    deliver(*[change(n, who, "gold", DAYS[4]) for n, who in enumerate(DAYS)])
+    drain(job)
+    deliver(change(50, DAYS[0], "silver", DAYS[9]))
+    (opened, rewritten), logged = cost_of(job, *tables)
+    assert len(opened) == 1 and rewritten == opened and logged == (opened, set())
+    deliver(change(51, None, "silver", DAYS[9]))
+    assert cost_of(job, *tables) == [NOTHING, NOTHING]
+    assert spark.table("streamed.dim_customer").count() == 2 * len(DAYS) + 1
+
+
+def test_a_delivery_restates_one_bucket_of_batches(warehouse, inbox):
+    raw, deliver = inbox(schemas.DELIVERED_TRANSACTION)
+    job = monitors.track_batches(raw, inbox(schemas.MANIFEST)[0], warehouse)
+    deliver(*[txn("t", batch_id=n) for n in range(100)])
+    drain(job)
+    deliver(txn("t", batch_id=7))
+    (opened, lost), states = cost_of(job, warehouse.batch_tallies, warehouse.batch_states)
+    assert len(opened) == 1 and not lost and states == (set(), opened)
+    assert values(warehouse.batch_states.read(), "count(*)", "sum(received_rows)") == [(100, 101)]
+
+
+def test_an_old_fact_opens_only_the_days_that_a_session_can_span(warehouse, inbox):
+    facts, deliver = inbox(schemas.FACT)
+    job = monitors.track_sessions(facts, warehouse)
+    times = [f"{hour:02}:{minute}:00" for hour in range(24) for minute in (10, 40)]
+    restless = [timed("t", f"{day}T{time}", customer_id="bo") for day in DAYS[8:11] for time in times]
+    deliver(*restless, *[timed("t", f"{day}T12:00:00") for day in DAYS])
+    drain(job)
+    deliver(timed("t", f"{DAYS[1]}T12:10:00"), timed("t", f"{DAYS[2]}T15:00:00"))
+    assert cost_of(job, warehouse.sessions) == [(set(DAYS[1:5]), {DAYS[1]})]
+    deliver(timed("t", f"{DAYS[8]}T03:00:00", customer_id="bo"))
+    assert cost_of(job, warehouse.sessions) == [(set(DAYS[8:11]), {DAYS[10]})]
+    sessions = warehouse.sessions.read().where("customer_id = 'bo'")
+    assert values(sessions, "txn_count") == [len(restless) + 1]
