@@ -7,13 +7,19 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.reconcile import reconcile_days_strictly
 from tallyhouse.plans import dimension, maintenance
+from tallyhouse.plans.erasure import erase_customers
 from tallyhouse.plans.full_run import RunDates, run_warehouse
+from tallyhouse.plans.incremental_run import run_increment
 from tallyhouse.plans.increments import load_new_days
 from tallyhouse.plans.ingest import replay_quarantine
+from tallyhouse.plans.publish import publish_run
+from tallyhouse.plans.retention import archive_days
 from tallyhouse.queries.catalogue import all_queries
+from tallyhouse.schemas import ERASURE_REQUEST
 from tallyhouse.sources import catalog, landing
 from tallyhouse.sources.landing import LandingZone
 from tallyhouse.sources.tables import Table
@@ -25,6 +31,9 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENTS = {
     "input": {"help": "landing zone with transactions, customers, changes and manifest"},
     "warehouse": {"help": "root folder of the warehouse"},
+    "namespace": {"help": "catalog namespace of the fact table and the dimension"},
+    "output": {"help": "folder for the quarantine, the report and the tables' files"},
+    "requests": {"help": "JSON lines with customer_id and request_date"},
     "table": {"help": "a table of the warehouse, such as facts, dimension or quarantine"},
     "version": {"type": int, "help": "a version number from the table's history"},
     "target": {"help": "name of the catalog table to create or replace"},
@@ -34,10 +43,12 @@ _ARGUMENTS = {
     "--as-of": {"help": "last valid date; today by default", "default": date.today(), **_DAY},
     "--extract-date": {"help": "day of the customer extract", "required": True, **_DAY},
     "--change-date": {"help": "day on which the changes take effect", "required": True, **_DAY},
+    "--before": {"help": "first day that stays in the fact table", "required": True, **_DAY},
     "--namespace": {"help": "catalog namespace that shows the facts and the dimension"},
     "--provider": {"default": "parquet", "help": "table format, such as iceberg or delta"},
     "--keep": {"type": int, "default": 1, "help": "how many versions must stay readable"},
 }
+_RUN_DATES = ("--as-of", "--extract-date", "--change-date")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -73,11 +84,40 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-@_command("run", "input", "warehouse", "--as-of", "--extract-date", "--change-date", "--namespace")
+@_command("run", "input", "warehouse", *_RUN_DATES, "--namespace")
 def _run(spark: SparkSession, args: Namespace) -> dict:
     """Rebuild quarantine, facts, customer dimension and reconciliation report."""
-    dates = RunDates(args.as_of, args.extract_date, args.change_date)
-    return run_warehouse(spark, args.input, args.warehouse, dates, args.namespace).first().asDict()
+    totals = run_warehouse(spark, args.input, args.warehouse, _dates(args), args.namespace)
+    return totals.first().asDict()
+
+
+@_command("publish", "input", "namespace", "output", *_RUN_DATES, "--provider")
+def _publish(spark: SparkSession, args: Namespace) -> dict:
+    """Rebuild all outputs as plain catalog tables and fixed files."""
+    places = args.input, args.namespace, args.output
+    report = json.loads(publish_run(spark, *places, _dates(args), args.provider))
+    return {name: figure for name, figure in report.items() if name != "details"}
+
+
+@_command("merge", "input", "warehouse", *_RUN_DATES, "--namespace")
+def _merge(spark: SparkSession, args: Namespace) -> dict:
+    """Merge a landing zone into the stored facts and customer history, and reconcile it."""
+    days = run_increment(spark, args.input, args.warehouse, _dates(args), args.namespace)
+    return days.agg(*[F.sum(name).alias(name) for name in days.columns[1:]]).first().asDict()
+
+
+@_command("archive", "warehouse", "--before", "--namespace")
+def _archive(spark: SparkSession, args: Namespace) -> dict:
+    """Move old days of the fact table to the archive and carry their balances forward."""
+    return {"archived_days": archive_days(_warehouse(spark, args), args.before)}
+
+
+@_command("erase", "requests", "warehouse", "--as-of", "--namespace")
+def _erase(spark: SparkSession, args: Namespace) -> dict:
+    """Blank the personal attributes of customers who ask, and list the old files to delete."""
+    requests = spark.read.json(args.requests, ERASURE_REQUEST, mode="FAILFAST")
+    remaining = erase_customers(_warehouse(spark, args), requests, args.as_of)
+    return {"passed": not remaining, "folders_to_delete": remaining}
 
 
 @_command("load", "input", "warehouse", "--as-of", "--namespace")
@@ -157,6 +197,10 @@ def _query(spark: SparkSession, args: Namespace) -> dict:
     return {"rows": spark.read.parquet(args.result).count()}
 
 
+def _dates(args: Namespace) -> RunDates:
+    return RunDates(args.as_of, args.extract_date, args.change_date)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.namespace)
 

@@ -1,7 +1,11 @@
 """Control documents: the reconciliation report, and a manifest for feeds that lack one."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import total
 from tallyhouse.operators.reconcile import control_totals, reconcile_days, report_document
 from tallyhouse.operators.validation import without_valid_text
 from tallyhouse.plans.facts import LoadCounts
@@ -10,10 +14,15 @@ from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def write_report(warehouse: Warehouse, manifest: DataFrame, counts: LoadCounts) -> int:
-    """Reconcile the published facts with the manifest, replacing the one-document JSON report."""
+def write_report(
+    warehouse: Warehouse, manifest: DataFrame, counts: LoadCounts, loaded: DataFrame | None = None
+) -> int:
+    """Reconcile the published facts with the manifest, replacing the one-document JSON report.
+
+    If the manifest speaks of a part of the table only, ``loaded`` is that part.
+    """
     live = warehouse.facts.version().number
-    days = reconcile_days(warehouse.facts.read(live), manifest)
+    days = reconcile_days(warehouse.facts.read(live) if loaded is None else loaded, manifest)
     document = report_document(days, counts.quarantined_rows, counts.duplicates_removed)
     return warehouse.report.replace(document, fact_version=live)
 
@@ -23,3 +32,32 @@ def write_manifest(validated: DataFrame, folder: str) -> None:
     with materialized(without_valid_text(validated), "validated") as rows:
         # The calendar bounds the entries, so one task can write them all.
         export_manifest(control_totals(rows).repartition(1), folder)
+
+
+def outputs_by_day(
+    facts: DataFrame,
+    dimension: DataFrame,
+    quarantine: DataFrame,
+    report: DataFrame,
+    *figures: DataFrame,
+) -> DataFrame:
+    """What the outputs of a run hold for each ``day``, beside the report's verdict on it.
+
+    Further ``figures`` have their day as their first column. Counts and sums are zero where a day
+    has nothing; the report's columns are null for a day that it does not list.
+    """
+    rows = F.count("*")
+    counted = [
+        facts.groupBy("event_date").agg(
+            rows.alias("fact_rows"), total("amount_usd").alias("fact_usd")
+        ),
+        dimension.groupBy("effective_from").agg(rows.alias("versions_started")),
+        quarantine.groupBy("source_day").agg(rows.alias("quarantined_rows")),
+        *figures,
+    ]
+    by_day = [each.withColumnRenamed(each.columns[0], "day") for each in counted]
+    verdicts = report.select(F.inline("details")).select(
+        F.col("event_date").alias("day"), "source_rows", "sink_rows", "status"
+    )
+    joined = reduce(lambda left, right: left.join(right, "day", "full"), [*by_day, verdicts])
+    return joined.fillna(0, [name for each in by_day for name in each.columns[1:]])

@@ -1,9 +1,14 @@
 """The whole batch job, from a landing zone to the report."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.scd2 import initial_dimension
+from tallyhouse.operators.temporal import join_as_of
 from tallyhouse.plans.full_run import RunDates, fact_stage, inventory, run_warehouse
+from tallyhouse.plans.incremental_run import run_increment
+from tallyhouse.plans.parallel import together
+from tallyhouse.plans.reports import outputs_by_day
 from tallyhouse.queries.inputs import Inputs, new_warehouse
 from tallyhouse.queries.period import AS_OF, CHANGE_DATE, EXTRACT_DATE
 from tallyhouse.sources.landing import read_customers
@@ -32,3 +37,39 @@ def warehouse_run_restart(
 
     run_warehouse(spark, zone.root, warehouse.root, dates)
     return inventory(warehouse)
+
+
+def warehouse_incremental_run(
+    spark: SparkSession, data_dir: str, dates: RunDates = _DATES
+) -> DataFrame:
+    """Each day of a warehouse with history, once the new deliveries have been merged into it."""
+    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    zone, _, _ = together(
+        spark,
+        inputs.landing_zone,
+        lambda: warehouse.facts.replace(inputs.facts()),
+        lambda: warehouse.dimension.replace(inputs.dimension()),
+    )
+    brought = run_increment(spark, zone.root, warehouse.root, dates)
+
+    facts, dimension = warehouse.facts.read(), warehouse.dimension.read()
+    unversioned = join_as_of(facts, dimension, []).where("match_kind <> 'matched'")
+    days = outputs_by_day(
+        facts,
+        dimension,
+        warehouse.quarantine.read(),
+        warehouse.report.read(),
+        brought,
+        unversioned.groupBy("event_date").agg(F.count("*").alias("unversioned_rows")),
+    )
+    return days.select(
+        "day",
+        "fact_rows",
+        "fact_usd",
+        "loaded_rows",
+        "unversioned_rows",
+        "stale_rows",
+        "quarantined_rows",
+        "versions_started",
+        "status",
+    )

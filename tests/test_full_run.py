@@ -8,11 +8,13 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.plans.full_run import RunDates, fact_stage, inventory, run_warehouse
-from tallyhouse.sources.landing import LandingZone
-from tests.builders import AS_OF, LOAD_DATE, customer, land, line, values
+from tallyhouse.plans.incremental_run import run_increment
+from tallyhouse.sources.landing import LandingZone, ManifestError
+from tests.builders import AS_OF, LOAD_DATE, customer, land, line, txn, values, version
 from tests.failures import stopped_before_publishing
 
 DATES = RunDates(AS_OF, LOAD_DATE, date(2026, 4, 16))
+DATE_OPTIONS = ["--extract-date=2026-04-01", "--change-date=2026-04-16"]
 
 
 @pytest.fixture
@@ -51,6 +53,59 @@ def test_nothing_is_written_if_an_input_is_missing(spark, zone, warehouse):
     assert not spark.catalog.databaseExists("never_created")
 
 
+@pytest.mark.parametrize("job", [run_warehouse, run_increment])
+def test_nothing_is_written_if_the_manifest_is_cut_off(spark, zone, warehouse, job):
+    (zone / "manifest.json").write_text((zone / "manifest.json").read_text()[:-30])
+    with pytest.raises(ManifestError, match="manifest.json"):
+        job(spark, str(zone), warehouse.root, DATES, "never_created")
+    assert not Path(warehouse.root).exists()
+
+
+def test_published_outputs_are_read_without_the_library(spark, zone, tmp_path, command):
+    output = tmp_path / "published"
+    arguments = "publish", zone, "plain", output, *DATE_OPTIONS
+    assert command(*arguments, "--as-of=2026-03-01")["total_quarantined"] == 4
+    assert command(*arguments, "--as-of=2026-04-30")["total_quarantined"] == 1
+    (zone / "manifest.json").write_text("[")
+    with pytest.raises(ManifestError):
+        command(*arguments, "--as-of=2026-03-01")
+
+    report = (output / "reconciliation_report.json").read_text()
+    assert report.startswith('{\n  "') and json.loads(report)["details"][0]["status"] == "OK"
+    held = "".join(path.read_text() for path in output.glob("quarantine/**/*.json"))
+    assert [json.loads(text)["transaction_id"] for text in held.splitlines()] == ["b"]
+    tables = [(table.name, table.tableType) for table in spark.catalog.listTables("plain")]
+    assert tables == [("dim_customer", "EXTERNAL"), ("fact_transactions", "EXTERNAL")]
+    assert values(spark.sql("SHOW PARTITIONS plain.fact_transactions")) == ["event_date=2026-04-01"]
+    assert values(spark.table("plain.fact_transactions"), "transaction_id") == ["a", "c"]
+    assert spark.table("plain.dim_customer").count() == 3
+
+
+def test_a_merged_load_keeps_history_and_reconciles_only_itself(zone, warehouse, make, command):
+    later = txn("a", event_date="2026-03-05", event_timestamp="2026-04-20T00:00:00")
+    warehouse.facts.replace(make.facts(later, *map(txn, "xyz")).drop("channel"))
+    warehouse.dimension.replace(make.dimension(version("k", "ann", "silver", "2026-01-01")))
+    for _ in range(2):
+        outcome = command("merge", zone, warehouse.root, "--as-of=2026-04-30", *DATE_OPTIONS)
+        assert outcome == {"loaded_rows": 1, "stale_rows": 1}
+        assert values(warehouse.facts.read(), "transaction_id") == list("acxyz")
+        assert values(warehouse.dimension.read(), "customer_id", "effective_from", "tier") == [
+            ("ann", "2026-01-01", "silver"),
+            ("ann", "2026-04-01", "bronze"),
+            ("ann", "2026-04-16", "gold"),
+            ("bo", "2026-04-01", "bronze"),
+        ]
+        assert values(warehouse.report.read(), "total_sink_rows", "days_ok") == [(2, 1)]
+        assert warehouse.quarantine.read().count() == 1
+
+
+def test_a_finished_run_leaves_no_scratch_copy(spark, zone, warehouse):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*"))
+    run_warehouse(spark, str(zone), warehouse.root, DATES).collect()
+    assert set(shared.glob("*")) == before
+
+
 def test_changes_cannot_precede_the_extract():
     with pytest.raises(ValueError):
         RunDates(AS_OF, LOAD_DATE, LOAD_DATE)
@@ -84,8 +139,7 @@ def test_the_facts_of_a_stopped_run_are_rebuilt_if_its_inputs_changed(zone, ware
 
 def test_a_month_of_operations_from_the_command_line(spark, zone, warehouse, command):
     root, as_of, named = warehouse.root, "--as-of=2026-04-30", "--namespace=bank"
-    dates = ["--extract-date=2026-04-01", "--change-date=2026-04-16"]
-    assert command("run", zone, root, as_of, *dates, named) == {
+    assert command("run", zone, root, as_of, *DATE_OPTIONS, named) == {
         "raw_rows": 4,
         "clean_rows": 3,
         "quarantined_rows": 1,
