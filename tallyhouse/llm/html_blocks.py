@@ -1,11 +1,13 @@
 """Reading a page into blocks of text, without what its markup declares to be furniture."""
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from itertools import accumulate
+from operator import attrgetter, mul
 
 # Elements of the HTML standard by how they are treated, and common names for parts of a page.
 _UNSHOWN = "script|style|title|textarea|noscript|iframe"
@@ -14,6 +16,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q "
     "rp rt ruby s samp small span strike strong sub sup svg time tt u var wbr".split()
 )
+_CONTAINERS = frozenset("article body center div form main section td".split())
 _CLOSED_BY_SIBLING = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -24,7 +27,7 @@ _CLOSED_BY_SIBLING = {
     "option": {"option"},
 }
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb "
@@ -46,7 +49,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_PLAIN, _FURNITURE, _STORY, _MAIN = range(4)
+_STORY_WORDS = frozenset(["article", "entry", "post", "story"])
+# A suspect is furniture, unless it turns out to wrap the whole article.
+_PLAIN, _FURNITURE, _SUSPECT, _HEADER, _STORY, _MAIN = range(6)
+# The share of a block's text that may be in links, inside and outside a marked article.
+_MOST_LINKS = {True: 0.9, False: 0.5}
 
 
 def read_blocks(html: str) -> tuple[list[str], bool]:
@@ -60,27 +67,31 @@ def read_blocks(html: str) -> tuple[list[str], bool]:
             page.open(tag.lower(), attributes)
         if text:
             page.add_text(text)
-    return page.finish()
+    return page.finish().main_text()
 
 
 @dataclass(slots=True)
 class _Element:
+    """An element with the blocks ``first:end``; ``prose`` counts the text of its own paragraphs."""
+
     tag: str
     kind: int
     is_furniture: bool
-    first_block: int
     block_tag: str
+    first: int
+    end: int = 0
+    prose: int = 0
 
 
 class _Page:
     """The open elements of a page that is being read. Missing end tags are implied."""
 
     def __init__(self):
-        self._stack = [_Element("", _PLAIN, False, 0, "")]
+        self._stack = [_Element("", _PLAIN, False, "", 0)]
+        self._containers = self._stack[:]
         self._open = Counter()
         self._texts, self._link_chars = [], 0
-        self._blocks, self._is_links = [], []
-        self._headings, self._stories, self._frames = [], [], []
+        self._outline = _Outline()
 
     def add_text(self, text: str) -> None:
         if not self._stack[-1].is_furniture:
@@ -99,12 +110,16 @@ class _Page:
             while (inner := self._stack[-1].block_tag) == "p" or inner in siblings:
                 self.close(inner)
         parent, kind = self._stack[-1], _kind(tag, attributes)
-        if tag == "header" and not (self._open["article"] or self._open["main"]):
+        if kind == _HEADER and not (self._open["article"] or self._open["main"]):
+            kind = _SUSPECT
+        if kind == _SUSPECT and not is_block:
             kind = _FURNITURE
         is_furniture = kind == _FURNITURE or (parent.is_furniture and kind != _MAIN)
         block_tag = tag if is_block else parent.block_tag
-        self._stack.append(_Element(tag, kind, is_furniture, len(self._blocks), block_tag))
+        self._stack.append(_Element(tag, kind, is_furniture, block_tag, len(self._outline.blocks)))
         self._open[tag] += 1
+        if tag in _CONTAINERS:
+            self._containers.append(self._stack[-1])
 
     def close(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -113,57 +128,96 @@ class _Page:
             while self._pop() != tag:
                 pass
 
-    def finish(self) -> tuple[list[str], bool]:
-        """The marked articles; else the least frame around a heading or main part; else all."""
+    def finish(self) -> "_Outline":
         self._end_block()
-        while len(self._stack) > 1:
+        while self._stack:
             self._pop()
-        prose = (0 if links else len(text) for text, links in zip(self._blocks, self._is_links))
-        before = [0, *accumulate(prose)]
-        stories = {
-            n
-            for first, end, has_heading in self._stories
-            if has_heading or 4 * (before[end] - before[first]) >= before[-1]
-            for n in range(first, end)
-        }
-        if stories:
-            start = min(stories)
-            if stories.isdisjoint(self._headings):
-                stories.update([n for n in self._headings if n < start][-1:])
-            return [self._blocks[n] for n in sorted(stories)], True
-        frames = (
-            range(first, end)
-            for first, end in self._frames
-            if 2 * (before[end] - before[first + 1]) > before[-1]
-        )
-        chosen = next(frames, range(len(self._blocks)))
-        return [self._blocks[n] for n in chosen if not self._is_links[n]], False
+        return self._outline
 
     def _end_block(self) -> None:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
             if self._open["h1"]:
-                self._headings.append(len(self._blocks))
-            self._blocks.append(text)
-            self._is_links.append(2 * self._link_chars > len(text) and not self._open["h1"])
+                self._outline.headings.append(len(self._outline.blocks))
+                self._link_chars = 0
+            self._outline.blocks.append(text)
+            self._outline.link_shares.append(self._link_chars / len(text))
+            self._containers[-1].prose += max(len(text) - self._link_chars, 0)
         self._texts, self._link_chars = [], 0
 
     def _pop(self) -> str:
         element = self._stack.pop()
         self._open[element.tag] -= 1
-        first, end = element.first_block, len(self._blocks)
-        if first < end:
-            has_heading = bool(self._headings) and self._headings[-1] >= first
-            if element.kind == _STORY:
-                while self._stories and self._stories[-1][0] >= first:
-                    self._stories.pop()
-                self._stories.append((first, end, has_heading))
-            elif has_heading or element.kind == _MAIN:
-                self._frames.append((first, end))
+        if element is self._containers[-1]:
+            self._containers.pop()
+        element.end = len(self._outline.blocks)
+        if element.first < element.end:
+            self._outline.elements.append(element)
         return element.tag
 
 
+class _Outline:
+    """A page's blocks, the numbers of its top headings, and its elements, inner ones first."""
+
+    def __init__(self):
+        self.blocks, self.link_shares, self.headings, self.elements = [], [], [], []
+
+    def main_text(self) -> tuple[list[str], bool]:
+        """The marked articles, or else the least element with the title and the densest prose."""
+        shown = self._unsuspected()
+        headings = [n for n in self.headings if shown[n]]
+        before = [0, *accumulate(map(mul, map(len, self.blocks), shown))]
+        elements = [each for each in self.elements if before[each.first] < before[each.end]]
+        stories = [
+            each
+            for each in elements
+            if each.kind == _STORY
+            and (_has_any(each, headings) or 4 * _size(each, before) >= before[-1])
+        ]
+        body = max(stories or elements, key=attrgetter("prose"), default=None)
+        if body is None:
+            return [], False
+        title = [n for n in headings if n < body.end][-1:]
+        around = [each for each in elements if each.first <= body.first and body.end <= each.end]
+        frames = [each for each in around if each.kind == _MAIN or _has_any(each, title)]
+        chosen = _within(stories or (frames or around[-1:])[:1], len(shown))
+        most_links = _MOST_LINKS[bool(stories)]
+        return [
+            text
+            for n, text in enumerate(self.blocks)
+            if shown[n] and (chosen[n] or n in title) and self.link_shares[n] <= most_links
+        ], bool(stories)
+
+    def _unsuspected(self) -> list[bool]:
+        before = [0, *accumulate(map(len, self.blocks))]
+        mains = sorted(each.first for each in self.elements if each.kind == _MAIN)
+        furniture = [
+            each
+            for each in self.elements
+            if each.kind == _SUSPECT
+            and not _has_any(each, mains)
+            and not (_has_any(each, self.headings) and 2 * _size(each, before) > before[-1])
+        ]
+        return [not is_in for is_in in _within(furniture, len(self.blocks))]
+
+
+def _size(element: _Element, before: list[int]) -> int:
+    return before[element.end] - before[element.first]
+
+
+def _has_any(element: _Element, blocks: list[int]) -> bool:
+    return bisect_left(blocks, element.first) < bisect_left(blocks, element.end)
+
+
+def _within(elements: list[_Element], blocks: int) -> list[bool]:
+    steps = [0] * (blocks + 1)
+    for element in elements:
+        steps[element.first] += 1
+        steps[element.end] -= 1
+    return [depth > 0 for depth in accumulate(steps[:-1])]
+
+
 @lru_cache(maxsize=1024)
 def _kind(tag: str, attributes: str) -> int:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
@@ -175,7 +229,9 @@ def _kind(tag: str, attributes: str) -> int:
     if tag in _FURNITURE_TAGS or is_hidden or _HIDDEN_STYLE.search(values.get("style", "")):
         return _FURNITURE
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _STATE_NAME.sub("", names))
-    if not _FURNITURE_NAMES.isdisjoint(map(str.lower, words)):
-        return _FURNITURE
+    words = set(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", _STATE_NAME.sub("", names))))
+    if tag == "form" or words & _FURNITURE_NAMES:
+        return _SUSPECT
+    if (tag == "header" or "header" in words) and not words & _STORY_WORDS:
+        return _HEADER
     return _STORY if tag == "article" or _STORY_NAME.search(names) else _PLAIN

@@ -27,6 +27,10 @@ SLOGAN, TERMS = prose(1, 12), prose(2, 30)
         ("<div><a href=/>Home</a> | <a href=x>About</a></div><p>See <a>it</a> now", ["See it now"]),
         ("<form><nav>a</nav><main><p>b</main>c</form>", ["b"]),
         ("<div>top</div><div><h1>T</h1><p>a long story</div><div>hi</div>", ["T", "a long story"]),
+        ("<div class='page sidebar-left'><h1>T</h1><p>story<div class=sidebar>x", ["T", "story"]),
+        ("<div id=header><h1>Site</h1></div><div><h2>T</h2><p>the story</div>", ["T", "the story"]),
+        ("<div><h1>T</h1><p>the story</div>" + "<div><p>reply</div>" * 9, ["T", "the story"]),
+        ("<article><p>a <a>good link</a><p><a>Next</a></article>", ["a good link"]),
         ("<p>a<script>never closed", ["a"]),
         ("<p>a<div class='never closed", ["a"]),
         pytest.param("<div><b>" * 50_000 + "deep", ["deep"], id="deep"),
