@@ -6,11 +6,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import bounds_of, owners, ranges, sums
+from tallyhouse.llm.tasks import lists
 from tallyhouse.llm.texts import Texts, byte_class
 
 _BLANK = byte_class(b" \n")
@@ -20,8 +22,8 @@ _SOLID = byte_class([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 _IS_LETTER = np.array([chr(point).isalpha() for point in range(256)])
 _MARK = byte_class(b".,;:!?#$%&*)")
 _PROBE = "It's a test.\n\n\nTwo   spaces , ok?! (fin). 12,5\tñandú  é 中文;\n ΟΔΟΣ end. \n"
-_REMEMBERED_WORDS = 700_000
-_WORDS_AT_ONCE = 8192
+_REMEMBERED_BYTES = 24 << 20
+_WORDS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -53,8 +55,9 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
         self.id_type = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         probe = Texts(["   ".join([_PROBE, *added, _PROBE]).encode()])
         self.cuts_words = np.array_equal(self._by_words(probe)[0], self._whole(probe)[0])
@@ -77,33 +80,34 @@ class Encoder:
         counts = np.searchsorted(cuts, texts.ends) - firsts
         words = coded.indices.to_numpy()[ranges(firsts, counts)]
 
-        entries = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, entries), np.int64, len(entries)) // self.id_type.itemsize
-        lengths = sizes[words]
-        ids = np.frombuffer(b"".join(entries), self.id_type)[ranges(bounds_of(sizes)[words], lengths)]
+        entries = self._look_up(coded.dictionary)
+        bounds = entries.offsets.to_numpy()
+        lengths = np.diff(bounds)[words]
+        ids = entries.values.to_numpy()[ranges(bounds[words], lengths)]
         return ids, sums(lengths, bounds_of(counts))
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        entries = list(map(self._known.get, words))
-        missing = [n for n, entry in enumerate(entries) if entry is None]
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[first : first + _WORDS_AT_ONCE]
-            new = [words[n] for n in places]
-            encoded = self._encode_words(new)
-            for n, entry in zip(places, encoded):
-                entries[n] = entry
-            # Frequent words come early, so a full memory needs no eviction.
-            if len(self._known) < _REMEMBERED_WORDS:
-                self._known.update(pair for pair in zip(new, encoded) if len(pair[0]) < 32)
-        return entries
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        strings = [word.decode(errors="replace") for word in words]
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words."""
+        places = pc.index_in(self._known_words, words)
+        found = places.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(found, minlength=len(words)) == 0)
+        new = words.take(missing)
+        encoded = [
+            self._encode_words(new.slice(first, _WORDS_AT_ONCE))
+            for first in range(0, len(new), _WORDS_AT_ONCE)
+        ]
+        entries = pa.concat_arrays([self._known_ids.filter(places.is_valid()), *encoded])
+        # Frequent words come early, so a full memory needs no eviction.
+        if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new])
+            self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
+        return entries.take(np.argsort(np.append(found, missing)))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.id_type).tobytes()
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        bounds = (bounds_of(counts) * self.id_type.itemsize).tolist()
-        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+        return lists(np.array(encoding.ids, self.id_type), bounds_of(counts))
 
 
 @dataclass(frozen=True)
