@@ -110,11 +110,12 @@ def format_conversations(
     numbers come last, and repeated rows all stay. Rows without a ``conv_id`` are one conversation.
     Other columns are ignored, and no rows give no rows.
     """
+    texts = [F.ifnull(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")]
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.floor(F.col("turn").cast("long") / section_turns).alias("section"),
         F.col("turn").cast("long"),
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+        *texts,
     )
     in_order = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
     vocabulary = Vocabulary.read(turns.sparkSession, tokenizer_path)

@@ -77,9 +77,8 @@ def learn(
             break
         rule = _prune(conditions, features, positive, held_out, min_precision)
         covered = rule.holds(features)
-        if positive[covered].sum() < min_covered:
-            break
-        if not all(_is_precise(positive[covered & part], min_precision) for part in (True, held_out)):
+        checks = (_is_precise(positive[covered & part], min_precision) for part in (True, held_out))
+        if positive[covered].sum() < min_covered or not all(checks):
             break
         rules.append(rule)
         features, positive = _take(features, ~covered), positive[~covered]

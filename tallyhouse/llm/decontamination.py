@@ -81,9 +81,9 @@ def _search(documents: DataFrame, benchmark: DataFrame, window: int) -> tuple[Da
     with materialized(listed, "windows") as windows:
         count, widths = windows.agg(F.count("*"), F.collect_set("width")).first()
         prefixes = materialize(_prefixes(documents, windows, count, widths), "prefixes")
-    screen = Screen.of(prefixes.select("shingle"), count)
+    probe = partial(_probe, Screen.of(prefixes.select("shingle"), count), widths, window)
     rows = documents.select("doc_id", row_key(), "text")
-    probed = materialize(map_pieces(rows, partial(_probe, screen, widths, window), _PROBES), "probes")
+    probed = materialize(map_pieces(rows, probe, _PROBES), "probes")
 
     start = F.col("position") - F.col("offset")
     fits = (F.col("n_words") >= F.col("length")) & start.between(0, F.expr("n_words - length"))
@@ -105,8 +105,8 @@ def _prefixes(documents: DataFrame, windows: DataFrame, count: int, widths: list
     )
     frequencies = tallies.groupBy("shingle").agg(F.sum("found").alias("found"))
     rated = lookup(shingles, frequencies, ["shingle"], spread_by="phrase")
-    rarest = rated.groupBy(*identity).agg(F.min(F.struct("found", "offset", "shingle")).alias("min"))
-    return rarest.where("min.found IS NOT NULL").select(*identity, "min.offset", "min.shingle")
+    rarest = F.min(F.struct("found", "offset", "shingle")).alias("rarest")
+    return rated.groupBy(*identity).agg(rarest).select(*identity, "rarest.*").dropna(subset="found")
 
 
 def _words(piece: pa.RecordBatch) -> Words:

@@ -78,7 +78,7 @@ def _ranked(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the rows of each length from 0. A frequent length is salted by its share of them."""
     share = sum(histogram.values()) // (_SALTS_PER_PARTITION * shuffle_partitions(rows)) + 1
     salts = [histogram.get(n, 0) // share + 1 for n in range(max(histogram, default=0) + 1)]
-    salts_of_length = F.get(F.from_json(F.lit(str(salts)), "array<int>"), F.col("length").cast("int"))
+    salts_of_length = F.from_json(F.lit(str(salts)), "array<int>")[F.col("length")]
     salted = rows.withColumn("draw", F.xxhash64(F.col("row").cast("string")))
     salted = salted.withColumn("salt", F.pmod("draw", salts_of_length))
 

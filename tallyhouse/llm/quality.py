@@ -67,7 +67,7 @@ def learn_quality_rules(
 
 
 def judge_quality(documents: DataFrame, rules: DecisionList, min_words: int = 50) -> DataFrame:
-    """Add the statistics, ``base_failed``, ``rejected_by`` (the first rule that holds) and ``kept``.
+    """Add the statistics, ``base_failed``, ``rejected_by`` (the deciding rule) and ``kept``.
 
     A text fails the base checks if it has under ``min_words`` words, as null and empty texts do, or
     if over half of them are in repeats. It is kept if it passes them and no rule holds.

@@ -83,7 +83,8 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(documents: DataFrame) -> DataFrame:
     """:func:`sequence_packing` for any documents. Ids travel as their checksum only."""
-    pieces = tokenize_pieces(documents, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=4096)
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    pieces = tokenize_pieces(documents, tokenizer, end_id=1, capacity=4096)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=4096)
 
 

@@ -18,7 +18,8 @@ WITH texts AS (
 ), repeats AS (
     SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS is_repeated FROM windows
 ), judged AS (
-    SELECT *, bool_or(is_repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS goes
+    SELECT *,
+           bool_or(is_repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS goes
     FROM repeats
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
@@ -57,7 +58,8 @@ FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
 BENCHMARK_CONTAMINATION = f"""
 WITH texts AS (
     SELECT doc_id,
-           regexp_extract_all(translate(coalesce(text, ''), {_LOWER}), '{_ALPHANUMERIC_WORD}') AS words
+           regexp_extract_all(translate(coalesce(text, ''), {_LOWER}), '{_ALPHANUMERIC_WORD}')
+               AS words
     FROM documents
 ), items AS (
     SELECT item_id, regexp_extract_all(translate(text, {_LOWER}), '{_ALPHANUMERIC_WORD}') AS words,

@@ -35,7 +35,8 @@ from tallyhouse.llm.tasks import Columns, lists, map_groups
 from tallyhouse.llm.texts import Texts
 
 _UNIQUE, _SHARED, _CROWDED = range(3)
-# In place of a core's length: the row holds spans that repeat within their own block.
+# In place of a core's length: the row holds the starts and shared lengths of spans that repeat
+# within their own block, and which the merge only has to send back.
 _SETTLED = 0
 _ANCHORS_AT_ONCE = 1 << 15
 _RUN_FIELDS = ("core", "bucket", "starts", "shared", "tails", "leads")
@@ -139,8 +140,9 @@ class _SuffixSort:
             np.append(copied.starts, copied_windows.starts),
             np.append(copied.ends, copied_windows.ends),
         )
+        own_bucket = block["block"][0].as_py()
         rows = [
-            (_SETTLED, block["block"][0].as_py(), starts.tolist(), (ends - starts).tolist(), [], []),
+            (_SETTLED, own_bucket, starts.tolist(), (ends - starts).tolist(), [], []),
             *self._runs(texts, suffixes, self.core),
             *self._runs(texts, windows, self.length),
         ]
@@ -258,7 +260,8 @@ def _cut_out(block: pa.Table, repeats: pa.Table) -> Columns:
     bounds = texts.bounds(starts)
     origins = np.repeat(texts.starts, np.diff(bounds))
     spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-    gaps = texts.slices(np.sort(np.append(texts.starts, ends)), np.sort(np.append(starts, texts.ends)))
+    gap_starts, gap_ends = np.append(texts.starts, ends), np.append(starts, texts.ends)
+    gaps = texts.slices(np.sort(gap_starts), np.sort(gap_ends))
     firsts = (bounds + np.arange(len(bounds))).tolist()
     return {
         "doc_id": block["doc_id"],

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import run_bounds
 from tallyhouse.llm.best_fit import best_fit_decreasing
-from tallyhouse.llm.blocks import BLOCK_BYTES, Blocks
+from tallyhouse.llm.blocks import BLOCK_BYTES, Blocks, corpus_bytes
 from tallyhouse.llm.tasks import Columns, by_field, lists, map_pieces
 from tallyhouse.llm.texts import Texts
 from tallyhouse.llm.tokens import Pieces, Vocabulary
@@ -58,7 +58,9 @@ def token_matrices(
     if end_id is None:
         raise ValueError(f"{tokenizer_path} has no token {end_token}")
     packer = _Packer(vocabulary, end_id, sequence_length, matrix_rows)
-    matrices = Blocks.of(documents, block_bytes).map(packer.pack, _MATRICES)
+    # Blocks shape the result here, so their number must not depend on the session.
+    blocks = Blocks(documents, corpus_bytes(documents) // block_bytes + 1)
+    matrices = blocks.map(packer.pack, _MATRICES)
     matrix_id = F.shiftleft(F.col("block").cast("long"), 32) + F.col("matrix")
     return matrices.select(matrix_id.alias("matrix_id"), "*").drop("block", "matrix")
 
@@ -90,7 +92,7 @@ class _Packer:
         ids = np.full((rows.max() + 1, self.width), self.end_id, pieces.ids.dtype)
         counting = np.arange(self.width, dtype="<u2" if self.width <= 1 << 16 else "<u4")
         positions = np.zeros(ids.shape, counting.dtype)
-        for row, offset, end, first in np.array([rows, offsets, ends, pieces.bounds[:-1]]).T.tolist():
+        for row, offset, end, first in zip(rows, offsets, ends, pieces.bounds):
             ids[row, offset:end] = pieces.ids[first : first + end - offset]
             positions[row, offset:end] = counting[: end - offset]
 
@@ -121,8 +123,7 @@ def _unpack(matrices: pa.RecordBatch) -> Columns:
         ids = np.load(io.BytesIO(matrix["input_ids"]))
         for row, bounds in enumerate(matrix["cu_seqlens"]):
             origins = zip(matrix["doc_ids"][row], matrix["starts"][row])
-            segments += [
-                (*origin, end - first, matrix["matrix_id"], row, first, ids[row, first:end].tobytes())
-                for origin, first, end in zip(origins, bounds, bounds[1:])
-            ]
+            for origin, first, end in zip(origins, bounds, bounds[1:]):
+                place = matrix["matrix_id"], row, first
+                segments.append((*origin, end - first, *place, ids[row, first:end].tobytes()))
     return by_field(segments, _SEGMENTS)

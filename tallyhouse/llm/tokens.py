@@ -21,7 +21,7 @@ _SOLID = byte_class([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 # By code point; those from 0xC0 on are two bytes in UTF-8, of which the first is 0xC3.
 _IS_LETTER = np.array([chr(point).isalpha() for point in range(256)])
 _MARK = byte_class(b".,;:!?#$%&*)")
-_PROBE = "It's a test.\n\n\nTwo   spaces , ok?! (fin). 12,5\tñandú  é 中文;\n ΟΔΟΣ end. \n"
+_PROBE = "It's odd.\n\n\nTwo   gaps , ok?! (fin). 12,5\tñandú\xa0 é 中文;\n ΟΔΟΣ end. \n"
 _REMEMBERED_BYTES = 24 << 20
 _WORDS_AT_ONCE = 1024
 

@@ -18,7 +18,8 @@ CLASHING = (
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     """Invented words that share no long passage with those of another seed."""
     draw = random.Random(seed)
-    return " ".join(f"{draw.choice('aébñk')}w{draw.randrange(vocabulary):x}" for _ in range(words))
+    invented = (f"{draw.choice('aébñk')}w{draw.randrange(vocabulary):x}" for _ in range(words))
+    return " ".join(invented)
 
 
 def edited(text: str, seed: int, edits: int) -> str:

@@ -38,8 +38,8 @@ def chain(length):
 
 
 def small_sets(seed):
-    draw = random.Random(seed)
-    return [(n, " ".join(draw.sample("abcdefghijklmnopqr", draw.randint(1, 9)))) for n in range(120)]
+    draw, letters = random.Random(seed), "abcdefghijklmnopqr"
+    return [(n, " ".join(draw.sample(letters, draw.randint(1, 9)))) for n in range(120)]
 
 
 @pytest.mark.parametrize(
