@@ -17,7 +17,7 @@ from tallyhouse.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the base checks, as null and empty texts do, or a rule learned from labels."""
+    """Drop what fails the base checks, as null and empty texts do, or a learned rule."""
     rules = learn_quality_rules(docs, read_table(spark, sf_dir, "labels"))
     return _restored(judge_quality(_set_aside(docs), rules).where("kept"))
 
