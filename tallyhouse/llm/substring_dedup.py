@@ -117,7 +117,7 @@ def _repeated(paths: DataFrame) -> DataFrame:
     paths = paths.repartition("block")
     occurs_twice = (F.min("block") < F.max("block")) | (F.max(F.size("starts")) > 1)
     multiplicities = paths.groupBy("path", "length").agg(occurs_twice.alias("is_repeated"))
-    return lookup(paths, multiplicities.where("is_repeated"), ["path", "length"], "left_semi")
+    return lookup(paths, multiplicities.where("is_repeated"), ["path", "length"], "inner")
 
 
 def _cut_out(block: pa.Table, paths: pa.Table) -> Columns:
