@@ -38,7 +38,7 @@ def odd_rows() -> Rows:
         "",
         " \t\n\v\f\r ",
         "one",
-        "One two \x1c \x00 three four 😀",
+        "One\xa0two \x1c \x00 three\u2003four 😀",
         original,
         original,
         original.replace(" ", " \n\t").upper(),

@@ -22,7 +22,8 @@ from tallyhouse.llm.tokens import Encoder
 from tests.llm.corpora import bag, documents, odd_rows
 
 BYTES, WORDS = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("word_bpe_49k.json")
-FRAGMENTS = [*"aZs7.,!)'<é×ßΣİ中😀̸́  　\x85\x1c\x00\t\r\n  ", "<|endoftext|>"]
+BLANKS = "\xa0 　\x85\x1c\x00\t\r\n  "
+FRAGMENTS = [*"aZs7.,!)'<é×ßΣİ中😀̸́", *BLANKS, "<|endoftext|>"]
 LENGTHS = st.lists(st.integers(1, 60), max_size=80)
 
 
