@@ -36,6 +36,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 _PANEL_ROWS = 512
+_TILES_PER_COPY = 8
 _INCIDENCE = "doc_id long, checksum long, size long, member binary, home long, columns binary"
 _PANELS = (
     "panel binary, members array<binary>, leaders array<binary>, sizes array<long>, "
@@ -102,7 +103,8 @@ class JaccardJoin:
         """
         apart = self._all_tiles(self.panels.select("panel", F.col("panel").alias("label")))
         diagonal = self.panels.select(F.col("panel").alias("light"), F.col("panel").alias("heavy"))
-        return self._multiply(apart.unionByName(diagonal), _list_links, _LINKS)
+        tiles = materialize(apart.unionByName(diagonal), "tiles")
+        return self._multiply(tiles, _list_links, _LINKS)
 
     def keep_first(self, documents: DataFrame) -> DataFrame:
         """Of the documents that were joined, the one row of each component with the least id."""
@@ -128,7 +130,7 @@ class JaccardJoin:
             F.when(is_one, F.min("label")).otherwise(mixed).alias("label")
         )
         remaining = self._all_tiles(uniform).join(star, ["light", "heavy"], "left_anti")
-        labels = self._relabel(labels, remaining).drop("panel")
+        labels = self._relabel(labels, materialize(remaining, "tiles")).drop("panel")
 
         labelled = lookup(self.membership, labels, ["member"], spread_by="row_key")
         labelled = materialize(labelled, "labelled")
@@ -138,6 +140,8 @@ class JaccardJoin:
 
     def _relabel(self, labels: DataFrame, tiles: DataFrame) -> DataFrame:
         """Merge the labels of the members that the tiles link."""
+        if tiles.isEmpty():
+            return labels
         edges = materialize(self._multiply(tiles, _span_links, _EDGES), "links")
         if edges.isEmpty():
             return labels
@@ -164,20 +168,30 @@ class JaccardJoin:
     def _all_tiles(self, labels: DataFrame) -> DataFrame:
         """The tiles of panels with different labels; those within a label are never listed."""
         prefixes = self._prefixes().join(labels, "panel")
-        sides = prefixes.groupBy("column", "label").agg(F.collect_list("one").alias("ones"))
-        others = sides.toDF("column", "other_label", "others")
+        sides = prefixes.select("column", "label").distinct()
+        others = sides.toDF("column", "other_label")
         meetings = lookup(sides, others, ["column"], "inner", F.col("label") < F.col("other_label"))
-        halves = meetings.select("ones", "others").distinct()
-        halves = halves.select(F.explode("ones").alias("one"), "others")
-        return _tiles(halves.select("one", F.explode("others").alias("other")))
+        halves = lookup(prefixes, meetings, ["column", "label"], "inner").drop("label", "panel")
+        partners = prefixes.selectExpr("column", "label AS other_label", "one AS other")
+        return _tiles(lookup(partners, halves, ["column", "other_label"], "inner"))
 
     def _multiply(self, tiles: DataFrame, report, schema: str) -> DataFrame:
-        """The heavier panel is joined last, so that its copies are never shuffled."""
+        """A panel is copied once for every few of its tiles, so that they spread over tasks.
+
+        The heavier panel is joined last, and is not shuffled again with each tile.
+        """
         content = F.struct("members", "leaders", "sizes", "rows")
+        for side, other in (("light", "heavy"), ("heavy", "light")):
+            salts = tiles.groupBy(side).agg(F.ceil(F.count("*") / _TILES_PER_COPY).alias("salts"))
+            salt = F.pmod(F.xxhash64(other), "salts").alias(f"{side}_salt")
+            tiles = lookup(tiles, salts, [side], spread_by=other).select(*tiles.columns, salt)
+        loaded = tiles = materialize(tiles, "tiles")
         for side in ("light", "heavy"):
+            keys = [side, f"{side}_salt"]
             panels = self.panels.select(F.col("panel").alias(side), content.alias(f"{side}_panel"))
-            tiles = lookup(tiles, panels, [side], "inner")
-        return map_pieces(tiles, partial(_multiply_tiles, self.percent, report, schema), schema)
+            copies = panels.join(tiles.select(*keys).distinct(), side)
+            loaded = loaded.join(copies.hint("merge"), keys)
+        return map_pieces(loaded, partial(_multiply_tiles, self.percent, report, schema), schema)
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

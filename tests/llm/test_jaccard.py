@@ -4,6 +4,8 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.jaccard import JaccardJoin, drop_near_duplicates
 from tests.llm.corpora import CLASHING, bag, documents, edited, odd_rows, prose
@@ -83,3 +85,14 @@ def test_a_large_group_of_near_copies_needs_few_tiles(spark, monkeypatch):
     assert {row.component_id for row in join.components().collect()} == {0}
     panels = join.panels.count()
     assert panels > 100 and sum(tiles) < 15 * panels
+
+
+def test_the_tiles_of_one_panel_are_spread_over_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = [(n, edited(prose(1, 200), n, 1)) for n in range(1500)]
+    join = JaccardJoin.of(documents(spark, rows), panel_entries=1000)
+    centre = F.lit(join.panels.first().panel).alias("heavy")
+    star = join.panels.select(F.col("panel").alias("light"), centre)
+    tasks = join._multiply(star, lambda *_: [(TaskContext.get().partitionId(),)], "task int")
+    loads = bag(tasks.collect())
+    assert max(loads.values()) < 0.35 * loads.total()
