@@ -9,8 +9,8 @@ sizes of the sets discard most of the product unseen, and never a link:
   those of panels with a common prefix column and with sizes near enough to each other.
 * Within a tile, an overlap below what the two sizes ask for is discarded.
 
-Equal sets become one row. Rows with the same least column share panels, as near copies mostly do,
-so most links lie in tiles on the diagonal.
+Equal sets become one row. Rows with the same home, a typical column of theirs, share panels, as near
+copies mostly do, so most links lie in tiles on the diagonal.
 """
 
 import zlib
@@ -33,10 +33,12 @@ from tallyhouse.llm.tasks import Columns, by_field, map_groups, map_pieces
 from tallyhouse.llm.texts import Texts, Words, utf8
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 _PANEL_ROWS = 512
-_TILES_PER_COPY = 8
+_TILES_PER_COPY = 12
+_CLASSES_PER_DOUBLING = 8
 _INCIDENCE = "doc_id long, checksum long, size long, member binary, home long, columns binary"
 _PANELS = (
     "panel binary, members array<binary>, leaders array<binary>, sizes array<long>, "
@@ -90,7 +92,8 @@ class JaccardJoin:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id it is linked to.
 
         Links count directly or through others. Tiles that could only repeat what is known are
-        skipped, so a large group of near copies costs in proportion to its size.
+        skipped, so a large group of near copies costs in proportion to its size. Only rows that
+        fall just short of linking with such a group are compared with all of it.
         """
         component = F.coalesce("first.doc_id", "doc_id").alias("component_id")
         return self._grouped().select("doc_id", "n_shingles", component)
@@ -159,11 +162,14 @@ class JaccardJoin:
         return self.panels.select("panel", outline, F.explode("prefix").alias("column"))
 
     def _star_tiles(self) -> DataFrame:
-        """Each panel with the heaviest panel of each of its prefix columns."""
+        """Each panel with the two others that most often are the heaviest in its prefix columns."""
         prefixes = self._prefixes()
         ends = F.max("one").alias("other"), F.count("*").alias("panels")
         centres = prefixes.groupBy("column").agg(*ends).where("panels > 1")
-        return materialize(_tiles(lookup(prefixes, centres, ["column"], "inner")), "tiles")
+        meetings = lookup(prefixes, centres, ["column"], "inner").where("one <> other")
+        place = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("count"), "other"))
+        ranked = meetings.groupBy("one", "other").count().withColumn("place", place)
+        return materialize(_tiles(ranked.where("place <= 2")), "tiles")
 
     def _all_tiles(self, labels: DataFrame) -> DataFrame:
         """The tiles of panels with different labels; those within a label are never listed."""
@@ -176,22 +182,28 @@ class JaccardJoin:
         return _tiles(lookup(partners, halves, ["column", "other_label"], "inner"))
 
     def _multiply(self, tiles: DataFrame, report, schema: str) -> DataFrame:
-        """A panel is copied once for every few of its tiles, so that they spread over tasks.
-
-        The heavier panel is joined last, and is not shuffled again with each tile.
-        """
+        """A panel is copied once for every few of its tiles, so that they spread over tasks."""
         content = F.struct("members", "leaders", "sizes", "rows")
         for side, other in (("light", "heavy"), ("heavy", "light")):
             salts = tiles.groupBy(side).agg(F.ceil(F.count("*") / _TILES_PER_COPY).alias("salts"))
             salt = F.pmod(F.xxhash64(other), "salts").alias(f"{side}_salt")
             tiles = lookup(tiles, salts, [side], spread_by=other).select(*tiles.columns, salt)
-        loaded = tiles = materialize(tiles, "tiles")
-        for side in ("light", "heavy"):
+        tiles = materialize(tiles, "tiles")
+
+        def with_panel(rows: DataFrame, side: str) -> DataFrame:
             keys = [side, f"{side}_salt"]
-            panels = self.panels.select(F.col("panel").alias(side), content.alias(f"{side}_panel"))
-            copies = panels.join(tiles.select(*keys).distinct(), side)
-            loaded = loaded.join(copies.hint("merge"), keys)
-        return map_pieces(loaded, partial(_multiply_tiles, self.percent, report, schema), schema)
+            panels = self.panels.select(F.col("panel").alias(side), content.alias("content"))
+            return rows.join(panels.join(tiles.select(*keys).distinct(), side).hint("merge"), keys)
+
+        # Near copies compress so well that Spark would otherwise merge these tasks into a few.
+        strips = (
+            with_panel(tiles, "light")
+            .repartition(shuffle_partitions(tiles), "heavy", "heavy_salt")
+            .groupBy("heavy", "heavy_salt")
+            .agg(F.collect_list("content").alias("lights"))
+        )
+        multiply = partial(_multiply_strips, self.percent, report, schema)
+        return map_pieces(with_panel(strips, "heavy"), multiply, schema)
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -201,7 +213,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
 
 def _frequency_class(counts: np.ndarray) -> np.ndarray:
     """0 for a shingle of one document, rising with the logarithm of their number."""
-    return np.minimum(8 * np.log2(counts), 255)
+    return np.minimum(_CLASSES_PER_DOUBLING * np.log2(counts), 255)
 
 
 def _sets(texts: Texts, width: int) -> list[np.ndarray]:
@@ -229,11 +241,17 @@ def _incidence(
         if shared and 100 * shared >= percent * len(shingles) and member not in seen:
             seen.add(member)
             rarest_first = shingles[np.argsort(frequency, kind="stable")[-shared:]]
-            home, columns = int(rarest_first.min() >> 1), rarest_first.tobytes()
+            home, columns = _home(shingles, frequency), rarest_first.tobytes()
         rows.append((doc_id, zlib.crc32(text), len(shingles), member, home, columns))
     return by_field(rows, _INCIDENCE)
 
 
+def _home(shingles: np.ndarray, frequency: np.ndarray) -> int:
+    """The least shingle within twice the row's median frequency: no edit and no stock phrase."""
+    median = int(np.sort(frequency)[len(frequency) // 2])
+    return int(shingles[np.abs(frequency.astype(int) - median) <= _CLASSES_PER_DOUBLING][0] >> 1)
+
+
 def _deal(rows: DataFrame, panel_entries: int, parts: int) -> DataFrame:
     """Give each row a ``slice`` of its home that fills about one panel, and that a ``part``."""
     share = F.greatest(F.col("size") / panel_entries, F.lit(1 / _PANEL_ROWS))
@@ -292,12 +310,14 @@ def _tiles(meetings: DataFrame) -> DataFrame:
     )
 
 
-def _multiply_tiles(percent: int, report, schema: str, tiles: pa.RecordBatch) -> Columns:
+def _multiply_strips(percent: int, report, schema: str, strips: pa.RecordBatch) -> Columns:
     found = []
-    for sides in zip(tiles["light_panel"], tiles["heavy_panel"]):
-        light, heavy = (side.as_py() for side in sides)
-        one, other = (Panel.of(side["sizes"], side["rows"]) for side in (light, heavy))
-        found += report(light, heavy, one.links(other, percent))
+    for lights, content in zip(strips["lights"], strips["content"]):
+        heavy = content.as_py()
+        panel = Panel.of(heavy["sizes"], heavy["rows"])
+        for light in lights.as_py():
+            links = Panel.of(light["sizes"], light["rows"]).links(panel, percent)
+            found += report(light, heavy, links)
     return by_field(found, schema)
 
 
@@ -306,7 +326,8 @@ def _span_links(light: dict, heavy: dict, links: np.ndarray) -> list[tuple]:
     leaders = light["leaders"] + heavy["leaders"]
     ones, others = np.nonzero(links)
     roots = least_reachable(ones, others + len(links), len(leaders))
-    return sorted({(leaders[n], leaders[root]) for n, root in enumerate(roots) if n != root})
+    linked = np.flatnonzero(roots != np.arange(len(roots)))
+    return sorted({(leaders[n], leaders[roots[n]]) for n in linked})
 
 
 def _list_links(light: dict, heavy: dict, links: np.ndarray) -> list[tuple]:

@@ -4,35 +4,51 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallyhouse.llm.arrays import is_first, owners
+from tallyhouse.llm.arrays import owners, ranges, run_bounds
 
 _COLUMNS_AT_ONCE = 4096
+# Visiting a pair of entries costs about as much as a thousand steps of a dense product.
+_SPARSE_SHARE = 0.001
 
 
 @dataclass(frozen=True)
 class Panel:
-    """Sets as compressed sparse rows: row ``n`` has the next ``counts[n]`` of the ``columns``.
+    """Sets as compressed sparse columns: ``rows[bounds[n]:bounds[n + 1]]`` have ``columns[n]``.
 
     ``sizes`` also counts the elements that no other set has, which need no column.
     """
 
     sizes: np.ndarray
-    counts: np.ndarray
     columns: np.ndarray
+    bounds: np.ndarray
+    rows: np.ndarray
 
     @classmethod
     def of(cls, sizes: list[int], rows: list[bytes]) -> "Panel":
         """From each row's columns as packed 64-bit values."""
-        counts = np.array([len(row) // 8 for row in rows])
-        return cls(np.array(sizes), counts, np.frombuffer(b"".join(rows), np.uint64))
+        entries = np.frombuffer(b"".join(rows), np.uint64)
+        order = np.argsort(entries)
+        bounds = run_bounds(entries[order])
+        holders = owners(np.array([len(row) // 8 for row in rows]))[order]
+        return cls(np.array(sizes), entries[order[bounds[:-1]]], bounds, holders)
 
     def overlaps(self, other: "Panel") -> np.ndarray:
-        """The product with the other's transpose, accumulated over strips of common columns."""
-        common = np.intersect1d(self._distinct(), other._distinct(), assume_unique=True)
+        """The product with the other's transpose, accumulated over their common columns.
+
+        A sparse column adds one to each pair of its rows. Fuller ones are multiplied in strips.
+        """
+        _, ours, theirs = np.intersect1d(self.columns, other.columns, True, return_indices=True)
         product = np.zeros((len(self.sizes), len(other.sizes)), np.int64)
-        for first in range(0, len(common), _COLUMNS_AT_ONCE):
-            strip = common[first : first + _COLUMNS_AT_ONCE]
-            product += (self._dense(strip) @ other._dense(strip).T).astype(np.int64)
+        is_sparse = self._heights(ours) * other._heights(theirs) <= _SPARSE_SHARE * product.size
+
+        rows, column = self._entries(ours[is_sparse])
+        other_rows, entry = other._entries(theirs[is_sparse][column])
+        np.add.at(product, (rows[entry], other_rows), 1)
+
+        ours, theirs = ours[~is_sparse], theirs[~is_sparse]
+        for first in range(0, len(ours), _COLUMNS_AT_ONCE):
+            strip = slice(first, first + _COLUMNS_AT_ONCE)
+            product += (self._dense(ours[strip]) @ other._dense(theirs[strip]).T).astype(np.int64)
         return product
 
     def links(self, other: "Panel", percent: int) -> np.ndarray:
@@ -41,16 +57,17 @@ class Panel:
         needed = percent * np.add.outer(self.sizes, other.sizes)
         return np.where((100 + percent) * overlaps >= needed, overlaps, 0)
 
-    def _distinct(self) -> np.ndarray:
-        in_order = np.sort(self.columns)
-        return in_order[is_first(in_order)]
+    def _heights(self, columns: np.ndarray) -> np.ndarray:
+        return self.bounds[columns + 1] - self.bounds[columns]
+
+    def _entries(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row of every entry in some columns, and which of them it is in."""
+        heights = self._heights(columns)
+        return self.rows[ranges(self.bounds[columns], heights)], owners(heights)
 
-    def _dense(self, strip: np.ndarray) -> np.ndarray:
-        near = np.flatnonzero((self.columns >= strip[0]) & (self.columns <= strip[-1]))
-        places = np.searchsorted(strip, self.columns[near])
-        is_in = strip[places] == self.columns[near]
-        dense = np.zeros((len(self.sizes), len(strip)), np.float32)
-        dense[owners(self.counts)[near[is_in]], places[is_in]] = 1
+    def _dense(self, columns: np.ndarray) -> np.ndarray:
+        dense = np.zeros((len(self.sizes), len(columns)), np.float32, order="F")
+        dense[self._entries(columns)] = 1
         return dense
 
 
