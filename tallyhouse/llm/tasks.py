@@ -111,9 +111,11 @@ def unpacked(column, dtype) -> np.ndarray:
 
 
 def _table(columns: Columns, layout: pa.Schema) -> pa.Table:
+    # Spark's strings are any bytes, so texts pass without a check that they are UTF-8.
     def typed(values, kind):
-        is_arrow = isinstance(values, (pa.Array, pa.ChunkedArray))
-        return values.cast(kind) if is_arrow else pa.array(values, kind)
+        if not isinstance(values, (pa.Array, pa.ChunkedArray)):
+            values = pa.array(values, pa.binary() if kind == pa.string() else kind)
+        return pc.cast(values, options=pc.CastOptions(kind, allow_invalid_utf8=True))
 
     return pa.table([typed(columns[field.name], field.type) for field in layout], schema=layout)
 

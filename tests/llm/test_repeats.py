@@ -105,3 +105,8 @@ def test_the_loser_tree_reads_a_common_prefix_only_when_a_run_enters(monkeypatch
     monkeypatch.setattr(sorted_runs, "common_prefix", watched)
     assert len(list(entries)) == 400
     assert sum(start < len(prefix) for start in starts) == 7
+
+
+def test_bytes_that_are_no_utf8_pass_through(spark):
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF2062') AS text")
+    assert remove_repeated_passages(broken).selectExpr("hex(text)").first()[0] == "61FF2062"
