@@ -23,7 +23,32 @@ _KEY_OR_MALFORMED_STRING = r'("(?:[^"\\]++|\\.)*+")'
 _FURTHER_DIGITS = r"(?<=[1-9])\d+"
 # How the decoder writes a nested value or a number that it has read as a double or as zero.
 _MAYBE_REWRITTEN = r'\n(?:[\[{"]|-?(?:0|\d++\.\d++(?:E-?\d++)?)\n)'
-_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[{}\[\],:]|[^"{}\[\],:]++'
+# A well-formed object with the text of each value, unless it is null, as a string. The line is
+# read token by token to find the braces, colons and commas of its own level, the edges.
+_WITH_QUOTED_VALUES = r"""aggregate(
+    regexp_extract_all(raw_line, r'(?s)"(?:[^"\\]++|\\.)*+"|[{}\[\],:]|[^"{}\[\],:]++', 0),
+    named_struct('depth', 0, 'at', 0, 'edges', CAST(array() AS ARRAY<INT>)),
+    (s, token) -> named_struct(
+        'depth', s.depth + int(token IN ('{', '[')) - int(token IN ('}', ']')),
+        'at', s.at + length(token),
+        'edges', IF(
+            s.depth = 0 AND token = '{' OR s.depth = 1 AND token IN (':', ',', '}'),
+            array_append(s.edges, s.at + 1),
+            s.edges
+        )
+    ),
+    s -> array_join(zip_with(
+        transform(s.edges, (edge, n) -> btrim(
+            substr(left(raw_line, edge - 1), get(s.edges, n - 1) + 1), ' \t\r\n'
+        )),
+        s.edges,
+        (text, edge) -> concat_ws(
+            '',
+            IF(text NOT LIKE '"%' AND text <> 'null', btrim(to_json(array(text)), '[]'), text),
+            substr(raw_line, edge, 1)
+        )
+    ), '')
+)"""
 
 
 def decode_object(line: Column, shape: DataType) -> Column:
@@ -45,41 +70,17 @@ def decoded_value(envelope: Column) -> Column:
     return F.when(envelope["unparsed"].isNull() & (F.size(items) == 2), F.get(items, 0))
 
 
-def with_exact_texts(record: Column, line: Column, shape: StructType, names: list[str]) -> Column:
-    """A decoded all-text record in which the fields ``names`` hold the line's own text.
+def with_exact_texts(record: Column, shape: StructType, names: list[str]) -> Column:
+    """An all-text record decoded from ``raw_line``, with the line's own text in fields ``names``.
 
     The decoder writes values that are not strings anew, so that 1.10 becomes 1.1. The rare line on
     which that may have happened is decoded again with such values in quotes.
     """
     shown = F.concat_ws("\n", F.lit(""), *[record[name] for name in names], F.lit(""))
-    again = F.from_json(_with_quoted_values(line), shape)
+    again = F.from_json(F.expr(_WITH_QUOTED_VALUES), shape)
     return F.when(shown.rlike(_MAYBE_REWRITTEN), again).otherwise(record)
 
 
-def _with_quoted_values(line: Column) -> Column:
-    """A well-formed object with the text of each value, unless it is null, as a string."""
-
-    def advance(state: Column, token: Column) -> Column:
-        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
-        is_edge = (depth == 1) & token.isin("{", ":", ",") | (depth == 0) & (token == "}")
-        end = state["end"] + F.length(token)
-        edges = F.when(is_edge, F.array_append(state["edges"], end)).otherwise(state["edges"])
-        return F.struct(depth.alias("depth"), end.alias("end"), edges.alias("edges"))
-
-    def rebuild(state: Column) -> Column:
-        def part(edge: Column, at: Column) -> Column:
-            start = F.get(state["edges"], at - 1) + 1
-            text = F.btrim(line.substr(start, edge - start), F.lit(" \t\r\n"))
-            quoted = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-            kept = F.when(~text.startswith('"') & (text != "null"), quoted).otherwise(text)
-            return F.concat_ws("", kept, line.substr(edge, F.lit(1)))
-
-        return F.array_join(F.transform(state["edges"], part), "")
-
-    start = F.expr("CAST((0, 0, array()) AS STRUCT<depth INT, end INT, edges ARRAY<INT>>)")
-    return F.aggregate(F.regexp_extract_all(line, F.lit(_TOKEN), 0), start, advance, rebuild)
-
-
 def exact_amount(text: Column, line: Column) -> Column:
     """The ``amount`` of a line in cents, given its decoded text; null if it is no usable number.
 

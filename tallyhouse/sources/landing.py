@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyhouse import schemas
-from tallyhouse.functions.columns import any_of, computed_once
+from tallyhouse.functions.columns import all_of, computed_once
 from tallyhouse.functions.json_text import (
     decode_object,
     decoded_value,
@@ -153,23 +153,20 @@ def _with_record(lines: DataFrame, schema: StructType) -> DataFrame:
         lines.where(line.startswith("{") | line.rlike(r"\S"))
         .withColumn("_envelope", decode_object(line, all_text))
         .withColumn("_record", decoded_value(F.col("_envelope")))
-        .withColumn("_record", with_exact_texts(F.col("_record"), line, all_text, texts))
+        .withColumn("_record", with_exact_texts(F.col("_record"), all_text, texts))
     )
 
 
 def _read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    lines, record = spark.read.text(path, lineSep="\n"), F.col("_record")
-    decoded = _with_record(lines.select(F.col("value").alias("raw_line")), schema)
-    typed = {field.name: record[field.name].try_cast(field.dataType) for field in schema}
-    is_corrupt = record.isNull() | any_of(
-        record[field.name].isNotNull() & typed[field.name].isNull()
-        for field in schema
-        if field.dataType != StringType()
-    )
-    return decoded.withColumn("_record", computed_once(record)).select(
-        *[F.when(~is_corrupt, value).alias(name) for name, value in typed.items()],
-        F.when(is_corrupt, F.col("raw_line")).alias("corrupt_line"),
+    lines = spark.read.text(path, lineSep="\n").selectExpr("value AS raw_line")
+    is_usable = all_of(
+        F.expr(f"_record.{name} IS NULL OR try_cast(_record.{name} AS {kind}) IS NOT NULL")
+        for name, kind in schemas.column_types(schema).items()
+        if kind != "string"
     )
+    typed = computed_once(F.when(is_usable, F.col("_record").cast(schema))).alias("typed")
+    records = _with_record(lines, schema).select("raw_line", typed)
+    return records.selectExpr("typed.*", "IF(typed IS NULL, raw_line, NULL) AS corrupt_line")
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
