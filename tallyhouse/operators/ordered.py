@@ -36,12 +36,13 @@ def with_preceding(
     ``order`` ascends with nulls first and must be unique within a group.
 
     Large groups are cut into blocks. A window runs inside each block, and what the earlier
-    blocks add up to is carried in from a small side table. The rows are shuffled once.
+    blocks add up to is carried in from a small side table. The rows are shuffled once. The cut
+    points are found at once, and without a large group there is no side table to compute.
     """
     sums, maxima = dict(sums or {}), dict(maxima or {})
     aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
     terms = {f"_order_{n}": F.col(by) if isinstance(by, str) else by for n, by in enumerate(order)}
-    blocks = _in_blocks(rows.withColumns(terms | sums | maxima), keys, list(terms))
+    rows = rows.withColumns(terms | sums | maxima)
     block_keys = [*keys, "_block"]
 
     def preceding(partitioning: Sequence[Column | str], ordering: Sequence[str]):
@@ -49,6 +50,12 @@ def with_preceding(
         frame = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: aggregate(name).over(frame) for name, aggregate in aggregates.items()}
 
+    cuts = _cut_points(rows, keys, list(terms))
+    if cuts is None:
+        running = rows.withColumns(preceding([F.xxhash64(*keys), *keys], list(terms)))
+        return running.withColumns({name: F.zeroifnull(name) for name in sums}).drop(*terms)
+
+    blocks = _in_blocks(rows, cuts, keys, list(terms))
     carried = (
         blocks.where("_is_split")
         .groupBy(*block_keys)
@@ -67,29 +74,41 @@ def with_preceding(
     )
 
 
-def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_block``, the number of cut points of its group before a row, and ``_is_split``.
+def _most_cuts(rows: DataFrame) -> int:
+    return min(2 * _CUTS_PER_PARTITION * shuffle_partitions(rows), _MOST_CUTS) - 1
+
+
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """The sorted ``_cuts`` of each large group, as a local table; None if no group is large.
 
     Cut points are rows drawn by hash, so they fall wherever the data is dense, even inside one
-    timestamp, and a task that runs again finds the same ones. They steer the partitioning only:
-    any choice of them gives the same result.
+    timestamp. They steer the partitioning only: any choice of them gives the same result. The rows
+    are counted first, or every task would send a full set of candidates to the one that chooses.
     """
-    limit = min(2 * _CUTS_PER_PARTITION * shuffle_partitions(rows), _MOST_CUTS)
-    share = rows.agg(F.try_divide(F.lit(limit / 2), F.count("*"))).scalar()
-    placed = rows.withColumn("_position", F.struct(*order))
+    share = rows.agg(F.try_divide(F.lit(_most_cuts(rows) / 2), F.count("*"))).scalar()
+    draw, position = stable_draw(*keys, *order), F.struct(*order)
     cuts = (
-        placed.select(stable_draw(*keys, *order).alias("_draw"), *keys, "_position")
+        rows.select(draw.alias("_draw"), *keys, position.alias("_position"))
         .where(F.col("_draw") < share)
         .orderBy("_draw", *keys, "_position")
-        .limit(limit - 1)
+        .limit(_most_cuts(rows))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
         .where(F.size("_cuts") >= _CUTS_TO_SPLIT)
     )
+    found = cuts.toArrow()
+    return rows.sparkSession.createDataFrame(found, cuts.schema) if len(found) else None
+
+
+def _in_blocks(
+    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add ``_block``, the number of cut points of its group before a row, and ``_is_split``."""
+    placed = rows.withColumn("_position", F.struct(*order))
     search = lookup(placed, F.broadcast(cuts), keys).withColumn("_block", F.lit(0))
     # A binary search, unrolled so that it stays in generated code. Catalyst would substitute the
     # steps into one another, tripling the expression each time, so the chain is cut regularly.
-    for power in reversed(range((limit - 1).bit_length())):
+    for power in reversed(range(_most_cuts(rows).bit_length())):
         step = 1 << power
         probe = f"IF(get(_cuts, _block + {step - 1}) < _position, _block + {step}, _block)"
         block = F.expr(probe)

@@ -23,7 +23,7 @@ def due_customers(requests: DataFrame, as_of: date) -> DataFrame:
 
 
 def with_due_flag(rows: DataFrame, due: DataFrame) -> DataFrame:
-    """Add ``is_due``: the row is a due customer's, or has no customer and a line that quotes one."""
+    """Add ``is_due``: the row is a due customer's, or has no id and a line that quotes one."""
     spread = rows.withColumn("_spread", F.xxhash64(*rows.columns))
     marked = due.withColumn("is_due", F.lit(True))
     flagged = lookup(spread, marked, ["customer_id"], spread_by="_spread")
@@ -36,7 +36,8 @@ def with_due_flag(rows: DataFrame, due: DataFrame) -> DataFrame:
         telling = lookup(mentions, due, ["customer_id"], "left_semi", spread_by="_line")
         telling = telling.select("_line", F.lit(True).alias("_tells")).distinct()
         flagged = lookup(flagged.select("*", digest), telling, ["_line"], spread_by="_spread")
-        flagged = flagged.withColumn("is_due", F.coalesce("is_due", "_tells")).drop("_line", "_tells")
+        either = F.coalesce("is_due", "_tells")
+        flagged = flagged.withColumn("is_due", either).drop("_line", "_tells")
     return flagged.withColumn("is_due", F.isnotnull("is_due")).drop("_spread")
 
 

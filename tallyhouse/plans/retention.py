@@ -22,7 +22,7 @@ _ACCOUNT = ["customer_id", "currency"]
 def archive_days(warehouse: Warehouse, cutoff: date) -> list[str]:
     """Move the facts dated before ``cutoff`` to the archive, and return their days.
 
-    Other days keep their files. A fact that arrives late for an archived day goes with the next run.
+    Other days keep their files. A late fact of an archived day goes with the next run.
     """
     live = warehouse.facts.version()
     days = sorted(day for day in live.write_ids_by_day() if day < str(cutoff))

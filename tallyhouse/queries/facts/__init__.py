@@ -1,5 +1,7 @@
 """Loading, changing and reading the date-partitioned fact table."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ from tallyhouse.queries.inputs import Inputs, new_warehouse
 from tallyhouse.queries.period import AS_OF, FIRST_DAY_WITH_CHANNEL
 from tallyhouse.schemas import FACT, TRANSACTION
 from tallyhouse.sources.export import export_transactions
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import materialize, materialized, scratch_folder
 from tallyhouse.sources.tables import Table
 
 
@@ -37,19 +39,23 @@ def fact_table_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after merging in the new deliveries, with what the merge did to each."""
     inputs, table = Inputs(spark, data_dir), new_warehouse(spark).facts
-    incoming = _prepare_merge(inputs, table)
-    table.ensure({"channel": "string"})
-    upsert(table, incoming)
-    merged = table.read().join(merge_actions(inputs.facts(), incoming), "transaction_id", "left")
+    with _ready_to_merge(inputs, table) as incoming:
+        table.ensure({"channel": "string"})
+        _, actions = together(
+            spark,
+            lambda: upsert(table, incoming),
+            lambda: materialize(merge_actions(inputs.facts(), incoming), "merge-actions"),
+        )
+    merged = table.read().join(actions, "transaction_id", "left")
     return merged.selectExpr(*FACT.names, "coalesce(merge_action, 'untouched') AS merge_action")
 
 
 def fact_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a merge changed on each day, and each day's rows once the merge is rolled back."""
     table = new_warehouse(spark).facts
-    incoming = _prepare_merge(Inputs(spark, data_dir), table)
-    before = table.version().number
-    changes = maintenance.compare_versions(table, before, upsert(table, incoming))
+    with _ready_to_merge(Inputs(spark, data_dir), table) as incoming:
+        before = table.version().number
+        changes = maintenance.compare_versions(table, before, upsert(table, incoming))
     table.restore(before)
     restored = changes.join(table.read().groupBy("event_date").count(), "event_date", "left")
     return restored.withColumn("rows_restored", count_or_zero("count")).drop("count")
@@ -58,14 +64,14 @@ def fact_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that merging the new deliveries inserted or changed, for downstream copies."""
     table = new_warehouse(spark).facts
-    incoming = _prepare_merge(Inputs(spark, data_dir), table)
-    before = table.version().number
-    changes = maintenance.change_feed(table, before, upsert(table, incoming))
+    with _ready_to_merge(Inputs(spark, data_dir), table) as incoming:
+        before = table.version().number
+        changes = maintenance.change_feed(table, before, upsert(table, incoming))
     return changes.select(*FACT.names, "change_type")
 
 
 def fact_batch_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new facts once every batch whose size is not the announced one is taken out again."""
+    """The new facts without the batches whose size is not the announced one; unlisted ones stay."""
     inputs, table = Inputs(spark, data_dir), new_warehouse(spark).facts
     table.replace(inputs.new_facts())
     withdrawn = incomplete_batches(inputs.transactions(), inputs.manifest())
@@ -115,9 +121,9 @@ def fact_partition_reload(
 def fact_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, customers and sums per day, refreshed for the days that merging new facts changed."""
     warehouse = new_warehouse(spark)
-    incoming = _prepare_merge(Inputs(spark, data_dir), warehouse.facts)
-    refresh_daily_totals(warehouse)
-    upsert(warehouse.facts, incoming)
+    with _ready_to_merge(Inputs(spark, data_dir), warehouse.facts) as incoming:
+        refresh_daily_totals(warehouse)
+        upsert(warehouse.facts, incoming)
     refresh_daily_totals(warehouse)
     return warehouse.daily_totals.read()
 
@@ -137,11 +143,11 @@ def fact_retention_archive(
 
 def fact_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table that was created without ``channel`` and then received rows with it."""
-    transactions = materialize(Inputs(spark, data_dir).latest(), "transactions")
     is_older = F.col("source_day") < F.lit(FIRST_DAY_WITH_CHANNEL)
     table = new_warehouse(spark).facts
-    table.replace(transactions.where(is_older).select(*TRANSACTION.names).drop("channel"))
-    table.append(transactions.where(~is_older).select(*TRANSACTION.names))
+    with materialized(Inputs(spark, data_dir).latest(), "transactions") as transactions:
+        table.replace(transactions.where(is_older).select(*TRANSACTION.names).drop("channel"))
+        table.append(transactions.where(~is_older).select(*TRANSACTION.names))
     return table.read()
 
 
@@ -204,14 +210,16 @@ def _stored_fact_table(inputs: Inputs) -> Table:
     return table
 
 
-def _prepare_merge(inputs: Inputs, table: Table) -> DataFrame:
-    """Fill the table with the stored facts, and return the new facts, ready to be read again."""
-    _, incoming = together(
-        inputs.spark,
-        lambda: table.replace(inputs.facts()),
-        lambda: materialize(inputs.new_facts(), "incoming"),
-    )
-    return incoming
+@contextmanager
+def _ready_to_merge(inputs: Inputs, table: Table) -> Iterator[DataFrame]:
+    """Fill the table with the stored facts, and offer the new facts, ready to be read again."""
+    with ExitStack() as copies:
+        _, incoming = together(
+            inputs.spark,
+            lambda: table.replace(inputs.facts()),
+            lambda: copies.enter_context(materialized(inputs.new_facts(), "incoming")),
+        )
+        yield incoming
 
 
 def _in_slices(facts: DataFrame, at_least: int) -> DataFrame:

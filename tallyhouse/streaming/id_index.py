@@ -24,9 +24,9 @@ class IdIndex:
 
     def days_holding(self, rows: DataFrame) -> list[date]:
         """The days on which the table may have an id of ``rows``."""
-        live = self._table.version().writes
+        live, covered = self._table.version().writes, self._covered()
         for write in live:
-            if not set(write.days) <= set(self._covered().get(write.write_id, ())):
+            if not set(write.days) <= set(covered.get(write.write_id, ())):
                 self.cover(write, self._table.read_staged(write))
         if not live:
             return []

@@ -77,7 +77,8 @@ def test_erasure_leaves_the_values_in_no_file_and_all_else_in_place(warehouse, r
         ("Bo", None, "10.00"),
     ]
     assert values(warehouse.dimension.read(), "name") == [None, "Ann", "bo"]
-    assert values(warehouse.quarantine.read(), "raw_line") == [None, '"anna"', '{"customer_id": "ann']
+    lines = values(warehouse.quarantine.read(), "raw_line")
+    assert lines == [None, '"anna"', '{"customer_id": "ann']
     assert warehouse.facts.read(days=["2026-04-02"]).inputFiles() == staying
 
     versions = [table.version().number for table in warehouse.tables().values()]

@@ -94,6 +94,11 @@ def test_counting_tiers_reads_the_versions_once_and_their_dates_once(spark, data
     assert plan.count("FileScan") == 2
 
 
+def test_a_running_balance_reads_the_facts_twice_once_it_has_its_cuts(spark, data_root, plan_of):
+    plan = plan_of(customers.customer_running_balance(spark, str(data_root / "sf0.01")))
+    assert plan.count("FileScan") == 2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_never_changes_the_result_of_a_join(make, as_if_large, how):
     keys = ["hot", "hot", None, "hot and missing", "twice"]

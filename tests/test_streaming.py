@@ -281,7 +281,7 @@ def test_an_old_fact_opens_only_the_days_that_a_session_can_span(warehouse, inbo
     facts, deliver = inbox(schemas.FACT)
     job = monitors.track_sessions(facts, warehouse)
     times = [f"{hour:02}:{minute}:00" for hour in range(24) for minute in (10, 40)]
-    restless = [timed("t", f"{day}T{time}", customer_id="bo") for day in DAYS[8:11] for time in times]
+    restless = [timed("t", f"{day}T{at}", customer_id="bo") for day in DAYS[8:11] for at in times]
     deliver(*restless, *[timed("t", f"{day}T12:00:00") for day in DAYS])
     drain(job)
     deliver(timed("t", f"{DAYS[1]}T12:10:00"), timed("t", f"{DAYS[2]}T15:00:00"))
