@@ -26,11 +26,14 @@ from tallyhouse.llm.html_blocks import read_blocks
 from tallyhouse.llm.tasks import Columns, map_groups, map_pieces
 from tallyhouse.llm.texts import Texts, Words, utf8
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
+# Hosts are cut so that a shard has pieces of this many or more, which evens out the loads.
+_HOSTS_PER_SHARD = 4
 _PARSED = (
-    "page_id long, url string, host long, shard long, is_whole_host boolean, "
+    "page_id long, url string, host long, shard int, is_whole_host boolean, "
     "text string, is_article boolean"
 )
 _STRINGS = "host long, string long, pages long"
@@ -64,12 +67,12 @@ def extract_main_text(
     pages = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")
     ).withColumn("host", F.when(host != "", F.xxhash64(host)))
-    dealt, placement = _deal(pages, shard_bytes)
-    parsed = map_pieces(dealt, _parse, _PARSED)
+    dealt, placement, tasks = _deal(pages, shard_bytes)
+    parsed = map_pieces(dealt, _parse, _PARSED).repartitionById(tasks, "shard")
     rules = _Rules(min_words, share, article_share, article_pages)
 
     def to_shards(strings: DataFrame) -> DataFrame:
-        return lookup(strings, placement, ["host"], "inner")
+        return lookup(strings, placement, ["host"], "inner").repartitionById(tasks, "shard")
 
     nominees = map_groups(parsed, ["shard"], rules.nominate, "host long, string long").distinct()
     counts = map_groups(parsed, ["shard"], rules.count, _STRINGS, to_shards(nominees))
@@ -78,17 +81,18 @@ def extract_main_text(
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _deal(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The pages with their ``shard``, and each host's shards with its number of pages."""
+def _deal(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataFrame, int]:
+    """The pages with their ``shard``, each host's shards and pages, and the tasks to share them."""
     size = F.coalesce(F.octet_length("html"), F.lit(0)).cast("long") + 256
     measures = F.count("*").alias("host_pages"), F.sum(size).alias("bytes")
     hosts = materialize(pages.groupBy("host").agg(*measures), "hosts")
     total = hosts.agg(F.sum("bytes")).first()[0] or 1
     count = part_count(pages, total, shard_bytes // 2)
-    hosts = hosts.withColumn("shards", F.ceil(F.col("bytes") / total * count))
+    pieces = F.ceil(F.col("bytes") / total * count * _HOSTS_PER_SHARD)
+    hosts = hosts.withColumn("shards", F.least(pieces, F.lit(count)))
 
     def shard(number: Column) -> Column:
-        return F.pmod(F.hash("host") + number, F.lit(count)).alias("shard")
+        return F.pmod(F.hash("host") + number, F.lit(count)).cast("int").alias("shard")
 
     large = materialize(hosts.where("shards > 1").select("host", "shards"), "large-hosts")
     own = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
@@ -96,7 +100,8 @@ def _deal(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
         *pages.columns, shard(own), F.isnull("shards").alias("is_whole_host")
     )
     numbered = hosts.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    return dealt, numbered.select("host", "host_pages", shard(F.col("number")))
+    placement = numbered.select("host", "host_pages", shard(F.col("number")))
+    return dealt, placement, min(count, shuffle_partitions(pages))
 
 
 def _parse(pages: pa.RecordBatch) -> Columns:
