@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -25,10 +25,14 @@ from tallyhouse.llm.tokens import Vocabulary
 Turn = tuple[str, str]
 
 _CHARS_AT_ONCE = 1 << 20
+_DIGESTS_AT_ONCE = 4096
 _FORMATTED = (
     "conv_id long, section long, part int, formatted string, "
     "input_ids array<int>, loss_mask array<boolean>"
 )
+_READ_BACK = (
+    "conv_id long, section long, part int, spoken string, learned string, counts array<long>"
+)
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long, n_tokens long, loss_tokens long"
@@ -128,12 +132,13 @@ def digest_conversations(
     """Read each conversation back from its ids and mask, to prove that formatting lost nothing.
 
     ``turns_sha256`` is over role, line feed, text and line feed of every turn. ``loss_sha256`` and
-    ``loss_chars`` are over the unescaped text under the mask. Parts are streamed one at a time.
+    ``loss_chars`` are over the unescaped text under the mask. Parts are decoded where they lie, and
+    only their text is brought together, to stream through the digests in order.
     """
-    in_order = examples.drop("formatted").repartition("conv_id")
-    in_order = in_order.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
     vocabulary = Vocabulary.read(examples.sparkSession, tokenizer_path)
-    return map_stream(in_order, partial(_digest, vocabulary, template), _DIGESTS)
+    parts = map_stream(examples, partial(_read_back, vocabulary, template), _READ_BACK)
+    order = "conv_id", F.asc_nulls_last("section"), "part"
+    return map_stream(parts.repartition("conv_id").sortWithinPartitions(*order), _digest, _DIGESTS)
 
 
 def loss_mask(offsets: np.ndarray, spans: Sequence[tuple[int, int]]) -> np.ndarray:
@@ -185,28 +190,40 @@ def _format(
 
 def _example(
     tokenizer: Tokenizer, template: ChatTemplate, learn_end: bool, turns: list[Turn]
-) -> tuple[str, list[int], np.ndarray]:
+) -> tuple[str, np.ndarray, np.ndarray]:
     formatted, spans = template.render(turns, learn_end)
     encoding = tokenizer.encode(formatted, add_special_tokens=False)
-    return formatted, encoding.ids, loss_mask(np.array(encoding.offsets), spans)
+    offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
+    return formatted, np.array(encoding.ids, np.int32), loss_mask(offsets, spans)
 
 
-def _digest(
+def _read_back(
     vocabulary: Vocabulary, template: ChatTemplate, pieces: Iterable[pa.RecordBatch]
 ) -> Iterator[Columns]:
     decode = partial(vocabulary.tokenizer(template.markers).decode, skip_special_tokens=False)
 
+    def read(ids: np.ndarray, mask: np.ndarray) -> tuple:
+        formatted = decode(ids.tolist())
+        turns = template.parse(formatted)
+        spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
+        learned = template.unescape(decode(ids[mask].tolist()))
+        return spoken, learned, [len(turns), len(learned), len(formatted), len(ids), mask.sum()]
+
+    for piece in pieces:
+        parts = _rows([piece.select(["conv_id", "section", "part", "input_ids", "loss_mask"])])
+        yield by_field([(*key, *read(ids, mask)) for *key, ids, mask in parts], _READ_BACK)
+
+
+def _digest(pieces: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     def digest(conv_id: int | None, parts: Iterable[tuple]) -> tuple:
-        of_turns, of_loss, totals = sha256(), sha256(), np.zeros(5, np.int64)
-        for *_, ids, mask in parts:
-            formatted = decode(ids.tolist())
-            turns, learned = template.parse(formatted), template.unescape(decode(ids[mask].tolist()))
-            of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+        of_turns, of_loss, totals = sha256(), sha256(), 0
+        for *_, spoken, learned, counts in parts:
+            of_turns.update(spoken.encode())
             of_loss.update(learned.encode())
-            totals += len(turns), len(learned), len(formatted), len(ids), mask.sum()
+            totals = totals + counts
         n_turns, loss_chars, *sizes = totals.tolist()
         return conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), *sizes
 
     digests = (digest(*conversation) for conversation in groupby(_rows(pieces), itemgetter(0)))
-    for some in _bounded(digests, lambda _: 128):
+    while some := list(islice(digests, _DIGESTS_AT_ONCE)):
         yield by_field(some, _DIGESTS)
