@@ -32,6 +32,7 @@ from tallyhouse.llm.panels import Panel, least_reachable
 from tallyhouse.llm.tasks import Columns, by_field, map_groups, map_pieces
 from tallyhouse.llm.texts import Texts, Words, utf8
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.dedup import keep_greatest
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
@@ -111,16 +112,16 @@ class JaccardJoin:
 
     def keep_first(self, documents: DataFrame) -> DataFrame:
         """Of the documents that were joined, the one row of each component with the least id."""
-        verdicts = self._grouped().where(F.col("first").isNotNull())
-        leads = (F.col("row_key") == F.col("first.row_key")).alias("leads")
-        other_columns = F.col("row").dropFields("text").cast("string")
-        copy = F.row_number().over(Window.partitionBy("row_key").orderBy(other_columns))
-        judged = (
-            keyed(documents)
-            .withColumn("copy", copy)
-            .join(verdicts.select("row_key", leads).distinct(), "row_key", "left")
-        )
-        return judged.where("leads IS NULL OR leads AND copy = 1").select("row.*")
+        leads = F.bool_or(F.col("row_key") == F.col("first.row_key")).alias("leads")
+        verdicts = self._grouped().dropna(subset="label").groupBy("row_key")
+        unclear = verdicts.agg(leads, F.count("*").alias("rows")).where("NOT leads OR rows > 1")
+        unclear, rows = materialize(unclear, "near-copies"), keyed(documents)
+        kept = rows.join(unclear.select("row_key"), "row_key", "left_anti")
+        if not (repeated := unclear.where("leads")).isEmpty():
+            copies = rows.join(repeated, "row_key", "left_semi")
+            ranked = copies.withColumn("rank", F.xxhash64(F.col("row").cast("string")))
+            kept = kept.union(keep_greatest(ranked, ["row_key"], ["rank"]).drop("rank"))
+        return kept.select("row.*")
 
     def _grouped(self) -> DataFrame:
         """The membership, with the ``first`` row of its component where it may have links."""
