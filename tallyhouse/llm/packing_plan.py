@@ -77,18 +77,18 @@ def _configurations(
     if not len(sizes):
         return []
     basis = np.diag(capacity // sizes)
-    inverse = np.linalg.inv(basis)
+    inverse = np.diag(1 / basis.diagonal())
     # Slightly unequal demands keep the method from stalling among equally good bases.
-    amounts = inverse @ (demands + np.random.default_rng(0).uniform(0, 1e-4, len(sizes)))
+    amounts = _times(inverse, demands + np.random.default_rng(0).uniform(0, 1e-4, len(sizes)))
     candidates = basis.astype(float)
     for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
-        if (candidates @ prices).max() <= 1 + _TOLERANCE:
+        if _times(candidates, prices).max() <= 1 + _TOLERANCE:
             candidates = _richest_bins(sizes, prices, capacity)
-        entering = candidates[(candidates @ prices).argmax()]
-        if entering @ prices <= 1 + _TOLERANCE:
+        entering = candidates[_times(candidates, prices).argmax()]
+        if (entering * prices).sum() <= 1 + _TOLERANCE:
             break
-        direction = inverse @ entering
+        direction = _times(inverse, entering)
         shrinking = np.flatnonzero(direction > _TOLERANCE)
         leaving = shrinking[(amounts[shrinking] / direction[shrinking]).argmin()]
         row, amount = inverse[leaving] / direction[leaving], amounts[leaving] / direction[leaving]
@@ -99,6 +99,11 @@ def _configurations(
     return [(times, count) for times, count in zip(basis, counts) if count > 0]
 
 
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """A product without BLAS, whose threads can hang in the process that has started Spark."""
+    return np.einsum("ij,j->i", matrix, vector)
+
+
 def _richest_bins(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the most valuable configuration that has it, by a knapsack table."""
     value, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
