@@ -9,27 +9,26 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from hashlib import sha256
-from itertools import chain, groupby, islice
+from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import covered_by
-from tallyhouse.llm.tasks import Columns, by_field, map_stream
-from tallyhouse.llm.tokens import Vocabulary
+from tallyhouse.llm.arrays import bounds_of, covered_by
+from tallyhouse.llm.tasks import Columns, by_field, lists, map_stream
+from tallyhouse.llm.texts import Texts, utf8
+from tallyhouse.llm.tokens import OffsetEncoder, Vocabulary
 
 Turn = tuple[str, str]
+Span = tuple[int, int]
 
 _CHARS_AT_ONCE = 1 << 20
 _DIGESTS_AT_ONCE = 4096
-_FORMATTED = (
-    "conv_id long, section long, part int, formatted string, "
-    "input_ids array<int>, loss_mask array<boolean>"
-)
+_RENDERED = "conv_id long, section long, part int, formatted string"
+_FORMATTED = f"{_RENDERED}, input_ids array<int>, loss_mask array<boolean>"
 _READ_BACK = (
     "conv_id long, section long, part int, spoken string, learned string, counts array<long>"
 )
@@ -68,7 +67,7 @@ class ChatTemplate:
         """The inverse of :meth:`escape`, also for several escaped texts end to end."""
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
-    def render(self, turns: Iterable[Turn], learn_end: bool) -> tuple[str, list[tuple[int, int]]]:
+    def render(self, turns: Iterable[Turn], learn_end: bool) -> tuple[str, list[Span]]:
         """The conversation as one string, and the spans of the texts to be learned, in order."""
         parts, spans, length = [], [], 0
         for role, text in turns:
@@ -112,7 +111,7 @@ def format_conversations(
 
     A null role or text is empty. Turns with equal numbers are ordered by role and text, null
     numbers come last, and repeated rows all stay. Rows without a ``conv_id`` are one conversation.
-    Other columns are ignored, and no rows give no rows.
+    Bytes that are not UTF-8 become U+FFFD. Other columns are ignored, and no rows give no rows.
     """
     texts = [F.ifnull(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")]
     rows = turns.select(
@@ -141,7 +140,7 @@ def digest_conversations(
     return map_stream(parts.repartition("conv_id").sortWithinPartitions(*order), _digest, _DIGESTS)
 
 
-def loss_mask(offsets: np.ndarray, spans: Sequence[tuple[int, int]]) -> np.ndarray:
+def loss_mask(offsets: np.ndarray, spans: Sequence[Span]) -> np.ndarray:
     """Whether each token, given by its ascending character offsets, overlaps one of the spans."""
     starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
     firsts = np.searchsorted(offsets[:, 1], starts, "right")
@@ -154,6 +153,8 @@ def _rows(pieces: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _values(column: pa.Array) -> Iterable:
+    if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
+        return [text.decode(errors="replace") for text in utf8(column)]
     is_list = pa.types.is_list(column.type)
     return column.to_numpy(zero_copy_only=False) if is_list else column.to_pylist()
 
@@ -177,30 +178,34 @@ def _format(
     learn_end: bool,
     pieces: Iterable[pa.RecordBatch],
 ) -> Iterator[Columns]:
-    def examples() -> Iterator[tuple]:
+    def rendered() -> Iterator[tuple]:
         for key, rows in groupby(_rows(pieces), itemgetter(0, 1)):
             turns = (row[3:] for row in rows)
             for part, some in enumerate(_bounded(turns, lambda turn: len(turn[0]) + len(turn[1]))):
-                yield *key, part, *_example(tokenizer, template, learn_end, some)
+                yield *key, part, *template.render(some, learn_end)
 
-    tokenizer = vocabulary.tokenizer(template.markers)
-    for some in _bounded(examples(), lambda example: len(example[3])):
-        yield by_field(some, _FORMATTED)
+    encoder = vocabulary.offset_encoder(template.markers)
+    for some in _bounded(rendered(), lambda example: len(example[-2])):
+        *_, texts, spans = zip(*some)
+        yield {**by_field(some, _RENDERED), **_encoded(encoder, texts, spans)}
 
 
-def _example(
-    tokenizer: Tokenizer, template: ChatTemplate, learn_end: bool, turns: list[Turn]
-) -> tuple[str, np.ndarray, np.ndarray]:
-    formatted, spans = template.render(turns, learn_end)
-    encoding = tokenizer.encode(formatted, add_special_tokens=False)
-    offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
-    return formatted, np.array(encoding.ids, np.int32), loss_mask(offsets, spans)
+def _encoded(encoder: OffsetEncoder, texts: Sequence[str], spans: Sequence[list[Span]]) -> Columns:
+    """The ids and masks of some rendered conversations; places count through all of them."""
+    tokens, counts = encoder.encode(Texts([text.encode() for text in texts]))
+    bases = accumulate(map(len, texts), initial=0)
+    learned = [(base + start, base + end) for base, own in zip(bases, spans) for start, end in own]
+    return {
+        "input_ids": lists(tokens[:, 0], bounds_of(counts)),
+        "loss_mask": lists(loss_mask(tokens[:, 1:], learned), bounds_of(counts)),
+    }
 
 
 def _read_back(
     vocabulary: Vocabulary, template: ChatTemplate, pieces: Iterable[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    decode = partial(vocabulary.tokenizer(template.markers).decode, skip_special_tokens=False)
+    tokenizer = vocabulary.offset_encoder(template.markers).tokenizer
+    decode = partial(tokenizer.decode, skip_special_tokens=False)
 
     def read(ids: np.ndarray, mask: np.ndarray) -> tuple:
         formatted = decode(ids.tolist())

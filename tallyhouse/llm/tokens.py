@@ -2,14 +2,16 @@
 
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from tallyhouse.llm.arrays import bounds_of, owners, ranges, sums
 from tallyhouse.llm.tasks import lists
@@ -17,7 +19,8 @@ from tallyhouse.llm.texts import Texts, byte_class
 
 _BLANK = byte_class(b" \n")
 # First bytes of characters that are surely not white space.
-_SOLID = byte_class([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_SOLID = frozenset([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_CONTINUATION = byte_class(range(0x80, 0xC0))
 # By code point; those from 0xC0 on are two bytes in UTF-8, of which the first is 0xC3.
 _IS_LETTER = np.array([chr(point).isalpha() for point in range(256)])
 _MARK = byte_class(b".,;:!?#$%&*)")
@@ -37,14 +40,23 @@ class Vocabulary:
         """From a JSON file of the ``tokenizers`` library on the submitting machine."""
         return cls(spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8")))
 
-    def tokenizer(self, markers: tuple[str, ...] = ()) -> Tokenizer:
-        """This process's tokenizer with some more special tokens; it must not be changed."""
-        return _with_markers(self.definition.value, markers)
-
     def encoder(self, specials_as_text: bool) -> "Encoder":
         """The encoder of this Python worker, which its tasks share."""
         return _encoder(self.definition.value, specials_as_text)
 
+    def offset_encoder(self, markers: tuple[str, ...]) -> "OffsetEncoder":
+        """Like :meth:`encoder`, with offsets and with some more special tokens."""
+        return _offset_encoder(self.definition.value, markers)
+
+
+class _Parts(NamedTuple):
+    """Text ``n`` has ``counts[n]`` parts; ``values`` holds the ``lengths`` tokens of each."""
+
+    counts: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    values: np.ndarray
+
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, but encodes each word only once.
@@ -53,41 +65,53 @@ class Encoder:
     text differently in parts gets whole texts instead.
     """
 
+    _VALUES_PER_TOKEN = 1
+
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        self.tokenizer = tokenizer
         self.id_type = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._known_words = pa.array([], pa.large_binary())
-        self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
+        self._known_tokens = self._encode_words(self._known_words)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        probe = Texts(["   ".join([_PROBE, *added, _PROBE]).encode()])
-        self.cuts_words = np.array_equal(self._by_words(probe)[0], self._whole(probe)[0])
+        # White space before an added token ends a text, and is then encoded in one piece.
+        self._word_starts = byte_class(_SOLID - {token.encode()[0] for token in added})
+        probe = Texts(["   ".join([_PROBE, *added, "a".join(["", *added, _PROBE])]).encode()])
+        self.cuts_words = np.array_equal(
+            self._joined(probe, self._by_words(probe)), self._joined(probe, self._whole(probe))
+        )
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each text has."""
-        return self._by_words(texts) if self.cuts_words else self._whole(texts)
+        """The tokens of all texts end to end, and how many each text has."""
+        parts = self._by_words(texts) if self.cuts_words else self._whole(texts)
+        return self._joined(texts, parts), sums(parts.lengths, bounds_of(parts.counts))
+
+    def _tokens(self, encoding: Encoding) -> np.ndarray:
+        """A row for each token of a part."""
+        return np.array(encoding.ids, self.id_type)[:, None]
 
-    def _whole(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    def _joined(self, texts: Texts, parts: _Parts) -> np.ndarray:
+        return parts.values
+
+    def _whole(self, texts: Texts) -> _Parts:
         strings = (text.decode(errors="replace") for text in texts.items)
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in strings)
-        ids = [np.array(encoding.ids, self.id_type) for encoding in encodings]
-        return np.concatenate(ids), np.fromiter(map(len, ids), np.int64)
+        encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in strings)
+        tokens = list(map(self._tokens, encodings))
+        lengths = np.fromiter(map(len, tokens), np.int64)
+        return _Parts(np.ones_like(lengths), texts.starts, lengths, np.concatenate(tokens).ravel())
 
-    def _by_words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        cuts = _word_cuts(texts)
+    def _by_words(self, texts: Texts) -> _Parts:
+        cuts = _word_cuts(texts, self._word_starts)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.buffer)]
         coded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         firsts = np.searchsorted(cuts, texts.starts)
         counts = np.searchsorted(cuts, texts.ends) - firsts
-        words = coded.indices.to_numpy()[ranges(firsts, counts)]
-
-        entries = self._look_up(coded.dictionary)
-        bounds = entries.offsets.to_numpy()
-        lengths = np.diff(bounds)[words]
-        ids = entries.values.to_numpy()[ranges(bounds[words], lengths)]
-        return ids, sums(lengths, bounds_of(counts))
+        places = ranges(firsts, counts)
+        entries = self._look_up(coded.dictionary).take(coded.indices.take(places))
+        lengths = np.diff(entries.offsets.to_numpy()) // self._VALUES_PER_TOKEN
+        return _Parts(counts, cuts[places], lengths, entries.values.to_numpy())
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each of some distinct words."""
+        """The tokens of each of some distinct words."""
         places = pc.index_in(self._known_words, words)
         found = places.drop_null().to_numpy()
         missing = np.flatnonzero(np.bincount(found, minlength=len(words)) == 0)
@@ -96,18 +120,39 @@ class Encoder:
             self._encode_words(new.slice(first, _WORDS_AT_ONCE))
             for first in range(0, len(new), _WORDS_AT_ONCE)
         ]
-        entries = pa.concat_arrays([self._known_ids.filter(places.is_valid()), *encoded])
+        entries = pa.concat_arrays([self._known_tokens.filter(places.is_valid()), *encoded])
         # Frequent words come early, so a full memory needs no eviction.
-        if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+        if self._known_words.nbytes + self._known_tokens.nbytes < _REMEMBERED_BYTES:
             self._known_words = pa.concat_arrays([self._known_words, new])
-            self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
+            self._known_tokens = pa.concat_arrays([self._known_tokens, *encoded])
         return entries.take(np.argsort(np.append(found, missing)))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        encoding = self.tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return lists(np.array(encoding.ids, self.id_type), bounds_of(counts))
+        return lists(self._tokens(encoding).ravel(), self._VALUES_PER_TOKEN * bounds_of(counts))
+
+
+class OffsetEncoder(Encoder):
+    """Gives each token as a row of its id, start and end, from the tokenizer's own offsets.
+
+    The texts must be valid UTF-8. Offsets count the code points of all of them, end to end.
+    """
+
+    _VALUES_PER_TOKEN = 3
+
+    def _tokens(self, encoding: Encoding) -> np.ndarray:
+        offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int32).reshape(-1, 2)
+        return np.column_stack([np.array(encoding.ids, np.int32), offsets])
+
+    def _joined(self, texts: Texts, parts: _Parts) -> np.ndarray:
+        continuations = np.searchsorted(np.flatnonzero(texts.flags(_CONTINUATION)), parts.starts)
+        separators = owners(parts.counts) + 1
+        before = (parts.starts - continuations - separators).astype(np.int32)
+        tokens = parts.values.reshape(-1, self._VALUES_PER_TOKEN).copy(order="F")
+        tokens[:, 1:] += np.repeat(before, parts.lengths)[:, None]
+        return tokens
 
 
 @dataclass(frozen=True)
@@ -135,10 +180,10 @@ class Pieces:
         return np.diff(self.bounds)
 
 
-def _word_cuts(texts: Texts) -> np.ndarray:
+def _word_cuts(texts: Texts, word_starts: bytes) -> np.ndarray:
     """Before the blank ahead of a word, after it if it is a line feed, and before punctuation."""
     data, cuts = np.frombuffer(texts.buffer, np.uint8), np.zeros(len(texts.buffer), bool)
-    cuts[:-1] = texts.flags(_BLANK)[:-1] & texts.flags(_SOLID)[1:]
+    cuts[:-1] = texts.flags(_BLANK)[:-1] & texts.flags(word_starts)[1:]
     cuts[1:] |= cuts[:-1] & (data[:-1] == ord("\n"))
     marks = np.flatnonzero(texts.flags(_MARK))
     before = data[marks - 1].astype(np.int64)
@@ -158,10 +203,10 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 @lru_cache(maxsize=1)
-def _with_markers(definition: str, markers: tuple[str, ...]) -> Tokenizer:
+def _offset_encoder(definition: str, markers: tuple[str, ...]) -> OffsetEncoder:
     tokenizer = _tokenizer(definition)
     tokenizer.add_special_tokens(list(markers))
-    return tokenizer
+    return OffsetEncoder(tokenizer)
 
 
 @lru_cache(maxsize=1)

@@ -3,18 +3,21 @@
 from hashlib import sha256
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.chat import ChatTemplate, digest_conversations, format_conversations
 from tallyhouse.llm.corpus import tokenizer_file
+from tallyhouse.llm.texts import Texts
+from tallyhouse.llm.tokens import OffsetEncoder
 from tests.llm.corpora import bag, prose
 
 BYTES = tokenizer_file("byte_bpe_50k.json")
 TEMPLATE = ChatTemplate()
 CONTROLS = [*TEMPLATE.markers, *TEMPLATE.reserved, "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from([*CONTROLS, *"<|>[\\/s \né"]), max_size=12).map("".join)
+FRAGMENTS = [*TEMPLATE.markers, *"aZ7.,'<é中😀\xa0\t\n ", "\n\n", "  "]
 # In the order in which they are to be formatted.
 TURNS = [
     (1, 0, "system", "Be brief."),
@@ -45,6 +48,36 @@ def test_escaping_hides_every_control_string_and_can_be_undone(turns):
     assert not any(control in TEMPLATE.escape(text) for _, text in turns for control in CONTROLS)
 
 
+@pytest.fixture(scope="module", params=[TEMPLATE.markers, ("<|end|>\n", "a Z")])
+def encoder(request):
+    tokenizer = Tokenizer.from_file(BYTES)
+    tokenizer.post_processor = None
+    tokenizer.add_special_tokens(list(request.param))
+    encoder = OffsetEncoder(tokenizer)
+    assert encoder.cuts_words == (request.param == TEMPLATE.markers)
+    return encoder
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1))
+def test_ids_and_offsets_are_those_of_the_tokenizer_for_whole_texts(encoder, texts):
+    expected, counts, base = [], [], 0
+    for text in texts:
+        whole = encoder.tokenizer.encode(text)
+        expected += [[n, base + a, base + b] for n, (a, b) in zip(whole.ids, whole.offsets)]
+        counts.append(len(whole.ids))
+        base += len(text)
+    found = encoder.encode(Texts([text.encode() for text in texts]))
+    assert [values.tolist() for values in found] == [expected, counts]
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # A text that is corrupted on purpose.
+    turns = spark.sql("SELECT 1 conv_id, 0 turn, 'assistant' role, string(X'61FF62') text")
+    digest = digest_conversations(format_conversations(turns, BYTES, learn_end=False), BYTES)
+    assert digest.first().loss_sha256 == sha256("a\ufffdb".encode()).hexdigest()
+
+
 @pytest.mark.parametrize("learn_end", [False, True])
 def test_offsets_give_the_mask_of_encoding_turn_by_turn(spark, learn_end):
     tokenizer = Tokenizer.from_file(BYTES)
