@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from hashlib import sha256
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -21,17 +21,18 @@ from tallyhouse.llm.arrays import bounds_of, covered_by
 from tallyhouse.llm.tasks import Columns, by_field, lists, map_stream
 from tallyhouse.llm.texts import Texts, utf8
 from tallyhouse.llm.tokens import OffsetEncoder, Vocabulary
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import materialize
 
 Turn = tuple[str, str]
 Span = tuple[int, int]
 
 _CHARS_AT_ONCE = 1 << 20
 _DIGESTS_AT_ONCE = 4096
-_RENDERED = "conv_id long, section long, part int, formatted string"
+_PLACE = "conv_id long, section long, part int, is_whole boolean"
+_RENDERED = f"{_PLACE}, formatted string"
 _FORMATTED = f"{_RENDERED}, input_ids array<int>, loss_mask array<boolean>"
-_READ_BACK = (
-    "conv_id long, section long, part int, spoken string, learned string, counts array<long>"
-)
+_READ_BACK = f"{_PLACE}, spoken binary, learned binary, counts array<long>"
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long, n_tokens long, loss_tokens long"
@@ -105,22 +106,25 @@ def format_conversations(
     the assistant's texts and, with ``learn_end``, for the marker that ends each of them. The
     tokenizer must be lossless, as byte-level ones are; markers that it lacks get new ids.
 
-    A conversation is one row, unless it is too long for one task: it then continues in another
-    ``section`` after ``section_turns`` turn numbers, and in another ``part`` after a million
-    characters. It is only cut between turns, where the ids are the same as without a cut.
+    A conversation is one row, marked ``is_whole``, unless it is too long for one task. One of over
+    ``section_turns`` rows continues in another ``section`` after that many turn numbers, and any
+    in another ``part`` after a million characters. It is only cut between turns, where the ids are
+    the same as without a cut.
 
     A null role or text is empty. Turns with equal numbers are ordered by role and text, null
     numbers come last, and repeated rows all stay. Rows without a ``conv_id`` are one conversation.
     Bytes that are not UTF-8 become U+FFFD. Other columns are ignored, and no rows give no rows.
     """
     texts = [F.ifnull(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")]
-    rows = turns.select(
-        F.col("conv_id").cast("long"),
-        F.floor(F.col("turn").cast("long") / section_turns).alias("section"),
-        F.col("turn").cast("long"),
-        *texts,
+    rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), *texts)
+    sizes = rows.groupBy("conv_id").agg((F.count("*") > section_turns).alias("is_long"))
+    long = materialize(sizes.where("is_long"), "long-conversations")
+    section = F.when(F.col("is_long"), F.floor(F.col("turn") / section_turns)).otherwise(0)
+    dealt = lookup(rows, long, ["conv_id"], spread_by="turn").select(
+        "conv_id", section.alias("section"), "is_long", "turn", "role", "text"
     )
-    in_order = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
+    order = map(F.asc_nulls_last, dealt.columns)
+    in_order = dealt.repartition("conv_id", "section").sortWithinPartitions(*order)
     vocabulary = Vocabulary.read(turns.sparkSession, tokenizer_path)
     return map_stream(in_order, partial(_format, vocabulary, template, learn_end), _FORMATTED)
 
@@ -131,8 +135,8 @@ def digest_conversations(
     """Read each conversation back from its ids and mask, to prove that formatting lost nothing.
 
     ``turns_sha256`` is over role, line feed, text and line feed of every turn. ``loss_sha256`` and
-    ``loss_chars`` are over the unescaped text under the mask. Parts are decoded where they lie, and
-    only their text is brought together, to stream through the digests in order.
+    ``loss_chars`` are over the unescaped text under the mask. A whole conversation is digested
+    where it lies. Of the others, the parts' texts are brought together to stream by in order.
     """
     vocabulary = Vocabulary.read(examples.sparkSession, tokenizer_path)
     parts = map_stream(examples, partial(_read_back, vocabulary, template), _READ_BACK)
@@ -179,10 +183,11 @@ def _format(
     pieces: Iterable[pa.RecordBatch],
 ) -> Iterator[Columns]:
     def rendered() -> Iterator[tuple]:
-        for key, rows in groupby(_rows(pieces), itemgetter(0, 1)):
-            turns = (row[3:] for row in rows)
-            for part, some in enumerate(_bounded(turns, lambda turn: len(turn[0]) + len(turn[1]))):
-                yield *key, part, *template.render(some, learn_end)
+        for (*key, is_long), rows in groupby(_rows(pieces), itemgetter(0, 1, 2)):
+            parts = _bounded((row[-2:] for row in rows), lambda turn: len(turn[0]) + len(turn[1]))
+            for part, (turns, following) in enumerate(pairwise(chain(parts, [None]))):
+                is_whole = not (is_long or part or following)
+                yield *key, part, is_whole, *template.render(turns, learn_end)
 
     encoder = vocabulary.offset_encoder(template.markers)
     for some in _bounded(rendered(), lambda example: len(example[-2])):
@@ -207,27 +212,36 @@ def _read_back(
     tokenizer = vocabulary.offset_encoder(template.markers).tokenizer
     decode = partial(tokenizer.decode, skip_special_tokens=False)
 
-    def read(ids: np.ndarray, mask: np.ndarray) -> tuple:
+    def read(is_whole: bool, ids: np.ndarray, mask: np.ndarray) -> tuple:
         formatted = decode(ids.tolist())
         turns = template.parse(formatted)
-        spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
         learned = template.unescape(decode(ids[mask].tolist()))
-        return spoken, learned, [len(turns), len(learned), len(formatted), len(ids), mask.sum()]
+        texts = "".join(f"{role}\n{text}\n" for role, text in turns).encode(), learned.encode()
+        counts = [len(turns), len(learned), len(formatted), len(ids), np.count_nonzero(mask)]
+        return is_whole, *(sha256(text).digest() if is_whole else text for text in texts), counts
 
+    columns = ["conv_id", "section", "part", "is_whole", "input_ids", "loss_mask"]
     for piece in pieces:
-        parts = _rows([piece.select(["conv_id", "section", "part", "input_ids", "loss_mask"])])
-        yield by_field([(*key, *read(ids, mask)) for *key, ids, mask in parts], _READ_BACK)
+        parts = _rows([piece.select(columns)])
+        yield by_field([(*part[:3], *read(*part[3:])) for part in parts], _READ_BACK)
 
 
 def _digest(pieces: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    """A whole conversation brings its two digests, and a part of one its two texts."""
+
     def digest(conv_id: int | None, parts: Iterable[tuple]) -> tuple:
         of_turns, of_loss, totals = sha256(), sha256(), 0
-        for *_, spoken, learned, counts in parts:
-            of_turns.update(spoken.encode())
-            of_loss.update(learned.encode())
+        for *_, is_whole, spoken, learned, counts in parts:
+            if is_whole:
+                return report(conv_id, spoken, learned, counts)
+            of_turns.update(spoken)
+            of_loss.update(learned)
             totals = totals + counts
-        n_turns, loss_chars, *sizes = totals.tolist()
-        return conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), *sizes
+        return report(conv_id, of_turns.digest(), of_loss.digest(), totals)
+
+    def report(conv_id: int | None, of_turns: bytes, of_loss: bytes, counts: np.ndarray) -> tuple:
+        n_turns, loss_chars, *sizes = counts.tolist()
+        return conv_id, n_turns, of_turns.hex(), loss_chars, of_loss.hex(), *sizes
 
     digests = (digest(*conversation) for conversation in groupby(_rows(pieces), itemgetter(0)))
     while some := list(islice(digests, _DIGESTS_AT_ONCE)):

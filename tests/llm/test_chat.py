@@ -90,10 +90,18 @@ def test_offsets_give_the_mask_of_encoding_turn_by_turn(spark, learn_end):
         for part, flag in zip(parts, (False, is_learned, is_learned and learn_end)):
             expected.setdefault(conv_id, []).extend((n, flag) for n in tokenizer.encode(part).ids)
     examples = format_conversations(table(spark, rows), BYTES, learn_end=learn_end).collect()
-    found = {}
-    for row in sorted(examples, key=lambda row: row.section is None):
-        found.setdefault(row.conv_id, []).extend(zip(row.input_ids, row.loss_mask))
-    assert found == expected
+    assert all(row.is_whole for row in examples)
+    assert {row.conv_id: list(zip(row.input_ids, row.loss_mask)) for row in examples} == expected
+
+
+def test_only_long_conversations_are_cut(spark):
+    sparse = [(1, turn, "user", "a") for turn in (-1, 0, 1_000_000, None)]
+    many = [(2, turn, "user", "a") for turn in range(9)]
+    wordy = [(3, turn, "user", "a " * 600_000) for turn in range(2)]
+    rows = [*sparse, *many, *wordy, (4, *wordy[0][1:])]
+    examples = format_conversations(table(spark, rows), BYTES, section_turns=4)
+    found = bag(examples.select("conv_id", "is_whole").collect())
+    assert found == {(1, True): 1, (2, False): 3, (3, False): 2, (4, True): 1}
 
 
 @pytest.mark.parametrize("rows", [TURNS, []])
