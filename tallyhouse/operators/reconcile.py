@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import count_or_zero
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.functions.parsing import parse_date
-from tallyhouse.operators.dedup import latest_transactions
+from tallyhouse.operators.dedup import recency
 from tallyhouse.operators.integrity import count_issues
-from tallyhouse.operators.validation import accepted
+from tallyhouse.operators.validation import typed
 from tallyhouse.schemas import MONEY_TOTAL
 
 
@@ -102,21 +102,35 @@ def reconcile_days_strictly(facts: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def delivery_totals(validated: DataFrame, by: str) -> DataFrame:
-    """``received_rows``, ``quarantined_rows`` and the :func:`sink_totals` of the kept copies."""
-    received = validated.groupBy(by).agg(
-        F.count("*").alias("received_rows"),
-        F.count_if(~F.col("is_valid")).alias("quarantined_rows"),
+def delivery_totals(validated: DataFrame, by: str, raw: DataFrame | None = None) -> DataFrame:
+    """``received_rows``, ``quarantined_rows`` and the :func:`sink_totals` of the kept copies.
+
+    ``by`` is ``batch_id`` or ``source_day``. The valid copies of an id are one group, the rejects
+    of a delivery another, and each shrinks before the shuffle. Given ``raw``, the same rows before
+    validation, those are counted, so that the rows are judged only once.
+    """
+    is_valid = F.col("is_valid")
+    keys = F.when(is_valid, F.col("transaction_id")), F.when(~is_valid, F.col(by))
+    latest = F.max(F.struct(*recency(validated))).alias("latest")
+    groups = typed(validated).groupBy(is_valid, *keys).agg(latest, F.count("*").alias("rows"))
+    outcomes = groups.groupBy(F.col("latest")[by].alias(by)).agg(
+        F.sum(F.when(~is_valid, F.col("rows"))).alias("quarantined_rows"),
+        F.count_if(is_valid).alias("sink_rows"),
+        F.sum(F.when(is_valid, F.col("latest.amount"))).alias("sink_sum"),
     )
-    kept = sink_totals(latest_transactions(accepted(validated)), by)
-    return received.join(kept, by, "left").withColumns(
-        {"sink_rows": count_or_zero("sink_rows"), "sink_sum": or_zero("sink_sum")}
+    delivered = validated if raw is None else raw
+    received = delivered.groupBy(by).agg(F.count("*").alias("received_rows"))
+    counts = {name: count_or_zero(name) for name in ("quarantined_rows", "sink_rows")}
+    return received.join(outcomes, by, "left").withColumns(
+        counts | {"sink_sum": or_zero("sink_sum")}
     )
 
 
-def reconcile_batches(validated: DataFrame, manifest: DataFrame) -> DataFrame:
-    """One row per batch on either side: claimed against received, rejected and loaded."""
-    source, sink = source_totals(manifest, "batch_id"), delivery_totals(validated, "batch_id")
+def reconcile_batches(
+    validated: DataFrame, manifest: DataFrame, raw: DataFrame | None = None
+) -> DataFrame:
+    """One row per batch on either side: its claims against its :func:`delivery_totals`."""
+    source, sink = source_totals(manifest, "batch_id"), delivery_totals(validated, "batch_id", raw)
     status = (
         F.when(~F.col("is_listed"), "UNLISTED")
         .when(F.isnull("received_rows"), "NOT_RECEIVED")

@@ -38,7 +38,7 @@ def reconcile_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each batch claims against what was received, rejected and loaded from it."""
     inputs = Inputs(spark, data_dir)
-    return reconcile.reconcile_batches(inputs.validated(), inputs.manifest())
+    return reconcile.reconcile_batches(inputs.validated(), inputs.manifest(), inputs.transactions())
 
 
 def manifest_build(spark: SparkSession, data_dir: str) -> DataFrame:

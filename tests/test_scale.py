@@ -14,7 +14,7 @@ from tallyhouse.operators.lineage import trace_records
 from tallyhouse.operators.merge import best_outside_batches, ids_in_batches
 from tallyhouse.operators.temporal import join_as_of
 from tallyhouse.operators.validation import validate
-from tallyhouse.queries import customers, ingest, reporting, tiers
+from tallyhouse.queries import customers, ingest, reconciliation, reporting, tiers
 from tests.builders import AS_OF, customer, txn, values, version
 from tests.plans import shuffled_rows
 
@@ -99,6 +99,12 @@ def test_a_running_balance_reads_the_facts_twice_once_it_has_its_cuts(spark, dat
     assert plan.count("FileScan") == 2
 
 
+def test_reconciling_batches_judges_the_rows_once(spark, data_root, plan_of):
+    plan = plan_of(reconciliation.reconcile_by_batch(spark, str(data_root / "sf0.001")))
+    assert plan.count("nonpositive_amount") == 1
+    assert "ReadSchema: struct<batch_id:bigint>" in plan
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_never_changes_the_result_of_a_join(make, as_if_large, how):
     keys = ["hot", "hot", None, "hot and missing", "twice"]
