@@ -54,7 +54,7 @@ def token_matrices(
     rows give no matrices.
     """
     vocabulary = Vocabulary.read(documents.sparkSession, tokenizer_path)
-    end_id = vocabulary.tokenizer().token_to_id(end_token)
+    end_id = vocabulary.token_id(end_token)
     if end_id is None:
         raise ValueError(f"{tokenizer_path} has no token {end_token}")
     packer = _Packer(vocabulary, end_id, sequence_length, matrix_rows)

@@ -40,6 +40,10 @@ class Vocabulary:
         """From a JSON file of the ``tokenizers`` library on the submitting machine."""
         return cls(spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8")))
 
+    def token_id(self, token: str) -> int | None:
+        """The id of a token, if the vocabulary has it."""
+        return _tokenizer(self.definition.value).token_to_id(token)
+
     def encoder(self, specials_as_text: bool) -> "Encoder":
         """The encoder of this Python worker, which its tasks share."""
         return _encoder(self.definition.value, specials_as_text)
