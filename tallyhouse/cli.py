@@ -183,7 +183,7 @@ def _restore(spark: SparkSession, args: Namespace) -> dict:
 
 @_command("export", "warehouse", "table", "target", "--provider")
 def _export(spark: SparkSession, args: Namespace) -> dict:
-    """Copy the live rows of a table into a table that the session's catalog manages."""
+    """Copy the live rows of a table into a new table that the session's catalog manages."""
     table = _table(spark, args)
     rows = table.balanced(table.read())
     catalog.save_as_table(rows, args.target, args.provider, table.day_column)

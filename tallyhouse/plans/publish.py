@@ -36,13 +36,16 @@ def publish_run(
     * ``<output_folder>/quarantine`` and ``rejected_customers``, as JSON lines
     * ``<output_folder>/reconciliation_report.json``, indented
 
-    Nothing is written if an input is missing or a manifest file is unreadable. Everything is first
-    written under ``<output_folder>/runs`` and only then given its name, the report last, so a run
-    that fails on the way leaves the earlier outputs. Those are kept under ``runs`` as well. If the
-    job stops between the renames, run it again.
+    Nothing is written if an input is missing, a manifest file is unreadable, or a view or managed
+    table has one of the two names. Everything is first written under ``<output_folder>/runs`` and
+    only then given its name, the report last, so a run that fails on the way leaves the earlier
+    outputs. Those are kept under ``runs`` as well. If the job stops between the renames, run it
+    again.
     """
     inputs = LandingZone(input_folder)
     inputs.require_complete(spark)
+    for name in (_FACTS, _DIMENSION):
+        catalog.require_replaceable(spark, f"{namespace}.{name}")
     manifest = landing.read_manifest(spark, inputs.manifest)
     extract = landing.read_customers(spark, inputs.customers)
     changes = landing.read_changes(spark, inputs.changes)

@@ -28,12 +28,24 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str) -> None
 def save_as_table(
     rows: DataFrame, name: str, provider: str = "parquet", day_column: str | None = None
 ) -> None:
-    """Create or replace a table that the catalog manages, in any format that it has installed."""
-    rows.write.saveAsTable(name, provider, mode="overwrite", partitionBy=day_column)
+    """Create a table that the catalog manages, in any format that it has installed.
+
+    The name must be free: replacing a managed table would delete its files.
+    """
+    rows.write.saveAsTable(name, provider, mode="errorifexists", partitionBy=day_column)
+
+
+def require_replaceable(spark: SparkSession, name: str) -> None:
+    """Fail unless the name is free or that of an external table, whose files outlive it."""
+    if spark.catalog.tableExists(_dotted(name)):
+        kind = spark.catalog.getTable(_dotted(name)).tableType
+        if kind != "EXTERNAL":
+            raise FileExistsError(f"{name} is {kind}, not an external table; drop or rename it")
 
 
 def swap_table(spark: SparkSession, staged: str, name: str) -> None:
-    """Let a finished table take the name of another. The files of an external table stay."""
+    """Let a finished table take a free name, or that of an external table, whose files stay."""
+    require_replaceable(spark, name)
     spark.sql(f"DROP TABLE IF EXISTS {_dotted(name)}")
     spark.sql(f"ALTER TABLE {_dotted(staged)} RENAME TO {_dotted(name)}")
 

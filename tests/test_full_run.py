@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyhouse.cli import main
 from tallyhouse.plans.full_run import RunDates, fact_stage, inventory, run_warehouse
@@ -81,6 +82,20 @@ def test_published_outputs_are_read_without_the_library(spark, zone, tmp_path, c
     assert spark.table("plain.dim_customer").count() == 3
 
 
+def test_a_managed_table_in_the_way_keeps_its_files(spark, zone, warehouse, make, command):
+    spark.sql("CREATE NAMESPACE taken")
+    spark.range(3).write.saveAsTable("taken.dim_customer")
+    output = zone.parent / "published"
+    with pytest.raises(FileExistsError, match="taken.dim_customer is MANAGED"):
+        command("publish", zone, "taken", output, "--as-of=2026-04-30", *DATE_OPTIONS)
+    assert not output.exists()
+
+    warehouse.facts.replace(make.facts(txn("a")))
+    with pytest.raises(AnalysisException, match="already exists"):
+        command("export", warehouse.root, "facts", "taken.dim_customer")
+    assert values(spark.table("taken.dim_customer")) == [0, 1, 2]
+
+
 def test_a_merged_load_keeps_history_and_reconciles_only_itself(zone, warehouse, make, command):
     later = txn("a", event_date="2026-03-05", event_timestamp="2026-04-20T00:00:00")
     warehouse.facts.replace(make.facts(later, *map(txn, "xyz")).drop("channel"))
