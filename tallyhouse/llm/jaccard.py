@@ -6,7 +6,8 @@ sizes of the sets discard most of the product unseen, and never a link:
 
 * A column with one entry is dropped, and so is a row with too few entries left to link.
 * Linked rows share one of the rarest few columns of both, their prefixes. The tiles to compute are
-  those of panels with a common prefix column and with sizes near enough to each other.
+  those of panels with a common prefix column, and of them only the rows that have enough columns
+  left from there on.
 * Within a tile, an overlap below what the two sizes ask for is discarded.
 
 Equal sets become one row. Rows with the same home, a typical column of theirs, share panels, as near
@@ -16,11 +17,11 @@ copies mostly do, so most links lie in tiles on the diagonal.
 import zlib
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -31,6 +32,7 @@ from tallyhouse.llm.corpus import keyed, row_key
 from tallyhouse.llm.panels import Panel, least_reachable
 from tallyhouse.llm.tasks import Columns, by_field, map_groups, map_pieces
 from tallyhouse.llm.texts import Texts, Words, utf8
+from tallyhouse.llm.tiles import Prefixes, open_tiles, star_tiles, whole_tiles, without
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedup import keep_greatest
 from tallyhouse.operators.joins import lookup
@@ -45,6 +47,7 @@ _PANELS = (
     "panel binary, members array<binary>, leaders array<binary>, sizes array<long>, "
     "rows array<binary>, prefix array<long>, weight long, least long, reach long"
 )
+_BY_ROW = ("members", "leaders", "sizes", "rows")
 _EDGES = "a binary, b binary"
 _LINKS = "a binary, b binary, overlap long, similarity double"
 
@@ -93,8 +96,8 @@ class JaccardJoin:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id it is linked to.
 
         Links count directly or through others. Tiles that could only repeat what is known are
-        skipped, so a large group of near copies costs in proportion to its size. Only rows that
-        fall just short of linking with such a group are compared with all of it.
+        skipped, so a large group of near copies costs in proportion to its size. A row outside it
+        is compared with all of the group only if it has enough of their common text for a link.
         """
         component = F.coalesce("first.doc_id", "doc_id").alias("component_id")
         return self._grouped().select("doc_id", "n_shingles", component)
@@ -105,10 +108,7 @@ class JaccardJoin:
         ``membership`` names the set of each document as its ``member``. A group of near copies has
         quadratically many links.
         """
-        apart = self._all_tiles(self.panels.select("panel", F.col("panel").alias("label")))
-        diagonal = self.panels.select(F.col("panel").alias("light"), F.col("panel").alias("heavy"))
-        tiles = materialize(apart.unionByName(diagonal), "tiles")
-        return self._multiply(tiles, _list_links, _LINKS)
+        return self._multiply(self._every_tile(), _list_links, _LINKS)
 
     def keep_first(self, documents: DataFrame) -> DataFrame:
         """Of the documents that were joined, the one row of each component with the least id."""
@@ -126,14 +126,9 @@ class JaccardJoin:
     def _grouped(self) -> DataFrame:
         """The membership, with the ``first`` row of its component where it may have links."""
         leaders = self.panels.select("panel", F.inline(F.arrays_zip("members", "leaders")))
-        star = self._star_tiles()
+        star = star_tiles(self.panels)
         labels = self._relabel(leaders.toDF("panel", "member", "label"), star)
-        is_one = F.min("label") == F.max("label")
-        mixed = F.concat("panel", "panel")
-        uniform = labels.groupBy("panel").agg(
-            F.when(is_one, F.min("label")).otherwise(mixed).alias("label")
-        )
-        remaining = self._all_tiles(uniform).join(star, ["light", "heavy"], "left_anti")
+        remaining = without(open_tiles(self.panels, labels, self.percent), star)
         labels = self._relabel(labels, materialize(remaining, "tiles")).drop("panel")
 
         labelled = lookup(self.membership, labels, ["member"], spread_by="row_key")
@@ -158,50 +153,38 @@ class JaccardJoin:
         label = F.coalesce("component", "label").alias("label")
         return materialize(found.select("panel", "member", label), "labels")
 
-    def _prefixes(self) -> DataFrame:
-        outline = F.struct("weight", "panel", "least", "reach").alias("one")
-        return self.panels.select("panel", outline, F.explode("prefix").alias("column"))
-
-    def _star_tiles(self) -> DataFrame:
-        """Each panel with the two others that most often are the heaviest in its prefix columns."""
-        prefixes = self._prefixes()
-        ends = F.max("one").alias("other"), F.count("*").alias("panels")
-        centres = prefixes.groupBy("column").agg(*ends).where("panels > 1")
-        meetings = lookup(prefixes, centres, ["column"], "inner").where("one <> other")
-        place = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("count"), "other"))
-        ranked = meetings.groupBy("one", "other").count().withColumn("place", place)
-        return materialize(_tiles(ranked.where("place <= 2")), "tiles")
-
-    def _all_tiles(self, labels: DataFrame) -> DataFrame:
-        """The tiles of panels with different labels; those within a label are never listed."""
-        prefixes = self._prefixes().join(labels, "panel")
-        sides = prefixes.select("column", "label").distinct()
-        others = sides.toDF("column", "other_label")
-        meetings = lookup(sides, others, ["column"], "inner", F.col("label") < F.col("other_label"))
-        halves = lookup(prefixes, meetings, ["column", "label"], "inner").drop("label", "panel")
-        partners = prefixes.selectExpr("column", "label AS other_label", "one AS other")
-        return _tiles(lookup(partners, halves, ["column", "other_label"], "inner"))
+    def _every_tile(self) -> DataFrame:
+        labels = self.panels.selectExpr("panel", "explode(members) AS member", "panel AS label")
+        diagonal = whole_tiles(self.panels.selectExpr("panel AS light", "panel AS heavy"))
+        apart = open_tiles(self.panels, labels, self.percent)
+        return materialize(apart.unionByName(diagonal), "tiles")
 
     def _multiply(self, tiles: DataFrame, report, schema: str) -> DataFrame:
-        """A panel is copied once for every few of its tiles, so that they spread over tasks."""
-        content = F.struct("members", "leaders", "sizes", "rows")
+        """A panel is copied once for the work of a few full tiles, which spreads it over tasks."""
+        copies = F.ceil(F.sum("share") / _TILES_PER_COPY).alias("salts")
         for side, other in (("light", "heavy"), ("heavy", "light")):
-            salts = tiles.groupBy(side).agg(F.ceil(F.count("*") / _TILES_PER_COPY).alias("salts"))
+            salts = tiles.groupBy(side).agg(copies)
             salt = F.pmod(F.xxhash64(other), "salts").alias(f"{side}_salt")
             tiles = lookup(tiles, salts, [side], spread_by=other).select(*tiles.columns, salt)
         tiles = materialize(tiles, "tiles")
 
         def with_panel(rows: DataFrame, side: str) -> DataFrame:
-            keys = [side, f"{side}_salt"]
-            panels = self.panels.select(F.col("panel").alias(side), content.alias("content"))
+            keys, content = [side, f"{side}_salt"], F.struct(*_BY_ROW).alias("content")
+            panels = self.panels.select(F.col("panel").alias(side), content)
             return rows.join(panels.join(tiles.select(*keys).distinct(), side).hint("merge"), keys)
 
+        def taking_part(name: str) -> Column:
+            values = F.col("content")[name]
+            return F.ifnull(F.transform("light_rows", lambda n: values[n]), values).alias(name)
+
+        light = F.struct(*map(taking_part, _BY_ROW), "heavy_rows").alias("light")
         # Near copies compress so well that Spark would otherwise merge these tasks into a few.
         strips = (
             with_panel(tiles, "light")
+            .select("heavy", "heavy_salt", light)
             .repartition(shuffle_partitions(tiles), "heavy", "heavy_salt")
             .groupBy("heavy", "heavy_salt")
-            .agg(F.collect_list("content").alias("lights"))
+            .agg(F.collect_list("light").alias("lights"))
         )
         multiply = partial(_multiply_strips, self.percent, report, schema)
         return map_pieces(with_panel(strips, "heavy"), multiply, schema)
@@ -288,40 +271,31 @@ def _build_panels(percent: int, part: pa.Table) -> Columns:
 
 def _describe(percent: int, members: tuple, leaders: tuple, sizes: tuple, rows: tuple) -> tuple:
     """A panel with its prefix columns, its least size and the greatest size it can link with."""
-    prefixes, reach = [], 0
-    for size, row in zip(sizes, rows):
-        shared, needed = len(row) // 8, -(-percent * size // 100)
-        prefixes.append(row[: 8 * (shared - needed + 1)])
-        reach = max(reach, shared * (100 + percent) // percent - size)
-    prefix = np.sort(np.frombuffer(b"".join(prefixes), np.int64))
-    outline = prefix[is_first(prefix)], sum(map(len, rows)), min(sizes), reach
+    entries = Prefixes.of(percent, sizes, rows)
+    prefix = np.sort(entries.column)
+    outline = prefix[is_first(prefix)], sum(map(len, rows)), min(sizes), entries.reach.max()
     return members[0], members, leaders, sizes, rows, *outline
 
 
-def _tiles(meetings: DataFrame) -> DataFrame:
-    """The distinct pairs of the panels ``one`` and ``other`` whose sizes allow a link."""
-
-    def panel(pick) -> Column:
-        return pick("one", "other")["panel"]
-
-    return (
-        meetings.where("one <> other AND one.reach >= other.least AND other.reach >= one.least")
-        .select(panel(F.least).alias("light"), panel(F.greatest).alias("heavy"))
-        .distinct()
-    )
-
-
 def _multiply_strips(percent: int, report, schema: str, strips: pa.RecordBatch) -> Columns:
     found = []
     for lights, content in zip(strips["lights"], strips["content"]):
-        heavy = content.as_py()
-        panel = Panel.of(heavy["sizes"], heavy["rows"])
+        whole = content.as_py()
+        whole_panel = cache(partial(_panel, whole))
         for light in lights.as_py():
-            links = Panel.of(light["sizes"], light["rows"]).links(panel, percent)
-            found += report(light, heavy, links)
+            if (chosen := light["heavy_rows"]) is None:
+                heavy, panel = whole, whole_panel()
+            else:
+                heavy = {name: [values[n] for n in chosen] for name, values in whole.items()}
+                panel = _panel(heavy)
+            found += report(light, heavy, _panel(light).links(panel, percent))
     return by_field(found, schema)
 
 
+def _panel(content: dict) -> Panel:
+    return Panel.of(content["sizes"], content["rows"])
+
+
 def _span_links(light: dict, heavy: dict, links: np.ndarray) -> list[tuple]:
     """A forest that connects whatever the tile's links connect."""
     leaders = light["leaders"] + heavy["leaders"]

@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.jaccard import JaccardJoin, drop_near_duplicates
+from tallyhouse.llm.tiles import whole_tiles
 from tests.llm.corpora import CLASHING, bag, documents, edited, odd_rows, prose
 
 
@@ -44,9 +45,20 @@ def small_sets(seed):
     return [(n, " ".join(draw.sample(letters, draw.randint(1, 9)))) for n in range(120)]
 
 
+def near_misses(count):
+    """Copies of one text, cut and edited so that many lie on either side of the threshold."""
+    words = prose(1, 150).split()
+    return [(n, edited(" ".join(words[n % 11 :]), n, 1 + n % 6)) for n in range(count)]
+
+
 @pytest.mark.parametrize(
     "rows, width, percent, panel_entries",
-    [(odd_rows() + chain(60), 5, 80, 400), (small_sets(1), 1, 60, 30), ([], 5, 80, 400)],
+    [
+        (odd_rows() + chain(60), 5, 80, 400),
+        (small_sets(1), 1, 60, 30),
+        (near_misses(500), 5, 80, 15_000),
+        ([], 5, 80, 400),
+    ],
 )
 def test_components_and_pairs_equal_brute_force(spark, rows, width, percent, panel_entries):
     sets = [shingle_set(text, width) for _, text in rows]
@@ -87,12 +99,29 @@ def test_a_large_group_of_near_copies_needs_few_tiles(spark, monkeypatch):
     assert panels > 100 and sum(tiles) < 15 * panels
 
 
+def test_rows_too_far_off_a_large_group_are_not_compared_with_all_of_it(spark, monkeypatch):
+    original = prose(1, 200)
+    rows = [(n, edited(original, n, 7 if n % 3 == 0 else 1)) for n in range(6000)]
+    join = JaccardJoin.of(documents(spark, rows), panel_entries=20_000)
+    multiply, work = JaccardJoin._multiply, []
+
+    def measured(self, chosen, *arguments):
+        work.append(chosen.agg(F.sum("share")).first()[0])
+        return multiply(self, chosen, *arguments)
+
+    monkeypatch.setattr(JaccardJoin, "_multiply", measured)
+    sizes = bag(join.components().select("component_id").collect())
+    assert max(sizes.values()) >= 4000 and len(sizes) > 1500
+    panels = join.panels.count()
+    assert panels > 100 and sum(work) < 10 * panels
+
+
 def test_the_tiles_of_one_panel_are_spread_over_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = [(n, edited(prose(1, 200), n, 1)) for n in range(1500)]
     join = JaccardJoin.of(documents(spark, rows), panel_entries=1000)
     centre = F.lit(join.panels.first().panel).alias("heavy")
-    star = join.panels.select(F.col("panel").alias("light"), centre)
+    star = whole_tiles(join.panels.select(F.col("panel").alias("light"), centre))
     tasks = join._multiply(star, lambda *_: [(TaskContext.get().partitionId(),)], "task int")
     loads = bag(tasks.collect())
     assert max(loads.values()) < 0.35 * loads.total()
