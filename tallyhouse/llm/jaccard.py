@@ -16,7 +16,7 @@ copies mostly do, so most links lie in tiles on the diagonal.
 
 import zlib
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
 
 import numpy as np
@@ -48,6 +48,7 @@ _PANELS = (
     "rows array<binary>, prefix array<long>, weight long, least long, reach long"
 )
 _BY_ROW = ("members", "leaders", "sizes", "rows")
+_LINK_COUNTS = "member binary, n_links long"
 _EDGES = "a binary, b binary"
 _LINKS = "a binary, b binary, overlap long, similarity double"
 
@@ -110,6 +111,23 @@ class JaccardJoin:
         """
         return self._multiply(self._every_tile(), _list_links, _LINKS)
 
+    def link_counts(self) -> DataFrame:
+        """Each row's ``doc_id`` and ``n_links``, the other rows that it links with directly.
+
+        Copies count. This multiplies the tiles of :meth:`pairs`, but sums the links within each.
+        """
+        sets = self.membership.where("n_shingles > 0").groupBy("member").count()
+        sets = materialize(sets, "sets")
+        places = self.panels.selectExpr("panel", "posexplode(members) AS (place, member)")
+        in_order = F.sort_array(F.collect_list(F.struct("place", "count")))["count"]
+        copies = places.join(sets, "member").groupBy("panel").agg(in_order.alias("copies"))
+        weighted = replace(self, panels=self.panels.join(materialize(copies, "copies"), "panel"))
+        apart = weighted._multiply(self._every_tile(), _count_links, _LINK_COUNTS, "copies")
+        links = apart.union(sets.selectExpr("member", "count - 1")).where("n_links > 0")
+        totals = materialize(links.groupBy("member").agg(F.sum("n_links").alias("total")), "totals")
+        found = lookup(self.membership, totals, ["member"], spread_by="row_key")
+        return found.select("doc_id", F.zeroifnull("total").alias("n_links"))
+
     def keep_first(self, documents: DataFrame) -> DataFrame:
         """Of the documents that were joined, the one row of each component with the least id."""
         leads = F.bool_or(F.col("row_key") == F.col("first.row_key")).alias("leads")
@@ -159,8 +177,9 @@ class JaccardJoin:
         apart = open_tiles(self.panels, labels, self.percent)
         return materialize(apart.unionByName(diagonal), "tiles")
 
-    def _multiply(self, tiles: DataFrame, report, schema: str) -> DataFrame:
+    def _multiply(self, tiles: DataFrame, report, schema: str, *more: str) -> DataFrame:
         """A panel is copied once for the work of a few full tiles, which spreads it over tasks."""
+        by_row = (*_BY_ROW, *more)
         copies = F.ceil(F.sum("share") / _TILES_PER_COPY).alias("salts")
         for side, other in (("light", "heavy"), ("heavy", "light")):
             salts = tiles.groupBy(side).agg(copies)
@@ -169,7 +188,7 @@ class JaccardJoin:
         tiles = materialize(tiles, "tiles")
 
         def with_panel(rows: DataFrame, side: str) -> DataFrame:
-            keys, content = [side, f"{side}_salt"], F.struct(*_BY_ROW).alias("content")
+            keys, content = [side, f"{side}_salt"], F.struct(*by_row).alias("content")
             panels = self.panels.select(F.col("panel").alias(side), content)
             return rows.join(panels.join(tiles.select(*keys).distinct(), side).hint("merge"), keys)
 
@@ -177,7 +196,7 @@ class JaccardJoin:
             values = F.col("content")[name]
             return F.ifnull(F.transform("light_rows", lambda n: values[n]), values).alias(name)
 
-        light = F.struct(*map(taking_part, _BY_ROW), "heavy_rows").alias("light")
+        light = F.struct(*map(taking_part, by_row), "heavy_rows").alias("light")
         # Near copies compress so well that Spark would otherwise merge these tasks into a few.
         strips = (
             with_panel(tiles, "light")
@@ -305,6 +324,16 @@ def _span_links(light: dict, heavy: dict, links: np.ndarray) -> list[tuple]:
     return sorted({(leaders[n], leaders[roots[n]]) for n in linked})
 
 
+def _count_links(light: dict, heavy: dict, links: np.ndarray) -> list[tuple]:
+    """For each set of the tile, how many documents have a set that it links with there."""
+    is_link = links > 0
+    if light["members"] == heavy["members"]:
+        is_link = np.triu(is_link, 1)
+    counts = np.append(is_link @ heavy["copies"], light["copies"] @ is_link)
+    members = light["members"] + heavy["members"]
+    return [(members[n], counts[n]) for n in np.flatnonzero(counts)]
+
+
 def _list_links(light: dict, heavy: dict, links: np.ndarray) -> list[tuple]:
     if light["members"] == heavy["members"]:
         links = np.triu(links, 1)

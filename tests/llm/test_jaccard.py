@@ -73,6 +73,17 @@ def test_components_and_pairs_equal_brute_force(spark, rows, width, percent, pan
     assert bag(found) == bag((len(a & b), len(a & b) / len(a | b)) for a, b in links)
 
 
+def test_link_counts_include_copies_and_equal_brute_force(spark):
+    rows = odd_rows() + near_misses(200) + near_misses(30)
+    sets = [shingle_set(text) for _, text in rows]
+    expected = [
+        (doc_id, sum(is_link(own, other) for other in sets) - bool(own))
+        for (doc_id, _), own in zip(rows, sets)
+    ]
+    join = JaccardJoin.of(documents(spark, rows), panel_entries=6000)
+    assert bag(join.link_counts().collect()) == bag(expected)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     words = prose(1, 14).split()
     exactly_80, below = " ".join(words[:12]), " ".join(words[:10])
