@@ -44,6 +44,15 @@ def latest_transactions(clean: DataFrame) -> DataFrame:
     return keep_greatest(clean, ["transaction_id"], recency(clean))
 
 
+def latest_with_copies(clean: DataFrame) -> DataFrame:
+    """:func:`latest_transactions` with the number of ``copies`` that each was chosen from."""
+    order = recency(clean)
+    others = [column for column in clean.columns if column not in ("transaction_id", *order)]
+    latest = F.max(F.struct(*order, *others)).alias("latest")
+    groups = clean.groupBy("transaction_id").agg(latest, F.count("*").alias("copies"))
+    return groups.select("transaction_id", "latest.*", "copies").select(*clean.columns, "copies")
+
+
 def one_per_customer(extract: DataFrame) -> DataFrame:
     """One whole record per customer id. An extract has no order, so the greatest record wins."""
     identified = extract.where("customer_id IS NOT NULL").select(*CUSTOMER.names)

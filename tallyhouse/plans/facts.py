@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.dedup import latest_with_copies
 from tallyhouse.operators.enrich import enrich, to_facts
 from tallyhouse.operators.merge import (
     BY_EVENT_TIME,
@@ -84,6 +85,19 @@ def load_facts(
     return counts
 
 
+def load_latest(table: Table, raw: DataFrame, clean: DataFrame) -> LoadCounts:
+    """Replace a table by the latest of the ``clean`` rows of ``raw``, which are judged only once.
+
+    The copies are counted on their way into the files, where a task that runs twice counts once.
+    """
+    seen = Observation()
+    counts = F.zeroifnull(F.sum("copies")).alias("clean_rows"), F.count("*").alias("fact_rows")
+    latest = table.balanced(latest_with_copies(clean)).observe(seen, *counts).drop("copies")
+    staged, raw_rows = together(table.spark, lambda: table.stage(latest, arranged=True), raw.count)
+    table.replace(staged)
+    return LoadCounts(raw_rows, **seen.get)
+
+
 def upsert(
     table: Table, incoming: DataFrame, rank: Sequence[str] = BY_EVENT_TIME, **notes: Any
 ) -> int:

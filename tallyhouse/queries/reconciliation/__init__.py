@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import reconcile
 from tallyhouse.operators.validation import validate
-from tallyhouse.plans.facts import count_load
+from tallyhouse.plans.facts import load_latest
 from tallyhouse.plans.parallel import together
 from tallyhouse.plans.reports import write_manifest, write_report
 from tallyhouse.queries.inputs import Inputs, new_warehouse
@@ -23,9 +23,12 @@ def reconcile_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals and the mismatching days of the written JSON report."""
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
-    facts = warehouse.facts
-    _, manifest = together(spark, lambda: facts.replace(inputs.latest()), inputs.landed_manifest)
-    write_report(warehouse, manifest, count_load(inputs.validated(), facts.read()))
+    counts, manifest = together(
+        spark,
+        lambda: load_latest(warehouse.facts, inputs.transactions(), inputs.clean()),
+        inputs.landed_manifest,
+    )
+    write_report(warehouse, manifest, counts)
     return reconcile.report_summary(warehouse.report.read())
 
 

@@ -7,14 +7,16 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.dedup import latest_transactions
 from tallyhouse.operators.enrich import to_facts
 from tallyhouse.operators.merge import merge_actions
-from tallyhouse.operators.validation import validate
+from tallyhouse.operators.validation import accepted, validate
 from tallyhouse.plans import maintenance
 from tallyhouse.plans.facts import (
     LoadCounts,
     RowCountError,
     load_facts,
+    load_latest,
     publish_reconciled_days,
     retract_batches,
     upsert,
@@ -226,3 +228,10 @@ def test_the_daily_load_resumes_without_reading_or_counting_a_day_twice(
     facts = values(warehouse.facts.read(), "transaction_id", "event_date")
     assert facts == [("a", SECOND), ("b", FIRST), ("c", FIRST)]
     assert values(warehouse.quarantine.read(), "source_day") == [FIRST, THIRD]
+
+
+def test_a_load_counts_its_rows_while_it_writes_the_latest_copies(warehouse, make):
+    raw = make.raw(txn("a"), txn("a"), txn("a", amount=11), txn("b", currency="eur"), txn("c"))
+    clean = accepted(validate(raw, AS_OF))
+    assert load_latest(warehouse.facts, raw, clean) == LoadCounts(5, 4, 2)
+    assert values(warehouse.facts.read()) == values(latest_transactions(clean))
