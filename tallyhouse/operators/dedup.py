@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sieve import sift_repeated
 from tallyhouse.schemas import CUSTOMER
 
 # Among copies of a transaction the latest event wins, then the latest delivery. The other
@@ -39,9 +40,16 @@ def recency(transactions: DataFrame) -> list[str]:
     return [column for column in _RECENCY if column in present]
 
 
-def latest_transactions(clean: DataFrame) -> DataFrame:
-    """The latest copy of each transaction, over all deliveries."""
-    return keep_greatest(clean, ["transaction_id"], recency(clean))
+def latest_transactions(clean: DataFrame, ids_from: DataFrame | None = None) -> DataFrame:
+    """The latest copy of each transaction, over all deliveries.
+
+    ``ids_from`` has a row for every copy, and may have more. With it, only transactions that it
+    repeats are shuffled, at the price of reading ``clean`` twice.
+    """
+    if ids_from is None:
+        return keep_greatest(clean, ["transaction_id"], recency(clean))
+    repeated, single = sift_repeated(clean, ids_from)
+    return single.unionByName(latest_transactions(repeated))
 
 
 def latest_with_copies(clean: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.dedup import keep_greatest, latest_transactions, recency
 from tallyhouse.operators.fx import at_booking_rates
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sieve import sift
 from tallyhouse.operators.sizing import is_small
 
 BY_EVENT_TIME = ("event_timestamp",)
@@ -39,7 +40,15 @@ def merge_actions(
 
 def without_ids(rows: DataFrame, named: DataFrame) -> DataFrame:
     """The rows whose transaction id is not among the unique ids of ``named``."""
-    return rows.join(named.select("transaction_id"), "transaction_id", "left_anti")
+    candidates, others = sift(rows, named)
+    cleared = candidates.join(named.select("transaction_id"), "transaction_id", "left_anti")
+    return cleared.unionByName(others)
+
+
+def with_ids(rows: DataFrame, named: DataFrame) -> DataFrame:
+    """The rows whose transaction id is among the ids of ``named``."""
+    ids = named.select("transaction_id")
+    return sift(rows, ids).candidates.join(ids, "transaction_id", "left_semi")
 
 
 def ids_in_batches(clean: DataFrame, batches: DataFrame) -> DataFrame:

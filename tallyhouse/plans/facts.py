@@ -18,6 +18,7 @@ from tallyhouse.operators.merge import (
     without_ids,
 )
 from tallyhouse.operators.reconcile import reconcile_days_strictly
+from tallyhouse.operators.sieve import sift
 from tallyhouse.operators.validation import accepted, rejected, without_valid_text
 from tallyhouse.plans.parallel import together
 from tallyhouse.sources.scratch import materialize, materialized
@@ -150,11 +151,14 @@ def stage_replacement(
     """The unpublished write of :func:`supersede`, and the days whose files it replaces.
 
     Only days that lose a row are rewritten. The others just gain files, so the cost follows the
-    corrections rather than the size of the table.
+    corrections rather than the size of the table. Rows that clearly stay already lie by day, and
+    go from file to file without a shuffle.
     """
     days = days_in(outdated)
-    staying = without_ids(table.read(days=days), outdated)
-    return table.stage(staying.unionByName(rows, allowMissingColumns=True)), days
+    doubtful, staying = sift(table.read(days=days), outdated)
+    cleared = doubtful.join(outdated.select("transaction_id"), "transaction_id", "left_anti")
+    moving = table.balanced(cleared.unionByName(rows, allowMissingColumns=True))
+    return table.stage(moving.unionByName(staying, allowMissingColumns=True), arranged=True), days
 
 
 def publish_reconciled_days(

@@ -7,9 +7,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import files
+from tallyhouse.sources.parquet import COMPACT_PARQUET
 
 # Without dictionaries a write takes half the time and a third more space, which suits files that
-# are read once or twice.
+# are read once or twice. Copies of transactions are large enough for the space to matter more.
 QUICK_PARQUET = {"parquet.enable.dictionary": False, "parquet.size.statistics.enabled": False}
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
@@ -54,5 +55,6 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.options(**QUICK_PARQUET).parquet(folder)
+    options = COMPACT_PARQUET if "transaction_id" in rows.columns else QUICK_PARQUET
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -24,18 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import catalog, files
+from tallyhouse.sources.parquet import COMPACT_PARQUET
 
 Days = Iterable[date | str]
 
 # What Spark calls the folder of the rows whose day is null.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-# Parquet would build a dictionary of these columns in every file, only to abandon it.
-_NEARLY_UNIQUE = ("transaction_id", "event_timestamp", "customer_sk")
-_WRITE_OPTIONS = {
-    "parquet": {f"parquet.enable.dictionary#{column}": False for column in _NEARLY_UNIQUE},
-    "json": {"ignoreNullFields": False},
-}
+_WRITE_OPTIONS = {"parquet": COMPACT_PARQUET, "json": {"ignoreNullFields": False}}
 
 _log = logging.getLogger(__name__)
 

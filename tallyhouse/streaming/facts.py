@@ -8,6 +8,8 @@ from tallyhouse.operators.dedup import latest_transactions, recency
 from tallyhouse.operators.enrich import customer_attributes
 from tallyhouse.operators.fx import at_booking_rates
 from tallyhouse.operators.joins import by_customer, lookup, lookup_period
+from tallyhouse.operators.merge import with_ids
+from tallyhouse.operators.sieve import overlap, sift
 from tallyhouse.operators.validation import AsOf, accepted, rejected, validate
 from tallyhouse.plans.facts import days_in, stage_merge, stage_replacement
 from tallyhouse.plans.parallel import together
@@ -77,8 +79,9 @@ def tag_with_tiers(
 
     def retag(incoming: DataFrame, outdated: DataFrame, batch: MicroBatch) -> None:
         stored = table.read(days=days_in(outdated)).drop(*_TIER_COLUMNS)
-        copies = stored.join(outdated, "transaction_id", "left_semi").unionByName(incoming)
-        with materialized(latest_transactions(copies), "retagged") as best:
+        copies = with_ids(stored, outdated).unionByName(incoming)
+        ids = outdated.select("transaction_id").union(incoming.select("transaction_id"))
+        with materialized(latest_transactions(copies, ids), "retagged") as best:
             tagged = _tagged(best, histories.read(histories.of(best)))
             staged, days = stage_replacement(table, outdated, tagged)
         index.cover(staged, incoming)
@@ -112,6 +115,7 @@ def _tagged(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def _resent(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Id and date of the stored rows that have a new copy."""
+    stored, incoming = overlap(stored, incoming)
     ids = incoming.select("transaction_id").distinct()
     return stored.select(*_PLACE).join(ids, "transaction_id", "left_semi")
 
@@ -120,7 +124,7 @@ def _reached_by(table: Table, changes: DataFrame) -> DataFrame:
     """Id and date of the stored rows from the day of a change of their customer on."""
     first = changes.agg(F.min("change_date")).first()[0]
     days = [day for day in table.version().write_ids_by_day() if first and day >= str(first)]
-    stored = table.read(days=days).select("customer_id", *_PLACE)
+    stored, _ = sift(table.read(days=days).select("customer_id", *_PLACE), changes, "customer_id")
     reach = changes.groupBy("customer_id").agg(F.min("change_date").alias("changed_from"))
     is_later = F.col("event_date") >= F.col("changed_from")
     reached = lookup(stored, reach, ["customer_id"], "left_semi", is_later, "transaction_id")

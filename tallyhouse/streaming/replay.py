@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.sources import files
 from tallyhouse.sources.export import export_lines
 from tallyhouse.sources.landing import stream_transactions
-from tallyhouse.sources.scratch import QUICK_PARQUET, scratch_folder
+from tallyhouse.sources.parquet import COMPACT_PARQUET
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.streaming.microbatch import drain, read_stream
 
 INSTALMENTS = 3
@@ -43,7 +44,7 @@ def backlog_of_rows(rows: DataFrame, position: Column | None = None) -> Backlog:
     writer = rows.withColumn("instalment", instalment).write.partitionBy("instalment")
     return _backlog(
         spark,
-        writer.options(**QUICK_PARQUET).parquet,
+        writer.options(**COMPACT_PARQUET).parquet,
         lambda inbox: read_stream(spark, inbox, rows.schema),
     )
 

@@ -1,8 +1,9 @@
 """What Spark did to compute a result."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def shuffled_rows(rows: DataFrame) -> int:
@@ -13,6 +14,34 @@ def shuffled_rows(rows: DataFrame) -> int:
     return sum(count.get().value() for count in counts if count.isDefined())
 
 
+def shuffled_transactions(rows: DataFrame) -> int:
+    """:func:`shuffled_rows` for the shuffles that carry transaction ids."""
+    rows.collect()
+    return sum(
+        node.metrics().apply("shuffleRecordsWritten").value()
+        for node in _nodes(rows._jdf.queryExecution().executedPlan())
+        if node.nodeName() == "Exchange" and "transaction_id#" in node.output().toString()
+    )
+
+
+def shuffled_by_writes(job: Callable[[], object]) -> int:
+    """Run a job, and add up :func:`shuffled_transactions` for everything that it writes."""
+    counts = []
+
+    def counting(write: Callable) -> Callable:
+        def counted(writer: DataFrameWriter, *args, **options) -> None:
+            counts.append(shuffled_transactions(writer._df))
+            write(writer, *args, **options)
+
+        return counted
+
+    names = ("save", "saveAsTable", "parquet", "json", "text")
+    writes = {name: counting(getattr(DataFrameWriter, name)) for name in names}
+    with patch.multiple(DataFrameWriter, **writes):
+        job()
+    return sum(counts)
+
+
 def _nodes(node) -> Iterator:
     name = node.nodeName()
     if name == "AdaptiveSparkPlan":
