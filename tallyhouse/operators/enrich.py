@@ -30,14 +30,19 @@ def enrich(
 
 
 def to_facts(
-    clean: DataFrame, extract: DataFrame, *carry: str, sample_from: DataFrame | None = None
+    clean: DataFrame,
+    extract: DataFrame,
+    *carry: str,
+    sample_from: DataFrame | None = None,
+    ids_from: DataFrame | None = None,
 ) -> DataFrame:
     """The latest copy of each transaction as a fact row, followed by the columns in ``carry``.
 
     Busy customers are looked for in ``sample_from``; pass the raw rows to spare a validation.
+    Repeated ids are looked for in ``ids_from``, as by :func:`latest_transactions`.
     """
     sample = clean if sample_from is None else sample_from
-    return enrich(latest_transactions(clean), extract, sample).select(*FACT.names, *carry)
+    return enrich(latest_transactions(clean, ids_from), extract, sample).select(*FACT.names, *carry)
 
 
 def with_fresh_attributes(facts: DataFrame, extract: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from tallyhouse.plans.facts import count_load
 from tallyhouse.plans.full_run import RunDates
 from tallyhouse.plans.parallel import together
 from tallyhouse.sources import catalog, files, landing
+from tallyhouse.sources.export import export_rejects
 from tallyhouse.sources.landing import LandingZone
+from tallyhouse.sources.parquet import COMPACT_PARQUET
 from tallyhouse.sources.scratch import materialized
 
 _FACTS, _DIMENSION = "fact_transactions", "dim_customer"
@@ -33,7 +35,8 @@ def publish_run(
     """Rebuild all outputs of a landing zone under fixed names, and return the report's text.
 
     * ``<namespace>.fact_transactions``, partitioned by ``event_date``, and ``dim_customer``
-    * ``<output_folder>/quarantine`` and ``rejected_customers``, as JSON lines
+    * ``<output_folder>/quarantine`` and ``rejected_customers``, as JSON lines; a quarantine of
+      more than 100,000 rows is gzipped
     * ``<output_folder>/reconciliation_report.json``, indented
 
     Nothing is written if an input is missing, a manifest file is unreadable, or a view or managed
@@ -55,21 +58,23 @@ def publish_run(
     run = files.absolute(spark, f"{output_folder}/runs/{run_id}")
     staged = {name: f"{namespace}.{name}_{run_id}" for name in (_FACTS, _DIMENSION)}
     catalog.ensure_namespace(spark, namespace, f"{output_folder}/catalog")
+    encoding = COMPACT_PARQUET if provider == "parquet" else {}
 
     def write_table(name: str, rows: DataFrame, *partitioning: str) -> None:
         writer = rows.hint("rebalance", *partitioning).write.partitionBy(*partitioning)
-        writer.saveAsTable(staged[name], provider, path=f"{run}/{name}")
+        writer.saveAsTable(staged[name], provider, path=f"{run}/{name}", **encoding)
 
     def write_json(name: str, rows: DataFrame) -> None:
         rows.hint("rebalance").write.json(f"{run}/{name}", ignoreNullFields=False)
 
     unusable = rejects(changes).unionByName(rejects(extract), allowMissingColumns=True)
     with materialized(without_valid_text(validated), "validated") as rows:
+        facts = to_facts(accepted(rows), extract, ids_from=accepted(rows))
         together(
             spark,
-            lambda: write_table(_FACTS, to_facts(accepted(rows), extract), "event_date"),
+            lambda: write_table(_FACTS, facts, "event_date"),
             lambda: write_table(_DIMENSION, _dimension(extract, changes, dates)),
-            lambda: write_json(_QUARANTINE, rejected(rows)),
+            lambda: export_rejects(rejected(rows), f"{run}/{_QUARANTINE}"),
             lambda: write_json(_REJECTS, unusable),
         )
         counts = count_load(rows, spark.table(staged[_FACTS]))

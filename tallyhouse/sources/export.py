@@ -3,25 +3,30 @@
 Rows are written as they are, and only into folders that do not exist yet.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 
 # A JSON array cannot be split between tasks, so a long manifest becomes many files.
 _ENTRIES_PER_FILE = 10_000
+# Nor can a gzipped file of lines.
+_LINES_PER_FILE = 250_000
 
 
 def export_lines(lines: DataFrame, folder: str) -> None:
-    """Write ``raw_line`` into one ``day=YYYY-MM-DD`` folder for each ``source_day``."""
+    """Write ``raw_line``, gzipped, into one ``day=YYYY-MM-DD`` folder for each ``source_day``."""
     by_day = lines.select("source_day", "raw_line").hint("rebalance", "source_day")
     _write_day_folders(by_day, folder)
 
 
 def export_transactions(transactions: DataFrame, folder: str) -> None:
-    """Write the transaction fields as JSON lines, in day folders like :func:`export_lines`."""
+    """Write the transaction fields as JSON lines, in day folders like :func:`export_lines`.
+
+    Nothing is shuffled: each task writes files for the days that it holds.
+    """
     fields = schemas.RAW_TRANSACTION.names
-    by_day = transactions.select("source_day", *fields).hint("rebalance", "source_day")
+    by_day = transactions.select("source_day", *fields).sortWithinPartitions("source_day")
     _write_day_folders(by_day.select("source_day", F.to_json(F.struct(*fields))), folder)
 
 
@@ -30,6 +35,13 @@ def export_records(records: DataFrame, folder: str) -> None:
     records.write.json(folder)
 
 
+def export_rejects(rejects: DataFrame, folder: str, plain_up_to: int = 100_000) -> None:
+    """Write rejected records as JSON lines: plain while people could read them, else gzipped."""
+    is_short = rejects.count() <= plain_up_to
+    writer = rejects.hint("rebalance").write if is_short else _gzipped(rejects)
+    writer.json(folder, ignoreNullFields=False)
+
+
 def export_manifest(manifest: DataFrame, folder: str) -> None:
     """Write manifest entries as files that each hold one JSON array."""
     entry = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
@@ -48,4 +60,8 @@ def export_manifest(manifest: DataFrame, folder: str) -> None:
 
 
 def _write_day_folders(lines: DataFrame, folder: str) -> None:
-    lines.toDF("day", "value").write.partitionBy("day").text(folder)
+    _gzipped(lines.toDF("day", "value")).partitionBy("day").text(folder)
+
+
+def _gzipped(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(compression="gzip", maxRecordsPerFile=_LINES_PER_FILE)

@@ -7,13 +7,18 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.plans.dimension import load_dimension
+from tallyhouse.plans.full_run import RunDates
+from tallyhouse.plans.publish import publish_run
+from tallyhouse.queries.inputs import Inputs
+from tallyhouse.sources import export, landing
 from tallyhouse.streaming.facts import tag_with_tiers
 from tallyhouse.streaming.microbatch import drain, read_stream
-from tests.builders import AS_OF, LOAD_DATE, arrow_table, change, customer, timed, values
+from tests.builders import AS_OF, LOAD_DATE, arrow_table, change, customer, entry, timed, values
 from tests.plans import shuffled_by_writes
 
 ROWS = 1000
 FEW = ROWS // 20
+DATES = RunDates(AS_OF, LOAD_DATE, AS_OF)
 DAY = "2026-04-05"
 EARLY, NOON, LATE = (f"{DAY}T{hour}:00:00" for hour in ("08", "12", "16"))
 STORED = [timed(f"old{n}", NOON, customer_id=f"c{n}") for n in range(ROWS)]
@@ -36,6 +41,20 @@ def deliver(folder: Path, schema, rows) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def inputs(spark, tmp_path) -> Inputs:
+    tables = {
+        "raw_transactions": (schemas.DELIVERED_TRANSACTION, DELIVERED),
+        "raw_customers": (schemas.CUSTOMER, [customer("c7")]),
+        "customer_changes": (schemas.CUSTOMER_CHANGE, [change(1, "c7", "gold", DAY)]),
+        "source_manifest": (schemas.MANIFEST, [entry(DAY, len(DELIVERED), 10124.0)]),
+        "stored_facts": (schemas.FACT_WITHOUT_CHANNEL, STORED),
+    }
+    for name, (schema, rows) in tables.items():
+        deliver(tmp_path / f"{name}.parquet", schema, rows)
+    return Inputs(spark, str(tmp_path))
+
+
 def test_tagging_shuffles_new_rows_twice_and_leaves_stored_ones(spark, warehouse, make, tmp_path):
     raw, feed = schemas.DELIVERED_TRANSACTION, schemas.CUSTOMER_CHANGE
     load_dimension(warehouse, make.customers(customer("c7")), LOAD_DATE)
@@ -49,3 +68,24 @@ def test_tagging_shuffles_new_rows_twice_and_leaves_stored_ones(spark, warehouse
     tagged = warehouse.tiered_transactions.read()
     assert values(tagged, "count(*)", "sum(amount)") == [(2 * ROWS, "20015.00")]
     assert values(tagged.where("tier_at_event = 'gold'"), "transaction_id") == ["new7", "old7"]
+
+
+def test_publishing_shuffles_the_facts_twice(spark, inputs, tmp_path):
+    arguments = inputs.landing_zone().root, "lean", f"{tmp_path}/out", DATES
+    assert shuffled_by_writes(lambda: publish_run(spark, *arguments)) < 2 * ROWS + FEW
+    assert spark.table("lean.fact_transactions").count() == len(DELIVERED)
+
+
+def test_transactions_are_landed_gzipped_and_without_a_shuffle(spark, inputs, tmp_path):
+    raw, folder = inputs.transactions(), f"{tmp_path}/out"
+    assert shuffled_by_writes(lambda: export.export_transactions(raw, folder)) == 0
+    assert {path.suffix for path in Path(folder).glob("*/part-*")} == {".gz"}
+    found, names = landing.read_transactions(spark, folder), schemas.RAW_TRANSACTION.names
+    assert values(found, *names) == values(raw, *names)
+
+
+@pytest.mark.parametrize("count, suffix", [(100_000, ".json"), (100_001, ".gz")])
+def test_only_a_long_list_of_rejects_is_gzipped(spark, tmp_path, count, suffix):
+    export.export_rejects(spark.range(count), f"{tmp_path}/out")
+    assert {path.suffix for path in tmp_path.glob("out/part-*")} == {suffix}
+    assert spark.read.json(f"{tmp_path}/out", "id long").distinct().count() == count
