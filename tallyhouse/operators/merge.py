@@ -53,7 +53,8 @@ def with_ids(rows: DataFrame, named: DataFrame) -> DataFrame:
 
 def ids_in_batches(clean: DataFrame, batches: DataFrame) -> DataFrame:
     """The distinct transaction ids that have a copy in one of the unique ``batches``."""
-    deliveries = clean.select("transaction_id", "batch_id").distinct()
+    candidates = sift(clean, batches, "batch_id").candidates
+    deliveries = candidates.select("transaction_id", "batch_id").distinct()
     # Spark would move a semi-join below the distinct, and then shuffle every copy.
     inside = lookup(deliveries, batches, ["batch_id"], "inner", spread_by="transaction_id")
     return inside.select("transaction_id").distinct()
@@ -70,7 +71,8 @@ def best_outside_batches(clean: DataFrame, ids: DataFrame, batches: DataFrame) -
 
     # A join that needs a shuffle comes second, so that a hot id's copies are dropped before it.
     first, second = (of_the_ids, one_per_batch) if is_small(ids) else (one_per_batch, of_the_ids)
-    return latest_transactions(lookup(second(first(clean)), batches, ["batch_id"], "left_anti"))
+    copies = second(first(sift(clean, ids).candidates))
+    return latest_transactions(lookup(copies, batches, ["batch_id"], "left_anti"))
 
 
 def day_by_day(stored: DataFrame, clean: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tallyhouse.operators.merge import (
     best_outside_batches,
     ids_in_batches,
     merge_actions,
+    with_ids,
     without_ids,
 )
 from tallyhouse.operators.reconcile import reconcile_days_strictly
@@ -131,9 +132,11 @@ def retract_batches(
     the best of those copies.
     """
     stored = table.read()
-    with materialized(withdrawn.select("batch_id").distinct(), "withdrawn") as batches:
-        tainted = ids_in_batches(clean, batches)
-        found = stored.select("transaction_id", "event_date").join(tainted, "transaction_id")
+    with (
+        materialized(withdrawn.select("batch_id").distinct(), "withdrawn") as batches,
+        materialized(ids_in_batches(clean, batches), "tainted") as tainted,
+    ):
+        found = with_ids(stored.select("transaction_id", "event_date"), tainted)
         with materialized(found, "retracted") as outdated:
             best = best_outside_batches(clean, outdated.select("transaction_id"), batches)
             restored = enrich(best, extract, sample_from=stored)

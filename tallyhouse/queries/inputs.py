@@ -38,7 +38,8 @@ class Inputs(Archive):
 
     def new_facts(self) -> DataFrame:
         """The delivered transactions as fact rows."""
-        return to_facts(self.clean(), self.customers(), sample_from=self.transactions())
+        raw = self.transactions()
+        return to_facts(self.clean(), self.customers(), sample_from=raw, ids_from=raw)
 
     def landed_lines(self) -> DataFrame:
         """The unparsed feed, written as day folders and read with the declared schema."""

@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import schemas
+from tallyhouse.operators.enrich import to_facts
 from tallyhouse.plans.dimension import load_dimension
+from tallyhouse.plans.facts import retract_batches
 from tallyhouse.plans.full_run import RunDates
 from tallyhouse.plans.publish import publish_run
 from tallyhouse.queries.inputs import Inputs
@@ -89,3 +91,11 @@ def test_only_a_long_list_of_rejects_is_gzipped(spark, tmp_path, count, suffix):
     export.export_rejects(spark.range(count), f"{tmp_path}/out")
     assert {path.suffix for path in tmp_path.glob("out/part-*")} == {suffix}
     assert spark.read.json(f"{tmp_path}/out", "id long").distinct().count() == count
+
+
+def test_a_retraction_shuffles_only_the_transactions_of_its_batches(warehouse, make):
+    clean, extract = make.clean(*STORED, *DELIVERED), make.customers(customer("c1"))
+    table, withdrawn = warehouse.facts, make.frame("batch_id bigint", [(2,)])
+    table.replace(to_facts(clean, extract))
+    assert shuffled_by_writes(lambda: retract_batches(table, clean, extract, withdrawn)) < FEW
+    assert values(table.read()) == values(to_facts(clean.where("batch_id = 1"), extract))
