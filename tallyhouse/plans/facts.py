@@ -1,6 +1,7 @@
 """Jobs that load the fact table: full refresh, merge, retraction, and audited publishing."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
@@ -19,7 +20,7 @@ from tallyhouse.operators.merge import (
     without_ids,
 )
 from tallyhouse.operators.reconcile import reconcile_days_strictly
-from tallyhouse.operators.sieve import sift
+from tallyhouse.operators.sieve import overlap, sift
 from tallyhouse.operators.validation import accepted, rejected, without_valid_text
 from tallyhouse.plans.parallel import together
 from tallyhouse.sources.scratch import materialize, materialized
@@ -101,22 +102,40 @@ def load_latest(table: Table, raw: DataFrame, clean: DataFrame) -> LoadCounts:
 
 
 def upsert(
-    table: Table, incoming: DataFrame, rank: Sequence[str] = BY_EVENT_TIME, **notes: Any
+    table: Table,
+    incoming: DataFrame,
+    rank: Sequence[str] = BY_EVENT_TIME,
+    known: DataFrame | None = None,
+    **notes: Any,
 ) -> int:
     """Merge rows with unique transaction ids into a table, in one change.
 
     An incoming row replaces the stored one unless it is lower by ``rank``. ``incoming`` is read
-    twice, so materialize it first if it is costly.
+    several times, so materialize it first if it is costly. A caller that has materialized the
+    :func:`known_ids` of this merge passes them as ``known``.
     """
-    return table.overwrite_days(*stage_merge(table, table.read(), incoming, rank), **notes)
+    return table.overwrite_days(*stage_merge(table, table.read(), incoming, rank, known), **notes)
+
+
+def known_ids(
+    stored: DataFrame, incoming: DataFrame, rank: Sequence[str] = BY_EVENT_TIME
+) -> DataFrame:
+    """The :func:`merge_actions` of the incoming ids that are already stored."""
+    return merge_actions(*overlap(stored, incoming), rank).where("merge_action <> 'inserted'")
 
 
 def stage_merge(
-    table: Table, stored: DataFrame, incoming: DataFrame, rank: Sequence[str]
+    table: Table,
+    stored: DataFrame,
+    incoming: DataFrame,
+    rank: Sequence[str],
+    known: DataFrame | None = None,
 ) -> tuple[Write, list[date]]:
     """The unpublished write of :func:`upsert`; ``stored`` must hold all rows with incoming ids."""
-    known = merge_actions(stored, incoming, rank).where("stored_date IS NOT NULL")
-    with materialized(known, "known-ids") as actions:
+    with ExitStack() as copies:
+        if known is None:
+            known = copies.enter_context(materialized(known_ids(stored, incoming, rank), "known"))
+        actions = known.where("stored_date IS NOT NULL")
         is_stale = F.col("merge_action") == "stale"
         outdated = actions.where(~is_stale).withColumnRenamed("stored_date", "event_date")
         return stage_replacement(table, outdated, without_ids(incoming, actions.where(is_stale)))

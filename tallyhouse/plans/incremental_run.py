@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.dedup import one_per_customer
 from tallyhouse.operators.enrich import to_facts
 from tallyhouse.operators.feeds import rejects
-from tallyhouse.operators.merge import BY_EVENT_TIME
+from tallyhouse.operators.merge import BY_EVENT_TIME, with_ids, without_ids
+from tallyhouse.operators.sieve import sift
 from tallyhouse.operators.validation import accepted, rejected, validate, without_valid_text
 from tallyhouse.plans.dimension import splice_history
-from tallyhouse.plans.facts import count_load, upsert
+from tallyhouse.plans.facts import count_load, known_ids, upsert
 from tallyhouse.plans.full_run import RunDates
 from tallyhouse.plans.parallel import together
 from tallyhouse.plans.reports import write_report
@@ -17,7 +18,7 @@ from tallyhouse.schemas import CUSTOMER_VERSION, FACT, column_types
 from tallyhouse.sources import landing
 from tallyhouse.sources.landing import LandingZone
 from tallyhouse.sources.scratch import materialize, materialized
-from tallyhouse.sources.tables import NO_DAY
+from tallyhouse.sources.tables import NO_DAY, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -51,21 +52,24 @@ def _merge_facts(
     warehouse: Warehouse, inputs: LandingZone, manifest: DataFrame, dates: RunDates
 ) -> DataFrame:
     spark, table = warehouse.spark, warehouse.facts
-    table.ensure(column_types(FACT))
+    before = table.ensure(column_types(FACT))
     extract = landing.read_customers(spark, inputs.customers)
     validated = validate(landing.read_transactions(spark, inputs.transactions), dates.as_of)
     delivered_on = landing.delivery_days(spark, inputs.transactions) or [NO_DAY]
     with (
         materialized(without_valid_text(validated), "validated") as rows,
-        materialized(to_facts(accepted(rows), extract), "incoming") as incoming,
+        materialized(to_facts(accepted(rows), extract, ids_from=rows), "incoming") as incoming,
+        materialized(known_ids(table.read(), incoming), "known") as known,
     ):
-        _, counts, _ = together(
+        after, counts, _ = together(
             spark,
-            lambda: upsert(table, incoming),
+            lambda: upsert(table, incoming, known=known),
             lambda: count_load(rows, incoming),
             lambda: warehouse.quarantine.overwrite_days(rejected(rows), delivered_on),
         )
-        with materialized(_accounted_for(incoming, table.read()), "brought") as brought:
+        contested = _accounted_for(with_ids(incoming, known), with_ids(table.read(), known))
+        inserted = _inserted(incoming, table, before, after)
+        with materialized(contested.unionByName(inserted), "brought") as brought:
             write_report(warehouse, manifest, counts, brought)
             days = brought.groupBy("event_date").agg(
                 F.count_if(~F.col("is_stale")).alias("loaded_rows"),
@@ -74,6 +78,14 @@ def _merge_facts(
             return materialize(days, "load-days")
 
 
+def _inserted(incoming: DataFrame, table: Table, before: int, after: int) -> DataFrame:
+    """Date and amount of the written rows whose id the table lacked before a merge."""
+    days = table.changed_days(before, after)
+    held, written = (sift(table.read(n, days), incoming).candidates for n in (before, after))
+    new = without_ids(written.where("transaction_id IS NOT NULL"), held)
+    return new.select("event_date", "amount", F.lit(False).alias("is_stale"))
+
+
 def _accounted_for(incoming: DataFrame, facts: DataFrame) -> DataFrame:
     """Date and amount of each incoming id as the table holds it, or as it came if it ``is_stale``.
 

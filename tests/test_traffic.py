@@ -10,6 +10,7 @@ from tallyhouse.operators.enrich import to_facts
 from tallyhouse.plans.dimension import load_dimension
 from tallyhouse.plans.facts import retract_batches
 from tallyhouse.plans.full_run import RunDates
+from tallyhouse.plans.incremental_run import run_increment
 from tallyhouse.plans.publish import publish_run
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.sources import export, landing
@@ -99,3 +100,16 @@ def test_a_retraction_shuffles_only_the_transactions_of_its_batches(warehouse, m
     table.replace(to_facts(clean, extract))
     assert shuffled_by_writes(lambda: retract_batches(table, clean, extract, withdrawn)) < FEW
     assert values(table.read()) == values(to_facts(clean.where("batch_id = 1"), extract))
+
+
+def test_an_incremental_run_shuffles_new_rows_twice_and_leaves_stored_ones(
+    spark, warehouse, inputs
+):
+    warehouse.facts.replace(inputs.facts())
+    zone, days = inputs.landing_zone(), []
+
+    def run() -> None:
+        days.extend(values(run_increment(spark, zone.root, warehouse.root, DATES)))
+
+    assert shuffled_by_writes(run) < 2 * ROWS + FEW
+    assert days == [(DAY, ROWS + 1, 1)]
