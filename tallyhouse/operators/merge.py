@@ -9,7 +9,7 @@ from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.dedup import keep_greatest, latest_transactions, recency
 from tallyhouse.operators.fx import at_booking_rates
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sieve import sift
+from tallyhouse.operators.sieve import sift, sift_repeated
 from tallyhouse.operators.sizing import is_small
 
 BY_EVENT_TIME = ("event_timestamp",)
@@ -80,11 +80,16 @@ def day_by_day(stored: DataFrame, clean: DataFrame) -> DataFrame:
 
     The rows are each day's best copy of a transaction (``is_new``) and the stored rows that they
     compete with. ``inserts`` and ``updates`` say what a copy did on its day, ``usd_added`` how it
-    moved the table's dollar total, and ``is_final`` whether it is the copy that remains.
+    moved the table's dollar total, and ``is_final`` whether it is the copy that remains. A copy
+    without any rival is simply inserted, and needs no shuffle.
     """
     order = recency(clean)
-    daily_best = keep_greatest(clean, ["transaction_id", "source_day"], order)
-    rivals = stored.join(clean.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    ids = stored.select("transaction_id").union(clean.select("transaction_id"))
+    contested, unrivalled = sift_repeated(clean, ids)
+    daily_best = keep_greatest(contested, ["transaction_id", "source_day"], order)
+    rivals = sift_repeated(stored, ids).candidates.join(
+        contested.select("transaction_id").distinct(), "transaction_id", "left_semi"
+    )
     copies = at_booking_rates(
         daily_best.withColumn("is_new", F.lit(True)).unionByName(
             rivals.select(*clean.columns).withColumn("is_new", F.lit(False))
@@ -103,7 +108,8 @@ def day_by_day(stored: DataFrame, clean: DataFrame) -> DataFrame:
             ),
         }
     )
-    return compared.withColumns(
+    alone = at_booking_rates(unrivalled).withColumns({"is_new": F.lit(True), "_best": standing})
+    return compared.unionByName(alone, allowMissingColumns=True).withColumns(
         {
             "inserts": held.isNull(),
             "updates": (standing > held).eqNullSafe(True),

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.operators.enrich import to_facts
+from tallyhouse.operators.merge import day_by_day
 from tallyhouse.plans.dimension import load_dimension
 from tallyhouse.plans.facts import retract_batches
 from tallyhouse.plans.full_run import RunDates
@@ -17,7 +18,7 @@ from tallyhouse.sources import export, landing
 from tallyhouse.streaming.facts import tag_with_tiers
 from tallyhouse.streaming.microbatch import drain, read_stream
 from tests.builders import AS_OF, LOAD_DATE, arrow_table, change, customer, entry, timed, values
-from tests.plans import shuffled_by_writes
+from tests.plans import shuffled_by_writes, shuffled_transactions
 
 ROWS = 1000
 FEW = ROWS // 20
@@ -113,3 +114,10 @@ def test_an_incremental_run_shuffles_new_rows_twice_and_leaves_stored_ones(
 
     assert shuffled_by_writes(run) < 2 * ROWS + FEW
     assert days == [(DAY, ROWS + 1, 1)]
+
+
+def test_the_daily_load_shuffles_only_copies_that_have_a_rival(make):
+    copies = day_by_day(make.clean(*STORED), make.clean(*DELIVERED))
+    assert shuffled_transactions(copies) < FEW
+    effects = "count_if(inserts)", "count_if(updates)", "count_if(is_final)", "sum(usd_added)"
+    assert values(copies.where("is_new"), *effects) == [(ROWS, 1, ROWS + 1, "10015.00")]
