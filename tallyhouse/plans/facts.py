@@ -141,6 +141,22 @@ def stage_merge(
         return stage_replacement(table, outdated, without_ids(incoming, actions.where(is_stale)))
 
 
+def read_with_actions(table: Table, before: int, after: int, known: DataFrame) -> DataFrame:
+    """The table ``after`` a merge with each row's ``merge_action``, given its :func:`known_ids`.
+
+    Inserted rows can lie only on days whose files changed, so only the ids that those days held
+    ``before`` and the known ones have to be looked up.
+    """
+    days = table.changed_days(before, after)
+    held = table.read(before, days).select("transaction_id").distinct()
+    actions = held.join(known.select("transaction_id", "merge_action"), "transaction_id", "full")
+    listed, others = sift(table.read(after), actions)
+    labelled = listed.join(actions.fillna("untouched", "merge_action"), "transaction_id", "left")
+    may_be_new = F.col("event_date").cast("string").isin(days) & F.isnotnull("transaction_id")
+    action = F.coalesce("merge_action", F.when(may_be_new, "inserted").otherwise("untouched"))
+    return labelled.unionByName(others, allowMissingColumns=True).withColumn("merge_action", action)
+
+
 def retract_batches(
     table: Table, clean: DataFrame, extract: DataFrame, withdrawn: DataFrame
 ) -> int:

@@ -11,12 +11,18 @@ from tallyhouse.analytics.volume import PRODUCT, totals_by
 from tallyhouse.functions.columns import count_or_zero
 from tallyhouse.functions.money import total
 from tallyhouse.operators.enrich import COPIED_ATTRIBUTES
-from tallyhouse.operators.merge import merge_actions
 from tallyhouse.operators.reconcile import incomplete_batches
 from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.operators.validation import validate
 from tallyhouse.plans import maintenance, retention
-from tallyhouse.plans.facts import load_facts, publish_reconciled_days, retract_batches, upsert
+from tallyhouse.plans.facts import (
+    known_ids,
+    load_facts,
+    publish_reconciled_days,
+    read_with_actions,
+    retract_batches,
+    upsert,
+)
 from tallyhouse.plans.increments import load_new_days, read_load_log
 from tallyhouse.plans.parallel import together
 from tallyhouse.plans.summaries import refresh_daily_totals
@@ -40,14 +46,10 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after merging in the new deliveries, with what the merge did to each."""
     inputs, table = Inputs(spark, data_dir), new_warehouse(spark).facts
     with _ready_to_merge(inputs, table) as incoming:
-        table.ensure({"channel": "string"})
-        _, actions = together(
-            spark,
-            lambda: upsert(table, incoming),
-            lambda: materialize(merge_actions(inputs.facts(), incoming), "merge-actions"),
-        )
-    merged = table.read().join(actions, "transaction_id", "left")
-    return merged.selectExpr(*FACT.names, "coalesce(merge_action, 'untouched') AS merge_action")
+        before = table.ensure({"channel": "string"})
+        known = materialize(known_ids(table.read(), incoming), "merge-actions")
+        after = upsert(table, incoming, known=known)
+    return read_with_actions(table, before, after, known).select(*FACT.names, "merge_action")
 
 
 def fact_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tallyhouse.plans.facts import retract_batches
 from tallyhouse.plans.full_run import RunDates
 from tallyhouse.plans.incremental_run import run_increment
 from tallyhouse.plans.publish import publish_run
+from tallyhouse.queries.facts import fact_upsert
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.sources import export, landing
 from tallyhouse.streaming.facts import tag_with_tiers
@@ -121,3 +122,16 @@ def test_the_daily_load_shuffles_only_copies_that_have_a_rival(make):
     assert shuffled_transactions(copies) < FEW
     effects = "count_if(inserts)", "count_if(updates)", "count_if(is_final)", "sum(usd_added)"
     assert values(copies.where("is_new"), *effects) == [(ROWS, 1, ROWS + 1, "10015.00")]
+
+
+def test_labelling_a_merge_shuffles_neither_new_rows_nor_other_days(spark, inputs, tmp_path):
+    earlier = [timed(f"march{n}", "2026-03-01T12:00:00") for n in range(ROWS)]
+    deliver(tmp_path / "stored_facts.parquet", schemas.FACT_WITHOUT_CHANNEL, earlier)
+    merged = fact_upsert(spark, inputs.root)
+    assert shuffled_transactions(merged) < 3 * ROWS + FEW
+    assert values(merged.groupBy("merge_action").count()) == [
+        ("inserted", ROWS),
+        ("stale", 1),
+        ("untouched", 2 * ROWS - 2),
+        ("updated", 1),
+    ]
