@@ -42,7 +42,8 @@ def upsert_facts(
     def merge(clean: DataFrame, batch: MicroBatch) -> None:
         if not batch.is_new_to(table):
             return
-        facts = at_booking_rates(by_customer(latest_transactions(clean), customers, clean))
+        latest = latest_transactions(clean, ids_from=clean)
+        facts = at_booking_rates(by_customer(latest, customers, clean))
         with materialized(facts.select(*DATED_FACT.names), "incoming") as incoming:
             stored = table.read(days=index.days_holding(incoming))
             staged, days = stage_merge(table, stored, incoming, recency(incoming))

@@ -16,7 +16,7 @@ from tallyhouse.plans.publish import publish_run
 from tallyhouse.queries.facts import fact_upsert
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.sources import export, landing
-from tallyhouse.streaming.facts import tag_with_tiers
+from tallyhouse.streaming.facts import tag_with_tiers, upsert_facts
 from tallyhouse.streaming.microbatch import drain, read_stream
 from tests.builders import AS_OF, LOAD_DATE, arrow_table, change, customer, entry, timed, values
 from tests.plans import shuffled_by_writes, shuffled_transactions
@@ -135,3 +135,12 @@ def test_labelling_a_merge_shuffles_neither_new_rows_nor_other_days(spark, input
         ("untouched", 2 * ROWS - 2),
         ("updated", 1),
     ]
+
+
+def test_a_streamed_merge_shuffles_new_rows_twice_and_leaves_stored_ones(spark, warehouse, inputs):
+    warehouse.facts.replace(inputs.facts())
+    folder = f"{inputs.root}/raw_transactions.parquet"
+    raw = read_stream(spark, folder, schemas.DELIVERED_TRANSACTION)
+    job = upsert_facts(raw, inputs.customers(), warehouse, AS_OF)
+    assert shuffled_by_writes(lambda: drain(job)) < 2 * ROWS + FEW
+    assert values(warehouse.facts.read(), "count(*)", "sum(amount)") == [(2 * ROWS, "20015.00")]
