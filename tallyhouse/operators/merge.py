@@ -162,6 +162,6 @@ def _old_beside_new(before: DataFrame, after: DataFrame, key: list[str]) -> Data
     before = before.unionByName(after.limit(0), allowMissingColumns=True)
     after = after.unionByName(before.limit(0), allowMissingColumns=True)
     content = F.struct(*[name for name in after.columns if name not in key])
-    return before.select(*key, content.alias("old")).join(
-        after.select(*key, content.alias("new")), key, "full"
-    )
+    candidates, added = sift(after.select(*key, content.alias("new")), before)
+    paired = before.select(*key, content.alias("old")).join(candidates, key, "full")
+    return paired.unionByName(added, allowMissingColumns=True)

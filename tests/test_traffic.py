@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.operators.enrich import to_facts
-from tallyhouse.operators.merge import day_by_day
+from tallyhouse.operators.merge import changed_rows, day_by_day
 from tallyhouse.plans.dimension import load_dimension
 from tallyhouse.plans.facts import retract_batches
 from tallyhouse.plans.full_run import RunDates
@@ -144,3 +144,14 @@ def test_a_streamed_merge_shuffles_new_rows_twice_and_leaves_stored_ones(spark,
     job = upsert_facts(raw, inputs.customers(), warehouse, AS_OF)
     assert shuffled_by_writes(lambda: drain(job)) < 2 * ROWS + FEW
     assert values(warehouse.facts.read(), "count(*)", "sum(amount)") == [(2 * ROWS, "20015.00")]
+
+
+def test_a_change_feed_does_not_shuffle_inserted_rows(make):
+    feed = changed_rows(make.facts(*STORED), make.facts(*STORED[3:], *DELIVERED))
+    assert shuffled_transactions(feed) < 2 * ROWS + FEW
+    assert values(feed.groupBy("change_type").count()) == [
+        ("delete", 1),
+        ("insert", ROWS),
+        ("update_after", 2),
+        ("update_before", 2),
+    ]
