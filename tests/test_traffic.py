@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.operators.enrich import to_facts
-from tallyhouse.operators.merge import changed_rows, day_by_day
+from tallyhouse.operators.merge import changed_rows, changes_by_day, day_by_day
 from tallyhouse.plans.dimension import load_dimension
 from tallyhouse.plans.facts import retract_batches
 from tallyhouse.plans.full_run import RunDates
@@ -155,3 +155,9 @@ def test_a_change_feed_does_not_shuffle_inserted_rows(make):
         ("update_after", 2),
         ("update_before", 2),
     ]
+
+
+def test_comparing_versions_counts_added_rows_where_they_lie(make):
+    days = changes_by_day(make.facts(*STORED), make.facts(*STORED[3:], *DELIVERED))
+    assert shuffled_transactions(days) < 2 * ROWS + FEW
+    assert values(days) == [(DAY, ROWS, 2 * ROWS - 1, ROWS, 1, 2, "10094.00")]
