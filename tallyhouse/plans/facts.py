@@ -72,7 +72,7 @@ def load_facts(
     table, reported = warehouse.facts, Observation()
     with materialized(without_valid_text(validated), "validated") as rows:
         # Observed after the last shuffle, where a task that runs twice still counts once.
-        facts = table.balanced(to_facts(accepted(rows), extract)).observe(
+        facts = table.balanced(to_facts(accepted(rows), extract, ids_from=rows)).observe(
             reported, F.count("*").alias("rows")
         )
         staged_facts, staged_rejects = together(

@@ -15,6 +15,7 @@ from tallyhouse.plans.incremental_run import run_increment
 from tallyhouse.plans.publish import publish_run
 from tallyhouse.queries.facts import fact_upsert
 from tallyhouse.queries.inputs import Inputs
+from tallyhouse.queries.runs import warehouse_run_restart
 from tallyhouse.sources import export, landing
 from tallyhouse.streaming.facts import tag_with_tiers, upsert_facts
 from tallyhouse.streaming.microbatch import drain, read_stream
@@ -161,3 +162,7 @@ def test_comparing_versions_counts_added_rows_where_they_lie(make):
     days = changes_by_day(make.facts(*STORED), make.facts(*STORED[3:], *DELIVERED))
     assert shuffled_transactions(days) < 2 * ROWS + FEW
     assert values(days) == [(DAY, ROWS, 2 * ROWS - 1, ROWS, 1, 2, "10094.00")]
+
+
+def test_a_restarted_run_shuffles_the_facts_twice_in_all(spark, inputs):
+    assert shuffled_by_writes(lambda: warehouse_run_restart(spark, inputs.root)) < 2 * ROWS + FEW
