@@ -15,7 +15,7 @@ from tallyhouse.plans.incremental_run import run_increment
 from tallyhouse.plans.publish import publish_run
 from tallyhouse.queries.facts import fact_upsert
 from tallyhouse.queries.inputs import Inputs
-from tallyhouse.queries.runs import warehouse_run_restart
+from tallyhouse.queries.runs import warehouse_full_run, warehouse_run_restart
 from tallyhouse.sources import export, landing
 from tallyhouse.streaming.facts import tag_with_tiers, upsert_facts
 from tallyhouse.streaming.microbatch import drain, read_stream
@@ -166,3 +166,7 @@ def test_comparing_versions_counts_added_rows_where_they_lie(make):
 
 def test_a_restarted_run_shuffles_the_facts_twice_in_all(spark, inputs):
     assert shuffled_by_writes(lambda: warehouse_run_restart(spark, inputs.root)) < 2 * ROWS + FEW
+
+
+def test_a_full_run_shuffles_the_facts_twice(spark, inputs):
+    assert shuffled_by_writes(lambda: warehouse_full_run(spark, inputs.root)) < 2 * ROWS + FEW
