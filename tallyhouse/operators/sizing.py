@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 # About how much larger rows are in a shuffle than in a compressed file.
 _INFLATION = 4
+# The size that Spark reports for a source without statistics.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -18,6 +20,11 @@ def source_bytes(rows: DataFrame) -> int:
     return _INFLATION * sum(map(int, sizes))
 
 
+def is_known_to_exceed(rows: DataFrame, size: int) -> bool:
+    """Whether all sources of the rows have statistics, and more :func:`source_bytes` than this."""
+    return size < source_bytes(rows) < _UNKNOWN_BYTES
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows are under the session's broadcast threshold.
 

@@ -77,10 +77,19 @@ def consolidate(table: Table) -> int:
 
 
 def compare_versions(table: Table, before: int, after: int) -> DataFrame:
-    """The changes per day between two versions. Days that share their files are only counted."""
-    different = table.changed_days(before, after)
+    """The changes per day between two versions. Days that share their files are only counted.
+
+    Days that are new to the table are compared apart from the others. Their rows have no partner,
+    and are then never shuffled, however many ids the other days hold.
+    """
+
+    def changes_on(days: set[str]) -> DataFrame:
+        return changes_by_day(table.read(before, days), table.read(after, days))
+
+    different = set(table.changed_days(before, after))
     same = table.version(after).write_ids_by_day().keys() - different
-    changed = changes_by_day(table.read(before, different), table.read(after, different))
+    new = different - table.version(before).write_ids_by_day().keys()
+    changed = changes_on(different - new).unionByName(changes_on(new))
     rows = F.count("*")
     counted = (
         table.read(after, same)

@@ -1,9 +1,9 @@
 """How the library encodes the Parquet files that it writes."""
 
 # Parquet would build a dictionary of these columns in every file, only to abandon it.
-_NEARLY_UNIQUE = ("transaction_id", "event_timestamp", "customer_sk")
+NEARLY_UNIQUE = ("transaction_id", "event_timestamp", "customer_sk")
 
 # Ids are most of a transaction's bytes. Zstandard halves random hex digits; Snappy cannot.
 COMPACT_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1} | {
-    f"parquet.enable.dictionary#{column}": False for column in _NEARLY_UNIQUE
+    f"parquet.enable.dictionary#{column}": False for column in NEARLY_UNIQUE
 }

@@ -23,7 +23,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources import catalog, files
+from tallyhouse.sources import bundles, catalog, files
 from tallyhouse.sources.parquet import COMPACT_PARQUET
 
 Days = Iterable[date | str]
@@ -192,7 +192,7 @@ class Table:
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Rows arranged for a write: a small day becomes one file and a huge one is split."""
-        return rows.hint("rebalance", self.day_column) if self.day_column else rows
+        return bundles.rebalance(rows, self.day_column) if self.day_column else rows
 
     def stage(
         self, rows: DataFrame, arranged: bool = False, bucket_column: str | None = None

@@ -55,6 +55,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def large_sources(monkeypatch) -> None:
+    """Let a few rows take the paths that are meant for a terabyte."""
+    monkeypatch.setattr("tallyhouse.operators.sizing.source_bytes", lambda rows: 2**40)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

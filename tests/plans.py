@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 def shuffled_rows(rows: DataFrame) -> int:
     """Compute the rows, and count those that all shuffles wrote on the way."""
-    rows.collect()
-    metrics = (node.metrics() for node in _nodes(rows._jdf.queryExecution().executedPlan()))
-    counts = (each.get("shuffleRecordsWritten") for each in metrics)
-    return sum(count.get().value() for count in counts if count.isDefined())
+    return _total(rows, "shuffleRecordsWritten")
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """The compressed size of the :func:`shuffled_rows`."""
+    return _total(rows, "shuffleBytesWritten")
 
 
 def shuffled_transactions(rows: DataFrame) -> int:
@@ -42,6 +44,13 @@ def shuffled_by_writes(job: Callable[[], object]) -> int:
     return sum(counts)
 
 
+def _total(rows: DataFrame, metric: str) -> int:
+    rows.collect()
+    metrics = (node.metrics() for node in _nodes(rows._jdf.queryExecution().executedPlan()))
+    counts = (each.get(metric) for each in metrics)
+    return sum(count.get().value() for count in counts if count.isDefined())
+
+
 def _nodes(node) -> Iterator:
     name = node.nodeName()
     if name == "AdaptiveSparkPlan":

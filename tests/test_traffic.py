@@ -6,14 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import schemas
+from tallyhouse.operators import sieve
 from tallyhouse.operators.enrich import to_facts
 from tallyhouse.operators.merge import changed_rows, changes_by_day, day_by_day
 from tallyhouse.plans.dimension import load_dimension
 from tallyhouse.plans.facts import retract_batches
 from tallyhouse.plans.full_run import RunDates
 from tallyhouse.plans.incremental_run import run_increment
+from tallyhouse.plans.maintenance import compare_versions
 from tallyhouse.plans.publish import publish_run
-from tallyhouse.queries.facts import fact_upsert
+from tallyhouse.queries.facts import fact_upsert, fact_version_diff
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.queries.runs import warehouse_full_run, warehouse_run_restart
 from tallyhouse.sources import export, landing
@@ -170,3 +172,28 @@ def test_a_restarted_run_shuffles_the_facts_twice_in_all(spark, inputs):
 
 def test_a_full_run_shuffles_the_facts_twice(spark, inputs):
     assert shuffled_by_writes(lambda: warehouse_full_run(spark, inputs.root)) < 2 * ROWS + FEW
+
+
+def test_rows_of_new_days_are_not_shuffled_even_if_the_bitmap_is_full(warehouse, make, monkeypatch):
+    monkeypatch.setattr(sieve, "_WORD_BITS", 1)
+    table = warehouse.facts
+    later = [timed(f"new{n}", "2026-04-06T12:00:00") for n in range(ROWS - 1)]
+    moved = timed("old0", "2026-04-06T12:00:00")
+    before = table.replace(make.facts(*STORED))
+    after = table.replace(make.facts(*STORED[1:], *later, moved))
+    days = compare_versions(table, before, after)
+    assert shuffled_transactions(days) < 2 * ROWS
+    assert values(days) == [
+        (DAY, ROWS, ROWS - 1, 0, 1, 0, "-10.00"),
+        ("2026-04-06", 0, ROWS, ROWS, 0, 0, "10000.00"),
+    ]
+
+
+def test_a_large_merge_shuffles_single_facts_only_by_customer(spark, inputs, large_sources):
+    days = []
+
+    def run() -> None:
+        days.extend(values(fact_version_diff(spark, inputs.root)))
+
+    assert shuffled_by_writes(run) < ROWS + FEW
+    assert days == [(DAY, ROWS, 2 * ROWS, ROWS, 0, 1, "10015.00", ROWS)]
