@@ -65,7 +65,7 @@ class Inputs(Archive):
         export.export_manifest(self.manifest(), folder)
         return landing.read_manifest(self.spark, folder)
 
-    def landing_zone(self) -> LandingZone:
+    def landing_zone(self, gzip_manifest: bool = True) -> LandingZone:
         """All four inputs of a full run, as files."""
         zone = LandingZone(scratch_folder(self.spark, "landing"))
         together(
@@ -73,6 +73,6 @@ class Inputs(Archive):
             lambda: export.export_transactions(self.transactions(), zone.transactions),
             lambda: export.export_records(self.customers(), zone.customers),
             lambda: export.export_records(self.changes(), zone.changes),
-            lambda: export.export_manifest(self.manifest(), zone.manifest),
+            lambda: export.export_manifest(self.manifest(), zone.manifest, gzip_manifest),
         )
         return zone

@@ -31,8 +31,8 @@ def export_transactions(transactions: DataFrame, folder: str) -> None:
 
 
 def export_records(records: DataFrame, folder: str) -> None:
-    """Write customers or change records as JSON lines."""
-    records.write.json(folder)
+    """Write customers or change records as gzipped JSON lines."""
+    _gzipped(records).json(folder)
 
 
 def export_rejects(rejects: DataFrame, folder: str, plain_up_to: int = 100_000) -> None:
@@ -42,7 +42,7 @@ def export_rejects(rejects: DataFrame, folder: str, plain_up_to: int = 100_000)
     writer.json(folder, ignoreNullFields=False)
 
 
-def export_manifest(manifest: DataFrame, folder: str) -> None:
+def export_manifest(manifest: DataFrame, folder: str, gzipped: bool = False) -> None:
     """Write manifest entries as files that each hold one JSON array."""
     entry = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     # Sorting first gives every entry the same file when a lost task runs again.
@@ -56,7 +56,9 @@ def export_manifest(manifest: DataFrame, folder: str) -> None:
     # Spark's first task always writes a file, so it must have an array, if only an empty one.
     numbered = numbered.union(manifest.sparkSession.sql("SELECT NULL, 0"))
     arrays = numbered.groupBy("file_no").agg(F.concat(F.lit("[\n"), entries, F.lit("\n]")))
-    arrays.orderBy("file_no").drop("file_no").write.option("maxRecordsPerFile", 1).text(folder)
+    texts = arrays.orderBy("file_no").drop("file_no")
+    writer = _gzipped(texts) if gzipped else texts.write
+    writer.option("maxRecordsPerFile", 1).text(folder)
 
 
 def _write_day_folders(lines: DataFrame, folder: str) -> None:

@@ -197,3 +197,26 @@ def test_a_large_merge_shuffles_single_facts_only_by_customer(spark, inputs, lar
 
     assert shuffled_by_writes(run) < ROWS + FEW
     assert days == [(DAY, ROWS, 2 * ROWS, ROWS, 0, 1, "10015.00", ROWS)]
+
+
+def test_a_large_full_run_shuffles_single_facts_only_by_customer(spark, inputs, large_sources):
+    totals = []
+
+    def run() -> None:
+        shown = "raw_rows", "fact_rows", "fact_usd", "dim_rows", "days_ok"
+        totals.extend(values(warehouse_full_run(spark, inputs.root), *shown))
+
+    assert shuffled_by_writes(run) < ROWS + FEW
+    assert totals == [(len(DELIVERED), len(DELIVERED), "10124.00", 2, 1)]
+
+
+def test_every_file_of_a_landing_zone_is_gzipped(spark, inputs):
+    zone = inputs.landing_zone()
+    found = spark.read.load(zone.root, "binaryFile", recursiveFileLookup=True).inputFiles()
+    assert {Path(name).suffix for name in found} == {".gz"}
+    for read, given in (
+        (landing.read_customers(spark, zone.customers), inputs.customers()),
+        (landing.read_changes(spark, zone.changes), inputs.changes()),
+        (landing.read_manifest(spark, zone.manifest), inputs.manifest()),
+    ):
+        assert values(read, *given.columns) == values(given)
