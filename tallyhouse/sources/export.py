@@ -3,15 +3,21 @@
 Rows are written as they are, and only into folders that do not exist yet.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.operators.sizing import is_known_to_exceed
 
 # A JSON array cannot be split between tasks, so a long manifest becomes many files.
 _ENTRIES_PER_FILE = 10_000
 # Nor can a gzipped file of lines.
 _LINES_PER_FILE = 250_000
+# A full split of a Parquet file unpacks to about this much, which is more than a task can sort.
+_SPLIT_BYTES = 1024 * 1024 * 1024
+_TASKS_PER_SPLIT = 3
 
 
 def export_lines(lines: DataFrame, folder: str) -> None:
@@ -23,8 +29,11 @@ def export_lines(lines: DataFrame, folder: str) -> None:
 def export_transactions(transactions: DataFrame, folder: str) -> None:
     """Write the transaction fields as JSON lines, in day folders like :func:`export_lines`.
 
-    Nothing is shuffled: each task writes files for the days that it holds.
+    Nothing is shuffled: each task writes files for the days that it holds. Each split of a large
+    input is read by several tasks, which share out its rows, so that they can sort them in memory.
     """
+    if is_known_to_exceed(transactions, _SPLIT_BYTES):
+        transactions = _shared_out(transactions)
     fields = schemas.RAW_TRANSACTION.names
     by_day = transactions.select("source_day", *fields).sortWithinPartitions("source_day")
     _write_day_folders(by_day.select("source_day", F.to_json(F.struct(*fields))), folder)
@@ -61,6 +70,11 @@ def export_manifest(manifest: DataFrame, folder: str, gzipped: bool = False) ->
     writer.option("maxRecordsPerFile", 1).text(folder)
 
 
+def _shared_out(rows: DataFrame) -> DataFrame:
+    turn = F.pmod(F.hash("transaction_id"), _TASKS_PER_SPLIT)
+    return reduce(DataFrame.union, [rows.where(turn == n) for n in range(_TASKS_PER_SPLIT)])
+
+
 def _write_day_folders(lines: DataFrame, folder: str) -> None:
     _gzipped(lines.toDF("day", "value")).partitionBy("day").text(folder)
 

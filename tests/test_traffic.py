@@ -220,3 +220,16 @@ def test_every_file_of_a_landing_zone_is_gzipped(spark, inputs):
         (landing.read_manifest(spark, zone.manifest), inputs.manifest()),
     ):
         assert values(read, *given.columns) == values(given)
+
+
+@pytest.mark.parametrize("days", [1, 5])
+def test_no_task_of_a_large_export_sorts_a_whole_split(spark, tmp_path, large_sources, days):
+    rows = [timed(f"t{n}", NOON, source_day=f"2026-04-0{1 + n % days}") for n in range(ROWS)]
+    rows += [rows[0], timed(None, NOON), timed("undated", NOON, source_day=None)]
+    raw = spark.read.parquet(deliver(tmp_path / "raw", schemas.DELIVERED_TRANSACTION, rows))
+    folder = f"{tmp_path}/out"
+    export.export_transactions(raw, folder)
+    tasks = spark.read.text(folder).selectExpr("split(_metadata.file_name, '-')[1] AS task")
+    assert max(values(tasks.groupBy("task").count(), "count")) < ROWS / 2
+    names = [*schemas.RAW_TRANSACTION.names, "source_day"]
+    assert values(landing.read_transactions(spark, folder), *names) == values(raw, *names)
